@@ -1,0 +1,229 @@
+"""Partitioned Parquet tables that jobs change in place, one atomic step at a time.
+
+Overwriting a Parquet partition is not atomic, and cannot drop a partition that became empty. So
+each change writes new folders and then publishes a short list of the folders that count::
+
+    <root>/data/<write id>/date=2025-10-01/ward_id=W07/part-....parquet
+    <root>/versions/0000000042.json
+
+A job that stops midway leaves the previous list in force. Replaced folders are removed only by
+the run that wrote them; `StoredTable.unused_folders` names the rest.
+"""
+
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from civicflow.operators.rows import last_per, same_rows
+from civicflow.sources.files import Workspace
+from civicflow.sources.loads import Load
+from civicflow.sources.tables import no_rows
+
+# Replaced folders stay for this many further changes, for readers that are still at work.
+KEPT_VERSIONS = 30
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    last_loads: dict[str, int] = field(default_factory=dict)
+
+
+class StoredTable:
+    """A table under ``root``, empty until the first write.
+
+    Set ``small_partitions`` if a partition always fits one file. Otherwise adaptive execution
+    sizes the files and spreads a large partition over many tasks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        small_partitions: bool = False,
+    ) -> None:
+        self._spark = spark
+        self._files = Workspace(spark, root)
+        self._schema = StructType.fromDDL(schema)
+        self._partition_by = list(partition_by)
+        self._small_partitions = small_partitions
+        self._replaced: list[tuple[int, list[str]]] = []
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows, or those of some partitions as named by `partitions_of`."""
+        return self._scan(self._folders(partitions))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that the rows belong in, such as ``date=2025-10-01/ward_id=W07``."""
+        steps = [F.concat(F.lit(f"{name}="), _folder_label(name)) for name in self._partition_by]
+        return {row[0] for row in rows.select(F.concat_ws("/", *steps)).distinct().collect()}
+
+    def writers(self) -> set[str]:
+        """The writers of all loads that the table holds."""
+        return set(self._current().last_loads)
+
+    def has_applied(self, load: Load) -> bool:
+        """Whether the table already holds this load."""
+        return self._current().last_loads.get(load.writer, -1) >= load.number
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add rows, unless they are a load that the table already holds."""
+        self.replace((), rows, load)
+
+    def replace(
+        self, partitions: Collection[str] | None, rows: DataFrame, load: Load | None = None
+    ) -> None:
+        """Drop the given partitions, or all for ``None``, and add the rows, in one step."""
+        if load is None or not self.has_applied(load):
+            old = self._folders(partitions)
+            self._commit(self._write(rows), old, load)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace each partition that the rows belong in, and leave all others."""
+        new = self._write(rows)
+        self._commit(new, self._folders({_partition(folder) for folder in new}))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> set[str]:
+        """Merge rows with distinct keys: the greater ``order`` wins, and on a tie the new row.
+
+        Only the partitions that the rows belong in are read and written, so the keys must
+        determine the partition. Returns those partitions.
+        """
+        incoming = {_partition(folder): folder for folder in self._write(rows)}
+        touched = set(incoming)
+        old = self._folders(touched)
+        colliding = [incoming.pop(name) for name in {_partition(folder) for folder in old}]
+        new = list(incoming.values())
+        if old:
+            stored = self._scan(old).withColumn("_is_new", F.lit(False))
+            both = stored.union(self._scan(colliding).withColumn("_is_new", F.lit(True)))
+            new += self._write(last_per(both, keys, [*order, "_is_new"]))
+        self._commit(new, old)
+        self._discard(colliding)
+        return touched
+
+    def compact(self) -> None:
+        """Merge the files of each partition that was written more than once.
+
+        The merged files count only after they are found to hold the same rows.
+        """
+        by_partition: dict[str, list[str]] = {}
+        for folder in self._folders(None):
+            by_partition.setdefault(_partition(folder), []).append(folder)
+        old = [folder for group in by_partition.values() if len(group) > 1 for folder in group]
+        if old:
+            rows = self._scan(old)
+            new = self._write(rows)
+            if not same_rows(rows, self._scan(new)):
+                raise RuntimeError(f"compacting {self._files.root} would change its rows")
+            self._commit(new, old)
+
+    def reclaim(self, kept_versions: int = 0) -> None:
+        """Free the folders that this run both wrote and replaced."""
+        while len(self._replaced) > kept_versions:
+            number, folders = self._replaced.pop(0)
+            self._files.discard(_version_file(number))
+            self._discard(folders)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that no longer count, for an operator to delete while no job is writing."""
+        unused = set(self._find_partitions("data/*")) - set(self._folders(None))
+        return [self._files.path(folder) for folder in sorted(unused)]
+
+    def _folders(self, partitions: Collection[str] | None) -> list[str]:
+        return [
+            folder
+            for folder in self._current().folders
+            if partitions is None or _partition(folder) in partitions
+        ]
+
+    def _find_partitions(self, parent: str) -> list[str]:
+        return self._files.find("/".join([parent, *(f"{name}=*" for name in self._partition_by)]))
+
+    def _file_column(self, name: str) -> str:
+        """Folder names cannot hold every value, so the files keep partition values as well."""
+        return f"exact_{name}" if name in self._partition_by else name
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, self._schema)
+        in_files = StructType()
+        for column in self._schema:
+            in_files.add(self._file_column(column.name), column.dataType)
+        paths = [self._files.path(folder) for folder in folders]
+        return self._spark.read.schema(in_files).parquet(*paths).toDF(*self._schema.names)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        rows = rows.select(
+            *(
+                F.col(column.name).cast(column.dataType).alias(self._file_column(column.name))
+                for column in self._schema
+            ),
+            *(_folder_label(name).alias(name) for name in self._partition_by),
+        )
+        if self._small_partitions:
+            tasks = self._spark.sparkContext.defaultParallelism
+            rows = rows.repartition(tasks, *self._partition_by)
+        elif self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        name = self._files.new_name("data/")
+        rows.write.partitionBy(*self._partition_by).parquet(self._files.path(name))
+        folders = self._find_partitions(name)
+        if not folders:
+            self._files.discard(name)
+        return folders
+
+    def _current(self) -> _Version:
+        name = self._files.find_last("versions/*.json")
+        return _Version(**json.loads(self._files.read_text(name))) if name else _Version()
+
+    def _commit(self, new: list[str], old: list[str], load: Load | None = None) -> None:
+        if not new and not old:
+            return
+        current = self._current()
+        if not set(old) <= set(current.folders):
+            raise RuntimeError(f"another job changed the same partitions of {self._files.root}")
+        version = _Version(
+            number=current.number + 1,
+            folders=sorted(set(current.folders) - set(old) | set(new)),
+            last_loads=current.last_loads | ({load.writer: load.number} if load else {}),
+        )
+        self._files.publish_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._replaced.append((current.number, old))
+        self.reclaim(KEPT_VERSIONS)
+
+    def _discard(self, folders: Sequence[str]) -> None:
+        for folder in folders:
+            self._files.discard(folder)
+        for write in {_write_folder(folder) for folder in folders}:
+            if not self._find_partitions(write):
+                self._files.discard(write)
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
+def _write_folder(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
+def _partition(folder: str) -> str:
+    return "/".join(folder.split("/")[2:])
+
+
+def _folder_label(column: str) -> Column:
+    """A value as a folder name: itself if it is short and plain, else its digest."""
+    text = F.col(column).cast("string")
+    return (
+        F.when(text.isNull(), "__HIVE_DEFAULT_PARTITION__")
+        .when(text.rlike(r"^[A-Za-z0-9][\w.-]{0,63}\z"), text)
+        .otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))
+    )
