@@ -7,7 +7,6 @@ the open runs and each bus's last position. Batches are taken to come in arrival
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.columns import column_names, present
