@@ -56,18 +56,19 @@ def with_fields(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     for name in (name for name, kind in types.items() if kind == "string"):
         certain &= ~holds(quick[name].rlike(_MAYBE_NOT_TEXT))
 
-    rows = with_computed_once(messages, "text", _utf8_text("payload"))
-    rows = with_computed_once(rows, "_quick", F.from_json(text, f"{typed}, _error string", _STRICT))
-    rows = with_computed_once(
-        rows, "_careful", F.when(~certain, _parse_sealed(text, f"struct<{untyped}>"))
-    )
     checked = [
         _value_if_typed(_content(careful)[name], kind).alias(name) for name, kind in types.items()
     ]
-    fields = F.when(careful.isNull(), quick.dropFields("_error")).when(
-        _is_one_object(careful, text), F.struct(*checked)
+    settled = F.when(careful.isNull(), quick).when(
+        _is_one_object(careful, text), F.struct(*checked, F.lit(None).alias("_error"))
+    )
+    rows = (
+        messages.withColumn("text", _utf8_text("payload"))
+        .withColumn("_quick", F.from_json(text, f"{typed}, _error string", _STRICT))
+        .withColumn("_careful", F.when(~certain, _parse_sealed(text, f"struct<{untyped}>")))
+        .select(*messages.columns, text, settled.alias("fields"))
     )
-    return with_computed_once(rows, "fields", fields).drop("_quick", "_careful")
+    return with_computed_once(rows, "fields", F.col("fields"))
 
 
 def with_any_fields(messages: DataFrame) -> DataFrame:

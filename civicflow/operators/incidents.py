@@ -8,6 +8,7 @@ portions passes in the runs that the earlier portions left open.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.functions.columns import present
 from civicflow.functions.times import dawn_of_time, seconds_between
 from civicflow.operators.rows import stacked
 from civicflow.operators.rules import is_aqi_emergency, is_jammed
@@ -52,7 +53,12 @@ def jam_runs(
 
 def open_jams(runs: DataFrame) -> DataFrame:
     """The junctions whose `jam_runs` end in a jam, with its ``cycles`` so far."""
-    return _last_value(runs, "junction_id", "cycles").where(F.col("cycles") > 0)
+    return runs.where(F.col("is_latest") & (F.col("cycles") > 0)).select("junction_id", "cycles")
+
+
+def is_gridlock(limits: Thresholds = DEFAULTS) -> Column:
+    """Whether a record of `jam_runs` comes late enough in its jam to be an incident."""
+    return F.col("cycles") >= limits.gridlock_cycles
 
 
 def gridlock_incidents(runs: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
@@ -61,7 +67,7 @@ def gridlock_incidents(runs: DataFrame, limits: Thresholds = DEFAULTS) -> DataFr
         f"Gridlock detected: Wait time > {limits.gridlock_wait_sec}s for %d consecutive cycles",
         "cycles",
     )
-    return runs.where(_is_record() & (F.col("cycles") >= limits.gridlock_cycles)).select(
+    return runs.where(_is_record() & is_gridlock(limits)).select(
         *_incident(TRAFFIC_GRIDLOCK, "junction_id", F.col("zone_id"), details),
         F.col("cycles").cast("int"),
     )
@@ -90,7 +96,7 @@ def bunching_runs(compared: DataFrame, open_runs: DataFrame | None = None) -> Da
 
 def open_bunches(runs: DataFrame) -> DataFrame:
     """The routes whose `bunching_runs` end with buses close together, with ``close_since``."""
-    return _last_value(runs, "route_id", "close_since").where(F.col("close_since").isNotNull())
+    return runs.where(F.col("is_latest") & present("close_since")).select("route_id", "close_since")
 
 
 def is_bunched(limits: Thresholds = DEFAULTS) -> Column:
@@ -136,9 +142,5 @@ def _after_open_runs(rows: DataFrame, open_runs: DataFrame) -> DataFrame:
     return stacked(rows, open_runs.withColumn("arrived_at", dawn_of_time()))
 
 
-def _last_value(runs: DataFrame, key: str, value: str) -> DataFrame:
-    return runs.groupBy(key).agg(F.max_by(value, F.struct(*ARRIVAL_ORDER)).alias(value))
-
-
 def _is_record() -> Column:
     return F.col("rec_id").isNotNull()

@@ -147,7 +147,8 @@ def with_runs(
 
     ``continues(previous, current)`` gets two successive rows as structs without the keys and
     tells whether they are in one run. ``order`` is unique and starts with a timestamp.
-    ``run_place`` counts from 1. Rows with a null key are left out.
+    ``run_place`` counts from 1, and ``is_latest`` marks each key's last row, whose run is still
+    open. Rows with a null key are left out.
     """
     partition = [*keys, "_slice"]
     in_slice = Window.partitionBy(*partition).orderBy(*order)
@@ -170,20 +171,25 @@ def with_runs(
         .withColumn("_start", F.last(F.when(opens_run, F.struct(row, place)), True).over(so_far))
     )
 
-    inherited = _runs_entering_slices(local.where("_is_last"), keys, continues)
+    context = _slice_context(local.where("_is_last"), keys, continues)
     in_first_run = F.col("_start._place") == 1
     start = F.coalesce(F.when(in_first_run, F.col("_inherited")), F.col("_start"))
-    return local.join(inherited, partition, "left").select(
+    return local.join(context, partition, "left").select(
         *rows.columns,
         start["_row"].alias("run_first"),
         (place - start["_place"] + 1).alias("run_place"),
+        (F.col("_is_last") & holds(F.col("_is_last_slice"))).alias("is_latest"),
     )
 
 
-def _runs_entering_slices(
+def _slice_context(
     last_rows: DataFrame, keys: Sequence[str], continues: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """For each slice that begins inside a run, that run's first row and its place (0 or less)."""
+    """What a slice cannot tell by itself, from the last row of each of its key's slices.
+
+    That is whether it is the last slice and, if it begins inside a run, ``_inherited``: that
+    run's first row and its place, which is 0 or less.
+    """
     across = Window.partitionBy(*keys).orderBy("_slice")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
     linked = last_rows.withColumns(
@@ -191,14 +197,16 @@ def _runs_entering_slices(
             "_linked": F.lag("_slice").over(across).isNotNull()
             & holds(continues(F.lag("_row").over(across), F.col("_head"))),
             "_offset": F.coalesce(F.sum("_place").over(before), F.lit(0)),
+            "_is_last_slice": F.lead("_slice").over(across).isNull(),
         }
     )
     opened_here = ~F.col("_linked") | (F.col("_start._place") > 1)
     own_start = _shifted(F.col("_start"), F.col("_offset"))
+    inherited = F.when(F.col("_linked"), _shifted(F.col("_open"), -F.col("_offset")))
     return (
         linked.withColumn("_open", F.last(F.when(opened_here, own_start), True).over(before))
-        .where("_linked")
-        .select(*keys, "_slice", _shifted(F.col("_open"), -F.col("_offset")).alias("_inherited"))
+        .where(F.col("_linked") | F.col("_is_last_slice"))
+        .select(*keys, "_slice", inherited.alias("_inherited"), "_is_last_slice")
     )
 
 

@@ -39,4 +39,4 @@ def with_trip_start(positions: DataFrame) -> DataFrame:
         return seconds_between(previous["reading_time"], current["reading_time"]) <= LONGEST_PAUSE
 
     runs = with_runs(positions, TRIP_KEYS, ["reading_time", "rec_id"], same_trip)
-    return runs.withColumnRenamed("run_first", "departure").drop("run_place")
+    return runs.withColumnRenamed("run_first", "departure").drop("run_place", "is_latest")

@@ -39,7 +39,7 @@ def incident_rollup(
 
     hazardous = readings.where(is_aqi_emergency(limits))
     emergencies = without_replays(hazardous, "sensor_id", "zone_id", "arrived_at")
-    gridlock = incidents.jam_runs(signals, limits).where(F.col("cycles") >= limits.gridlock_cycles)
+    gridlock = incidents.jam_runs(signals, limits).where(incidents.is_gridlock(limits))
     levels = ("incident_type", "zone_id", "arrival_date")
     grain = translated(F.grouping_id(), {0b000: "day", 0b001: "zone", 0b011: "type", 0b111: "all"})
     return (

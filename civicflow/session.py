@@ -5,17 +5,30 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+# On one machine and little data, planning and compiling take longer than the work itself. These
+# settings let streaming queries share generated code, and spread small shuffles over all cores.
+ONE_MACHINE = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def local_session(
+    cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, for development and tests. Clusters bring their own."""
+    sized = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("civicflow")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", False)
-        .config("spark.ui.showConsoleProgress", False)
+        .config(map={**ONE_MACHINE, **sized, **(settings or {})})
         .getOrCreate()
     )
 

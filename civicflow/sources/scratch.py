@@ -1,23 +1,20 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.session import runs_locally
 from civicflow.sources.files import Workspace
 
+Materialize = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that every executor reaches. It lasts as long as the Spark application."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not runs_locally(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return Workspace(spark, root).temporary(f"civicflow-{label}-")
+    return _shared_space(spark).temporary(f"civicflow-{label}-")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -26,10 +23,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and tells the planner the true
     size, so that it broadcasts the result exactly when it is small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _through_files(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A `materialize` whose files go when the block ends, for streams that run for months."""
+    space = _shared_space(spark)
+    with ExitStack() as cleanup:
+
+        def materialize_briefly(rows: DataFrame) -> DataFrame:
+            name = space.new_name("civicflow-batch-")
+            cleanup.callback(space.discard, name)
+            return _through_files(rows, space.path(name))
+
+        yield materialize_briefly
 
 
 @contextmanager
@@ -39,3 +47,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _shared_space(spark: SparkSession) -> Workspace:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root is None:
+        if not runs_locally(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.gettempdir()
+    return Workspace(spark, root)
+
+
+def _through_files(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

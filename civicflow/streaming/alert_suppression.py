@@ -15,7 +15,8 @@ from civicflow.operators.sequences import with_sequence_no
 from civicflow.operators.spacing import spaced_arrivals
 from civicflow.sources.feeds import AIR, ARRIVAL_ORDER
 from civicflow.sources.messages import message, outgoing, read_payloads
-from civicflow.streaming.runtime import Job, Keep, wait_for
+from civicflow.sources.scratch import Materialize
+from civicflow.streaming.runtime import Job, wait_for
 
 NOTICE_TOPIC = "alerts.smog_notices"
 NOTICE_SCHEMA = (
@@ -52,7 +53,7 @@ def smog_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _thin(
-    cool_down: int, batch: DataFrame, zones: DataFrame, keep: Keep
+    cool_down: int, batch: DataFrame, zones: DataFrame, keep: Materialize
 ) -> tuple[DataFrame, DataFrame]:
     arrival = F.struct(*ARRIVAL_ORDER)
     distinct = without_replays(batch, "zone_id", "sensor_id", "aqi", "arrived_at")

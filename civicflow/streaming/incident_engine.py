@@ -7,6 +7,7 @@ the open runs and each bus's last position. Batches are taken to come in arrival
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.columns import column_names, present
@@ -16,7 +17,8 @@ from civicflow.operators.proximity import FLEET_SCHEMA, fleet_after, located, wi
 from civicflow.operators.rows import stacked
 from civicflow.sources.feeds import AIR, BUS, SIGNALS, decode, is_topic
 from civicflow.sources.messages import message, outgoing, read_payloads
-from civicflow.streaming.runtime import Job, Keep, wait_for
+from civicflow.sources.scratch import Materialize
+from civicflow.streaming.runtime import Job, wait_for
 from civicflow.thresholds import Thresholds
 
 INCIDENT_TOPIC = "incidents"
@@ -50,7 +52,7 @@ def incident_engine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _detect(
-    limits: Thresholds, batch: DataFrame, carry: DataFrame, keep: Keep
+    limits: Thresholds, batch: DataFrame, carry: DataFrame, keep: Materialize
 ) -> tuple[DataFrame, DataFrame]:
     def carried(*columns: str) -> DataFrame:
         return carry.where(present(*columns)).select(*columns)
@@ -59,13 +61,16 @@ def _detect(
     readings, signals, positions = (records.where(is_topic(feed)) for feed in _FEEDS)
     positions, fleet = located(positions), carried(*column_names(FLEET_SCHEMA))
     compared = with_close_buses(positions, limits, fleet)
-    bunches = keep(incidents.bunching_runs(compared, carried("route_id", "close_since")))
-    jams = keep(incidents.jam_runs(signals, limits, carried("junction_id", "cycles")))
+    bunches = incidents.bunching_runs(compared, carried("route_id", "close_since"))
+    jams = incidents.jam_runs(signals, limits, carried("junction_id", "cycles"))
+    # Only the records that are incidents or leave a run open are needed from here on.
+    notable = incidents.is_gridlock(limits) | incidents.is_bunched(limits) | F.col("is_latest")
+    runs = keep(stacked(jams.drop("run_first"), bunches.drop("run_first")).where(notable))
 
-    found = incidents.all_incidents(readings, jams, bunches, limits)
+    found = incidents.all_incidents(readings, jams=runs, bunches=runs, limits=limits)
     messages = outgoing(
         found.withColumnRenamed("event_time", "timestamp"),
         message(INCIDENT_TOPIC, to_payload(*column_names(INCIDENT_SCHEMA))),
     )
-    still_open = incidents.open_jams(jams), incidents.open_bunches(bunches)
+    still_open = incidents.open_jams(runs), incidents.open_bunches(runs)
     return messages, stacked(fleet_after(positions, fleet), *still_open)

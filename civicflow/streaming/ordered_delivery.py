@@ -10,7 +10,8 @@ from civicflow.operators.rows import stacked
 from civicflow.operators.sequences import with_running
 from civicflow.sources.feeds import ARRIVAL_ORDER, BUS
 from civicflow.sources.messages import message, outgoing, read_payloads
-from civicflow.streaming.runtime import Job, Keep, wait_for
+from civicflow.sources.scratch import Materialize
+from civicflow.streaming.runtime import Job, wait_for
 
 
 def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
@@ -37,7 +38,7 @@ def route_ordered_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_positions(spark, job.output)
 
 
-def _number(batch: DataFrame, sent: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+def _number(batch: DataFrame, sent: DataFrame, keep: Materialize) -> tuple[DataFrame, DataFrame]:
     timeline = stacked(
         keep(batch).withColumn("positions", F.lit(1)), sent.withColumn("arrived_at", dawn_of_time())
     )

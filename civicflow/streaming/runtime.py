@@ -12,7 +12,7 @@ from civicflow.session import default_settings, runs_locally
 from civicflow.sources.feeds import Feed, decode
 from civicflow.sources.loads import Load
 from civicflow.sources.messages import Brokers, publish, stream_log
-from civicflow.sources.scratch import cached, scratch_folder
+from civicflow.sources.scratch import Materialize, scratch_folder, short_lived_tables
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import stream_parquet, table_path
 from civicflow.thresholds import DEFAULTS, Thresholds
@@ -26,8 +26,7 @@ STATE_ON_DISK = {
 }
 
 BatchWriter = Callable[[DataFrame, Load], None]
-Keep = Callable[[DataFrame], DataFrame]
-Step = Callable[[DataFrame, DataFrame, Keep], tuple[DataFrame, DataFrame]]
+Step = Callable[[DataFrame, DataFrame, Materialize], tuple[DataFrame, DataFrame]]
 
 
 class Mode(Enum):
@@ -168,10 +167,8 @@ class Job:
         def advance(batch: DataFrame, load: Load) -> None:
             if carry.has_applied(load):
                 return
-            with ExitStack() as stack:
-                messages, next_carry = step(
-                    batch, carry.read(), lambda kept: stack.enter_context(cached(kept))
-                )
+            with short_lived_tables(batch.sparkSession) as keep:
+                messages, next_carry = step(batch, carry.read(), keep)
                 self.publish(messages, load)
                 carry.replace(None, next_carry, load)
 

@@ -20,8 +20,9 @@ from civicflow.operators.rows import stacked
 from civicflow.operators.rules import is_aqi_emergency, needs_override
 from civicflow.sources.feeds import AIR, SIGNALS
 from civicflow.sources.messages import message, outgoing, read_payloads
+from civicflow.sources.scratch import Materialize
 from civicflow.sources.tables import table_path
-from civicflow.streaming.runtime import Job, Keep, Mode, wait_for
+from civicflow.streaming.runtime import Job, Mode, wait_for
 
 CONTEXT_TOPIC = "alerts.smog_context"
 LATE_TOPIC = "alerts.smog_too_late"
@@ -72,13 +73,15 @@ def smog_congestion_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_context(spark, job.output)
 
 
-def _answer_all(batch: DataFrame, carry: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+def _answer_all(
+    batch: DataFrame, carry: DataFrame, keep: Materialize
+) -> tuple[DataFrame, DataFrame]:
     timeline = keep(batch)
     return _answers(timeline.where(_fires_on(AIR.name)), timeline), carry
 
 
 def _answer_settled(
-    lateness: int, batch: DataFrame, carry: DataFrame, keep: Keep
+    lateness: int, batch: DataFrame, carry: DataFrame, keep: Materialize
 ) -> tuple[DataFrame, DataFrame]:
     batch, time, is_alert = keep(batch), F.unix_micros("reading_time"), _fires_on(AIR.name)
     too_late = is_alert & (time < _settled_before(carry, lateness))
