@@ -30,7 +30,7 @@ def remaining_times(
     places = {axis: F.when(is_in_city(limits), F.col(axis)) for axis in ("lat", "lon")}
     kept = (*TRIP_KEYS, "rec_id", "reading_time", "speed_kmh")
     steps = materialize(
-        with_trip_start(timed(positions).select(*kept, *named(places))).select(
+        with_trip_start(timed(positions).select(*kept, *named(places)), *places).select(
             *kept,
             F.col("departure.reading_time").alias("started_at"),
             haversine_m("departure.lat", "departure.lon", "lat", "lon").alias("covered_m"),

@@ -9,7 +9,7 @@ from civicflow.functions.columns import clamp, present
 from civicflow.functions.times import hour_of_day
 from civicflow.models.fitting import DEFAULT_CUTOFF, daily_rhythm, fit_logistic
 from civicflow.operators.rules import is_jammed
-from civicflow.operators.sequences import with_neighbours
+from civicflow.operators.sequences import Timelines
 from civicflow.sources.feeds import ARRIVAL_ORDER
 from civicflow.sources.scratch import materialize
 from civicflow.sources.tables import read_table
@@ -34,7 +34,8 @@ def gridlock_chances(
     neighbours = {**_EARLIER_WAITS, **ahead, "known_at": ("arrived_at", horizon)}
     pattern = F.concat(*(F.col(name).cast("int").cast("string") for name in ahead))
     examples = materialize(
-        with_neighbours(cycles, ["junction_id"], ARRIVAL_ORDER, neighbours)
+        Timelines(cycles, ["junction_id"], ARRIVAL_ORDER)
+        .with_neighbours(cycles, neighbours)
         .where(present("avg_wait_sec", "known_at") & ~F.col("jammed"))
         .withColumn("gridlock_ahead", pattern.contains("1" * limits.gridlock_cycles))
         .drop(*ahead)

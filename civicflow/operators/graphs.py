@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.operators.rows import look_up
+from civicflow.operators.rows import look_up, stacked
 from civicflow.sources.scratch import materialize
 
 # Tasks get this module's functions with their work, so executors need not have the package.
@@ -109,30 +109,49 @@ def _groups_in_memory(links: pd.DataFrame, scope: list[str]) -> pd.DataFrame:
     return nodes.assign(group=nodes["node"].to_numpy()[parent])
 
 
-def least_costs(links: DataFrame) -> DataFrame:
+def least_costs(
+    links: DataFrame, origins: DataFrame, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """The least total ``cost`` of reaching each ``node`` over links from ``source`` to ``node``.
 
-    Paths begin with the links whose ``source`` is null. The search runs in one task, so it is
-    only for graphs whose size has a fixed bound, such as those between a city's map cells.
+    Paths begin at the nodes of ``origins``, with their cost. The links are cut into evenly sized
+    regions. In each pass, every region follows all of its own links from the costs known so far,
+    so a further pass is needed only when a best path crosses into another region.
     """
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        leaving = defaultdict(list)
-        for batch in batches:
-            for source, node, cost in batch.itertuples(index=False):
-                leaving[None if pd.isna(source) else int(source)].append((cost, node))
-        frontier, settled = sorted(leaving[None]), {}
-        while frontier:
-            cost, node = heapq.heappop(frontier)
-            if node not in settled:
-                settled[node] = cost
-                for further, neighbour in leaving[node]:
-                    heapq.heappush(frontier, (cost + further, neighbour))
-        if settled:
-            yield pd.DataFrame(settled.items(), columns=["node", "cost"])
-
-    graph = links.select("source", "node", "cost").repartition(1)
-    return graph.mapInPandas(search, "node long, cost double")
+    tasks = max(math.ceil(links.count() / links_per_task), 1)
+    ranges = links.select("source", "node", "cost").repartitionByRange(tasks, "source", "node")
+    regions = materialize(ranges.withColumn("region", F.spark_partition_id()))
+    costs = origins.select("node", "cost")
+    while True:
+        found = (
+            regions.join(costs.toDF("source", "so_far"), "source", "left")
+            .groupBy("region")
+            .applyInPandas(_search_region, "node long, cost double")
+        )
+        best = materialize(
+            stacked(found, costs.withColumn("before", F.col("cost")))
+            .groupBy("node")
+            .agg(F.min("cost").alias("cost"), F.min("before").alias("before"))
+        )
+        costs = best.drop("before")
+        if tasks == 1 or best.where("before IS DISTINCT FROM cost").isEmpty():
+            return costs
+
+
+def _search_region(links: pd.DataFrame) -> pd.DataFrame:
+    """Dijkstra's search from every source whose cost ``so_far`` is known."""
+    leaving = defaultdict(list)
+    for source, node, cost in zip(links["source"], links["node"], links["cost"]):
+        leaving[source].append((cost, node))
+    known = links.dropna(subset="so_far")
+    frontier, settled = sorted(zip(known["so_far"], known["source"])), {}
+    while frontier:
+        cost, node = heapq.heappop(frontier)
+        if node not in settled:
+            settled[node] = cost
+            for further, neighbour in leaving[node]:
+                heapq.heappush(frontier, (cost + further, neighbour))
+    return pd.DataFrame(settled.items(), columns=["node", "cost"])
 
 
 def _strides(axes: Mapping[str, int]) -> list[int]:

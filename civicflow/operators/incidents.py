@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import dawn_of_time, seconds_between
+from civicflow.operators.proximity import route_timelines, with_close_buses
 from civicflow.operators.rows import stacked
 from civicflow.operators.rules import is_aqi_emergency, is_jammed
-from civicflow.operators.sequences import with_runs
+from civicflow.operators.sequences import Timelines
 from civicflow.sources.feeds import ARRIVAL_ORDER
+from civicflow.sources.scratch import Materialize, materialize
 from civicflow.thresholds import DEFAULTS, Thresholds
 
 AQI_EMERGENCY = "AQI_EMERGENCY"
@@ -39,14 +41,16 @@ def jam_runs(
 
     ``open_runs`` is `open_jams` for the records before these.
     """
-    rows = signals.select(
+    rows = signals.where(present("junction_id")).select(
         *("junction_id", *ARRIVAL_ORDER, "zone_id", "event_time", "avg_wait_sec"),
         is_jammed(limits).alias("jammed"),
         F.lit(1).cast("long").alias("cycles"),
     )
     if open_runs is not None:
         rows = _after_open_runs(rows, open_runs.withColumn("jammed", F.lit(True)))
-    runs = with_runs(rows, ["junction_id"], ARRIVAL_ORDER, lambda a, b: a["jammed"] & b["jammed"])
+    runs = Timelines(rows, ["junction_id"], ARRIVAL_ORDER).with_runs(
+        rows, ["zone_id", "jammed", "cycles"], lambda a, b: a["jammed"] & b["jammed"]
+    )
     so_far = F.col("run_first.cycles") + F.col("run_place") - 1
     return runs.withColumn("cycles", F.when(F.col("jammed"), so_far).otherwise(0))
 
@@ -73,24 +77,34 @@ def gridlock_incidents(runs: DataFrame, limits: Thresholds = DEFAULTS) -> DataFr
     )
 
 
-def bunching_runs(compared: DataFrame, open_runs: DataFrame | None = None) -> DataFrame:
-    """Each route's positions with ``close_since``, since when all of them had a bus close by.
+def bunching_runs(
+    positions: DataFrame,
+    limits: Thresholds = DEFAULTS,
+    fleet: DataFrame | None = None,
+    open_runs: DataFrame | None = None,
+    keep: Materialize = materialize,
+) -> DataFrame:
+    """The `located` positions with ``close_since``, since when all on the route had a bus close by.
 
-    ``compared`` comes from `with_close_buses`. Any close pair keeps a route's run going, and
-    any position without a close bus ends it and has a null ``close_since``. ``open_runs`` is
-    `open_bunches` for the positions before these.
+    Any close pair keeps a route's run going, and any position without a close bus ends it and
+    has a null ``close_since``. ``fleet`` and ``open_runs`` are `fleet_after` and `open_bunches`
+    for the positions before these.
     """
-    rows = compared.select(
+    routes = route_timelines(positions)
+    rows = with_close_buses(positions, routes, limits, fleet, keep).select(
         *("route_id", *ARRIVAL_ORDER, "bus_id", "other_bus_id", "event_time"),
         F.when(F.col("close_buses") > 0, F.col("arrived_at")).alias("close_since"),
     )
+    if routes.is_cut:
+        # A route that is cut is read twice, and the search for close buses must not be repeated.
+        rows = keep(rows)
     if open_runs is not None:
         rows = _after_open_runs(rows, open_runs)
 
     def both_close(previous: Column, current: Column) -> Column:
         return previous["close_since"].isNotNull() & current["close_since"].isNotNull()
 
-    runs = with_runs(rows, ["route_id"], ARRIVAL_ORDER, both_close)
+    runs = routes.with_runs(rows, ["close_since"], both_close)
     return runs.withColumn("close_since", F.col("run_first.close_since"))
 
 

@@ -1,10 +1,11 @@
 """A range join in time that is aggregated without ever forming its pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.times import micros_into_period, period_no
 from civicflow.operators.rows import stacked
+from civicflow.operators.sequences import Timelines
 
 
 def with_recent(
@@ -13,28 +14,27 @@ def with_recent(
     """Add ``recent_count`` and ``recent_max`` over the key's events of the last ``span`` seconds.
 
     Both ends of the span count. Time is cut into periods as long as the span, so every lookback
-    is the end of one period and the start of the next: two running totals over one sorted period.
+    is the start of one period and the end of the one before: two running totals, one of them
+    taken backwards. ``rows`` are distinct, and rows and events have a ``rec_id``.
     """
-    instants = events.groupBy(key, time).agg(
-        F.count("*").alias("_count"), F.max(value).alias("_max")
+    counted = events.select(
+        key, time, "rec_id", F.lit(1).alias("recent_count"), F.col(value).alias("recent_max")
     )
-    # Each event serves its own period (0) and the one after (1).
-    twice = instants.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-    timeline = stacked(rows, twice).withColumns(
-        {
-            "_period": period_no(time, span) + F.coalesce("_ahead", F.lit(0)),
-            "_offset": micros_into_period(time, span),
-        }
+    backwards, offset = F.col("_backwards"), micros_into_period(time, span)
+    looks_back = F.when(backwards & F.col("_is_row"), 1).otherwise(0)
+    halves = (
+        stacked(rows.withColumn("_is_row", F.lit(True)), counted)
+        .withColumn("_backwards", F.explode(F.lit([False, True])))
+        .withColumn("_period", period_no(time, span) - looks_back)
+        .withColumn("_offset", F.when(backwards, -offset).otherwise(offset))
     )
-
-    period = Window.partitionBy(key, "_period")
-    halves = [period.orderBy("_offset"), period.orderBy(F.desc("_offset"))]
-    counts, peaks = (
-        [
-            total(F.when(F.col("_ahead") == ahead, F.col(column))).over(half)
-            for ahead, half in enumerate(halves)
-        ]
-        for total, column in ((F.sum, "_count"), (F.max, "_max"))
+    return (
+        Timelines(halves, [key, "_period", "_backwards"], ["_offset", "_is_row", "rec_id"])
+        .with_running(halves, sums=["recent_count"], maxima=["recent_max"])
+        .where("_is_row")
+        .groupBy(*rows.columns)
+        .agg(
+            F.zeroifnull(F.sum("recent_count")).alias("recent_count"),
+            F.max("recent_max").alias("recent_max"),
+        )
     )
-    recent = {"recent_count": sum(map(F.zeroifnull, counts)), "recent_max": F.greatest(*peaks)}
-    return timeline.withColumns(recent).where("_ahead IS NULL").select(*rows.columns, *recent)

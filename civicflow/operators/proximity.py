@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import floor_div, present
 from civicflow.functions.geo import haversine_m, plane_position
 from civicflow.functions.times import MICROS
-from civicflow.operators.rows import look_up
-from civicflow.operators.sequences import overlapping_slices
+from civicflow.operators.sequences import Timelines
 from civicflow.sources.feeds import ARRIVAL_ORDER
+from civicflow.sources.scratch import Materialize, materialize
 from civicflow.thresholds import DEFAULTS, Thresholds
 
 FLEET_SCHEMA = (
@@ -19,7 +19,6 @@ FLEET_SCHEMA = (
 )
 
 _BUS = ("route_id", "bus_id")
-_MEETING_POINT = ["route_id", "_slice", "_block", "_x", "_y"]
 
 # Side of a search square, in bunching distances. A position is copied to 2.8 squares on average.
 _SQUARE_SIDE = 3
@@ -32,6 +31,11 @@ def located(positions: DataFrame) -> DataFrame:
     )
 
 
+def route_timelines(positions: DataFrame) -> Timelines:
+    """Each route's positions in their order of arrival."""
+    return Timelines(positions, ["route_id"], ARRIVAL_ORDER)
+
+
 def fleet_after(positions: DataFrame, fleet: DataFrame | None = None) -> DataFrame:
     """Each bus's latest `located` position per route, and when it was first seen there."""
     latest = F.max(F.struct(*ARRIVAL_ORDER, "lat", "lon"))
@@ -44,22 +48,27 @@ def fleet_after(positions: DataFrame, fleet: DataFrame | None = None) -> DataFra
 
 
 def with_close_buses(
-    positions: DataFrame, limits: Thresholds = DEFAULTS, fleet: DataFrame | None = None
+    positions: DataFrame,
+    routes: Timelines,
+    limits: Thresholds = DEFAULTS,
+    fleet: DataFrame | None = None,
+    keep: Materialize = materialize,
 ) -> DataFrame:
     """Compare each `located` position with the latest earlier one of its route's other buses.
 
     Another bus is close if that position is still fresh and within the bunching distance. Adds
     ``close_buses``, their number, and ``other_bus_id`` and ``distance_m`` for the one that was
-    first seen on the route. ``fleet`` is `fleet_after` for what came before ``positions``.
+    first seen on the route. ``routes`` comes from `route_timelines`, and ``fleet`` is
+    `fleet_after` for what came before ``positions``.
 
     Positions meet only within a short block of the route's arrivals and a small square of the
     map. Matches are counted in the stage that finds them, so pairs are never stored or shuffled.
     """
     rows = _with_fleet(positions, fleet)
-    buses = rows.groupBy(*_BUS).agg(F.min("first_seen").alias("first_seen"))
-    numbered = _with_validity(rows.drop("first_seen"), limits.position_fresh_sec).withColumns(
-        plane_position(limits.city_centre)
-    )
+    buses = keep(rows.groupBy(*_BUS).agg(F.min("first_seen").alias("first_seen")))
+    numbered = _with_validity(rows.drop("first_seen"), routes, limits.position_fresh_sec)
+    numbered = numbered.withColumns(plane_position(limits.city_centre))
+    meeting_point = [*routes.partition, "_block", "_x", "_y"]
     reach = limits.bunching_distance_m + 1
     side = _SQUARE_SIDE * reach
 
@@ -68,13 +77,14 @@ def with_close_buses(
 
     seen = F.struct("first_seen", "lat", "lon", "east", "north", "_from", "_until")
     sightings = (
-        look_up(numbered.where(F.col("_from") <= F.col("_until")), buses, _BUS, "left")
+        numbered.where(F.col("_from") <= F.col("_until"))
+        .join(buses, list(_BUS), "left")
         .withColumn("_block", F.explode(F.sequence(_block("_from"), _block("_until"))))
         .withColumn("_x", F.explode(squares_in_reach("east")))
         .withColumn("_y", F.explode(squares_in_reach("north")))
-        .select(*_MEETING_POINT, seen.alias("other"))
+        .select(*meeting_point, seen.alias("other"))
     )
-    reports = numbered.where(F.col("_own") & F.col("_is_new")).withColumns(
+    reports = numbered.where(F.col("_is_new") & ~F.col("is_context")).withColumns(
         {
             "_block": _block("_place"),
             "_x": F.floor(F.col("east") / side),
@@ -86,16 +96,18 @@ def with_close_buses(
     east_m, north_m = (other[axis] - F.col(axis) for axis in ("east", "north"))
     distance = haversine_m("lat", "lon", other["lat"], other["lon"])
     is_close = [
-        *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in _MEETING_POINT),
+        *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in meeting_point),
         F.col("_place").between(other["_from"], other["_until"]),
         east_m * east_m + north_m * north_m <= reach * reach,
         distance <= limits.bunching_distance_m,
     ]
+    # Grouping by the meeting point as well lets the count do without a shuffle of its own.
+    report = [f"report.{name}" for name in dict.fromkeys([*meeting_point, *positions.columns])]
     # Size estimates ignore the copies made above, so they must not decide on a broadcast.
     counted = (
         reports.alias("report")
         .join(sightings.hint("merge").alias("sighting"), is_close, "left")
-        .groupBy(*(f"report.{name}" for name in positions.columns))
+        .groupBy(*report)
         .agg(
             F.min(other["first_seen"]).alias("other_first_seen"),
             F.min_by(distance, other["first_seen"]).alias("distance_m"),
@@ -105,7 +117,7 @@ def with_close_buses(
     names = buses.select(
         F.col("first_seen").alias("other_first_seen"), F.col("bus_id").alias("other_bus_id")
     )
-    return look_up(counted, names, ["other_first_seen"], "left").select(
+    return counted.join(names, "other_first_seen", "left").select(
         *positions.columns, "other_bus_id", "distance_m", "close_buses"
     )
 
@@ -120,21 +132,22 @@ def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:
     return new.unionByName(fleet.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
 
 
-def _with_validity(rows: DataFrame, fresh_sec: int) -> DataFrame:
+def _with_validity(rows: DataFrame, routes: Timelines, fresh_sec: int) -> DataFrame:
     """Number a route's arrivals as ``_place``; ``_from`` to ``_until`` are those that see a row.
 
     A position is seen until it goes stale or its bus reports again, so a bus never sees itself
     and a burst of repeats costs nothing. Blocks grow with the average length of such a span, which
     keeps both the copies of a position and the strangers in its block few at any report rate.
     """
-    whole_slice = Window.partitionBy("route_id", "_slice")
-    until_stale = whole_slice.orderBy(F.unix_micros("arrived_at")).rangeBetween(
+    whole_slice = Window.partitionBy(*routes.partition)
+    until_stale = whole_slice.orderBy("_micros").rangeBetween(
         Window.unboundedPreceding, fresh_sec * MICROS - 1
     )
-    same_bus = Window.partitionBy("route_id", "_slice", "bus_id").orderBy("_place")
+    same_bus = Window.partitionBy(*routes.partition, "bus_id").orderBy("_place")
     return (
-        overlapping_slices(rows, "arrived_at", fresh_sec)
-        .withColumn("_place", F.row_number().over(whole_slice.orderBy(*ARRIVAL_ORDER)))
+        routes.with_context(rows, "bus_id", fresh_sec)
+        .withColumn("_micros", F.unix_micros("arrived_at"))
+        .withColumn("_place", F.row_number().over(whole_slice.orderBy("_micros", "rec_id")))
         .withColumn("_from", F.col("_place") + 1)
         .withColumn("_until", F.max("_place").over(until_stale))
         .withColumn("_until", F.least("_until", F.lead("_place").over(same_bus) - 1))

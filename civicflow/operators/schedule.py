@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import column_names, present
-from civicflow.operators.rows import last_per, look_up
-from civicflow.operators.sequences import with_running
+from civicflow.operators.rows import last_per, look_up, stacked
+from civicflow.operators.sequences import Timelines
 
 # Of a route's entries, the greatest in this order is in force.
 ENTRY_ORDER = ("loaded_at", "entry_id")
@@ -40,17 +40,19 @@ def with_schedule_as_of(rows: DataFrame, entries: DataFrame, time: str) -> DataF
     """Add ``entry_id`` and the details of the route's entry that was in force at ``time``.
 
     Entries and rows are merged into one timeline per route, so a route with many revisions and
-    many rows costs their sum, not their product.
+    many rows costs their sum, not their product. Each row has its own ``rec_id``.
     """
     revisions = entries.where(present("route_id")).select(
         "route_id",
         F.col("loaded_at").alias(time),
-        F.struct(*ENTRY_ORDER, *SCHEDULE_DETAILS).alias("_revision"),
+        F.col("entry_id").alias("rec_id"),
+        F.struct(*ENTRY_ORDER, *SCHEDULE_DETAILS).alias("_in_force"),
     )
-    timeline = rows.unionByName(revisions, allowMissingColumns=True)
-    in_force = {"_in_force": (F.max, F.col("_revision"))}
+    # An entry applies from its very instant, so it goes ahead of that instant's rows.
+    merged = stacked(rows.withColumn("_is_row", F.lit(True)), revisions)
     return (
-        with_running(timeline, ["route_id"], [time], in_force)
-        .where(F.col("_revision").isNull())
+        Timelines(merged, ["route_id"], [time, "_is_row", "rec_id"])
+        .with_running(merged, maxima=["_in_force"])
+        .where("_is_row")
         .select(*rows.columns, *(f"_in_force.{name}" for name in ("entry_id", *SCHEDULE_DETAILS)))
     )

@@ -1,214 +1,283 @@
-"""Operators over each key's rows in time order, for keys of any size.
+"""Window functions over each key's rows in order, for keys of any size.
 
-A window partitioned by key alone would sort a trunk route's whole history in one task. Here
-windows are partitioned by key and time slice. What a slice must know about the past comes from
-a copy of the rows just before it, or from a summary that has one row per slice. Results never
-depend on the slice length, which the setting ``spark.civicflow.sliceSeconds`` controls.
+A window partitioned by key sorts all of a key's rows in one task, which will not do for a trunk
+route or a sender stuck in a loop. So, much like a distributed sort, `Timelines` first looks at a
+sample and cuts the keys that are too large into even slices, if need be within one instant.
+Windows run per slice, and a table with one row per slice tells each what came before it.
+
+The sample only decides where the cuts fall; results are exact and the same wherever that is.
+When no key is too large, the plans are plain windows.
 """
 
+import json
+import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import floor_div, holds, present
-from civicflow.functions.times import MINUTE, add_seconds, period_no, seconds_between
+from civicflow.functions.columns import floor_div, holds, named
+from civicflow.functions.times import add_seconds, seconds_between
+from civicflow.operators.rows import last_per
 
-SLICE_SETTING = "spark.civicflow.sliceSeconds"
-DEFAULT_SLICE_SEC = 30 * MINUTE
+# No key is cut into slices of fewer rows than this setting names.
+SLICE_SETTING = "spark.civicflow.minSliceRows"
+MIN_SLICE_ROWS = 20_000
 
-# A function that can be applied to its own partial results (sum, min or max), and its input.
-Running = tuple[Callable[[str], Column], Column]
+# The bound on the sample, and on the tables of one row per slice that are broadcast.
+MOST_SLICES = 10_000
 
+_SLICES_PER_TASK = 8
+_SAMPLES_PER_SLICE = 16
 
-def slice_seconds(rows: DataFrame) -> int:
-    """How much of one key's time a single task handles."""
-    return int(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_SEC)))
+Continues = Callable[[Column, Column], Column]
 
 
-def overlapping_slices(rows: DataFrame, time: str, overlap: int) -> DataFrame:
-    """Add ``_slice``, and copy the rows of a slice's last ``overlap`` seconds into the next.
+class Timelines:
+    """Each key's rows in ``order``, as measured on ``rows``. Null is a key like any other.
 
-    ``_own`` is false for the copies, which only serve as context.
+    ``order`` names timestamps and whole numbers, and its last column tells a key's rows apart.
+    The methods take any rows with these columns, so measure where rows are cheap to read.
     """
-    length = max(slice_seconds(rows), overlap)
-    own = period_no(time, length)
-    slices = F.sequence(own, period_no(add_seconds(time, overlap), length))
-    return rows.withColumn("_slice", F.explode(slices)).withColumn("_own", F.col("_slice") == own)
-
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str], within: int
-) -> DataFrame:
-    """Add ``previous``, the ``columns`` of the key's row before, and ``gap_sec``, the time since.
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+        self.keys, self.order = list(keys), list(order)
+        self._point = F.array(F.xxhash64(*keys), *(_as_number(rows, name) for name in order))
+        self._cuts = _even_cuts(rows, self._point, identity=[*keys, order[-1]])
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any key was found too large for one task."""
+        return bool(self._cuts)
+
+    @property
+    def partition(self) -> list[str]:
+        """The columns of `sliced` rows that name a slice."""
+        return ["_slice", *self.keys] if self.is_cut else self.keys
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `partition` columns. Steps that keep those share one shuffle."""
+        if not self.is_cut or "_slice" in rows.columns:
+            return rows
+        return rows.withColumn("_slice", self._slice_no())
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous``, the ``columns`` of the row before, and ``gap_sec``, the time since."""
+        row, time = F.struct(*self.order, *columns), self.order[0]
+        found = self.sliced(rows).withColumn("previous", F.lag(row).over(self._in_slice()))
+        if self.is_cut:
+            lasts = self._per_slice(rows, {"last": F.max(row)})
+            found = self._with_past(found, lasts, F.lag("last").over(self._across_slices()))
+            found = found.withColumn("previous", F.coalesce("previous", "_past"))
+        gap = seconds_between(F.col("previous")[time], time)
+        return found.select(*rows.columns, "previous", gap.alias("gap_sec"))
+
+    def first_per_instant(self, rows: DataFrame) -> DataFrame:
+        """Of a key's rows at the same time only the first, `sliced` for the next step."""
+        steps = self.with_previous(self.sliced(rows))
+        return steps.where(~holds(F.col("gap_sec") == 0)).drop("previous", "gap_sec")
+
+    def with_running(
+        self, rows: DataFrame, sums: Sequence[str] = (), maxima: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace columns by their sum or maximum over the key's rows up to the current one."""
+        totals = {name: F.sum(name) for name in sums} | {name: F.max(name) for name in maxima}
+        so_far = _up_to(self._in_slice(), Window.currentRow)
+        found = self.sliced(rows).withColumns(
+            {name: total.over(so_far) for name, total in totals.items()}
+        )
+        if self.is_cut:
+            before = _up_to(self._across_slices(), -1)
+            past = F.struct(*(total.over(before).alias(name) for name, total in totals.items()))
+            found = self._with_past(found, self._per_slice(rows, totals), past).withColumns(
+                {name: _sum_of(F.col(name), F.col("_past")[name]) for name in sums}
+                | {name: F.greatest(name, F.col("_past")[name]) for name in maxima}
+            )
+        return found.select(rows.columns)
+
+    def with_sequence_no(self, rows: DataFrame) -> DataFrame:
+        """Add ``seq_no``, which numbers each key's rows from 1."""
+        return self.with_running(rows.withColumn("seq_no", F.lit(1)), sums=["seq_no"])
+
+    def with_neighbours(
+        self, rows: DataFrame, neighbours: Mapping[str, tuple[str, int]]
+    ) -> DataFrame:
+        """Add values of the key's rows that are a fixed number of places away.
+
+        ``neighbours`` maps each new name to a column and an offset, negative for earlier rows.
+        """
+
+        def within(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lead(*source).over(window) for name, source in neighbours.items()}
+
+        if not self.is_cut:
+            return rows.withColumns(within(self._in_slice()))
+        # Numbered rows go into blocks, and also into the next block if a row there needs them.
+        offsets = [0, *(offset for _, offset in neighbours.values())]
+        readers = (F.col("seq_no") - offset for offset in (max(offsets), 0, min(offsets)))
+        first, own, last = (floor_div(reader, _min_slice_rows(rows)) for reader in readers)
+        return (
+            self.with_sequence_no(rows)
+            .withColumn("_block", F.explode(F.sequence(first, last)))
+            .withColumns(within(Window.partitionBy(*self.keys, "_block").orderBy("seq_no")))
+            .where(F.col("_block") == own)
+            .select(*rows.columns, *neighbours)
+        )
 
-    Both are null if there is no such row at most ``within`` seconds earlier. ``order`` starts
-    with a timestamp.
-    """
-    time = order[0]
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    near = F.col("gap_sec") <= within
-    return (
-        overlapping_slices(rows, time, within)
-        .withColumns(
-            {
-                "previous": F.lag(F.struct(*columns)).over(in_slice),
-                "gap_sec": seconds_between(F.lag(time).over(in_slice), time),
-            }
+    def with_runs(self, rows: DataFrame, columns: Sequence[str], continues: Continues) -> DataFrame:
+        """Cut each key's rows into runs; add ``run_first``, ``run_place`` and ``is_latest``.
+
+        ``continues(previous, current)`` tells whether two successive rows are in one run. They and
+        ``run_first``, the run's first row, are structs of the order and ``columns``. ``run_place``
+        counts from 1, and ``is_latest`` marks each key's last row, whose run is still open.
+        """
+        row, place, in_slice = F.struct(*self.order, *columns), F.col("_place"), self._in_slice()
+        opens = (place == 1) | ~holds(continues(F.col("_previous"), row))
+        marked = (
+            self.sliced(rows)
+            .withColumns(
+                {
+                    "_place": F.row_number().over(in_slice).cast("long"),
+                    "_previous": F.lag(row).over(in_slice),
+                    "is_latest": F.lead(F.lit(False), 1, True).over(in_slice),
+                }
+            )
+            .withColumn("_start", F.when(opens, F.struct(place.alias("place"), row.alias("row"))))
         )
-        .where("_own")
-        .withColumns({name: F.when(near, F.col(name)) for name in ("previous", "gap_sec")})
-        .drop("_slice", "_own")
-    )
-
-
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    aggregates: Mapping[str, Running],
-    exclusive: bool = False,
-    slices: Sequence[int] | None = None,
-) -> DataFrame:
-    """Add aggregates over each key's rows up to the current one. Null is a key like any other.
-
-    ``order`` starts with a timestamp. Rows that tie in ``order`` all count for each other, or
-    with ``exclusive`` not at all; then ``order`` must be unique or the timestamp alone. For
-    very large keys, ``slices`` gives rising slice lengths, each a multiple of the one before.
-    """
-    time = order[0]
-    slices = [slice_seconds(rows)] if slices is None else slices
-    valued = rows.withColumns({name: value for name, (_, value) in aggregates.items()})
-    combine = {name: function(name) for name, (function, _) in aggregates.items()}
-    partition = list(keys)
-
-    if slices:
-        partition.append("_slice")
-        valued = valued.withColumn("_slice", period_no(time, slices[0]))
-        totals = valued.groupBy(*partition).agg(
-            F.min(time).alias(time), *(total.alias(name) for name, total in combine.items())
+        found = marked.withColumn(
+            "_start", F.last("_start", ignorenulls=True).over(_up_to(in_slice, Window.currentRow))
         )
-        again = {name: (function, F.col(name)) for name, (function, _) in aggregates.items()}
-        past = with_running(totals.drop("_slice"), keys, [time], again, True, slices[1:])
-        # One extra row per slice brings in the past. Having no time, it sorts first.
-        openers = past.withColumn("_slice", period_no(time, slices[0])).drop(time)
-        valued = valued.unionByName(openers, allowMissingColumns=True)
-
-    so_far = Window.partitionBy(*partition).orderBy(F.unix_micros(time), *order[1:])
-    if not exclusive:
-        so_far = so_far.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    elif len(order) == 1:
-        so_far = so_far.rangeBetween(Window.unboundedPreceding, -1)
-    else:
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        valued.withColumns({name: total.over(so_far) for name, total in combine.items()})
-        .where(F.col(time).isNotNull())
-        .drop("_slice")
-    )
-
-
-def with_sequence_no(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``seq_no``, which numbers each key's rows from 1 in the unique ``order``."""
-    return with_running(rows, keys, order, {"seq_no": (F.sum, F.lit(1).cast("long"))})
-
-
-def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    neighbours: Mapping[str, tuple[str, int]],
-    block_rows: int = 10_000,
-) -> DataFrame:
-    """Add values of the key's rows a fixed number of places away, however far apart in time.
-
-    ``neighbours`` maps each new name to a column and an offset, negative for earlier rows.
-    """
-    offsets = [0, *(offset for _, offset in neighbours.values())]
-    readers = (F.col("seq_no") - offset for offset in (max(offsets), 0, min(offsets)))
-    first, own, last = (floor_div(reader, block_rows) for reader in readers)
-    in_block = Window.partitionBy(*keys, "_block").orderBy("seq_no")
-    return (
-        with_sequence_no(rows, keys, order)
-        .withColumn("_block", F.explode(F.sequence(first, last)))
-        .withColumns({name: F.lead(*source).over(in_block) for name, source in neighbours.items()})
-        .where(F.col("_block") == own)
-        .drop("seq_no", "_block")
-    )
-
-
-def with_runs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    continues: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """Cut each key's rows into runs; add ``run_first``, the run's first row, and ``run_place``.
-
-    ``continues(previous, current)`` gets two successive rows as structs without the keys and
-    tells whether they are in one run. ``order`` is unique and starts with a timestamp.
-    ``run_place`` counts from 1, and ``is_latest`` marks each key's last row, whose run is still
-    open. Rows with a null key are left out.
-    """
-    partition = [*keys, "_slice"]
-    in_slice = Window.partitionBy(*partition).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    row, place = F.col("_row"), F.col("_place")
-    opens_run = (place == 1) | ~holds(continues(F.col("_previous"), row))
-    local = (
-        rows.withColumn("_slice", period_no(order[0], slice_seconds(rows)))
-        .where(present(*partition))
-        .repartition(*partition)
-        .withColumn("_row", F.struct(*(name for name in rows.columns if name not in keys)))
-        .withColumns(
+        if self.is_cut:
+            ends = {"head": F.min(row), "tail": F.max(row), "start": F.max("_start")}
+            slices = self._per_slice(marked, {"size": F.count("*"), **ends})
+            inherited = F.when(F.col("_start.place") == 1, F.col("_past.start"))
+            found = self._with_past(found, *self._open_runs(slices, continues)).withColumns(
+                {
+                    "_start": F.coalesce(inherited, "_start"),
+                    "is_latest": F.col("is_latest") & ~holds(F.col("_past.is_followed")),
+                }
+            )
+        return found.select(
+            *rows.columns,
+            F.col("_start.row").alias("run_first"),
+            (place - F.col("_start.place") + 1).alias("run_place"),
+            "is_latest",
+        )
+
+    def with_context(self, rows: DataFrame, sender: str, seconds: int) -> DataFrame:
+        """The `sliced` rows, and copies that let each slice see what is current when it begins.
+
+        A row is current for ``seconds``, or until the next one of its ``sender``. ``is_context``
+        marks the copies.
+        """
+        own = self.sliced(rows).withColumn("is_context", F.lit(False))
+        if not self.is_cut:
+            return own
+        time, first, last = self.order[0], F.col("_slice") + 1, F.col("_last")
+        same_sender = Window.partitionBy(*self.keys, sender).orderBy("_slice")
+        copies = (
+            last_per(own.where(self._is_cut_key()), [*self.partition, sender], self.order)
+            .withColumns({"_sent": F.col(time), time: add_seconds(time, seconds)})
+            .withColumn("_last", self._slice_no())
+            .withColumn("_last", F.least(last, F.lead("_slice").over(same_sender)))
+            .where(first <= last)
+            .withColumn("_slice", F.explode(F.sequence(first, last)))
+            .withColumns({time: F.col("_sent"), "is_context": F.lit(True)})
+        )
+        return own.union(copies.select(own.columns))
+
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
+
+    def _across_slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy("_slice")
+
+    def _is_cut_key(self) -> Column:
+        return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self._cuts}))
+
+    def _slice_no(self) -> Column:
+        """The number of cuts at or before a row, found by bisection; 0 for a key without cuts."""
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
+        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            reached = F.try_element_at(cuts, passed + stride) <= self._point
+            return F.when(reached, passed + stride).otherwise(passed)
+
+        found = F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.when(self._is_cut_key(), found).otherwise(0)
+
+    def _per_slice(self, rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+        cut_keys = self.sliced(rows).where(self._is_cut_key())
+        return cut_keys.groupBy(*self.partition).agg(*named(figures))
+
+    def _with_past(self, rows: DataFrame, slices: DataFrame, past: Column) -> DataFrame:
+        """Add ``past``, an expression over `_per_slice` rows, to each slice's rows as ``_past``."""
+        name = F.struct(*self.partition)
+        known = slices.select(name.alias("_name"), past.alias("_past"))
+        return rows.join(F.broadcast(known), name == F.col("_name"), "left")
+
+    def _open_runs(self, slices: DataFrame, continues: Continues) -> tuple[DataFrame, Column]:
+        """For `_with_past`: whether a slice is followed, and where the run it begins in started.
+
+        That start has a place of 0 or less, and is null if the slice begins a new run.
+        """
+        across = self._across_slices()
+        before, offset = _up_to(across, -1), F.col("offset")
+        tail_before = F.lag("tail").over(across)
+        linked = slices.withColumns(
             {
-                "_place": F.row_number().over(in_slice).cast("long"),
-                "_previous": F.lag(row).over(in_slice),
-                "_is_last": F.lead(order[0]).over(in_slice).isNull(),
-                "_head": F.first(row).over(so_far),
+                "linked": tail_before.isNotNull() & holds(continues(tail_before, F.col("head"))),
+                "offset": F.zeroifnull(F.sum("size").over(before)),
+                "is_followed": F.lead("size").over(across).isNotNull(),
             }
         )
-        .withColumn("_start", F.last(F.when(opens_run, F.struct(row, place)), True).over(so_far))
-    )
-
-    context = _slice_context(local.where("_is_last"), keys, continues)
-    in_first_run = F.col("_start._place") == 1
-    start = F.coalesce(F.when(in_first_run, F.col("_inherited")), F.col("_start"))
-    return local.join(context, partition, "left").select(
-        *rows.columns,
-        start["_row"].alias("run_first"),
-        (place - start["_place"] + 1).alias("run_place"),
-        (F.col("_is_last") & holds(F.col("_is_last_slice"))).alias("is_latest"),
-    )
-
-
-def _slice_context(
-    last_rows: DataFrame, keys: Sequence[str], continues: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """What a slice cannot tell by itself, from the last row of each of its key's slices.
-
-    That is whether it is the last slice and, if it begins inside a run, ``_inherited``: that
-    run's first row and its place, which is 0 or less.
-    """
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    linked = last_rows.withColumns(
-        {
-            "_linked": F.lag("_slice").over(across).isNotNull()
-            & holds(continues(F.lag("_row").over(across), F.col("_head"))),
-            "_offset": F.coalesce(F.sum("_place").over(before), F.lit(0)),
-            "_is_last_slice": F.lead("_slice").over(across).isNull(),
-        }
-    )
-    opened_here = ~F.col("_linked") | (F.col("_start._place") > 1)
-    own_start = _shifted(F.col("_start"), F.col("_offset"))
-    inherited = F.when(F.col("_linked"), _shifted(F.col("_open"), -F.col("_offset")))
-    return (
-        linked.withColumn("_open", F.last(F.when(opened_here, own_start), True).over(before))
-        .where(F.col("_linked") | F.col("_is_last_slice"))
-        .select(*keys, "_slice", inherited.alias("_inherited"), "_is_last_slice")
-    )
+        opened_here = ~F.col("linked") | (F.col("start.place") > 1)
+        own_start = F.when(opened_here, _shifted(F.col("start"), offset))
+        inherited = F.when(F.col("linked"), _shifted(F.col("open"), -offset))
+        return (
+            linked.withColumn("open", F.last(own_start, ignorenulls=True).over(before)),
+            F.struct(inherited.alias("start"), "is_followed"),
+        )
+
+
+def _even_cuts(rows: DataFrame, point: Column, identity: Sequence[str]) -> list[list[int]]:
+    """Evenly spaced values of ``point``, for those keys that span more than one such space."""
+    # Unlike ``sample``, a draw by hash is pushed down to the scan, ahead of any parsing.
+    draw = F.abs(F.xxhash64(*identity) / 2.0**63)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices, least_rows = min(tasks * _SLICES_PER_TASK, MOST_SLICES), _min_slice_rows(rows)
+
+    rate = min(_SAMPLES_PER_SLICE / least_rows, 1)
+    total = rows.where(draw <= rate).count() / rate
+    if total <= 2 * least_rows:
+        return []
+    slice_rows = max(total / slices, least_rows)
+    rate = min(_SAMPLES_PER_SLICE / slice_rows, 1)
+    step = round(slice_rows * rate)
+    sample = rows.where(draw <= rate).select(point.alias("point")).orderBy("point")
+    cuts = [row.point for row in sample.take(2 * slices * step)[step::step]]
+    per_key = Counter(cut[0] for cut in cuts)
+    return [cut for cut in cuts if per_key[cut[0]] > 1]
+
+
+def _min_slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_SETTING, str(MIN_SLICE_ROWS)))
+
+
+def _as_number(rows: DataFrame, name: str) -> Column:
+    is_time = dict(rows.dtypes)[name] == "timestamp"
+    return F.unix_micros(name) if is_time else F.col(name).cast("long")
+
+
+def _up_to(window: WindowSpec, end: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, end)
+
+
+def _sum_of(one: Column, other: Column) -> Column:
+    return F.coalesce(one + other, one, other)
 
 
 def _shifted(start: Column, places: Column) -> Column:
-    return start.withField("_place", start["_place"] + places)
+    return start.withField("place", start["place"] + places)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import holds, present
 from civicflow.functions.geo import grid_cell
 from civicflow.functions.times import timed
-from civicflow.operators.sequences import with_previous
+from civicflow.operators.sequences import Timelines
 from civicflow.operators.validation import is_in_city
 from civicflow.thresholds import DEFAULTS, Thresholds
 
@@ -32,7 +32,7 @@ def cell_entries(
     gridded: DataFrame, keys: Sequence[str], limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """The `on_city_grid` positions at which a track enters a cell, or resumes after a pause."""
-    fresh = limits.position_fresh_sec
-    steps = with_previous(gridded.where(present(*keys)), keys, TRACK_ORDER, list(CELL), fresh)
+    tracks, fresh = gridded.where(present(*keys)), limits.position_fresh_sec
+    steps = Timelines(tracks, keys, TRACK_ORDER).with_previous(tracks, *CELL)
     stays = same_cell(F.col("previous"), F.struct(*CELL)) & (F.col("gap_sec") < fresh)
     return steps.where(~holds(stays)).drop("previous", "gap_sec")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import MINUTE, seconds_between
-from civicflow.operators.sequences import with_runs
+from civicflow.operators.sequences import Timelines
+from civicflow.operators.tracks import TRACK_ORDER
 
 LONGEST_PAUSE = 10 * MINUTE
 TRIP_KEYS = ("bus_id", "route_id")
@@ -32,11 +33,12 @@ def trip_summaries(positions: DataFrame) -> DataFrame:
     )
 
 
-def with_trip_start(positions: DataFrame) -> DataFrame:
-    """Add ``departure``, the first position of the trip, to stored positions with a time."""
+def with_trip_start(positions: DataFrame, *columns: str) -> DataFrame:
+    """Add ``departure`` to stored positions: the time and ``columns`` of their trip's first."""
 
     def same_trip(previous: Column, current: Column) -> Column:
         return seconds_between(previous["reading_time"], current["reading_time"]) <= LONGEST_PAUSE
 
-    runs = with_runs(positions, TRIP_KEYS, ["reading_time", "rec_id"], same_trip)
+    tracks = positions.where(present(*TRIP_KEYS))
+    runs = Timelines(tracks, TRIP_KEYS, TRACK_ORDER).with_runs(tracks, columns, same_trip)
     return runs.withColumnRenamed("run_first", "departure").drop("run_place", "is_latest")

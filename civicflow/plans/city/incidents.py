@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import translated
 from civicflow.functions.times import utc_date
 from civicflow.operators import incidents
-from civicflow.operators.proximity import located, with_close_buses
+from civicflow.operators.proximity import located
 from civicflow.operators.rows import without_replays
 from civicflow.operators.rules import is_aqi_emergency
 from civicflow.sources.tables import read_table
@@ -20,7 +20,7 @@ def incidents_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.all_incidents(
         without_replays(readings, "sensor_id", "zone_id", "aqi", "event_time"),
         incidents.jam_runs(read_table(spark, data_dir, "traffic_signals")),
-        incidents.bunching_runs(with_close_buses(positions)),
+        incidents.bunching_runs(positions),
     )
 
 

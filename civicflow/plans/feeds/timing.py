@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present, translated
-from civicflow.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    period_start,
-    seconds_between,
-    with_reading_time,
-)
+from civicflow.functions.times import HOUR, period_start, seconds_between, with_reading_time
 from civicflow.operators.quantiles import percentiles
 from civicflow.operators.rows import stacked
-from civicflow.operators.sequences import with_running
+from civicflow.operators.sequences import Timelines
 from civicflow.operators.windows import ADVISORY_LATENESS, ENERGY_LATENESS
 from civicflow.sources.feeds import AIR, ARRIVAL_ORDER, BUS, METERS, SIGNALS
 from civicflow.sources.scratch import materialize
@@ -51,12 +44,11 @@ def read_clocks(spark: SparkSession, data_dir: str, entities: Mapping[str, str])
 
 def late_records(clocks: DataFrame, allowed: Mapping[str, int] = ALLOWED_LATENESS) -> DataFrame:
     """The records that lag too far behind the newest of their feed's earlier arrivals."""
-    newest = {"newest": (F.max, F.col("reading_time"))}
     readable = clocks.where(present("reading_time"))
-    # The key is a whole feed, so slices are short and are summarised in two steps.
-    slices = [MINUTE, DAY]
+    # Records that arrive together are taken oldest first, so that none makes another late.
     return (
-        with_running(readable, ["feed"], ["arrived_at"], newest, exclusive=True, slices=slices)
+        Timelines(readable, ["feed"], ["arrived_at", "reading_time", "rec_id"])
+        .with_running(readable.withColumn("newest", F.col("reading_time")), maxima=["newest"])
         .withColumn("lag_sec", seconds_between("reading_time", "newest"))
         .where(F.col("lag_sec") > translated(F.col("feed"), allowed))
         .select("feed", "rec_id", F.col("entity_id").alias("device_id"), "reading_time", "lag_sec")
@@ -71,11 +63,11 @@ def late_reading_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def disorder(clocks: DataFrame, allowed: Mapping[str, int] = ALLOWED_DISORDER) -> DataFrame:
     """Per entity, how many records are timed before one that arrived earlier, and by how much."""
     keys = ["feed", "entity_id"]
-    newest = {"newest": (F.max, F.col("reading_time"))}
     lag = seconds_between("reading_time", "newest")
     readable = clocks.where(present("entity_id", "reading_time"))
     return (
-        with_running(readable, keys, ARRIVAL_ORDER, newest)
+        Timelines(readable, keys, ARRIVAL_ORDER)
+        .with_running(readable.withColumn("newest", F.col("reading_time")), maxima=["newest"])
         .groupBy(*keys)
         .agg(
             F.count("*").alias("records"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.operators.incidents import gridlock_incidents, jam_runs
-from civicflow.operators.sequences import with_running
+from civicflow.operators.rows import look_up
+from civicflow.operators.sequences import Timelines
 from civicflow.sources.scratch import materialize
 from civicflow.sources.tables import read_table
 from civicflow.thresholds import DEFAULTS, Thresholds
@@ -34,20 +35,27 @@ def episodes(signals: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
         )
         .where(F.col("cycles") >= limits.gridlock_cycles)
     )
-
-    # A running count that rises at each start and falls just after each end avoids pairing them.
-    is_start = F.col("change") == 1
-    just_after_end = F.timestamp_micros(F.unix_micros("ended_at") + 1)
-    changes = spells.withColumn("change", F.explode(F.lit([1, -1]))).withColumn(
-        "changed_at", F.when(is_start, F.col("started_at")).otherwise(just_after_end)
-    )
-    return (
-        with_running(changes, ["zone_id"], ["changed_at"], {"under_way": (F.sum, F.col("change"))})
-        .where(is_start)
-        .select(*spells.columns, F.when(present("zone_id"), F.col("under_way")).alias("concurrent"))
-    )
+    at_start = _under_way(spells).withColumnRenamed("instant", "started_at")
+    found = look_up(spells, at_start, ["zone_id", "started_at"], "left")
+    return found.select(*spells.columns, "concurrent")
 
 
 def gridlock_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells of gridlock in the stored signal records."""
     return episodes(read_table(spark, data_dir, "traffic_signals"))
+
+
+def _under_way(spells: DataFrame) -> DataFrame:
+    """How many spells are ``concurrent`` in a zone at each ``instant`` at which that changes.
+
+    A running count that rises at each start and falls just after each end avoids pairing them.
+    """
+    just_after_end = F.timestamp_micros(F.unix_micros("ended_at") + 1)
+    instant = F.when(F.col("change") == 1, F.col("started_at")).otherwise(just_after_end)
+    changes = (
+        spells.where(present("zone_id"))
+        .withColumn("change", F.explode(F.lit([1, -1])))
+        .groupBy("zone_id", instant.alias("instant"))
+        .agg(F.sum("change").alias("concurrent"))
+    )
+    return Timelines(changes, ["zone_id"], ["instant"]).with_running(changes, sums=["concurrent"])

@@ -7,7 +7,7 @@ from civicflow.functions.columns import present
 from civicflow.functions.times import MINUTE, timed, utc_date
 from civicflow.operators import rules
 from civicflow.operators.rows import first_per, top_per
-from civicflow.operators.sequences import with_previous
+from civicflow.operators.sequences import Timelines
 from civicflow.sources.tables import read_table
 from civicflow.thresholds import DEFAULTS, Thresholds
 
@@ -28,15 +28,11 @@ def override_effect(
     signals: DataFrame, follow_up_sec: int = 5 * MINUTE, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Per junction, how the wait changed from each override to the cycle that followed it."""
-    marked = signals.withColumn("forced", rules.needs_override(limits))
-    cycles = with_previous(
-        _distinct_cycles(marked, "forced", "avg_wait_sec"),
-        keys=["junction_id"],
-        order=["reading_time"],
-        columns=["forced", "avg_wait_sec"],
-        within=follow_up_sec,
-    )
-    after = F.when(F.col("previous.forced"), F.col("avg_wait_sec"))
+    records = _timed_cycles(signals).withColumn("forced", rules.needs_override(limits))
+    junctions = Timelines(records, ["junction_id"], ["reading_time", "rec_id"])
+    cycles = junctions.with_previous(junctions.first_per_instant(records), "forced", "avg_wait_sec")
+    follows_override = F.col("previous.forced") & (F.col("gap_sec") <= follow_up_sec)
+    after = F.when(follows_override, F.col("avg_wait_sec"))
     before = F.when(after.isNotNull(), F.col("previous.avg_wait_sec"))
     return (
         cycles.groupBy("junction_id")
@@ -59,8 +55,10 @@ def signal_override_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def costliest_junctions(signals: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` junctions of each zone and day at which vehicles waited longest in total."""
     vehicles, wait = F.col("vehicle_count"), F.col("avg_wait_sec")
+    cycle = ["junction_id", "reading_time"]
+    records = _timed_cycles(signals).select(*cycle, "rec_id", "zone_id", vehicles, wait)
     days = (
-        _distinct_cycles(signals, "zone_id", "vehicle_count", "avg_wait_sec")
+        first_per(records, cycle, ["rec_id"])
         .where(present("zone_id") & (vehicles >= 0) & (wait >= 0))
         .groupBy("zone_id", utc_date("reading_time").alias("traffic_date"), "junction_id")
         .agg(
@@ -98,8 +96,6 @@ def wait_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return wait_percentiles(read_table(spark, data_dir, "traffic_signals"))
 
 
-def _distinct_cycles(signals: DataFrame, *columns: str) -> DataFrame:
-    """One record per junction and instant: the original, which has the smallest id."""
-    cycle = ["junction_id", "reading_time"]
-    records = timed(signals.where(present("junction_id"))).select(*cycle, "rec_id", *columns)
-    return first_per(records, cycle, ["rec_id"])
+def _timed_cycles(signals: DataFrame) -> DataFrame:
+    """The records with a junction and a time. Of those that share both, the first id counts."""
+    return timed(signals.where(present("junction_id")))

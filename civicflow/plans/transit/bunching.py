@@ -10,9 +10,9 @@ from civicflow.functions.geo import EARTH_RADIUS_M, haversine_m, plane_position
 from civicflow.functions.times import HOUR, MINUTE, period_no, timed
 from civicflow.operators.graphs import grid_node, grid_step, with_connected_group
 from civicflow.operators.incidents import bunching_incidents, bunching_runs, is_bunched
-from civicflow.operators.proximity import located, with_close_buses
+from civicflow.operators.proximity import located, route_timelines, with_close_buses
 from civicflow.operators.rows import last_per
-from civicflow.operators.sequences import with_previous
+from civicflow.operators.sequences import Timelines
 from civicflow.operators.tracks import CELL, TRACK_ORDER, cell_entries, on_city_grid
 from civicflow.operators.validation import is_in_city
 from civicflow.sources.scratch import materialize
@@ -27,8 +27,9 @@ _SQUARE_SIDE = 0.7
 
 def bus_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored positions at which a bus had another bus of its route close by."""
+    positions = located(read_table(spark, data_dir, "bus_gps")).drop("event_time")
     return (
-        with_close_buses(located(read_table(spark, data_dir, "bus_gps")).drop("event_time"))
+        with_close_buses(positions, route_timelines(positions))
         .where(F.col("close_buses") > 0)
         .select("rec_id", "route_id", "bus_id", "other_bus_id", "distance_m", "close_buses")
     )
@@ -36,14 +37,13 @@ def bus_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_bunching_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bunching incidents of the stored positions."""
-    compared = with_close_buses(located(read_table(spark, data_dir, "bus_gps")))
-    return bunching_incidents(bunching_runs(compared))
+    return bunching_incidents(bunching_runs(located(read_table(spark, data_dir, "bus_gps"))))
 
 
 def episodes(positions: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """One row per spell of bunching on a route that lasted long enough to raise an incident."""
     return (
-        bunching_runs(with_close_buses(located(positions), limits))
+        bunching_runs(located(positions), limits)
         .where(present("close_since"))
         .groupBy(F.col("run_first.rec_id").alias("first_rec_id"), "route_id")
         .agg(
@@ -101,10 +101,12 @@ def bus_platoons(spark: SparkSession, data_dir: str) -> DataFrame:
 def headways(positions: DataFrame, longest: int = HOUR, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The seconds between successive buses of a route entering each map cell, up to ``longest``."""
     place, gap = ["route_id", *CELL], F.col("gap_sec")
-    entries = cell_entries(on_city_grid(positions, limits), ["route_id", "bus_id"], limits)
+    entering = cell_entries(on_city_grid(positions, limits), ["route_id", "bus_id"], limits)
+    entries = materialize(entering.select(*place, *TRACK_ORDER, "bus_id"))
     return (
-        with_previous(entries, place, TRACK_ORDER, ["bus_id"], longest)
-        .where(F.col("previous.bus_id") != F.col("bus_id"))
+        Timelines(entries, place, TRACK_ORDER)
+        .with_previous(entries, "bus_id")
+        .where((F.col("previous.bus_id") != F.col("bus_id")) & (gap <= longest))
         .groupBy(*place)
         .agg(
             F.count("*").alias("headways"),

@@ -7,8 +7,7 @@ from civicflow.functions.columns import present
 from civicflow.functions.geo import haversine_m
 from civicflow.functions.times import HOUR, MINUTE, seconds_between, timed, utc_date
 from civicflow.operators import rules
-from civicflow.operators.rows import first_per
-from civicflow.operators.sequences import with_previous, with_runs
+from civicflow.operators.sequences import Timelines
 from civicflow.operators.tracks import TRACK_ORDER
 from civicflow.operators.validation import is_in_city
 from civicflow.sources.tables import read_table
@@ -29,13 +28,12 @@ def daily_distance(
     positions: DataFrame, jump_kmh: float = 120, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """The metres that each bus drove per day. Legs faster than ``jump_kmh`` are GPS errors."""
-    fix = ["bus_id", "reading_time"]
     usable = timed(positions.where(present("bus_id") & is_in_city(limits)))
-    fixes = first_per(usable.select(*fix, "rec_id", "lat", "lon"), fix, ["rec_id"])
+    tracks = Timelines(usable, ["bus_id"], TRACK_ORDER)
     fresh = limits.position_fresh_sec
     is_jump = F.col("metres") / F.col("gap_sec") * HOUR / 1000 > jump_kmh
     return (
-        with_previous(fixes, ["bus_id"], ["reading_time"], ["lat", "lon"], fresh)
+        tracks.with_previous(tracks.first_per_instant(usable), "lat", "lon")
         .where(F.col("gap_sec") < fresh)
         .withColumn("metres", haversine_m("previous.lat", "previous.lon", "lat", "lon"))
         .groupBy("bus_id", utc_date("reading_time").alias("service_date"))
@@ -66,7 +64,8 @@ def idle_spells(
         "bus_id", *TRACK_ORDER, *place, rules.is_idle().alias("idle")
     )
     return (
-        with_runs(track, ["bus_id"], TRACK_ORDER, still_idle)
+        Timelines(track, ["bus_id"], TRACK_ORDER)
+        .with_runs(track, [*place, "idle"], still_idle)
         .where(F.col("run_place") > 1)
         .groupBy("bus_id", "run_first")
         .agg(F.max("reading_time").alias("ended_at"), F.max("run_place").alias("positions"))

@@ -7,8 +7,7 @@ from civicflow.functions.columns import present
 from civicflow.functions.geo import grid_cell
 from civicflow.functions.times import seconds_between
 from civicflow.operators.graphs import grid_node, least_costs, with_touching_group
-from civicflow.operators.rows import stacked
-from civicflow.operators.sequences import with_previous, with_runs
+from civicflow.operators.sequences import Timelines
 from civicflow.operators.tracks import CELL, TRACK_ORDER, on_city_grid, same_cell
 from civicflow.operators.validation import is_in_city
 from civicflow.sources.scratch import materialize
@@ -53,14 +52,14 @@ def bus_stop_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_times(positions: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The quickest time by bus from the busiest map cell to each cell that can be reached.
 
-    The positions are reduced to mean times between neighbouring cells. Those number at most
-    eight per cell of the city box, whatever the amount of data, so one task can search them.
+    The positions are reduced to mean times between neighbouring cells, at most eight per cell
+    whatever the amount of data, and the search runs over those.
     """
     links = materialize(_links(positions, limits))
     cells = links.groupBy("node", *CELL).agg(F.sum("positions").alias("positions"))
     busiest = cells.orderBy(F.desc("positions"), "node").limit(1)
     origin = busiest.select("node", F.lit(0.0).alias("cost"))
-    reached = least_costs(stacked(links.where(present("source")), origin))
+    reached = least_costs(links.where(present("source")), origin)
     return reached.join(cells, "node").select(*CELL, F.col("cost").alias("travel_sec"))
 
 
@@ -79,13 +78,13 @@ def _links(positions: DataFrame, limits: Thresholds) -> DataFrame:
         gap = seconds_between(previous["reading_time"], current["reading_time"])
         return same_cell(previous, current) & (gap < limits.position_fresh_sec)
 
-    track = on_city_grid(positions, limits).select(
+    track = on_city_grid(positions.where(present("bus_id")), limits).select(
         "bus_id", *TRACK_ORDER, *CELL, grid_node(CELL).alias("node")
     )
-    visits = with_runs(track, ["bus_id"], TRACK_ORDER, same_visit)
+    tracks, fresh = Timelines(track, ["bus_id"], TRACK_ORDER), limits.position_fresh_sec
+    visits = tracks.with_runs(tracks.sliced(track), list(CELL), same_visit)
     entered = visits.withColumn("entered_at", F.col("run_first.reading_time"))
-    fresh = limits.position_fresh_sec
-    steps = with_previous(entered, ["bus_id"], TRACK_ORDER, ["node", *CELL, "entered_at"], fresh)
+    steps = tracks.with_previous(entered, "node", *CELL, "entered_at")
     cells_moved = F.greatest(*(F.abs(F.col(axis) - F.col("previous")[axis]) for axis in CELL))
     source = F.when((cells_moved == 1) & (F.col("gap_sec") < fresh), F.col("previous.node"))
     return steps.groupBy(source.alias("source"), "node", *CELL).agg(

@@ -94,7 +94,8 @@ def adherence(positions: DataFrame, entries: DataFrame, tolerance: int = 5 * MIN
     track = timed(positions).select(*TRIP_KEYS, "reading_time", "rec_id", is_idle().alias("idle"))
     trips = materialize(
         with_trip_start(track)
-        .groupBy(*TRIP_KEYS, F.col("departure.reading_time").alias("departed_at"))
+        .withColumn("departed_at", F.col("departure.reading_time"))
+        .groupBy(*TRIP_KEYS, "departed_at", "departure.rec_id")
         .agg(F.max("reading_time").alias("reached_at"), F.bool_and("idle").alias("stood"))
         .where(~F.col("stood") & (F.col("reached_at") > F.col("departed_at")))
     )

@@ -125,9 +125,11 @@ def outgoing(rows: DataFrame, *messages: Column) -> DataFrame:
 
 
 def publish(messages: DataFrame, location: str, load: Load) -> None:
-    """Send one load of `outgoing` messages, each key in the order of ``seq_no`` if it has one.
+    """Send one load of `outgoing` messages.
 
-    A folder gets every load exactly once. Kafka gets a load again if it is tried again.
+    A folder gets every load exactly once. Kafka gets a load again if it is tried again. Messages
+    with a ``seq_no`` keep that order within their key; if a key spans several partitions, its
+    numbers must rise from one partition to the next.
     """
     ordered = "seq_no" in messages.columns
     if brokers := Brokers.at(location):
@@ -138,8 +140,7 @@ def publish(messages: DataFrame, location: str, load: Load) -> None:
         return
     messages = messages.withColumns({"arrived_at": F.current_timestamp(), "folder": F.col("topic")})
     if ordered:
-        # Sorting splits by range, so a busy key fills consecutive files instead of one task.
-        messages = messages.orderBy("folder", "msg_key", "seq_no")
+        messages = messages.sortWithinPartitions("folder", "msg_key", "seq_no")
     files = Workspace(messages.sparkSession, location)
     draft = files.new_name("_draft-")
     try:

@@ -11,7 +11,7 @@ from civicflow.functions.payloads import to_payload
 from civicflow.functions.times import MINUTE, seconds_between
 from civicflow.operators.rows import look_up, stacked, without_replays
 from civicflow.operators.rules import is_aqi_emergency
-from civicflow.operators.sequences import with_sequence_no
+from civicflow.operators.sequences import Timelines
 from civicflow.operators.spacing import spaced_arrivals
 from civicflow.sources.feeds import AIR, ARRIVAL_ORDER
 from civicflow.sources.messages import message, outgoing, read_payloads
@@ -63,7 +63,8 @@ def _thin(
     cooled = alerts.where(~holds(seconds_between("last_notice_at", "arrived_at") < cool_down))
     chosen = spaced_arrivals(cooled, ["zone_id"], cool_down, [8 * cool_down, 256 * cool_down])
     numbered = keep(
-        with_sequence_no(alerts, ["zone_id"], ARRIVAL_ORDER)
+        Timelines(alerts, ["zone_id"], ARRIVAL_ORDER)
+        .with_sequence_no(alerts)
         .withColumn("alert_no", F.col("seq_no") + F.coalesce("last_alert_no", F.lit(0)))
         .drop("seq_no")
         .join(chosen.select("rec_id", F.lit(True).alias("is_notice")), "rec_id", "left")

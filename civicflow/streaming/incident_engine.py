@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.functions.columns import column_names, present
 from civicflow.functions.payloads import to_payload
 from civicflow.operators import incidents
-from civicflow.operators.proximity import FLEET_SCHEMA, fleet_after, located, with_close_buses
+from civicflow.operators.proximity import FLEET_SCHEMA, fleet_after, located
 from civicflow.operators.rows import stacked
 from civicflow.sources.feeds import AIR, BUS, SIGNALS, decode, is_topic
 from civicflow.sources.messages import message, outgoing, read_payloads
@@ -60,8 +60,8 @@ def _detect(
     records = keep(batch)
     readings, signals, positions = (records.where(is_topic(feed)) for feed in _FEEDS)
     positions, fleet = located(positions), carried(*column_names(FLEET_SCHEMA))
-    compared = with_close_buses(positions, limits, fleet)
-    bunches = incidents.bunching_runs(compared, carried("route_id", "close_since"))
+    open_bunches = carried("route_id", "close_since")
+    bunches = incidents.bunching_runs(positions, limits, fleet, open_bunches, keep)
     jams = incidents.jam_runs(signals, limits, carried("junction_id", "cycles"))
     # Only the records that are incidents or leave a run open are needed from here on.
     notable = incidents.is_gridlock(limits) | incidents.is_bunched(limits) | F.col("is_latest")

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import dawn_of_time
+from civicflow.operators.proximity import route_timelines
 from civicflow.operators.rows import stacked
-from civicflow.operators.sequences import with_running
-from civicflow.sources.feeds import ARRIVAL_ORDER, BUS
+from civicflow.sources.feeds import BUS
 from civicflow.sources.messages import message, outgoing, read_payloads
 from civicflow.sources.scratch import Materialize
 from civicflow.streaming.runtime import Job, wait_for
@@ -42,8 +42,14 @@ def _number(batch: DataFrame, sent: DataFrame, keep: Materialize) -> tuple[DataF
     timeline = stacked(
         keep(batch).withColumn("positions", F.lit(1)), sent.withColumn("arrived_at", dawn_of_time())
     )
-    count = {"seq_no": (F.sum, F.col("positions"))}
-    numbered = with_running(timeline, ["route_id"], ARRIVAL_ORDER, count).where(present("rec_id"))
+    routes = route_timelines(timeline)
+    # One shuffle by range serves the numbering and puts a busy route into consecutive files.
+    in_order = routes.sliced(timeline).repartitionByRange(*routes.partition)
+    numbered = (
+        routes.with_running(in_order, sums=["positions"])
+        .withColumnRenamed("positions", "seq_no")
+        .where(present("rec_id"))
+    )
     return (
         outgoing(numbered, message(BUS.name, BUS.payload("seq_no", "arrived_at"), key="route_id")),
         timeline.groupBy("route_id").agg(F.sum("positions").alias("positions")),

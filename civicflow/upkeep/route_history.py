@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import present
 from civicflow.functions.times import utc_date
 from civicflow.operators.rows import stacked
-from civicflow.operators.sequences import with_running, with_runs
+from civicflow.operators.sequences import Timelines
 from civicflow.sources.loads import Load, daily_loads
-from civicflow.sources.scratch import materialize, scratch_folder
+from civicflow.sources.scratch import scratch_folder
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
@@ -48,21 +48,18 @@ def next_versions(current: DataFrame, positions: DataFrame) -> DataFrame:
         F.lit(1).alias("positions"),
     )
     timeline = stacked(reports, current.drop("valid_to", "closed_on"))
-    runs = materialize(
-        with_runs(timeline, ["bus_id"], _ORDER, lambda a, b: a["route_id"] == b["route_id"])
+    buses = Timelines(timeline, ["bus_id"], _ORDER)
+    runs = (
+        buses.with_runs(timeline, ["route_id"], lambda a, b: a["route_id"] == b["route_id"])
         .groupBy("bus_id", "route_id", *(F.col("run_first")[name].alias(name) for name in _ORDER))
-        .agg(F.sum("positions").alias("positions"), F.max("version_no").alias("version_no"))
+        .agg(
+            F.sum("positions").alias("positions"),
+            # A current version brings its number along, and every later run adds one to it.
+            F.coalesce(F.max("version_no"), F.lit(1)).alias("version_no"),
+        )
     )
-
-    # A current version brings its number along, and every later run adds one to it.
-    count = {"version_no": (F.sum, F.coalesce("version_no", F.lit(1)))}
-    versions = with_running(runs, ["bus_id"], _ORDER, count)
-    successors = versions.select(
-        "bus_id",
-        (F.col("version_no") - 1).alias("version_no"),
-        F.col("valid_from").alias("valid_to"),
-    )
-    return versions.join(successors, ["bus_id", "version_no"], "left").drop("rec_id")
+    versions = buses.with_running(runs, sums=["version_no"])
+    return buses.with_neighbours(versions, {"valid_to": ("valid_from", 1)}).drop("rec_id")
 
 
 def bus_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
