@@ -51,7 +51,8 @@ def with_fields(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     untyped = ", ".join(f"`{name}` variant" for name in [*types, "_seal"])
 
     # An object whose only closing brace ends the payload has no text after it.
-    certain = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    unclosed = F.substring_index(text, "}", 1)
+    certain = text.startswith("{") & (F.octet_length(unclosed) == F.octet_length(text) - 1)
     certain &= quick["_error"].isNull()
     for name in (name for name, kind in types.items() if kind == "string"):
         certain &= ~holds(quick[name].rlike(_MAYBE_NOT_TEXT))

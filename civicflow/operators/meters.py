@@ -11,7 +11,11 @@ from civicflow.sources.feeds import ARRIVAL_ORDER
 READING_KEY = ("meter_id", "reading_time")
 
 
-def final_versions(records: DataFrame, *columns: str) -> DataFrame:
-    """The last version to arrive of each reading with a meter and a readable time."""
-    versions = timed(records).select(*READING_KEY, *ARRIVAL_ORDER, *columns)
-    return last_per(versions.where(present("meter_id")), READING_KEY, ARRIVAL_ORDER)
+def reading_versions(records: DataFrame, *columns: str) -> DataFrame:
+    """The records that have a meter and a readable time, with what tells their versions apart."""
+    return timed(records.where(present("meter_id"))).select(*READING_KEY, *ARRIVAL_ORDER, *columns)
+
+
+def final_versions(versions: DataFrame) -> DataFrame:
+    """Of each reading's `reading_versions`, the last to arrive."""
+    return last_per(versions, READING_KEY, ARRIVAL_ORDER)

@@ -48,6 +48,15 @@ def look_up(
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def gathered_by(rows: DataFrame, keys: Sequence[str], ways: int = 8) -> DataFrame:
+    """Lay rows out for a write that is partitioned by ``keys``, in few and evenly sized files.
+
+    Each key is salted ``ways`` ways; adaptive execution merges what is small and splits the rest.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
+    return salted.hint("rebalance", *keys, "_salt").drop("_salt")
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether both tables hold the same rows, each equally often."""
     signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import hour_of_day, timed
-from civicflow.operators.meters import final_versions
+from civicflow.operators.meters import final_versions, reading_versions
 from civicflow.operators.quantiles import medians
 from civicflow.operators.rows import look_up, top_per
 from civicflow.sources.tables import read_table
@@ -14,7 +14,7 @@ from civicflow.sources.tables import read_table
 def largest_consumers(readings: DataFrame, count: int = 10) -> DataFrame:
     """Each ward's ``count`` largest meters, counting only the final version of every reading."""
     meters = (
-        final_versions(readings, "ward_id", "kwh_reading")
+        final_versions(reading_versions(readings, "ward_id", "kwh_reading"))
         .where(present("ward_id", "kwh_reading"))
         .groupBy("ward_id", "meter_id")
         .agg(F.sum("kwh_reading").alias("total_kwh"), F.count("*").alias("readings"))

@@ -1,8 +1,7 @@
 """How much each topic carries and how evenly, for capacity planning."""
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,47 +43,21 @@ def feed_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput(read_table(spark, data_dir, "feed_messages"))
 
 
-def hot_keys(messages: DataFrame, share: float = 0.01, counters: int = 500) -> DataFrame:
+def hot_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
     """The keys that hold at least ``share`` of their topic, found in one pass and little memory.
 
-    Each task keeps a Misra-Gries summary of ``counters`` keys per topic, and summaries add up.
-    A count is never too high and at most ``1 / counters`` of the topic too low, so every hot key
-    is found, and none is reported that falls short by more than that.
+    Each task keeps a frequent-items sketch per topic, and the sketches are merged. An estimate is
+    never too low and at most a tenth of that share too high, so every hot key is found, and none
+    is reported that falls short by more than a tenth.
     """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: dict[str, pd.Series] = {}
-        totals: dict[str, int] = {}
-        for batch in batches:
-            for topic, keys in batch.groupby("topic")["msg_key"]:
-                counts = keys.value_counts().add(kept.get(topic, 0), fill_value=0).astype("int64")
-                if len(counts) > counters:
-                    counts -= counts.nlargest(counters + 1).min()
-                kept[topic], totals[topic] = counts[counts > 0], totals.get(topic, 0) + len(keys)
-        for topic, counts in kept.items():
-            # The row without a key holds what the counters gave up, so that the total is exact.
-            rest = totals[topic] - counts.sum()
-            yield pd.DataFrame(
-                {"topic": topic, "msg_key": [*counts.index, None], "messages": [*counts, rest]}
-            )
-
-    is_rest = F.col("msg_key").isNull()
-    topic = Window.partitionBy("topic")
-    given_up = F.sum(F.when(is_rest, F.col("messages"))).over(topic)
+    most_keys = math.ceil(2 / share)
+    top = F.call_function("approx_top_k", F.col("msg_key"), F.lit(most_keys), F.lit(15 * most_keys))
     return (
         messages.where(present("msg_key"))
-        .select("topic", "msg_key")
-        .mapInPandas(summarise, "topic string, msg_key string, messages bigint")
-        .groupBy("topic", "msg_key")
-        .agg(F.sum("messages").alias("messages"))
-        .withColumns(
-            {
-                "topic_messages": F.sum("messages").over(topic),
-                "at_most": F.col("messages") + given_up / counters,
-            }
-        )
-        .where(~is_rest & (F.col("at_most") / F.col("topic_messages") >= share))
-        .drop("at_most")
+        .groupBy("topic")
+        .agg(top.alias("top"), F.count("*").alias("topic_messages"))
+        .select("topic", F.inline("top").alias("msg_key", "messages"), "topic_messages")
+        .where(F.col("messages") / F.col("topic_messages") >= share)
     )
 
 

@@ -44,6 +44,11 @@ class Feed:
         sent = ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
         return f"rec_id bigint, {sent}, arrived_at timestamp"
 
+    @property
+    def payload_schema(self) -> str:
+        """The schema of the feed's JSON payloads."""
+        return ", ".join(f"{payload_name(name)} {kind}" for name, kind in self.columns.items())
+
     def payload(self, *extra: str) -> Column:
         """A record as the JSON that its device would send, followed by any extra columns."""
         return to_payload(*(F.col(name).alias(payload_name(name)) for name in self.columns), *extra)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from civicflow.functions.times import utc_date
+from civicflow.operators.rows import gathered_by
 from civicflow.sources.files import Folder
 from civicflow.sources.scratch import scratch_folder
 
@@ -28,7 +29,7 @@ def daily_loads(rows: DataFrame, time: str) -> list[tuple[date, DataFrame]]:
     """
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "loads"))
-    by_day = rows.withColumn("load_date", utc_date(time)).hint("rebalance", "load_date")
+    by_day = gathered_by(rows.withColumn("load_date", utc_date(time)), ["load_date"])
     by_day.write.partitionBy("load_date").parquet(folder.path("days"))
     reader = spark.read.schema(rows.schema)
     return [

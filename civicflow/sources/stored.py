@@ -3,7 +3,7 @@
 Overwriting a Parquet partition is not atomic, and cannot drop a partition that became empty. So
 each change writes new folders and then publishes a short list of the folders that count::
 
-    <root>/data/<write id>/date=2025-10-01/ward_id=W07/part-....parquet
+    <root>/data/write=<id>/date=2025-10-01/ward_id=W07/part-....parquet
     <root>/versions/0000000042.json
 
 A job that stops midway leaves the previous list in force. Replaced folders are removed only by
@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from civicflow.operators.rows import last_per, same_rows
+from civicflow.operators.rows import gathered_by, last_per, same_rows
+from civicflow.session import default_settings
 from civicflow.sources.files import Workspace
 from civicflow.sources.loads import Load
 from civicflow.sources.tables import no_rows
@@ -37,8 +38,9 @@ class _Version:
 class StoredTable:
     """A table under ``root``, empty until the first write.
 
-    Set ``small_partitions`` if a partition always fits one file. Otherwise adaptive execution
-    sizes the files and spreads a large partition over many tasks.
+    ``free_text`` names the partition columns that can hold any text. A folder name cannot, so
+    the files keep those values as well. Set ``small_partitions`` if a partition always fits one
+    file; otherwise a large one is spread over many tasks.
     """
 
     def __init__(
@@ -47,12 +49,14 @@ class StoredTable:
         root: str,
         schema: str,
         partition_by: Sequence[str] = (),
+        free_text: Collection[str] = (),
         small_partitions: bool = False,
     ) -> None:
         self._spark = spark
         self._files = Workspace(spark, root)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
+        self._free_text = free_text
         self._small_partitions = small_partitions
         self._replaced: list[tuple[int, list[str]]] = []
 
@@ -62,7 +66,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows belong in, such as ``date=2025-10-01/ward_id=W07``."""
-        steps = [F.concat(F.lit(f"{name}="), _folder_label(name)) for name in self._partition_by]
+        steps = [F.concat(F.lit(f"{name}="), self._label(name)) for name in self._partition_by]
         return {row[0] for row in rows.select(F.concat_ws("/", *steps)).distinct().collect()}
 
     def writers(self) -> set[str]:
@@ -90,24 +94,27 @@ class StoredTable:
         new = self._write(rows)
         self._commit(new, self._folders({_partition(folder) for folder in new}))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> set[str]:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
         """Merge rows with distinct keys: the greater ``order`` wins, and on a tie the new row.
 
         Only the partitions that the rows belong in are read and written, so the keys must
-        determine the partition. Returns those partitions.
+        determine the partition.
         """
-        incoming = {_partition(folder): folder for folder in self._write(rows)}
-        touched = set(incoming)
-        old = self._folders(touched)
-        colliding = [incoming.pop(name) for name in {_partition(folder) for folder in old}]
-        new = list(incoming.values())
-        if old:
-            stored = self._scan(old).withColumn("_is_new", F.lit(False))
-            both = stored.union(self._scan(colliding).withColumn("_is_new", F.lit(True)))
-            new += self._write(last_per(both, keys, [*order, "_is_new"]))
-        self._commit(new, old)
+
+        def merged(folders: list[str], incoming: DataFrame) -> list[str]:
+            stored = self._scan(folders).withColumn("_is_new", F.lit(False))
+            both = stored.union(incoming.select(*self._schema.names, F.lit(True)))
+            return self._write(last_per(both, keys, [*order, "_is_new"]))
+
+        if not self._partition_by:
+            old = self._folders(None)
+            self._commit(merged(old, rows) if old else self._write(rows), old)
+            return
+        written = {_partition(folder): folder for folder in self._write(rows)}
+        old = self._folders(written)
+        colliding = [written.pop(name) for name in {_partition(folder) for folder in old}]
+        self._commit([*written.values(), *(merged(old, self._scan(colliding)) if old else [])], old)
         self._discard(colliding)
-        return touched
 
     def compact(self) -> None:
         """Merge the files of each partition that was written more than once.
@@ -148,8 +155,15 @@ class StoredTable:
         return self._files.find("/".join([parent, *(f"{name}=*" for name in self._partition_by)]))
 
     def _file_column(self, name: str) -> str:
-        """Folder names cannot hold every value, so the files keep partition values as well."""
-        return f"exact_{name}" if name in self._partition_by else name
+        return f"exact_{name}" if name in self._free_text else name
+
+    def _label(self, name: str) -> Column:
+        """A partition value in a folder name. Free text is hashed unless it is short and plain."""
+        text = F.col(name).cast("string")
+        if name in self._free_text:
+            digest = F.concat(F.lit("~"), F.sha2(text, 256))
+            text = F.when(text.rlike(r"^[A-Za-z0-9][\w.-]{0,63}\z"), text).otherwise(digest)
+        return F.coalesce(text, F.lit("__HIVE_DEFAULT_PARTITION__"))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -157,23 +171,27 @@ class StoredTable:
         in_files = StructType()
         for column in self._schema:
             in_files.add(self._file_column(column.name), column.dataType)
-        paths = [self._files.path(folder) for folder in folders]
-        return self._spark.read.schema(in_files).parquet(*paths).toDF(*self._schema.names)
+        reader = self._spark.read.schema(in_files).option("basePath", self._files.path("data"))
+        # By default Spark starts a task for each folder that it lists.
+        tasks = str(self._spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        with default_settings(self._spark, listing):
+            rows = reader.parquet(*map(self._files.path, folders))
+        return rows.select(in_files.names).toDF(*self._schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
-        rows = rows.select(
-            *(
-                F.col(column.name).cast(column.dataType).alias(self._file_column(column.name))
-                for column in self._schema
-            ),
-            *(_folder_label(name).alias(name) for name in self._partition_by),
-        )
+        values = [
+            F.col(column.name).cast(column.dataType).alias(self._file_column(column.name))
+            for column in self._schema
+            if self._file_column(column.name) not in self._partition_by
+        ]
+        rows = rows.select(*values, *(self._label(name).alias(name) for name in self._partition_by))
         if self._small_partitions:
             tasks = self._spark.sparkContext.defaultParallelism
             rows = rows.repartition(tasks, *self._partition_by)
         elif self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        name = self._files.new_name("data/")
+            rows = gathered_by(rows, self._partition_by)
+        name = self._files.new_name("data/write=")
         rows.write.partitionBy(*self._partition_by).parquet(self._files.path(name))
         folders = self._find_partitions(name)
         if not folders:
@@ -217,13 +235,3 @@ def _write_folder(folder: str) -> str:
 
 def _partition(folder: str) -> str:
     return "/".join(folder.split("/")[2:])
-
-
-def _folder_label(column: str) -> Column:
-    """A value as a folder name: itself if it is short and plain, else its digest."""
-    text = F.col(column).cast("string")
-    return (
-        F.when(text.isNull(), "__HIVE_DEFAULT_PARTITION__")
-        .when(text.rlike(r"^[A-Za-z0-9][\w.-]{0,63}\z"), text)
-        .otherwise(F.concat(F.lit("~"), F.sha2(text, 256)))
-    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from civicflow.functions.columns import column_names
 from civicflow.sources.feeds import FEEDS
 from civicflow.sources.files import Folder
 
@@ -40,8 +41,8 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Parquet files that have the columns of ``table``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """The columns of ``table`` from Parquet files, however their folders are partitioned."""
+    return spark.read.schema(SCHEMAS[table]).parquet(path).select(column_names(SCHEMAS[table]))
 
 
 def stream_parquet(
@@ -55,7 +56,7 @@ def stream_parquet(
         # The file source takes a single file only when it is written as a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(path).select(column_names(SCHEMAS[table]))
 
 
 def read_zone_profile_csv(spark: SparkSession, path: str) -> DataFrame:

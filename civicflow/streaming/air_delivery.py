@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicflow.sources.feeds import AIR, decode
-from civicflow.sources.messages import message, outgoing, read_topic
+from civicflow.sources.feeds import AIR
+from civicflow.sources.messages import message, outgoing, read_payloads
 from civicflow.streaming.runtime import STATE_ON_DISK, Job, wait_for
 
 FAULT_TOPIC = "air_quality.faults"
@@ -35,8 +35,8 @@ def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
 
 def delivered_readings(spark: SparkSession, output: str) -> DataFrame:
     """The readings in an output folder, with ``faulty`` for those that lack an index."""
-    delivered = decode(read_topic(spark, output, AIR.name), AIR)
-    return delivered.select(*AIR.columns, F.col("aqi").isNull().alias("faulty"))
+    sent = read_payloads(spark, output, AIR.name, AIR.payload_schema).drop("msg_id")
+    return sent.toDF(*AIR.columns).withColumn("faulty", F.col("aqi").isNull())
 
 
 def air_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:

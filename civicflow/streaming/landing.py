@@ -1,72 +1,73 @@
-"""Land the raw log in one typed table per feed, and quarantine whatever does not fit."""
+"""Land the raw log in one typed table per feed, and quarantine whatever does not fit.
+
+The output folder is a data folder like any other, so the reports run on it directly.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicflow.functions.columns import column_names
 from civicflow.functions.times import utc_date, with_reading_time
 from civicflow.operators.rows import stacked
 from civicflow.operators.validation import INVALID_JSON
 from civicflow.sources.feeds import FEEDS, Feed, is_topic, with_feed_columns
-from civicflow.sources.loads import Load
-from civicflow.sources.scratch import cached
-from civicflow.sources.stored import StoredTable
-from civicflow.sources.tables import SCHEMAS
+from civicflow.sources.tables import SCHEMAS, table_path
 from civicflow.streaming.runtime import Job, wait_for
 
 LANDED = "LANDED"
-
-
-def feed_table(spark: SparkSession, output: str, feed: Feed) -> StoredTable:
-    """A feed's landed records in an output folder, by the date on the device's clock."""
-    schema = f"{feed.schema}, event_date date"
-    return StoredTable(spark, f"{output}/landed_{feed.name}", schema, ["event_date"])
-
-
-def quarantine_table(spark: SparkSession, output: str) -> StoredTable:
-    """The messages in an output folder that could not be landed, byte for byte."""
-    schema = f"{SCHEMAS['feed_messages']}, outcome string"
-    return StoredTable(spark, f"{output}/quarantine", schema, ["outcome"])
+QUARANTINE = "quarantine"
 
 
 def with_outcome(messages: DataFrame) -> DataFrame:
-    """Decode messages and add their ``outcome``. Only the quarantined keep their payload."""
+    """Decode messages and add their ``outcome`` and ``event_date``, by the device's clock."""
     outcome = (
         F.when(~is_topic(*FEEDS), "UNKNOWN_TOPIC")
         .when(~F.col("is_object"), INVALID_JSON)
         .when(F.col("reading_time").isNull(), "UNREADABLE_TIME")
         .otherwise(LANDED)
     )
-    return (
-        with_reading_time(with_feed_columns(messages, *FEEDS))
-        .withColumns({"outcome": outcome, "event_date": utc_date("reading_time")})
-        .withColumn("payload", F.when(F.col("outcome") != LANDED, F.col("payload")))
+    return with_reading_time(with_feed_columns(messages, *FEEDS)).withColumns(
+        {"outcome": outcome, "event_date": utc_date("reading_time")}
     )
 
 
 def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
-    """Decode each batch once and append it to the five tables, each of which takes it once."""
+    """Start a query for each of the five tables. None shuffles, and none waits for another."""
     landed = F.col("outcome") == LANDED
-    shares = [(feed_table(spark, job.output, feed), landed & is_topic(feed)) for feed in FEEDS]
-    shares.append((quarantine_table(spark, job.output), ~landed))
 
-    def land(batch: DataFrame, load: Load) -> None:
-        with cached(batch) as decoded:
-            for table, belongs in shares:
-                table.append(decoded.where(belongs), load)
+    def land(feed: Feed) -> StreamingQuery:
+        messages = job.messages(spark, feed).where(is_topic(feed))
+        columns = [*column_names(feed.schema), "event_date"]
+        records = with_outcome(messages).where(landed).select(columns)
+        return job.write_files(feed.name, records, "event_date")
 
-    return [job.write("landing", with_outcome(job.messages(spark, *FEEDS)), land)]
+    log = job.messages(spark, *FEEDS)
+    rejected = with_outcome(log).where(~landed).select(*log.columns, "outcome")
+    return [*map(land, FEEDS), job.write_files(QUARANTINE, rejected, "outcome")]
+
+
+def landed_records(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
+    """A feed's records in an output folder, with their ``event_date``."""
+    schema = f"{feed.schema}, event_date date"
+    return spark.read.schema(schema).parquet(table_path(output, feed.name))
+
+
+def quarantined(spark: SparkSession, output: str) -> DataFrame:
+    """The messages in an output folder that could not be landed, byte for byte, and why not."""
+    schema = f"{SCHEMAS['feed_messages']}, outcome string"
+    return spark.read.schema(schema).parquet(table_path(output, QUARANTINE))
 
 
 def landing_counts(spark: SparkSession, output: str) -> DataFrame:
     """How many messages the tables of an output folder hold, by topic, outcome and date."""
     landed = [
-        feed_table(spark, output, feed)
-        .read()
-        .select(F.lit(feed.name).alias("topic"), F.lit(LANDED).alias("outcome"), "event_date")
+        landed_records(spark, output, feed).select(
+            F.lit(feed.name).alias("topic"), F.lit(LANDED).alias("outcome"), "event_date"
+        )
         for feed in FEEDS
     ]
-    written = stacked(*landed, quarantine_table(spark, output).read().select("topic", "outcome"))
+    written = stacked(*landed, quarantined(spark, output).select("topic", "outcome"))
     return written.groupBy(written.columns).agg(F.count("*").alias("messages"))
 
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from civicflow.session import default_settings, runs_locally
 from civicflow.sources.feeds import Feed, decode
@@ -25,6 +25,14 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Without Hadoop's native library, the default manager starts a process for each local file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
+
 BatchWriter = Callable[[DataFrame, Load], None]
 Step = Callable[[DataFrame, DataFrame, Materialize], tuple[DataFrame, DataFrame]]
 
@@ -111,18 +119,14 @@ class Job:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             writer(batch, Load(query_id, number))
 
-        settings = dict(settings or {})
-        if runs_locally(spark):
-            # State partitions are never merged adaptively, and 200 are too many for one machine.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        live = {"processingTime": f"{self.interval_sec} seconds"}
-        with default_settings(spark, settings):
-            return (
-                rows.writeStream.foreachBatch(write_batch)
-                .outputMode(output_mode)
-                .trigger(**(live if self.mode is Mode.LIVE else {"availableNow": True}))
-                .start(checkpointLocation=f"{self.checkpoint}/{name}")
-            )
+        sink = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
+        return self._start(spark, name, sink, settings or {})
+
+    def write_files(self, table: str, rows: DataFrame, partition_by: str) -> StreamingQuery:
+        """Start a query that appends rows exactly once to a Parquet table of the output folder."""
+        path = table_path(self.output, table)
+        sink = rows.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
+        return self._start(rows.sparkSession, table, sink, {})
 
     def write_closed(
         self,
@@ -174,6 +178,18 @@ class Job:
 
         return self.write(name, rows, advance)
 
+    def _start(
+        self, spark: SparkSession, name: str, sink: DataStreamWriter, settings: Mapping[str, str]
+    ) -> StreamingQuery:
+        if runs_locally(spark):
+            # State partitions are never merged adaptively, and 200 are too many for one machine.
+            cores = str(spark.sparkContext.defaultParallelism)
+            settings = {**settings, **_LOCAL_CHECKPOINTS, "spark.sql.shuffle.partitions": cores}
+        live = {"processingTime": f"{self.interval_sec} seconds"}
+        sink = sink.trigger(**(live if self.mode is Mode.LIVE else {"availableNow": True}))
+        with default_settings(spark, settings):
+            return sink.start(checkpointLocation=f"{self.checkpoint}/{name}")
+
     def _batch_limit(self) -> int | None:
         return None if self.mode is Mode.BACKLOG else self.batch_limit
 

@@ -1,18 +1,17 @@
 """Merge late, repeated and corrected meter readings into stored ward summaries.
 
 A correction can lower a maximum or move a reading to another ward, which no sum can take back.
-So a ledger keeps the current version of every reading, and the dates that a load touches are
+So every version of a reading goes into a ledger, and the windows that a load touches are
 summarised again from it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.functions.times import utc_date
-from civicflow.operators.meters import READING_KEY, final_versions
-from civicflow.operators.windows import ward_quarter_hours
-from civicflow.sources.feeds import ARRIVAL_ORDER
+from civicflow.functions.times import period_start, utc_date
+from civicflow.operators.meters import final_versions, reading_versions
+from civicflow.operators.windows import QUARTER_HOUR, ward_quarter_hours
 from civicflow.sources.loads import daily_loads
-from civicflow.sources.scratch import scratch_folder
+from civicflow.sources.scratch import scratch_folder, short_lived_tables
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
@@ -35,11 +34,18 @@ class CorrectedEnergy:
 
     def merge(self, records: DataFrame) -> None:
         """Apply one load. Both steps can be repeated, so an interrupted load is just run again."""
-        versions = final_versions(records, "ward_id", "kwh_reading", "voltage", "power_factor")
-        dated = versions.withColumn("date", utc_date("reading_time"))
-        touched = self.ledger.upsert(dated, READING_KEY, ARRIVAL_ORDER)
-        windows = ward_quarter_hours(self.ledger.read(touched))
-        self.summaries.replace(touched, windows.withColumn("date", utc_date("window_start")))
+        versions = reading_versions(records, "ward_id", "kwh_reading", "voltage", "power_factor")
+        self.ledger.append(versions.withColumn("date", utc_date("reading_time")))
+        window = period_start("reading_time", QUARTER_HOUR).alias("window_start")
+        date = utc_date("window_start").alias("date")
+        with short_lived_tables(records.sparkSession) as keep:
+            touched = keep(versions.select(window).distinct())
+            dates = self.summaries.partitions_of(touched.select(date))
+            on_dates = self.ledger.read(dates).select("*", window)
+            counting = final_versions(on_dates.join(touched, "window_start", "semi"))
+            redone = ward_quarter_hours(counting).drop("window_end").select("*", date)
+            untouched = self.summaries.read(dates).join(touched, "window_start", "anti")
+            self.summaries.replace(dates, untouched.unionByName(redone))
 
 
 def ward_energy_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:

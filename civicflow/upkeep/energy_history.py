@@ -18,6 +18,7 @@ def energy_history(spark: SparkSession, output: str) -> StoredTable:
         f"{output}/ward_energy_history",
         ENERGY_SUMMARY_SCHEMA,
         partition_by=["date", "ward_id"],
+        free_text=["ward_id"],
         small_partitions=True,
     )
 

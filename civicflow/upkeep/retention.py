@@ -29,7 +29,7 @@ RETENTION_DAYS = {
 def message_store(spark: SparkSession, root: str) -> StoredTable:
     """An archive of the raw log, laid out so that expiry mostly drops whole partitions."""
     schema = f"{SCHEMAS['feed_messages']}, arrival_date date"
-    return StoredTable(spark, root, schema, ["topic", "arrival_date"])
+    return StoredTable(spark, root, schema, ["topic", "arrival_date"], free_text=["topic"])
 
 
 def archive(store: StoredTable, messages: DataFrame) -> None:
