@@ -3,7 +3,7 @@
 A payload counts only if it is exactly one UTF-8 JSON object, and a field only if it has the
 declared JSON type. ``from_json`` alone is more forgiving: it ignores trailing text and turns
 numbers into strings. So every payload gets one quick typed parse, and the few for which that
-leaves any doubt get a second, careful one that keeps each value's JSON type.
+leaves any doubt get a second, careful one.
 """
 
 from collections.abc import Mapping
@@ -22,6 +22,10 @@ _STRICT = {
 # What a JSON value other than text looks like once from_json has made a string of it.
 _MAYBE_NOT_TEXT = r'^(?:[\[{"]|(?:true|false|[-+.\deE]+)\z)'
 
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "~"
+_TYPE_BY_START = {_MARK: "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
+
 
 def to_payload(*fields: ColumnOrName) -> Column:
     """The fields as one JSON object, with nulls written out."""
@@ -48,7 +52,7 @@ def with_fields(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """
     text, quick, careful = F.col("text"), F.col("_quick"), F.col("_careful")
     typed = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-    untyped = ", ".join(f"`{name}` variant" for name in [*types, "_seal"])
+    marked = "struct<" + "".join(f"`{_MARK}{name}` string, " for name in types) + "end string>"
 
     # An object whose only closing brace ends the payload has no text after it.
     unclosed = F.substring_index(text, "}", 1)
@@ -57,72 +61,70 @@ def with_fields(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     for name in (name for name, kind in types.items() if kind == "string"):
         certain &= ~holds(quick[name].rlike(_MAYBE_NOT_TEXT))
 
-    checked = [
-        _value_if_typed(_content(careful)[name], kind).alias(name) for name, kind in types.items()
-    ]
+    content = _content(careful)
+    checked = [_if_typed(content[_MARK + name], kind).alias(name) for name, kind in types.items()]
     settled = F.when(careful.isNull(), quick).when(
-        _is_one_object(careful, text), F.struct(*checked, F.lit(None).alias("_error"))
+        _is_one_object(careful), F.struct(*checked, F.lit(None).alias("_error"))
     )
     rows = (
         messages.withColumn("text", _utf8_text("payload"))
         .withColumn("_quick", F.from_json(text, f"{typed}, _error string", _STRICT))
-        .withColumn("_careful", F.when(~certain, _parse_sealed(text, f"struct<{untyped}>")))
+        .withColumn("_careful", F.when(~certain, _parse_marked(text, marked)))
         .select(*messages.columns, text, settled.alias("fields"))
     )
     return with_computed_once(rows, "fields", F.col("fields"))
 
 
-def with_any_fields(messages: DataFrame) -> DataFrame:
-    """Keep the messages that are one JSON object and add ``fields``, a map of variants."""
-    text, parsed = F.col("_text"), F.col("_parsed")
-    rows = with_computed_once(messages, "_text", _utf8_text("payload"))
-    rows = with_computed_once(rows, "_parsed", _parse_sealed(text, "map<string, variant>"))
-    return (
-        rows.where(_is_one_object(parsed, text))
-        .withColumn("fields", _content(parsed))
-        .drop("_text", "_parsed")
-    )
+def with_field_types(messages: DataFrame) -> DataFrame:
+    """Keep the messages that are one JSON object, and list its top-level ``fields``.
 
+    Each is a ``field_name`` with the ``json_type`` of its value.
+    """
 
-def json_type(value: Column) -> Column:
-    """The JSON name of a variant's type."""
-    names = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
-    prefix = F.substring(F.schema_of_variant(value), 1, 3)
-    return F.coalesce(translated(prefix, names), F.lit("number"))
+    def describe(field: Column) -> Column:
+        by_start = translated(F.substring(field["value"], 1, 1), _TYPE_BY_START)
+        json_type = F.nvl2(field["value"], F.coalesce(by_start, F.lit("number")), F.lit("null"))
+        return F.struct(_unmarked(field["key"]).alias("field_name"), json_type.alias("json_type"))
+
+    parsed = F.col("_parsed")
+    fields = F.transform(F.map_entries(_content(parsed)), describe)
+    parse = _parse_marked(_utf8_text("payload"), "map<string, string>")
+    return (
+        with_computed_once(messages, "_parsed", parse)
+        .where(_is_one_object(parsed))
+        .select(*messages.columns, F.array_distinct(fields).alias("fields"))
+    )
 
 
 def _utf8_text(payload: str) -> Column:
     return F.try_validate_utf8(F.col(payload).cast("string"))
 
 
-def _value_if_typed(value: Column, kind: str) -> Column:
-    found = F.schema_of_variant(value)
-    fits = {
-        "string": found == "STRING",
-        "int": found == "BIGINT",
-        "double": ~found.isin("STRING", "BOOLEAN"),
-    }
-    return F.when(fits[kind], F.try_variant_get(value, "$", kind))
+def _parse_marked(text: Column, object_type: str) -> Column:
+    """Parse the text with a mark in front of each of its strings, which tells text from the rest.
 
-
-def _parse_sealed(text: Column, object_type: str) -> Column:
-    """Parse the text as the middle of a JSON array, between two seals made of its own hash.
-
-    Both seals come back in place only if the text is a single complete value. A payload cannot
-    forge them, as it would have to contain its own hash.
+    It is parsed within an array, ahead of an end marker that comes back in second place only if
+    the text is a single complete value. No payload can forge the marker, whose name has no mark.
     """
-    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
-    return F.from_json(sealed, f"parts array<{object_type}>, _error string", _STRICT)
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_MARK}$1')
+    wrapped = F.concat(F.lit('{"parts":['), marked, F.lit(',{"end":""}]}'))
+    return F.from_json(wrapped, f"parts array<{object_type}>, _error string", _STRICT)
 
 
 def _content(parsed: Column) -> Column:
-    return F.get(parsed["parts"], 1)
+    return F.get(parsed["parts"], 0)
+
+
+def _is_one_object(parsed: Column) -> Column:
+    ends_in_place = F.get(parsed["parts"], 1)["end"].isNotNull()
+    return parsed["_error"].isNull() & _content(parsed).isNotNull() & ends_in_place
+
+
+def _if_typed(value: Column, kind: str) -> Column:
+    if kind == "string":
+        return F.when(value.startswith(_MARK), _unmarked(value))
+    return value.try_cast(kind)
 
 
-def _is_one_object(parsed: Column, text: Column) -> Column:
-    parts = parsed["parts"]
-    intact = parsed["_error"].isNull() & _content(parsed).isNotNull()
-    for place in (0, 2):
-        intact &= F.try_variant_get(F.get(parts, place)["_seal"], "$", "long") == F.xxhash64(text)
-    return intact
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_MARK) + 1))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions.payloads import json_type, with_any_fields
+from civicflow.functions.payloads import with_field_types
 from civicflow.functions.times import parse_event_time
 from civicflow.operators import validation
 from civicflow.operators.rows import look_up
@@ -68,11 +68,10 @@ def dead_letter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Which top-level fields and JSON types each topic really carries, to catch schema drift."""
-    types = F.map_entries(F.transform_values("fields", lambda _, value: json_type(value)))
     # A nameless entry per payload counts the payloads themselves in the same pass.
-    entries = F.array_append(F.array_distinct(types), None)
+    entries = F.array_append("fields", None)
     usage = materialize(
-        with_any_fields(messages)
+        with_field_types(messages)
         .select("topic", "arrived_at", F.inline(entries).alias("field_name", "json_type"))
         .groupBy("topic", "field_name", "json_type")
         .agg(

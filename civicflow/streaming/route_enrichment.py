@@ -40,8 +40,13 @@ def start(spark: SparkSession, job: Job, schedule: str) -> list[StreamingQuery]:
     return [job.write("enrichment", decode(job.messages(spark, BUS), BUS), enrich)]
 
 
+def enriched_positions(spark: SparkSession, output: str) -> DataFrame:
+    """The enriched positions in an output folder, each with the message that it came from."""
+    return read_payloads(spark, output, ENRICHED_TOPIC, ENRICHED_SCHEMA)
+
+
 def route_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job over the stored message log and return the enriched positions."""
     job = Job.over_table(spark, data_dir, "feed_messages")
     wait_for(start(spark, job, table_path(data_dir, "route_schedule")))
-    return read_payloads(spark, job.output, ENRICHED_TOPIC, ENRICHED_SCHEMA)
+    return enriched_positions(spark, job.output)

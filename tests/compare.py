@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from civicflow.catalog import Query
+from civicflow.plain_sql import sql_for, with_common_tables
 from civicflow.sources.tables import SCHEMAS, table_path
 
 
@@ -20,6 +22,16 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def stated_result(query: Query, data_dir: str) -> pa.Table:
+    """What a query's SQL statement gives for a data folder."""
+    return duck(data_dir).sql(sql_for(query)).to_arrow_table()
+
+
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the common tables of the library's own."""
+    return duck(data_dir).execute(with_common_tables(statement)).fetchall()
+
+
 def as_table(result: DataFrame | pa.Table) -> pa.Table:
     """A result in Arrow, with times as UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
