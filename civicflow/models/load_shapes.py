@@ -41,12 +41,12 @@ def load_profiles(readings: DataFrame) -> DataFrame:
 
 def learn_centres(profiles: DataFrame, clusters: int = 4) -> list[list[float]]:
     """At most ``clusters`` typical profiles, the same on every run and every cluster."""
-    meters = profiles.count()
-    if meters == 0:
-        return []
+    different = profiles.select("profile").distinct().take(clusters + 1)
+    if len(different) <= clusters:
+        return sorted(row.profile for row in different)
     # K-means draws its start per partition, so the layout must follow from the data alone.
     laid_out = (
-        profiles.repartition(math.ceil(meters / _METERS_PER_TASK), "meter_id")
+        profiles.repartition(math.ceil(profiles.count() / _METERS_PER_TASK), "meter_id")
         .sortWithinPartitions("meter_id")
         .select(array_to_vector(F.col("profile")).alias("features"))
     )

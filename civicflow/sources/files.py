@@ -82,7 +82,8 @@ class Workspace(Folder):
     def discard(self, name: str) -> None:
         """Remove an entry that this object made, or a part of one; leave any other alone."""
         parts = name.split("/")
-        if any("/".join(parts[: depth + 1]) in self._made for depth in range(len(parts))):
+        within = ("/".join(parts[: depth + 1]) for depth in range(len(parts)))
+        if ".." not in parts and not self._made.isdisjoint(within):
             self._fs.delete(self._at(name), True)
             self._made.discard(name)
 
