@@ -13,6 +13,13 @@ from civicflow.sources.feeds import FEEDS
 from civicflow.sources.loads import daily_loads
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_parquet
+from civicflow.streaming import (
+    active_devices,
+    energy_dashboard,
+    fleet_map,
+    traffic_dashboard,
+    trip_log,
+)
 from civicflow.streaming.runtime import Job, Mode, wait_for
 from civicflow.thresholds import Thresholds
 from civicflow.upkeep import (
@@ -28,6 +35,21 @@ from civicflow.upkeep import (
 Arguments = argparse.Namespace
 Commands = argparse._SubParsersAction
 
+# The tables that jobs keep in an output folder, each with the function that opens it.
+STORED_TABLES: dict[str, Callable[[SparkSession, str], StoredTable]] = {
+    "active_devices": active_devices.devices_table,
+    "bus_route_history": route_history.assignment_table,
+    "bus_trips": trip_log.trip_table,
+    "corrected_energy": corrections.summary_table,
+    "fleet_latest": fleet_map.fleet_table,
+    "meter_ledger": corrections.ledger_table,
+    "meter_sketches": meter_counts.sketch_table,
+    "route_schedule": schedule.schedule_table,
+    "ward_energy_history": energy_history.energy_history,
+    "ward_energy_live": energy_dashboard.dashboard_table,
+    "zone_traffic": traffic_dashboard.dashboard_table,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The cluster and its settings come from ``spark-submit``."""
@@ -43,11 +65,12 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
-    result = arguments.query(spark, arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=False)
+    _write_or_show(arguments.query(spark, arguments.data), arguments.output)
+
+
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Show a table that a job keeps, or copy its current rows to plain Parquet."""
+    _write_or_show(STORED_TABLES[arguments.table](spark, arguments.source).read(), arguments.output)
 
 
 def _load_schedule(spark: SparkSession, entries: DataFrame, output: str) -> None:
@@ -62,7 +85,7 @@ def _rebuild_energy(spark: SparkSession, readings: DataFrame, output: str) -> No
 
 def _merge_corrections(spark: SparkSession, readings: DataFrame, output: str) -> None:
     """Merge a load of late, repeated and corrected readings into the ward summaries."""
-    corrections.CorrectedEnergy(spark, output).merge(readings)
+    corrections.merge_readings(readings, output)
 
 
 def _sketch_meters(spark: SparkSession, readings: DataFrame, output: str) -> None:
@@ -86,14 +109,15 @@ def _expire(spark: SparkSession, arguments: Arguments) -> None:
     """Expire an archive's messages by each topic's retention."""
     store = retention.message_store(spark, arguments.store)
     report = retention.expire(store, arguments.now, retention.RETENTION_DAYS | dict(arguments.keep))
-    _print_outcome(report.orderBy("expired", ascending=False), store)
+    report.orderBy("expired", ascending=False).show(truncate=False)
+    _print_unused(store)
 
 
-def _compact_energy(spark: SparkSession, arguments: Arguments) -> None:
-    """Merge the small files of the energy history."""
-    history = energy_history.energy_history(spark, arguments.output)
-    report = energy_history.compact(history)
-    _print_outcome(report.orderBy("files_before", ascending=False), history)
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small files that appends have left in a table."""
+    table = STORED_TABLES[arguments.table](spark, arguments.output)
+    table.compact()
+    _print_unused(table)
 
 
 def _republish(spark: SparkSession, arguments: Arguments) -> None:
@@ -106,8 +130,14 @@ def _load(spark: SparkSession, arguments: Arguments) -> None:
     arguments.apply(spark, read_parquet(spark, arguments.source, arguments.table), arguments.output)
 
 
-def _print_outcome(report: DataFrame, table: StoredTable) -> None:
-    report.show(truncate=False)
+def _write_or_show(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _print_unused(table: StoredTable) -> None:
     for folder in table.unused_folders():
         print(f"no longer used: {folder}")
 
@@ -170,8 +200,14 @@ def _add_upkeep(commands: Commands) -> None:
     expire.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
     expire.add_argument("--keep", type=_days, action="append", default=[], metavar="TOPIC=DAYS")
 
-    compact = _command(commands, "compact-energy", _compact_energy, run=_compact_energy)
-    compact.add_argument("--output", required=True, help="the folder that keeps the history")
+    compact = _command(commands, "compact", _compact, run=_compact)
+    compact.add_argument("table", choices=STORED_TABLES)
+    compact.add_argument("--output", required=True, help="the output folder of the table's job")
+
+    export = _command(commands, "export", _export, run=_export)
+    export.add_argument("table", choices=STORED_TABLES)
+    export.add_argument("--source", required=True, help="the output folder of the table's job")
+    export.add_argument("--output", help="a new folder for the rows; else their top is shown")
 
     again = _command(commands, "republish", _republish, run=_republish)
     again.add_argument("feed", choices=[feed.name for feed in FEEDS])

@@ -36,10 +36,22 @@ def plane_position(centre: tuple[float, float]) -> dict[str, Column]:
     return {"east": EARTH_RADIUS_M * F.cos(lat) * F.sin(turn), "north": EARTH_RADIUS_M * north}
 
 
+def rounded_degrees(degrees: ColumnOrName, decimals: int = 2) -> Column:
+    """A coordinate's decimal value, rounded with halves to even.
+
+    ``bround`` goes through text, so it is kept for the few values that lie near a half.
+    """
+    units = as_column(degrees) * 10**decimals
+    is_clear = (F.abs(units - F.rint(units)) < 0.499) & (F.abs(units) < 1e9)
+    # Adding zero turns a negative zero into a plain one.
+    nearest = F.rint(units) / 10**decimals + 0.0
+    return F.when(is_clear, nearest).otherwise(F.bround(degrees, decimals))
+
+
 def grid_cell(decimals: int = 2) -> dict[str, Column]:
     """``cell_lat`` and ``cell_lon``: valid coordinates in whole units of their last decimal."""
     return {
-        f"cell_{axis}": F.rint(F.bround(axis, decimals) * 10**decimals).try_cast("int")
+        f"cell_{axis}": F.rint(rounded_degrees(axis, decimals) * 10**decimals).try_cast("int")
         for axis in ("lat", "lon")
     }
 
@@ -51,6 +63,6 @@ def cell_name(lat: ColumnOrName, lon: ColumnOrName) -> Column:
 
 def _degrees_text(degrees: ColumnOrName) -> Column:
     """Two decimals at most, halves to even, and no exponent wherever a decimal can hold it."""
-    rounded = F.bround(degrees, 2)
+    rounded = rounded_degrees(degrees)
     plain = F.regexp_replace(rounded.try_cast("decimal(38,2)").cast("string"), "0$", "")
     return F.coalesce(plain, rounded.cast("string"))

@@ -20,8 +20,11 @@ FLEET_SCHEMA = (
 
 _BUS = ("route_id", "bus_id")
 
-# Side of a search square, in bunching distances. A position is copied to 2.8 squares on average.
-_SQUARE_SIDE = 3
+# Side of a search square, in bunching distances. A position is copied to two squares on average.
+_SQUARE_SIDE = 5
+
+# A block of a route's arrivals ends after this many, so that a burst cannot crowd into one.
+_BLOCK_ARRIVALS = 2048
 
 
 def located(positions: DataFrame) -> DataFrame:
@@ -64,29 +67,33 @@ def with_close_buses(
     Positions meet only within a short block of the route's arrivals and a small square of the
     map. Matches are counted in the stage that finds them, so pairs are never stored or shuffled.
     """
-    rows = _with_fleet(positions, fleet)
+    rows, fresh = _with_fleet(positions, fleet), limits.position_fresh_sec
     buses = keep(rows.groupBy(*_BUS).agg(F.min("first_seen").alias("first_seen")))
-    numbered = _with_validity(rows.drop("first_seen"), routes, limits.position_fresh_sec)
+    numbered = _with_validity(rows.drop("first_seen"), routes, fresh)
     numbered = numbered.withColumns(plane_position(limits.city_centre))
-    meeting_point = [*routes.partition, "_block", "_x", "_y"]
+    meeting_point = ["_block", "_x", "_y", *routes.partition]
     reach = limits.bunching_distance_m + 1
     side = _SQUARE_SIDE * reach
 
     def squares_in_reach(axis: str) -> Column:
         return F.sequence(*(F.floor((F.col(axis) + step) / side) for step in (-reach, reach)))
 
+    def block(micros: str, place: str) -> Column:
+        return floor_div(F.col(micros), fresh * MICROS) + floor_div(F.col(place), _BLOCK_ARRIVALS)
+
+    blocks_seen_in = F.sequence(block("_micros", "_from"), block("_until_micros", "_until"))
     seen = F.struct("first_seen", "lat", "lon", "east", "north", "_from", "_until")
     sightings = (
         numbered.where(F.col("_from") <= F.col("_until"))
         .join(buses, list(_BUS), "left")
-        .withColumn("_block", F.explode(F.sequence(_block("_from"), _block("_until"))))
+        .withColumn("_block", F.explode(blocks_seen_in))
         .withColumn("_x", F.explode(squares_in_reach("east")))
         .withColumn("_y", F.explode(squares_in_reach("north")))
         .select(*meeting_point, seen.alias("other"))
     )
     reports = numbered.where(F.col("_is_new") & ~F.col("is_context")).withColumns(
         {
-            "_block": _block("_place"),
+            "_block": block("_micros", "_place"),
             "_x": F.floor(F.col("east") / side),
             "_y": F.floor(F.col("north") / side),
         }
@@ -135,25 +142,21 @@ def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:
 def _with_validity(rows: DataFrame, routes: Timelines, fresh_sec: int) -> DataFrame:
     """Number a route's arrivals as ``_place``; ``_from`` to ``_until`` are those that see a row.
 
-    A position is seen until it goes stale or its bus reports again, so a bus never sees itself
-    and a burst of repeats costs nothing. Blocks grow with the average length of such a span, which
-    keeps both the copies of a position and the strangers in its block few at any report rate.
+    A position is seen until it goes stale or its bus reports again, at ``_until_micros``. So a bus
+    never sees itself, and a burst of repeats is seen by no one.
     """
     whole_slice = Window.partitionBy(*routes.partition)
     until_stale = whole_slice.orderBy("_micros").rangeBetween(
         Window.unboundedPreceding, fresh_sec * MICROS - 1
     )
     same_bus = Window.partitionBy(*routes.partition, "bus_id").orderBy("_place")
+    until = F.least("_until", F.lead("_place").over(same_bus) - 1)
+    until_micros = F.least(F.col("_micros") + fresh_sec * MICROS, F.lead("_micros").over(same_bus))
     return (
         routes.with_context(rows, "bus_id", fresh_sec)
         .withColumn("_micros", F.unix_micros("arrived_at"))
         .withColumn("_place", F.row_number().over(whole_slice.orderBy("_micros", "rec_id")))
         .withColumn("_from", F.col("_place") + 1)
         .withColumn("_until", F.max("_place").over(until_stale))
-        .withColumn("_until", F.least("_until", F.lead("_place").over(same_bus) - 1))
-        .withColumn("_span", F.avg(F.col("_until") - F.col("_place")).over(whole_slice))
+        .withColumns({"_until": until, "_until_micros": until_micros})
     )
-
-
-def _block(place: str) -> Column:
-    return floor_div(F.col(place), 2 * F.ceil("_span") + 16)

@@ -10,7 +10,6 @@ When no key is too large, the plans are plain windows.
 """
 
 import json
-import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from civicflow.functions.columns import floor_div, holds, named
 from civicflow.functions.times import add_seconds, seconds_between
 from civicflow.operators.rows import last_per
+from civicflow.session import shuffle_partitions
 
 # No key is cut into slices of fewer rows than this setting names.
 SLICE_SETTING = "spark.civicflow.minSliceRows"
@@ -28,6 +28,7 @@ MIN_SLICE_ROWS = 20_000
 # The bound on the sample, and on the tables of one row per slice that are broadcast.
 MOST_SLICES = 10_000
 
+_FEWEST_TASKS = 8
 _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 
@@ -44,7 +45,7 @@ class Timelines:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys, self.order = list(keys), list(order)
         self._point = F.array(F.xxhash64(*keys), *(_as_number(rows, name) for name in order))
-        self._cuts = _even_cuts(rows, self._point, identity=[*keys, order[-1]])
+        self._cuts = _even_cuts(rows, self.keys, order[-1], self._point)
 
     @property
     def is_cut(self) -> bool:
@@ -60,7 +61,14 @@ class Timelines:
         """The rows with their `partition` columns. Steps that keep those share one shuffle."""
         if not self.is_cut or "_slice" in rows.columns:
             return rows
-        return rows.withColumn("_slice", self._slice_no())
+        return self._with_slice_no(rows, "_slice")
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The `sliced` rows, laid out so that a key's slices are in consecutive partitions."""
+        if not self.is_cut:
+            return rows.repartition(*self.keys)
+        tasks = shuffle_partitions(rows.sparkSession)
+        return self.sliced(rows).repartitionByRange(tasks, *self.partition)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, the ``columns`` of the row before, and ``gap_sec``, the time since."""
@@ -176,10 +184,10 @@ class Timelines:
             return own
         time, first, last = self.order[0], F.col("_slice") + 1, F.col("_last")
         same_sender = Window.partitionBy(*self.keys, sender).orderBy("_slice")
+        latest = last_per(own.where(self._is_cut_key()), [*self.partition, sender], self.order)
+        at_expiry = latest.withColumns({"_sent": F.col(time), time: add_seconds(time, seconds)})
         copies = (
-            last_per(own.where(self._is_cut_key()), [*self.partition, sender], self.order)
-            .withColumns({"_sent": F.col(time), time: add_seconds(time, seconds)})
-            .withColumn("_last", self._slice_no())
+            self._with_slice_no(at_expiry, "_last")
             .withColumn("_last", F.least(last, F.lead("_slice").over(same_sender)))
             .where(first <= last)
             .withColumn("_slice", F.explode(F.sequence(first, last)))
@@ -196,17 +204,21 @@ class Timelines:
     def _is_cut_key(self) -> Column:
         return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self._cuts}))
 
-    def _slice_no(self) -> Column:
-        """The number of cuts at or before a row, found by bisection; 0 for a key without cuts."""
+    def _with_slice_no(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of cuts up to each row, found by bisection; 0 for a key without cuts."""
         cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
         strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(cuts, passed + stride) <= self._point
+            reached = F.try_element_at(cuts, passed + stride) <= F.col("_point")
             return F.when(reached, passed + stride).otherwise(passed)
 
         found = F.aggregate(F.lit(strides), F.lit(0), advance)
-        return F.when(self._is_cut_key(), found).otherwise(0)
+        return (
+            rows.withColumn("_point", F.when(self._is_cut_key(), self._point))
+            .withColumn(name, F.when(F.col("_point").isNull(), 0).otherwise(found))
+            .drop("_point")
+        )
 
     def _per_slice(self, rows: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
         cut_keys = self.sliced(rows).where(self._is_cut_key())
@@ -242,24 +254,28 @@ class Timelines:
         )
 
 
-def _even_cuts(rows: DataFrame, point: Column, identity: Sequence[str]) -> list[list[int]]:
-    """Evenly spaced values of ``point``, for those keys that span more than one such space."""
+def _even_cuts(rows: DataFrame, keys: list[str], row_id: str, point: Column) -> list[list[int]]:
+    """Evenly spaced values of ``point``, for the keys that exceed a task's share of the rows."""
     # Unlike ``sample``, a draw by hash is pushed down to the scan, ahead of any parsing.
-    draw = F.abs(F.xxhash64(*identity) / 2.0**63)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices, least_rows = min(tasks * _SLICES_PER_TASK, MOST_SLICES), _min_slice_rows(rows)
+    draw = F.abs(F.xxhash64(*keys, row_id) / 2.0**63)
+    tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
+    least_rows = _min_slice_rows(rows)
 
     rate = min(_SAMPLES_PER_SLICE / least_rows, 1)
-    total = rows.where(draw <= rate).count() / rate
-    if total <= 2 * least_rows:
+    sizes = rows.where(draw <= rate).groupBy(*keys).agg((F.count("*") / rate).alias("size"))
+    total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    most_rows = max(total / tasks, 2 * least_rows)
+    if largest <= most_rows:
         return []
+
+    slices = min(tasks * _SLICES_PER_TASK, MOST_SLICES)
     slice_rows = max(total / slices, least_rows)
     rate = min(_SAMPLES_PER_SLICE / slice_rows, 1)
     step = round(slice_rows * rate)
     sample = rows.where(draw <= rate).select(point.alias("point")).orderBy("point")
     cuts = [row.point for row in sample.take(2 * slices * step)[step::step]]
     per_key = Counter(cut[0] for cut in cuts)
-    return [cut for cut in cuts if per_key[cut[0]] > 1]
+    return [cut for cut in cuts if per_key[cut[0]] >= max(most_rows / slice_rows, 2)]
 
 
 def _min_slice_rows(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import ColumnOrName, as_column, named, present
-from civicflow.functions.geo import cell_name
+from civicflow.functions.geo import cell_name, rounded_degrees
 from civicflow.functions.times import MINUTE, utc_date, utc_text
 from civicflow.operators.rules import is_critical_wait, needs_override
 from civicflow.thresholds import DEFAULTS, Thresholds
@@ -106,7 +106,7 @@ def health_advisories(
 def with_map_cell(positions: DataFrame) -> DataFrame:
     """The positions that have a place and a speed, with the place rounded to its map cell."""
     return positions.where(present("lat", "lon", "speed_kmh")).withColumns(
-        {axis: F.bround(axis, 2) for axis in ("lat", "lon")}
+        {axis: rounded_degrees(axis) for axis in ("lat", "lon")}
     )
 
 

@@ -11,7 +11,7 @@ from civicflow.operators.rows import stacked
 from civicflow.operators.windows import green_extensions
 from civicflow.sources.feeds import AIR, BUS, decode, is_topic
 from civicflow.sources.messages import message, outgoing, read_payloads
-from civicflow.streaming.runtime import Job, wait_for
+from civicflow.streaming.runtime import STATE_ON_DISK, Job, wait_for
 from civicflow.streaming.sla_processor import ALERT_TOPIC, LOCATION_TOPIC
 
 COMMAND_TOPIC = "traffic.signals.control"
@@ -37,7 +37,7 @@ def start(spark: SparkSession, job: Job, lateness_sec: int = 15) -> list[Streami
     )
     return [
         job.write("alerts_and_positions", immediate, job.publish),
-        job.write_closed("commands", commands, job.publish),
+        job.write_closed("commands", commands, job.publish, STATE_ON_DISK),
     ]
 
 

@@ -43,10 +43,9 @@ def _number(batch: DataFrame, sent: DataFrame, keep: Materialize) -> tuple[DataF
         keep(batch).withColumn("positions", F.lit(1)), sent.withColumn("arrived_at", dawn_of_time())
     )
     routes = route_timelines(timeline)
-    # One shuffle by range serves the numbering and puts a busy route into consecutive files.
-    in_order = routes.sliced(timeline).repartitionByRange(*routes.partition)
+    # One shuffle serves the numbering and puts a busy route into consecutive files.
     numbered = (
-        routes.with_running(in_order, sums=["positions"])
+        routes.with_running(routes.in_ranges(timeline), sums=["positions"])
         .withColumnRenamed("positions", "seq_no")
         .where(present("rec_id"))
     )

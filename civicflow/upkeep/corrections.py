@@ -25,32 +25,37 @@ _SUMMARY_SCHEMA = (
 )
 
 
-class CorrectedEnergy:
-    """The ledger and the summaries in an output folder, both by the date of the reading."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        self.ledger = StoredTable(spark, f"{output}/meter_ledger", _LEDGER_SCHEMA, ["date"])
-        self.summaries = StoredTable(spark, f"{output}/corrected_energy", _SUMMARY_SCHEMA, ["date"])
-
-    def merge(self, records: DataFrame) -> None:
-        """Apply one load. Both steps can be repeated, so an interrupted load is just run again."""
-        versions = reading_versions(records, "ward_id", "kwh_reading", "voltage", "power_factor")
-        self.ledger.append(versions.withColumn("date", utc_date("reading_time")))
-        window = period_start("reading_time", QUARTER_HOUR).alias("window_start")
-        date = utc_date("window_start").alias("date")
-        with short_lived_tables(records.sparkSession) as keep:
-            touched = keep(versions.select(window).distinct())
-            dates = self.summaries.partitions_of(touched.select(date))
-            on_dates = self.ledger.read(dates).select("*", window)
-            counting = final_versions(on_dates.join(touched, "window_start", "semi"))
-            redone = ward_quarter_hours(counting).drop("window_end").select("*", date)
-            untouched = self.summaries.read(dates).join(touched, "window_start", "anti")
-            self.summaries.replace(dates, untouched.unionByName(redone))
+def ledger_table(spark: SparkSession, output: str) -> StoredTable:
+    """Every version of every reading in an output folder, by the date of the reading."""
+    return StoredTable(spark, f"{output}/meter_ledger", _LEDGER_SCHEMA, ["date"])
+
+
+def summary_table(spark: SparkSession, output: str) -> StoredTable:
+    """The summaries of the final versions in an output folder, by the date of the window."""
+    return StoredTable(spark, f"{output}/corrected_energy", _SUMMARY_SCHEMA, ["date"])
+
+
+def merge_readings(records: DataFrame, output: str) -> None:
+    """Apply one load. A version counts once however often it comes, so a load can be run again."""
+    spark = records.sparkSession
+    ledger, summaries = ledger_table(spark, output), summary_table(spark, output)
+    versions = reading_versions(records, "ward_id", "kwh_reading", "voltage", "power_factor")
+    ledger.append(versions.withColumn("date", utc_date("reading_time")))
+
+    window = period_start("reading_time", QUARTER_HOUR).alias("window_start")
+    date = utc_date("window_start").alias("date")
+    with short_lived_tables(spark) as keep:
+        touched = keep(versions.select(window).distinct())
+        dates = summaries.partitions_of(touched.select(date))
+        in_touched = ledger.read(dates).select("*", window).join(touched, "window_start", "semi")
+        redone = ward_quarter_hours(final_versions(in_touched)).drop("window_end").select("*", date)
+        untouched = summaries.read(dates).join(touched, "window_start", "anti")
+        summaries.replace(dates, untouched.unionByName(redone))
 
 
 def ward_energy_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored readings, one day's arrivals at a time, and return the final summaries."""
-    energy = CorrectedEnergy(spark, scratch_folder(spark, "corrections"))
+    output = scratch_folder(spark, "corrections")
     for _, records in daily_loads(read_table(spark, data_dir, "smart_meters"), "arrived_at"):
-        energy.merge(records)
-    return energy.summaries.read().drop("date")
+        merge_readings(records, output)
+    return summary_table(spark, output).read().drop("date")

@@ -10,7 +10,7 @@ from civicflow.functions.times import utc_date
 from civicflow.operators.rows import stacked
 from civicflow.operators.sequences import Timelines
 from civicflow.sources.loads import Load, daily_loads
-from civicflow.sources.scratch import scratch_folder
+from civicflow.sources.scratch import materialize, scratch_folder
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def next_versions(current: DataFrame, positions: DataFrame) -> DataFrame:
             F.coalesce(F.max("version_no"), F.lit(1)).alias("version_no"),
         )
     )
-    versions = buses.with_running(runs, sums=["version_no"])
+    versions = buses.with_running(materialize(runs) if buses.is_cut else runs, sums=["version_no"])
     return buses.with_neighbours(versions, {"valid_to": ("valid_from", 1)}).drop("rec_id")
 
 

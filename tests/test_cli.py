@@ -1,6 +1,5 @@
 """The command line, from arguments to files."""
 
-from collections.abc import Callable
 from pathlib import Path
 
 import pytest
@@ -11,8 +10,7 @@ from civicflow.cli import main
 from civicflow.sources.feeds import AIR, BUS
 from civicflow.sources.messages import read_topic
 from civicflow.sources.tables import table_path
-from civicflow.upkeep import energy_history, meter_counts, retention, route_history, schedule
-from civicflow.upkeep.corrections import CorrectedEnergy
+from civicflow.upkeep import corrections, retention
 from tests.records import air, entry, meter, position, sent, write_tables
 
 
@@ -64,21 +62,32 @@ def test_a_report_is_shown_or_written(
 
 
 @pytest.mark.parametrize(
-    ("command", "source", "open_table"),
+    ("command", "source", "table"),
     [
-        ("load-schedule", "route_schedule", schedule.schedule_table),
-        ("rebuild-energy", "smart_meters", energy_history.energy_history),
-        ("merge-corrections", "smart_meters", lambda *place: CorrectedEnergy(*place).summaries),
-        ("sketch-meters", "smart_meters", meter_counts.sketch_table),
-        ("merge-routes", "bus_gps", route_history.assignment_table),
+        ("load-schedule", "route_schedule", "route_schedule"),
+        ("rebuild-energy", "smart_meters", "ward_energy_history"),
+        ("merge-corrections", "smart_meters", "corrected_energy"),
+        ("sketch-meters", "smart_meters", "meter_sketches"),
+        ("merge-routes", "bus_gps", "bus_route_history"),
     ],
 )
-def test_a_load_can_be_given_twice(
-    spark: SparkSession, data: str, output: str, command: str, source: str, open_table: Callable
+def test_a_load_can_be_given_twice_and_its_table_exported(
+    spark: SparkSession, data: str, output: str, command: str, source: str, table: str
 ):
     for _ in range(2):
         run(command, source=table_path(data, source), output=output)
-    assert open_table(spark, output).read().count() == 1
+    run(f"export {table}", source=output, output=f"{output}-copy")
+    assert spark.read.parquet(f"{output}-copy").count() == 1
+
+
+def test_a_table_is_compacted(
+    spark: SparkSession, data: str, output: str, capsys: pytest.CaptureFixture
+):
+    for _ in range(2):
+        run("merge-corrections", source=table_path(data, "smart_meters"), output=output)
+    run("compact meter_ledger", output=output)
+    assert len(corrections.ledger_table(spark, output).read().inputFiles()) == 1
+    assert capsys.readouterr().out.count("no longer used") == 2
 
 
 def test_an_archive_expires_by_the_given_time_and_periods(

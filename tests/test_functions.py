@@ -70,7 +70,7 @@ def test_cells_round_decimal_halves_to_even(spark: SparkSession):
         (18.505, 73.455): ("ZONE-18.5-73.46", 1850, 7346),
         (18.515, 73.4651): ("ZONE-18.52-73.47", 1852, 7347),
         (18.999, 74.0): ("ZONE-19.0-74.0", 1900, 7400),
-        (0.0, -0.125): ("ZONE-0.0--0.12", 0, -12),
+        (-0.004, -0.125): ("ZONE-0.0--0.12", 0, -12),
         (2e7, None): (None, 2 * 10**9, None),
     }
     places = spark.createDataFrame(list(cells), "lat double, lon double")

@@ -11,7 +11,7 @@ from civicflow.sources.feeds import AIR, BUS, METERS
 from civicflow.sources.files import Workspace
 from civicflow.sources.messages import read_topic
 from civicflow.upkeep import energy_history, meter_counts, retention, route_history, schedule
-from civicflow.upkeep.corrections import CorrectedEnergy
+from civicflow.upkeep.corrections import merge_readings, summary_table
 from civicflow.upkeep.republish import republish
 from tests.compare import assert_same, rows
 from tests.records import air, at, entry, frame, meter, position, raw
@@ -69,20 +69,20 @@ def test_an_interrupted_compaction_loses_and_doubles_nothing(spark: SparkSession
 
 
 def test_corrections_update_insert_and_remove_windows(spark: SparkSession, tmp_path: Path):
-    energy = CorrectedEnergy(spark, str(tmp_path))
+    output, table = str(tmp_path), summary_table(spark, str(tmp_path))
     first = [meter(-DAY), meter(0, voltage=260.0), meter(1, meter_id="M2"), meter(900), meter(1800)]
-    energy.merge(frame(spark, METERS.name, first))
-    day_before = energy.summaries.read(["date=2025-09-30"]).inputFiles()
+    merge_readings(frame(spark, METERS.name, first), output)
+    day_before = table.read(["date=2025-09-30"]).inputFiles()
 
     later = {"arrived_at": at(DAY)}
     lowered, moved = meter(0, kwh_reading=None, **later), meter(900, ward_id=None, **later)
     load = frame(spark, METERS.name, [lowered, moved, meter(2700, **later)])
     with interrupted_at("corrected_energy"):
-        energy.merge(load)
+        merge_readings(load, output)
     for _ in range(2):
-        energy.merge(load)
+        merge_readings(load, output)
 
-    summaries = energy.summaries.read().orderBy("window_start")
+    summaries = table.read().orderBy("window_start")
     assert summaries.select("ward_id", "readings", "total_kwh_consumed").collect() == [
         ("W1", 1, 1.0),
         ("W1", 2, 1.0),
@@ -91,7 +91,7 @@ def test_corrections_update_insert_and_remove_windows(spark: SparkSession, tmp_p
         ("W1", 1, 1.0),
     ]
     assert summaries.where("peak_voltage > 230").isEmpty()
-    assert energy.summaries.read(["date=2025-09-30"]).inputFiles() == day_before
+    assert table.read(["date=2025-09-30"]).inputFiles() == day_before
 
 
 def test_route_history_takes_each_day_once_and_in_order(spark: SparkSession, tmp_path: Path):
