@@ -60,8 +60,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     values = vars(arguments) | {"limits": Thresholds(**dict(arguments.limit))}
     job = Job(**{field.name: values[field.name] for field in fields(Job)})
-    options = {option.name: values[option.name] for option in _own_options(arguments.start)}
-    wait_for(arguments.start(spark, job, **options))
+    start = arguments.module.start
+    options = {option.name: values[option.name] for option in _own_options(start)}
+    wait_for(start(spark, job, **options), getattr(arguments.module, "INDEPENDENT_QUERIES", False))
 
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
@@ -154,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_streams(parser: argparse.ArgumentParser) -> None:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, module in catalog.streaming_jobs().items():
-        job = _command(jobs, name, module, run=_stream, start=module.start)
+        job = _command(jobs, name, module, run=_stream, module=module)
         job.add_argument("--source", required=True, help="a Parquet path or kafka://host:port")
         job.add_argument("--output", required=True, help="the folder for tables and messages")
         job.add_argument("--checkpoint", required=True, help="the folder to resume from")

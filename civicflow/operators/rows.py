@@ -52,8 +52,10 @@ def gathered_by(rows: DataFrame, keys: Sequence[str], ways: int = 8) -> DataFram
     """Lay rows out for a write that is partitioned by ``keys``, in few and evenly sized files.
 
     Each key is salted ``ways`` ways; adaptive execution merges what is small and splits the rest.
+    The salt comes from the first column, an id, so that a task that is run again sends each row
+    the same way. A sum could differ in its last digits.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(rows.columns[0]), F.lit(ways)))
     return salted.hint("rebalance", *keys, "_salt").drop("_salt")
 
 

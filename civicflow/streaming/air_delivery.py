@@ -11,20 +11,19 @@ from civicflow.streaming.runtime import STATE_ON_DISK, Job, wait_for
 FAULT_TOPIC = "air_quality.faults"
 
 
-def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
+def start(spark: SparkSession, job: Job, forget_after_sec: int = 0) -> list[StreamingQuery]:
     """Publish each new reading keyed by its sensor, and those without an index as faults too.
 
-    A retry comes under a new id, so a reading is known by its content. Unlike
-    ``dropDuplicates``, an aggregate merges copies before the shuffle, so a sender stuck in a loop
-    does not flood one task. A reading is new while only one batch has seen it.
+    A retry comes under a new id, so a reading is known by its content. All readings are
+    remembered, on disk. If retries are known to come within ``forget_after_sec``, only the
+    readings that arrived in that time are.
     """
-    readings = (
-        job.records(spark, AIR)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*AIR.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    records = job.records(spark, AIR)
+    if forget_after_sec:
+        recent = records.withWatermark("arrived_at", f"{forget_after_sec} seconds")
+        readings = recent.dropDuplicatesWithinWatermark(list(AIR.columns))
+    else:
+        readings = _never_seen_before(records)
     messages = outgoing(
         readings,
         message(AIR.name, AIR.payload(), key="sensor_id"),
@@ -44,3 +43,17 @@ def air_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     job = Job.over_table(spark, data_dir, AIR.name)
     wait_for(start(spark, job))
     return delivered_readings(spark, job.output)
+
+
+def _never_seen_before(records: DataFrame) -> DataFrame:
+    """A reading is new while only one batch has seen it.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle, so a sender stuck in
+    a loop does not flood one task.
+    """
+    return (
+        records.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*AIR.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+    )

@@ -1,10 +1,10 @@
 """What all streaming jobs share: their locations, their pace, and how they write."""
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -194,11 +194,23 @@ class Job:
         return None if self.mode is Mode.BACKLOG else self.batch_limit
 
 
-def wait_for(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until every query has ended, then raise if any has failed.
+def wait_for(queries: Sequence[StreamingQuery], independent: bool = False) -> None:
+    """Wait until every query has ended, and raise if one has failed.
 
-    One failing query does not stop the others: each output has its own checkpoint to resume from.
+    A failure stops the other queries, so that the job is noticed and restarted from its
+    checkpoints. ``independent`` queries go on instead.
     """
-    with ExitStack() as stack:
+    running, failures = list(queries), []
+    try:
+        while running and (independent or not failures):
+            query = running.pop(0)
+            try:
+                if not query.awaitTermination(timeout=1):
+                    running.append(query)
+            except StreamingQueryException as failure:
+                failures.append(failure)
+    finally:
         for query in queries:
-            stack.callback(query.awaitTermination)
+            query.stop()
+    if failures:
+        raise failures[0]

@@ -18,6 +18,9 @@ from civicflow.streaming.runtime import Job, wait_for
 
 READER_TOPICS = {"control": "traffic_signals.priority", "analytics": "traffic_signals.analytics"}
 
+# Control must go on even if analytics fails.
+INDEPENDENT_QUERIES = True
+
 
 def start_control(spark: SparkSession, job: Job) -> StreamingQuery:
     """Order a green phase for every critical wait."""
@@ -49,7 +52,7 @@ def published_readings(spark: SparkSession, output: str) -> DataFrame:
 def signal_priority_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both readers over the stored message log and return what each published."""
     job = Job.over_table(spark, data_dir, "feed_messages")
-    wait_for(start(spark, job))
+    wait_for(start(spark, job), INDEPENDENT_QUERIES)
     return published_readings(spark, job.output)
 
 

@@ -1,6 +1,7 @@
 """What the streaming jobs publish, and when. Each `Stream.run` is also a stop and a restart."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -14,6 +15,7 @@ from civicflow.sources.feeds import AIR, BUS, METERS, SIGNALS
 from civicflow.sources.messages import topic_location
 from civicflow.sources.tables import read_table, table_path
 from civicflow.streaming import (
+    air_delivery,
     congestion_control,
     dead_letter,
     energy_dashboard,
@@ -34,7 +36,7 @@ from civicflow.thresholds import Thresholds
 from civicflow.upkeep.energy_history import energy_history
 from civicflow.upkeep.schedule import apply_entries, schedule_table
 from tests.compare import assert_same, rows
-from tests.records import air, cycle, entry, frame, meter, position, raw, sent, write_tables
+from tests.records import air, at, cycle, entry, frame, meter, position, raw, sent, write_tables
 from tests.streams import Stream
 
 LOG = "feed_messages"
@@ -236,6 +238,36 @@ def test_control_goes_on_while_analytics_is_stopped(spark: SparkSession, tmp_pat
         analytics.stop()
 
 
+@pytest.mark.parametrize("independent", [False, True])
+def test_a_failing_query_stops_the_others_unless_they_are_independent(
+    spark: SparkSession, tmp_path: Path, independent: bool
+):
+    def fail(*_: object) -> None:
+        raise OSError("made-up fault")
+
+    live = {"mode": Mode.LIVE, "interval_sec": 0}
+    stream = Stream(spark, tmp_path, LOG, signal_priority.start, **live)
+    stream.add([sent(SIGNALS, cycle(0))])
+    control = signal_priority.start_control(spark, stream.job)
+    broken = stream.job.write("broken", stream.job.messages(spark, SIGNALS), fail)
+    with pytest.raises(StreamingQueryException):
+        broken.awaitTermination()
+    with ThreadPoolExecutor() as pool:
+        waiting = pool.submit(wait_for, [control, broken], independent)
+        was_stopped = control.awaitTermination(3 if independent else 60)
+        control.stop()
+    assert was_stopped != independent
+    assert "made-up fault" in str(waiting.exception())
+
+
+def test_air_delivery_can_forget_old_readings(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, AIR.name, partial(air_delivery.start, forget_after_sec=600))
+    stream.run(air(0))
+    (query,) = stream.run(air(0, arrived_at=at(599)), air(9000))
+    assert len(stream.published(AIR.name)) == 2
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_an_outage_is_raised_while_the_sensor_is_still_away(spark: SparkSession, tmp_path: Path):
     stream = Stream(spark, tmp_path, AIR.name, partial(outage_watch.start, lateness_sec=0))
 
