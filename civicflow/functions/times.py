@@ -10,7 +10,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS = 1_000_000
 
-_ISO_DATE_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+_ISO_DATE_TIME = (
+    r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
+)
 
 
 def parse_event_time(text: ColumnOrName) -> Column:
@@ -20,8 +22,12 @@ def parse_event_time(text: ColumnOrName) -> Column:
     """
     text = as_column(text)
     has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_DATE_TIME), zoned.try_cast("timestamp"))
+    instant = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp")
+    # The cast refuses offsets beyond 18 hours, so those are subtracted afterwards.
+    offset = F.substring(text, -6, 6)
+    as_if_utc = F.replace(text, offset, F.lit("Z")).try_cast("timestamp")
+    far_off = as_if_utc - offset.try_cast("interval hour to minute")
+    return F.when(text.rlike(_ISO_DATE_TIME), F.coalesce(instant, far_off))
 
 
 def with_reading_time(records: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from pathlib import Path
 
 _EVENT_TIME = r"""
 CASE WHEN regexp_full_match(event_time,
-         '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?')
+         '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?'
+         || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?')
      THEN make_timestamp(epoch_us(try_cast(
          event_time || if(regexp_matches(event_time, '(Z|[+-]\d\d:\d\d)$'), '', 'Z')
          AS timestamptz)))

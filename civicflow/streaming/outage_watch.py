@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from civicflow.functions.columns import clamp
 from civicflow.functions.payloads import to_payload
 from civicflow.functions.times import MICROS, MINUTE, period_no
 from civicflow.sources.feeds import AIR
@@ -31,6 +32,9 @@ OUTAGE_TOPIC = "air_quality.outages"
 LONGEST_SILENCE = 20 * MINUTE
 _MICROS_PER_MILLI = 1000
 
+# The times that both a watermark and pandas can hold, in microseconds: 1970 to 2255.
+_CLOCK_RANGE = (_MICROS_PER_MILLI, 2**53)
+
 
 def start(spark: SparkSession, job: Job, lateness_sec: int = 10) -> list[StreamingQuery]:
     """Publish a notice, keyed by sensor, when an outage begins and when it ends."""
@@ -40,10 +44,11 @@ def start(spark: SparkSession, job: Job, lateness_sec: int = 10) -> list[Streami
         period_no("arrived_at", LONGEST_SILENCE).alias("period"),
         F.unix_micros("arrived_at").alias("at"),
     )
+    # Timers count milliseconds; rounding the clock up keeps them from missing an outage.
+    clock = clamp(F.col("at_max") + _MICROS_PER_MILLI - 1, *_CLOCK_RANGE)
     notices = (
         arrivals.mapInArrow(_signs_of_life, "sensor_id string, at_min long, at_max long")
-        # Timers count milliseconds; rounding the clock up keeps them from missing an outage.
-        .withColumn("clock", F.timestamp_micros(F.col("at_max") + _MICROS_PER_MILLI - 1))
+        .withColumn("clock", F.timestamp_micros(clock))
         .withWatermark("clock", f"{lateness_sec} seconds")
         .groupBy("sensor_id")
         .applyInPandasWithState(

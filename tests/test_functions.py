@@ -17,11 +17,14 @@ READABLE = {
     "2024-02-29T00:00:00.5Z": datetime(2024, 2, 29, 0, 0, 0, 500_000, tzinfo=UTC),
     "2025-10-01T00:00:00.000001+05:30": datetime(2025, 9, 30, 18, 30, 0, 1, tzinfo=UTC),
     "1969-12-31T15:59:59-08:00": datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC),
+    "2025-10-01T00:00:00-00:45": datetime(2025, 10, 1, 0, 45, tzinfo=UTC),
+    "2025-10-01T23:59:00+23:59": datetime(2025, 10, 1, tzinfo=UTC),
 }
 UNREADABLE = (
     *(None, "", "2025", "10:30", "2025-10-01", "2025-10-01 12:30:45", " 2025-10-01T12:30:45"),
     *("2025-02-29T00:00:00", "2025-10-01T24:00:00", "2025-10-01T12:30:45.1234567"),
     *("2025-10-01T12:30:45z", "2025-10-01T12:30:45+05", "２０２５-10-01T12:30:45"),
+    *("2025-10-01T12:30:45+24:00", "2025-10-01T12:30:45+05:60"),
 )
 
 
