@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow import catalog
+from civicflow.session import local_session
 from civicflow.sources.feeds import FEEDS
 from civicflow.sources.loads import daily_loads
 from civicflow.sources.stored import StoredTable
@@ -52,9 +53,15 @@ STORED_TABLES: dict[str, Callable[[SparkSession, str], StoredTable]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The cluster and its settings come from ``spark-submit``."""
+    """Run one command, on this machine or on the cluster that ``spark-submit`` provides."""
     arguments = _parser().parse_args(argv)
-    arguments.run(SparkSession.builder.appName("civicflow").getOrCreate(), arguments)
+    # With fair scheduling, an urgent query's tasks do not queue behind those of another pool.
+    settings = {"spark.scheduler.mode": "FAIR"}
+    if arguments.local:
+        spark = local_session(arguments.local, settings=settings)
+    else:
+        spark = SparkSession.builder.appName("civicflow").config(map=settings).getOrCreate()
+    arguments.run(spark, arguments)
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -145,6 +152,7 @@ def _print_unused(table: StoredTable) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="civicflow", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_streams(commands.add_parser("stream", help="Run a streaming job."))
     _add_reports(commands.add_parser("report", help="Run a query over a folder of tables."))

@@ -20,21 +20,24 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import floor_div
-from civicflow.functions.times import MICROS
+from civicflow.functions.times import MICROS, period_no
 
 # Tasks get this module's functions with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+STRETCHES_PER_TASK = 500_000
+_MOST_GROWTH = 64
+
 
 def spaced_arrivals(
-    records: DataFrame, keys: Sequence[str], gap: int, slices: Sequence[int]
+    records: DataFrame, keys: Sequence[str], gap: int, per_task: int = STRETCHES_PER_TASK
 ) -> DataFrame:
     """The records that a cool-down of ``gap`` seconds lets through, per key.
 
     Returns the keys, ``rec_id``, ``arrived_at`` and ``kept_before``, the arrival of the record
     kept before. Of records that arrive together only the smallest ``rec_id`` can be kept.
-    ``slices`` are rising slice lengths, each a multiple of the one before; a task holds the
-    distinct arrival times of one key in one of the shortest.
+    A task holds about ``per_task`` arrival times at most, or a key's distinct ones within two gaps
+    if those are more.
     """
     if gap <= 0:
         raise ValueError("the gap must be positive")
@@ -59,7 +62,7 @@ def spaced_arrivals(
         return _follow(rows.drop_columns("slice"), gap_micros, way_in["kept_before"][0].as_py())
 
     levels = []
-    for length in slices:
+    for length in _slice_lengths(records, keys, gap, per_task):
         level = _by_slice(stretches, keys, length)
         levels.append((level, length))
         stretches = level.applyInArrow(summarise, schema)
@@ -77,6 +80,21 @@ def spaced_arrivals(
     )
 
 
+def _slice_lengths(records: DataFrame, keys: Sequence[str], gap: int, per_task: int) -> list[int]:
+    """Rising lengths, up to the whole span. The denser the arrivals, the slower they rise.
+
+    However long a slice is, it passes on no more stretches than one gap has arrivals.
+    """
+    periods = records.groupBy(*keys, period_no("arrived_at", gap).alias("period")).agg(
+        F.approx_count_distinct("arrived_at", rsd=0.2).alias("arrivals")
+    )
+    busiest, span = periods.agg(F.max("arrivals"), F.max("period") - F.min("period")).first()
+    if busiest is None:
+        return []
+    growth = min(max(per_task // busiest, 2), _MOST_GROWTH)
+    return [gap * growth**level for level in range(1, span.bit_length()) if growth**level < span]
+
+
 def _by_slice(stretches: DataFrame, keys: Sequence[str], length: int) -> GroupedData:
     number = floor_div(F.col("entry"), length * MICROS)
     return stretches.withColumn("slice", number).groupBy(*keys, "slice")

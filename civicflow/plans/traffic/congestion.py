@@ -1,13 +1,11 @@
 """Congestion on the map, with buses as the probes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import named, present
 from civicflow.functions.geo import cell_name
-from civicflow.functions.times import DAY, MINUTE, hour_of_day, period_no, timed
+from civicflow.functions.times import MINUTE, hour_of_day, period_no, timed
 from civicflow.operators.graphs import with_touching_group
 from civicflow.operators.spacing import spaced_arrivals
 from civicflow.operators.tracks import CELL, on_city_grid
@@ -26,22 +24,17 @@ def grid_congestion_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return green_extensions(timed(read_table(spark, data_dir, "bus_gps")))
 
 
-def floating_congestion(
-    positions: DataFrame,
-    limits: Thresholds = DEFAULTS,
-    slices: Sequence[int] = (30 * MINUTE, 2 * DAY),
-) -> DataFrame:
+def floating_congestion(positions: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:
     """The congested cells as a controller without a timer sees them.
 
     Such a controller closes its city-wide window with the first position that arrives a minute
-    or more after the window opened, and opens the next at that moment. The windows are found in
-    parallel over ``slices`` of time, as `spaced_arrivals` describes.
+    or more after the window opened, and opens the next at that moment.
     """
     usable = with_map_cell(positions)
     minutes = usable.withColumn("minute", period_no("arrived_at", MINUTE))
     arrival = F.struct(*ARRIVAL_ORDER)
     return (
-        minutes.join(_floating_windows(usable, slices), "minute")
+        minutes.join(_floating_windows(usable), "minute")
         .where((arrival > F.col("opener")) & (arrival <= F.col("closer")))
         .groupBy(
             F.col("opener.arrived_at").alias("opened_at"),
@@ -108,12 +101,12 @@ def grid_speed_map_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_map(read_table(spark, data_dir, "bus_gps"))
 
 
-def _floating_windows(positions: DataFrame, slices: Sequence[int]) -> DataFrame:
+def _floating_windows(positions: DataFrame) -> DataFrame:
     """Each window, from just after its ``opener`` to its ``closer``, under each ``minute`` it uses.
 
     There is at most one window per minute of history, however many positions there are.
     """
-    cuts = materialize(spaced_arrivals(positions, [], MINUTE, slices))
+    cuts = materialize(spaced_arrivals(positions, [], MINUTE))
     # The very first position opens a window without closing one, and so lies inside it.
     opener_id = F.when(present("kept_before"), F.col("rec_id")).alias("rec_id")
     openers = cuts.select(

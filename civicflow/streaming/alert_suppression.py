@@ -61,7 +61,7 @@ def _thin(
         look_up(distinct, zones, ["zone_id"], "left").where(~holds(arrival <= F.col("last_alert")))
     )
     cooled = alerts.where(~holds(seconds_between("last_notice_at", "arrived_at") < cool_down))
-    chosen = spaced_arrivals(cooled, ["zone_id"], cool_down, [8 * cool_down, 256 * cool_down])
+    chosen = spaced_arrivals(cooled, ["zone_id"], cool_down)
     numbered = keep(
         Timelines(alerts, ["zone_id"], ARRIVAL_ORDER)
         .with_sequence_no(alerts)

@@ -1,7 +1,7 @@
 """Serve the signal feed to an urgent control reader and an analytics reader, independently.
 
-Each reader is a query of its own, with its own checkpoint, topic and scheduler pool. Run with
-``spark.scheduler.mode=FAIR`` so that a long analytics batch cannot queue ahead of control.
+Each reader is a query of its own, with its own checkpoint, topic and scheduler pool. With
+``spark.scheduler.mode=FAIR``, which the command line sets, analytics cannot queue ahead of control.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

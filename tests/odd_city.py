@@ -20,7 +20,8 @@ ODD_TIMES = (
     *(None, "", "soon", "2025", "10:30", "2025-10-01", "2025-10-01 00:00:00", "1759276800"),
     *("2025-02-30T00:00:00", "2025-10-01T24:00:00", "2025-10-01T00:00:60", "2025-10-01T00:00"),
     *("2025-10-01T00:00:00.1234567", "2025-10-01T00:00:00+0530", "2025-10-01T00:00:00Z\n"),
-    *("2000-01-01T00:00:00", "1969-12-31T23:59:59.5Z", "1500-03-01T12:00:00", "2999-01-01T00:00:00"),
+    *("2000-01-01T00:00:00", "1969-12-31T23:59:59.5Z", "1500-03-01T12:00:00"),
+    *("2999-01-01T00:00:00", "2025-10-01T20:00:00+20:00"),
 )
 _ODD_VALUES = {
     "string": ODD_TEXT,
@@ -151,12 +152,13 @@ def _log(chance: random.Random, messages: list[dict], ids: Iterator[int]) -> lis
 
 
 def _entries(chance: random.Random) -> list[dict]:
+    times = ("00:05:00", "23:50:00", "24:25:00", "late", None)
     return [
         entry(
             chance.choice((-_DAY, -_DAY, -900, 0, 600)),
             route_id=chance.choice(("R0", "R0", "R1", "R1", "R7", chance.choice(ODD_TEXT))),
             route_name=chance.choice(ODD_TEXT),
-            scheduled_arrival_time=chance.choice(("00:05:00", "23:50:00", "24:25:00", "late", None)),
+            scheduled_arrival_time=chance.choice(times),
         )
         for _ in range(40)
     ]

@@ -1,4 +1,4 @@
-"""Learned models: the rows they are judged on, their held-out accuracy, and that none peeks."""
+"""Learned models: the rows that they predict, their held-out accuracy, and that none peeks."""
 
 from datetime import timedelta
 from pathlib import Path
@@ -39,7 +39,8 @@ def error_ratio(actual: np.ndarray, predicted: np.ndarray, baseline: object) ->
 def test_ward_load(spark: SparkSession, city: str):
     statement = f"""
         WITH hours AS (SELECT ward_id, date_trunc('hour', ts) AS start, sum(kwh_reading) AS kwh
-                       FROM meters WHERE ward_id IS NOT NULL AND kwh_reading IS NOT NULL GROUP BY ALL)
+                       FROM meters WHERE ward_id IS NOT NULL AND kwh_reading IS NOT NULL
+                       GROUP BY ALL)
         SELECT ward_id, start, kwh, usual
         FROM (SELECT ward_id, avg(kwh) AS usual FROM hours WHERE start < {CUTOFF} GROUP BY ALL)
         CROSS JOIN range({CUTOFF}, {CUTOFF} + INTERVAL 1 DAY, INTERVAL 1 HOUR) day(start)

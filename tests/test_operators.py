@@ -56,8 +56,8 @@ def test_least_costs(spark: SparkSession, links_per_task: int):
     assert dict(found.collect()) == expected
 
 
-@pytest.mark.parametrize("slices", [[], [20], [200, 1000]], ids=str)
-def test_cool_downs(spark: SparkSession, slices: list[int]):
+@pytest.mark.parametrize("per_task", [1, 100, 10_000])
+def test_cool_downs(spark: SparkSession, per_task: int):
     chance = random.Random(6)
     times = [*(chance.randrange(-900, 900) for _ in range(300)), 10**6, 10**6, 10**6 + 60]
     readings = [air(seconds, zone_id=chance.choice(("Z1", "Z1", None))) for seconds in times]
@@ -67,7 +67,7 @@ def test_cool_downs(spark: SparkSession, slices: list[int]):
         if before is None or now - before >= 60:
             expected[reading["rec_id"]], last_kept[reading["zone_id"]] = before, now
 
-    found = spaced_arrivals(frame(spark, AIR.name, readings), ["zone_id"], 60, slices)
+    found = spaced_arrivals(frame(spark, AIR.name, readings), ["zone_id"], 60, per_task)
     assert dict(found.selectExpr("rec_id", "unix_seconds(kept_before)").collect()) == expected
 
 

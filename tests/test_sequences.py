@@ -58,11 +58,12 @@ def junctions(request: pytest.FixtureRequest, rows: DataFrame) -> Iterator[Timel
 
 
 def test_previous_row(junctions: Timelines, rows: DataFrame):
-    expected = {history[0]["rec_id"]: (None, None) for history in histories()} | {
-        row["rec_id"]: (before["rec_id"], (row["arrived_at"] - before["arrived_at"]).total_seconds())
-        for history in histories()
-        for before, row in itertools.pairwise(history)
-    }
+    expected = {}
+    for history in histories():
+        expected[history[0]["rec_id"]] = (None, None)
+        for before, row in itertools.pairwise(history):
+            gap = row["arrived_at"] - before["arrived_at"]
+            expected[row["rec_id"]] = (before["rec_id"], gap.total_seconds())
     assert by_id(junctions.with_previous(rows), "previous.rec_id", "gap_sec") == expected
 
 
