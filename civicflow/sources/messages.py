@@ -16,6 +16,7 @@ from civicflow.sources.files import Folder, Workspace
 from civicflow.sources.loads import Load
 from civicflow.sources.tables import SCHEMAS, no_rows, read_parquet, stream_parquet
 
+CONNECTOR = "kafka"
 _KAFKA = "kafka://"
 _PARTITION_BITS = 16
 
@@ -89,7 +90,7 @@ def stream_log(
     """
     if brokers := Brokers.at(location):
         options = brokers.read_options(topics, batch_limit, from_end=end_mark is not None)
-        return brokers.to_log(spark.readStream.format("kafka").options(**options).load())
+        return brokers.to_log(spark.readStream.format(CONNECTOR).options(**options).load())
     log = stream_parquet(spark, location, "feed_messages", batch_limit)
     if end_mark and (end := _remembered_end(spark, location, end_mark)):
         return log.where(F.col("arrived_at") > F.timestamp_micros(F.lit(int(end))))
@@ -133,10 +134,11 @@ def publish(messages: DataFrame, location: str, load: Load) -> None:
     """
     ordered = "seq_no" in messages.columns
     if brokers := Brokers.at(location):
+        options = brokers.write_options()
         if ordered:
             # Kafka keeps a key's order only if a single producer sends the key.
             messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", "seq_no")
-        brokers.to_records(messages).write.format("kafka").options(**brokers.write_options()).save()
+        brokers.to_records(messages).write.save(format=CONNECTOR, mode="append", **options)
         return
     messages = messages.withColumns({"arrived_at": F.current_timestamp(), "folder": F.col("topic")})
     if ordered:

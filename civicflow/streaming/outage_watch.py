@@ -4,6 +4,7 @@ The clock is the broker's: the latest arrival from any sensor. A timer per senso
 outage while the sensor is still away, and a second notice follows when it is back.
 """
 
+import itertools
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTAGE_TOPIC = "air_quality.outages"
 LONGEST_SILENCE = 20 * MINUTE
+_SENSOR_PERIOD = ["sensor_id", "period"]
+_BATCHES_PER_MERGE = 50
 _MICROS_PER_MILLI = 1000
 
 # The times that both a watermark and pandas can hold, in microseconds: 1970 to 2255.
@@ -39,15 +42,10 @@ _CLOCK_RANGE = (_MICROS_PER_MILLI, 2**53)
 def start(spark: SparkSession, job: Job, lateness_sec: int = 10) -> list[StreamingQuery]:
     """Publish a notice, keyed by sensor, when an outage begins and when it ends."""
     lateness_sec = 0 if job.mode is Mode.BACKLOG else lateness_sec
-    arrivals = job.records(spark, AIR).select(
-        "sensor_id",
-        period_no("arrived_at", LONGEST_SILENCE).alias("period"),
-        F.unix_micros("arrived_at").alias("at"),
-    )
     # Timers count milliseconds; rounding the clock up keeps them from missing an outage.
-    clock = clamp(F.col("at_max") + _MICROS_PER_MILLI - 1, *_CLOCK_RANGE)
+    clock = clamp(F.col("last") + _MICROS_PER_MILLI - 1, *_CLOCK_RANGE)
     notices = (
-        arrivals.mapInArrow(_signs_of_life, "sensor_id string, at_min long, at_max long")
+        _signs_of_life(job.records(spark, AIR))
         .withColumn("clock", F.timestamp_micros(clock))
         .withWatermark("clock", f"{lateness_sec} seconds")
         .groupBy("sensor_id")
@@ -85,12 +83,33 @@ def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages(spark, job.output, read_table(spark, data_dir, AIR.name))
 
 
-def _signs_of_life(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin arrivals before the shuffle: no outage fits within a period, so only its ends matter."""
-    for batch in batches:
-        periods = pa.table(batch).group_by(["sensor_id", "period"], use_threads=False)
-        ends = periods.aggregate([("at", "min"), ("at", "max")])
-        yield from ends.select(["sensor_id", "at_min", "at_max"]).to_batches()
+def _signs_of_life(readings: DataFrame) -> DataFrame:
+    """Each sensor's ``first`` and ``last`` arrival per period, as no outage fits between them.
+
+    No streaming aggregate may come before keyed state, so this one is done by hand, before and
+    after a shuffle. However busy a sensor is, its state then sees few rows per period.
+    """
+    arrival = F.unix_micros("arrived_at")
+    spans = readings.select(
+        "sensor_id",
+        period_no("arrived_at", LONGEST_SILENCE).alias("period"),
+        arrival.alias("first"),
+        arrival.alias("last"),
+    )
+    return (
+        spans.mapInArrow(_merge_spans, spans.schema)
+        .repartition(*_SENSOR_PERIOD)
+        .mapInArrow(_merge_spans, spans.schema)
+    )
+
+
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while several := list(itertools.islice(batches, _BATCHES_PER_MERGE)):
+        spans = pa.Table.from_batches(several)
+        periods = spans.group_by(_SENSOR_PERIOD, use_threads=False)
+        merged = periods.aggregate([("first", "min"), ("last", "max")])
+        ends = merged.select([*_SENSOR_PERIOD, "first_min", "last_max"])
+        yield from ends.rename_columns(spans.column_names).to_batches()
 
 
 def _watch(
@@ -103,7 +122,7 @@ def _watch(
         yield pd.DataFrame({"sensor_id": sensor, "last_seen": state.get, "back_at": None})
         return
 
-    heard = np.concatenate([frame[["at_min", "at_max"]].to_numpy("int64") for frame in spans])
+    heard = np.concatenate([frame[["first", "last"]].to_numpy("int64") for frame in spans])
     if state.exists:
         heard = np.vstack([np.maximum(heard, state.get[0]), state.get * 2])
     firsts, lasts = heard[np.argsort(heard[:, 0])].T
