@@ -1,5 +1,6 @@
 """Which other buses of its route a bus has close by, at each position that it reports."""
 
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,7 +24,8 @@ _BUS = ("route_id", "bus_id")
 # Side of a search square, in bunching distances. A position is copied to two squares on average.
 _SQUARE_SIDE = 5
 
-# A block of a route's arrivals ends after this many, so that a burst cannot crowd into one.
+# A block of a route's arrivals ends after this many, or after as many as a route has buses if
+# that is more. So a burst cannot crowd into one block, and a position is seen in few.
 _BLOCK_ARRIVALS = 2048
 
 
@@ -70,34 +72,17 @@ def with_close_buses(
     rows, fresh = _with_fleet(positions, fleet), limits.position_fresh_sec
     buses = keep(rows.groupBy(*_BUS).agg(F.min("first_seen").alias("first_seen")))
     numbered = _with_validity(rows.drop("first_seen"), routes, fresh)
-    numbered = numbered.withColumns(plane_position(limits.city_centre))
+    on_plane = numbered.withColumns(plane_position(limits.city_centre))
+    grid = _Grid(
+        reach_m=limits.bunching_distance_m + 1,
+        block_sec=fresh,
+        block_arrivals=max(_BLOCK_ARRIVALS, _largest_fleet(buses) if routes.is_cut else 0),
+    )
     meeting_point = ["_block", "_x", "_y", *routes.partition]
-    reach = limits.bunching_distance_m + 1
-    side = _SQUARE_SIDE * reach
-
-    def squares_in_reach(axis: str) -> Column:
-        return F.sequence(*(F.floor((F.col(axis) + step) / side) for step in (-reach, reach)))
-
-    def block(micros: str, place: str) -> Column:
-        return floor_div(F.col(micros), fresh * MICROS) + floor_div(F.col(place), _BLOCK_ARRIVALS)
-
-    blocks_seen_in = F.sequence(block("_micros", "_from"), block("_until_micros", "_until"))
+    reports = grid.place(on_plane.where(F.col("_is_new") & ~F.col("is_context")))
+    visible = on_plane.where(F.col("_from") <= F.col("_until")).join(buses, list(_BUS), "left")
     seen = F.struct("first_seen", "lat", "lon", "east", "north", "_from", "_until")
-    sightings = (
-        numbered.where(F.col("_from") <= F.col("_until"))
-        .join(buses, list(_BUS), "left")
-        .withColumn("_block", F.explode(blocks_seen_in))
-        .withColumn("_x", F.explode(squares_in_reach("east")))
-        .withColumn("_y", F.explode(squares_in_reach("north")))
-        .select(*meeting_point, seen.alias("other"))
-    )
-    reports = numbered.where(F.col("_is_new") & ~F.col("is_context")).withColumns(
-        {
-            "_block": block("_micros", "_place"),
-            "_x": F.floor(F.col("east") / side),
-            "_y": F.floor(F.col("north") / side),
-        }
-    )
+    sightings = grid.spread(visible).select(*meeting_point, seen.alias("other"))
 
     other = F.col("other")
     east_m, north_m = (other[axis] - F.col(axis) for axis in ("east", "north"))
@@ -105,7 +90,7 @@ def with_close_buses(
     is_close = [
         *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in meeting_point),
         F.col("_place").between(other["_from"], other["_until"]),
-        east_m * east_m + north_m * north_m <= reach * reach,
+        east_m * east_m + north_m * north_m <= grid.reach_m**2,
         distance <= limits.bunching_distance_m,
     ]
     # Grouping by the meeting point as well lets the count do without a shuffle of its own.
@@ -129,6 +114,40 @@ def with_close_buses(
     )
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Where positions meet: a ``_block`` of their route's arrivals and a square ``_x``, ``_y``."""
+
+    reach_m: float
+    block_sec: int
+    block_arrivals: int
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Put each row in its own block and square."""
+        squares = {"_x": self._square(F.col("east")), "_y": self._square(F.col("north"))}
+        return rows.withColumns({"_block": self._block("_micros", "_place"), **squares})
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Copy each row to every block in which it is seen and every square within its reach."""
+        blocks = F.sequence(self._block("_micros", "_from"), self._block("_until_micros", "_until"))
+        rows = rows.withColumn("_block", F.explode(blocks))
+        for name, metres in (("_x", F.col("east")), ("_y", F.col("north"))):
+            first, last = self._square(metres - self.reach_m), self._square(metres + self.reach_m)
+            rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
+        return rows
+
+    def _block(self, micros: str, place: str) -> Column:
+        periods = floor_div(F.col(micros), self.block_sec * MICROS)
+        return periods + floor_div(F.col(place), self.block_arrivals)
+
+    def _square(self, metres: Column) -> Column:
+        return F.floor(metres / (_SQUARE_SIDE * self.reach_m))
+
+
+def _largest_fleet(buses: DataFrame) -> int:
+    return buses.groupBy("route_id").count().agg(F.max("count")).first()[0]
+
+
 def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:
     # Arrival order as one number: unlike a struct, it can be aggregated without sorting.
     micros = F.unix_micros("arrived_at").cast("decimal(18,0)")

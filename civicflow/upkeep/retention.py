@@ -6,8 +6,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import holds
 from civicflow.functions.times import utc_date
+from civicflow.operators.rows import stacked
 from civicflow.sources.scratch import materialize, scratch_folder
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import SCHEMAS, read_table
@@ -70,13 +70,21 @@ def _is_expired(now: datetime, retention_days: Mapping[str, float]) -> Column:
     for topic, days in retention_days.items():
         oldest = now.astimezone(UTC) - timedelta(days=days)
         expired |= (F.col("topic") == topic) & (F.col("arrived_at") < F.lit(oldest))
-    return holds(expired)
+    return expired
 
 
 def _expiry_report(messages: DataFrame, expired: Column) -> DataFrame:
-    return messages.groupBy("topic", "arrival_date").agg(
-        F.count_if(~expired).alias("kept"),
-        F.count_if(expired).alias("expired"),
-        F.zeroifnull(F.sum(F.when(expired, F.length("payload")))).alias("expired_bytes"),
-        F.min(F.when(~expired, F.col("arrived_at"))).alias("oldest_kept"),
+    """Two scans, so that payloads are read only from the files that hold expired messages."""
+    partition, size = ["topic", "arrival_date"], F.zeroifnull(F.length("payload"))
+    staying = messages.where(~expired).select(*partition, "arrived_at")
+    going = messages.where(expired).select(*partition, size.alias("bytes"))
+    return (
+        stacked(staying, going)
+        .groupBy(*partition)
+        .agg(
+            F.count("arrived_at").alias("kept"),
+            F.count("bytes").alias("expired"),
+            F.zeroifnull(F.sum("bytes")).alias("expired_bytes"),
+            F.min("arrived_at").alias("oldest_kept"),
+        )
     )
