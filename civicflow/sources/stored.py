@@ -85,9 +85,12 @@ class StoredTable:
         self, partitions: Collection[str] | None, rows: DataFrame, load: Load | None = None
     ) -> None:
         """Drop the given partitions, or all for ``None``, and add the rows, in one step."""
-        if load is None or not self.has_applied(load):
-            old = self._folders(partitions)
-            self._commit(self._write(rows), old, load)
+        if load and self.has_applied(load):
+            # A stream saves its state only while a batch is computed, so it is run all the same.
+            rows.write.format("noop").mode("append").save()
+            return
+        old = self._folders(partitions)
+        self._commit(self._write(rows), old, load)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that the rows belong in, and leave all others."""

@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from civicflow.streaming.runtime import Job, Mode, wait_for
+from civicflow.sources.loads import Load
+from civicflow.streaming.runtime import BatchWriter, Job, Mode, wait_for
 from tests.records import arrow_table
 
 
@@ -38,6 +41,27 @@ class Stream:
         wait_for(queries)
         return queries
 
+    def run_and_fail(self, *records: dict, batch: int = 0) -> None:
+        """Like `run`, but from ``batch`` on each query fails between writing and committing."""
+        write = Job.write
+
+        def write_and_fail(
+            job: Job, name: str, rows: DataFrame, writer: BatchWriter, *more: object, **also: object
+        ) -> StreamingQuery:
+            def failing(written: DataFrame, load: Load) -> None:
+                writer(written, load)
+                if load.number >= batch:
+                    raise OSError("lost before the commit")
+
+            return write(job, name, rows, failing, *more, **also)
+
+        self.add(records)
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(Job, "write", write_and_fail)
+            queries = self._start(self._spark, self.job)
+        with pytest.raises(StreamingQueryException, match="lost before the commit"):
+            wait_for(queries, independent=True)
+
     def published(self, topic: str) -> list[tuple[str | None, dict]]:
         """A topic's keys and payloads, in the order in which its files hold them."""
         files = sorted(Path(self.job.output, topic).glob("*/*.parquet"))

@@ -6,10 +6,9 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import SparkSession
 
-from civicflow.sources.loads import Load
+from civicflow.sources.feeds import BUS, METERS
 from civicflow.sources.messages import read_payloads
 from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table, table_path
@@ -17,7 +16,9 @@ from civicflow.streaming import (
     active_devices,
     air_delivery,
     alert_suppression,
+    congestion_control,
     dead_letter,
+    energy_dashboard,
     fleet_map,
     incident_engine,
     landing,
@@ -26,10 +27,13 @@ from civicflow.streaming import (
     route_enrichment,
     signal_priority,
     sla_processor,
+    trip_log,
+    ward_energy,
 )
-from civicflow.streaming.runtime import BatchWriter, Job
-from tests.compare import assert_same, stated_result
+from civicflow.upkeep.energy_history import energy_history
+from tests.compare import assert_same, rows, stated_result
 from tests.odd_city import odd_tables
+from tests.records import meter, position, sent
 from tests.streams import Stream, in_portions
 
 LOG = "feed_messages"
@@ -39,25 +43,12 @@ RoughRun = Callable[[str, Callable], Stream]
 @pytest.fixture
 def rough_run(spark: SparkSession, tmp_path: Path, tiny_slices: None) -> RoughRun:
     """Runs a job over the odd city in three parts; it fails once, just after writing the second."""
-    write = Job.write
-
-    def write_and_fail(
-        job: Job, name: str, rows: DataFrame, writer: BatchWriter, *more: object, **named: object
-    ) -> StreamingQuery:
-        def failing(batch: DataFrame, load: Load) -> None:
-            writer(batch, load)
-            raise OSError("lost before the commit")
-
-        return write(job, name, rows, failing, *more, **named)
 
     def run(table: str, start: Callable) -> Stream:
         stream = Stream(spark, tmp_path, table, start)
         first, second, third = in_portions(odd_tables()[table], 3)
         stream.run(*first)
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(Job, "write", write_and_fail)
-            with pytest.raises(StreamingQueryException, match="lost before the commit"):
-                stream.run(*second)
+        stream.run_and_fail(*second)
         stream.run(*third)
         return stream
 
@@ -168,3 +159,35 @@ def test_landing(spark: SparkSession, tmp_path: Path, odd_city: str):
     assert_same(found, stated_result(landing.feed_landing, odd_city))
     rejected = landing.quarantined(spark, stream.job.output).drop("outcome")
     assert rejected.exceptAll(read_table(spark, odd_city, LOG)).isEmpty()
+
+
+def test_an_energy_window_closed_by_a_failed_batch(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, LOG, ward_energy.start)
+    stream.run_and_fail(sent(METERS, meter(0)), sent(METERS, meter(3600)), batch=1)
+    stream.run(sent(METERS, meter(3601)), sent(METERS, meter(9000)))
+    history = energy_history(spark, stream.job.output).read()
+    assert rows(history.select("total_kwh_consumed")) == [(1.0,), (2.0,)]
+
+
+def test_a_trip_closed_by_a_failed_batch(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, BUS.name, trip_log.start)
+    stream.run_and_fail(position(0), position(3600), batch=1)
+    stream.run(position(3601), position(9000))
+    trips = trip_log.trip_table(spark, stream.job.output).read()
+    assert rows(trips.select("positions")) == [(1,), (2,)]
+
+
+def test_a_congested_minute_closed_by_a_failed_batch(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, LOG, congestion_control.start)
+    crawling = [sent(BUS, position(seconds, speed_kmh=1)) for seconds in (0, 600, 601, 900)]
+    stream.run_and_fail(*crawling[:2], batch=1)
+    stream.run(*crawling[2:])
+    assert stream.values(congestion_control.COMMAND_TOPIC, "positions") == [(1,), (2,)]
+
+
+def test_a_failed_batch_is_not_counted_twice(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, METERS.name, energy_dashboard.start)
+    stream.run_and_fail(meter(0))
+    stream.run(meter(1))
+    counts = energy_dashboard.dropped_readings(spark, stream.job.output)
+    assert rows(counts.drop("date")) == [(2, 2, 0)]
