@@ -70,7 +70,7 @@ def with_close_buses(
     map. Matches are counted in the stage that finds them, so pairs are never stored or shuffled.
     """
     rows, fresh = _with_fleet(positions, fleet), limits.position_fresh_sec
-    buses = keep(rows.groupBy(*_BUS).agg(F.min("first_seen").alias("first_seen")))
+    buses = keep(_numbered_buses(rows))
     numbered = _with_validity(rows.drop("first_seen"), routes, fresh)
     on_plane = numbered.withColumns(plane_position(limits.city_centre))
     grid = _Grid(
@@ -81,17 +81,16 @@ def with_close_buses(
     meeting_point = ["_block", "_x", "_y", *routes.partition]
     reports = grid.place(on_plane.where(F.col("_is_new") & ~F.col("is_context")))
     visible = on_plane.where(F.col("_from") <= F.col("_until")).join(buses, list(_BUS), "left")
-    seen = F.struct("first_seen", "lat", "lon", "east", "north", "_from", "_until")
+    seen = F.struct("bus_no", "lat", "lon", "east", "north", "_from", "_until")
     sightings = grid.spread(visible).select(*meeting_point, seen.alias("other"))
 
     other = F.col("other")
     east_m, north_m = (other[axis] - F.col(axis) for axis in ("east", "north"))
-    distance = haversine_m("lat", "lon", other["lat"], other["lon"])
     is_close = [
         *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in meeting_point),
         F.col("_place").between(other["_from"], other["_until"]),
         east_m * east_m + north_m * north_m <= grid.reach_m**2,
-        distance <= limits.bunching_distance_m,
+        haversine_m("lat", "lon", other["lat"], other["lon"]) <= limits.bunching_distance_m,
     ]
     # Grouping by the meeting point as well lets the count do without a shuffle of its own.
     report = [f"report.{name}" for name in dict.fromkeys([*meeting_point, *positions.columns])]
@@ -101,16 +100,15 @@ def with_close_buses(
         .join(sightings.hint("merge").alias("sighting"), is_close, "left")
         .groupBy(*report)
         .agg(
-            F.min(other["first_seen"]).alias("other_first_seen"),
-            F.min_by(distance, other["first_seen"]).alias("distance_m"),
+            F.min(other["bus_no"]).alias("bus_no"),
+            *(F.min_by(other[axis], other["bus_no"]).alias(f"_{axis}") for axis in ("lat", "lon")),
             F.count(other).alias("close_buses"),
         )
     )
-    names = buses.select(
-        F.col("first_seen").alias("other_first_seen"), F.col("bus_id").alias("other_bus_id")
-    )
-    return counted.join(names, "other_first_seen", "left").select(
-        *positions.columns, "other_bus_id", "distance_m", "close_buses"
+    names = buses.select("bus_no", F.col("bus_id").alias("other_bus_id"))
+    distance = haversine_m("lat", "lon", "_lat", "_lon").alias("distance_m")
+    return counted.join(names, "bus_no", "left").select(
+        *positions.columns, "other_bus_id", distance, "close_buses"
     )
 
 
@@ -144,6 +142,16 @@ class _Grid:
         return F.floor(metres / (_SQUARE_SIDE * self.reach_m))
 
 
+def _numbered_buses(rows: DataFrame) -> DataFrame:
+    """Each route's buses with a unique ``bus_no``, which rises in the order of first sight."""
+    return (
+        rows.groupBy(*_BUS)
+        .agg(F.min("first_seen").alias("first_seen"))
+        .orderBy("first_seen", *_BUS)
+        .select(*_BUS, F.monotonically_increasing_id().alias("bus_no"))
+    )
+
+
 def _largest_fleet(buses: DataFrame) -> int:
     return buses.groupBy("route_id").count().agg(F.max("count")).first()[0]
 

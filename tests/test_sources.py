@@ -104,6 +104,18 @@ def test_a_run_frees_only_what_it_wrote_itself(spark: SparkSession, tmp_path: Pa
     assert table.unused_folders() == [str(earlier.parent)]
 
 
+def test_a_long_running_writer_keeps_only_its_recent_versions(
+    spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
+):
+    monkeypatch.setattr(stored, "KEPT_VERSIONS", 1)
+    table, readers = open_table(spark, tmp_path), []
+    for amount in range(4):
+        table.overwrite_partitions(amounts(spark, (MONDAY, "a", amount)))
+        readers.append(table.read())
+    assert len(data_files(tmp_path)) == len(list(tmp_path.glob("versions/*.json"))) == 2
+    assert [reader.first().amount for reader in readers[-2:]] == [2, 3]
+
+
 def test_a_workspace_leaves_what_others_made(spark: SparkSession, tmp_path: Path):
     (tmp_path / "theirs").mkdir()
     space = Workspace(spark, str(tmp_path))
