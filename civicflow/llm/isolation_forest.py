@@ -10,8 +10,9 @@ import numpy as np
 class IsolationForest:
     """Trees as arrays of (tree, node), in which node ``n`` has the children ``2n`` and ``2n + 1``.
 
-    A node splits ``features`` at ``splits``, somewhere between the ``lows`` and ``highs`` of its
-    sample. ``rests`` is the expected further path at a leaf, and NaN at other nodes.
+    A node's sample lies in the box from ``lows`` to ``highs``, and is split by one of ``features``
+    at ``splits``. ``rests`` is the expected further path at a leaf, and NaN at other nodes. A split
+    falls anywhere along the box's sides, so the features should be in comparable units.
     """
 
     features: np.ndarray
@@ -25,48 +26,50 @@ class IsolationForest:
     def grow(cls, points: np.ndarray, trees: int, sample_size: int, seed: int) -> "IsolationForest":
         """Grow each tree on its own ``sample_size`` of the points."""
         random = np.random.default_rng(seed)
-        size = min(sample_size, len(points))
+        points, size = points.astype(np.float32), min(sample_size, len(points))
         first_leaf = 1 << math.ceil(math.log2(max(size, 2)))
         features = np.zeros((trees, 2 * first_leaf), np.int64)
-        splits, lows, highs, rests = np.full((4, *features.shape), np.nan)
+        splits, rests = np.full((2, *features.shape), np.nan)
+        lows, highs = np.zeros((2, *features.shape, points.shape[1]), np.float32)
         for tree in range(trees):
             waiting = [(1, points[random.choice(len(points), size, replace=False)])]
             while waiting:
                 node, sample = waiting.pop()
-                varied = np.flatnonzero((sample != sample[:1]).any(axis=0))
-                if node >= first_leaf or not len(varied):
+                if node >= first_leaf or (sample == sample[:1]).all():
                     rests[tree, node] = _mean_path(len(sample))
                     continue
-                features[tree, node] = varied[random.integers(len(varied))]
-                values = sample[:, features[tree, node]]
-                lows[tree, node], highs[tree, node] = values.min(), values.max()
-                splits[tree, node] = random.uniform(lows[tree, node], highs[tree, node])
-                right = values > splits[tree, node]
+                low = lows[tree, node] = sample.min(axis=0)
+                high = highs[tree, node] = sample.max(axis=0)
+                sides = np.cumsum(high - low, dtype=float)
+                feature = features[tree, node] = sides.searchsorted(random.uniform(0, sides[-1]))
+                splits[tree, node] = random.uniform(low[feature], high[feature])
+                right = sample[:, feature] > splits[tree, node]
                 waiting += [(2 * node, sample[~right]), (2 * node + 1, sample[right])]
         return cls(features, splits, lows, highs, rests, size)
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """From 0 to 1: about 0.5 or less for usual points, and more the shorter their paths are.
 
-        A point outside a node's range is cut off there as often as a random split of the wider
-        range would fall into the gap. Otherwise a point far beyond the sample would look no odder
-        than the sample's own extreme.
+        A point outside a node's box is cut off there as often as a random split of the wider box
+        would fall into the gap. Otherwise a point far beyond the sample would look no odder than
+        the sample's own extreme.
         """
         if self.sample_size < 2:
             return np.full(len(points), 0.5)
-        paths = np.zeros(len(points))
+        points, paths = points.astype(np.float32), np.zeros(len(points))
         for features, splits, lows, highs, rests in zip(
             self.features, self.splits, self.lows, self.highs, self.rests
         ):
-            rows = np.arange(len(points))
+            rows, sides = np.arange(len(points)), (highs - lows).sum(axis=1)
             nodes, uncut = np.ones_like(rows), np.ones(len(points))
             while len(rows):
                 inner = np.isnan(rests[nodes])
                 paths[rows] += uncut * np.where(inner, 1, rests[nodes])
                 rows, nodes, uncut = rows[inner], nodes[inner], uncut[inner]
-                values, low, high = points[rows, features[nodes]], lows[nodes], highs[nodes]
-                uncut *= (high - low) / (np.maximum(high, values) - np.minimum(low, values))
-                nodes = 2 * nodes + (values > splits[nodes])
+                at = points.take(rows, axis=0)
+                nearest = at.clip(lows.take(nodes, axis=0), highs.take(nodes, axis=0))
+                uncut *= sides[nodes] / (sides[nodes] + sum(np.abs(at - nearest).T))
+                nodes = 2 * nodes + (points[rows, features[nodes]] > splits[nodes])
         return 2 ** (-paths / len(self.features) / _mean_path(self.sample_size))
 
 

@@ -32,6 +32,17 @@ STATISTICS = (
     "n_stutters",
 )
 
+# The ratios that the forest sees, each in units of about the room that customary rules give it.
+RATIOS = (
+    ("word_chars", "n_words", 7.0),
+    ("n_symbols", "n_words", 0.1),
+    ("n_capitals", "word_chars", 0.2),
+    ("n_punctuation", "word_chars", 0.2),
+    ("n_stutters", "n_words", 0.2),
+    ("n_repeat_words", "n_words", 0.5),
+    ("n_dup_lines", "n_lines", 0.5),
+)
+
 _COUNTED = {
     "n_symbols": b"#*$%&|<>",
     "n_capitals": string.ascii_uppercase.encode(),
@@ -54,7 +65,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     trees: int = 100
     sample_size: int = 256
-    default_threshold: float = 0.75
+    default_threshold: float = 0.85
     seed: int = 0
 
 
@@ -112,17 +123,10 @@ def _verdicts(docs: DataFrame, labels: DataFrame, rules: QualityRules) -> DataFr
 
 
 def _features() -> Column:
-    """The statistics as shares, so that mere length does not make a document unusual."""
-    shares = (
-        ("word_chars", "n_words"),
-        ("n_symbols", "word_chars"),
-        ("n_capitals", "word_chars"),
-        ("n_punctuation", "word_chars"),
-        ("n_stutters", "n_words"),
-        ("n_repeat_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
+    """The `RATIOS`, which do not make a document unusual for its mere length."""
+    return F.array(
+        *(F.col(part) / F.greatest(whole, F.lit(1)) / unit for part, whole, unit in RATIOS)
     )
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in shares))
 
 
 def _grow(good: DataFrame, passed: DataFrame, rules: QualityRules) -> IsolationForest:

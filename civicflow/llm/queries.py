@@ -4,14 +4,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.corpus import read_corpus, texts_of
+from civicflow.llm.decontamination import flag_contamination
+from civicflow.llm.main_text import extract_main_text
 from civicflow.llm.near_duplicates import near_duplicate_classes
+from civicflow.llm.piece_model import load_piece_model
+from civicflow.llm.pieces import encode_pieces
 from civicflow.llm.quality import judge_quality
 from civicflow.llm.repeats import remove_repeats
 from civicflow.llm.secret_scan import SIGNATURES, scan_secrets
 from civicflow.llm.sharding import Ring, assign_shards
+from civicflow.llm.toxicity import score_toxicity
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+FOLDS = 5
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,17 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds benchmark items, which ones, and the evidence."""
+    docs, benchmark = (read_corpus(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark)
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its four best segmentations and whether the best decodes to the text."""
+    return encode_pieces(read_corpus(spark, data_dir, "documents"), load_piece_model())
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the statistics of the quality rules and whether it is kept."""
     docs, labels = (read_corpus(spark, data_dir, table) for table in ("documents", "labels"))
@@ -65,6 +82,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity, learned without the labels of a held-out fifth of the ids."""
+    docs, labels = (read_corpus(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    return score_toxicity(docs, labels.where(~held_out)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it lies in repeats of 400 bytes, and a digest of the rest."""
     return remove_repeats(read_corpus(spark, data_dir, "documents")).select(
@@ -76,6 +105,12 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the text of its article and the number of its code points."""
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its class of near duplicates and whether it is the one of them to keep."""
     classes = near_duplicate_classes(read_corpus(spark, data_dir, "documents"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.functions.columns import named
 from civicflow.llm.corpus import text_or_empty, texts_of
 
 
@@ -88,20 +89,29 @@ def scan_secrets(docs: DataFrame, rules: SecretRules = SecretRules()) -> DataFra
 
 
 def mask_secrets(
-    docs: DataFrame, mask: str = "[SECRET]", rules: SecretRules = SecretRules()
+    docs: DataFrame,
+    mask: str = "[SECRET]",
+    rules: SecretRules = SecretRules(),
+    length_column: str | None = None,
 ) -> DataFrame:
     """Every row and column of ``docs``, with ``mask`` in place of each secret in ``text``.
 
     Secrets that overlap or touch get one mask, and the name before an assigned value stays. Texts
-    without secrets, null among them, are unchanged.
+    without secrets, null among them, are unchanged. If ``docs`` has the ``length_column``, it gets
+    the new number of code points of each text that changed.
     """
 
     def masked(findings: Column) -> Column:
         secrets = F.transform(findings, lambda span: F.struct(span["secret_start"], span["end"]))
         rewritten = _let(F.array_sort(secrets), lambda spans: _replaced(F.col("text"), spans, mask))
-        return F.when(F.size(findings) > 0, rewritten).otherwise(F.col("text"))
-
-    return docs.withColumn("text", _let(secret_spans(text_or_empty(), rules), masked))
+        return F.when(F.size(findings) > 0, rewritten)
+
+    rewritten = _let(secret_spans(text_or_empty(), rules), masked).alias("masked")
+    columns = {name: F.col("doc")[name] for name in docs.columns}
+    columns["text"] = F.coalesce("masked", columns["text"])
+    if length_column in columns:
+        columns[length_column] = F.coalesce(F.length("masked"), columns[length_column])
+    return docs.select(F.struct("*").alias("doc"), rewritten).select(named(columns))
 
 
 def secret_spans(text: Column, rules: SecretRules = SecretRules()) -> Column:

@@ -22,7 +22,10 @@ _ALPHANUMERIC = bytes(byte >= 0x80 or bytes([byte]).isalnum() for byte in range(
 
 
 class Words(NamedTuple):
-    """The words of some texts, in order. Text ``i`` has those from ``bounds[i]`` to the next."""
+    """The words of some texts, in order. Text ``i`` has those from ``bounds[i]`` to the next.
+
+    ``sizes`` counts each word's bytes, and ``heads`` holds the first eight of them.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
@@ -39,13 +42,20 @@ class Words(NamedTuple):
         """The number of each word's text."""
         return owners_of(self.counts)
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than ``size`` bytes, at most eight, and a hash of those bytes."""
+        longer = np.flatnonzero(self.sizes > size)
+        return longer, mix(self.heads[longer] & _LOW_BYTES[size])
+
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows whose work arrays fit the processor's cache."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows of about ``size`` bytes, to keep work arrays small."""
     for batch in batches:
         if batch.num_rows:
             sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
-            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
 
