@@ -38,7 +38,7 @@ class LeakSearch:
 
     * ``block_bytes`` of the benchmark's text are searched for at a time, in at most ``max_terms``
       columns, reduced to ``rank``. Terms in over ``stop_share`` of all passages are left out, but
-      never the rarer half of a part's terms: an item stays findable however often it was copied.
+      never the rarer half of those seen of a part, so that a much copied item is still found.
     * A candidate needs ``min_cosine``, and must reach ``min_projection`` of the part's length along
       the part, which a passage with a single word of it does not.
     * A leak has ``copy_share`` of a part's words in order, or ``paraphrase_share`` and the answer.
@@ -182,7 +182,8 @@ def _term_weights(
     kept = frequencies <= search.stop_share * passages
     parts = _part_rows(terms, np.ones(terms.width, np.float32), search)
     for columns in np.split(parts.columns, np.flatnonzero(np.diff(parts.rows)) + 1):
-        kept[columns[frequencies[columns] <= np.median(frequencies[columns])]] = True
+        if len(seen := columns[frequencies[columns] > 0]):
+            kept[seen[frequencies[seen] <= np.median(frequencies[seen])]] = True
     return (kept * (1 + np.log((1 + passages) / (1 + frequencies)))).astype(np.float32)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_VOTERS = 16
 
@@ -24,12 +25,14 @@ _PRIOR_SHARE = 0.1
 class LabelModel:
     """``rates[voter, label, vote]`` is the chance that a voter fires, given its parent's vote.
 
-    A voter without a parent has -1 in ``parents`` and reads that vote as 0.
+    A voter without a parent has -1 in ``parents`` and reads that vote as 0. ``known`` counts the
+    rows with each label and pattern of votes, for the rows that have a label.
     """
 
     positive_share: float
     parents: np.ndarray
     rates: np.ndarray
+    known: np.ndarray
 
     @classmethod
     def fit(cls, rows: DataFrame, trust: list[float], rounds: int = 25) -> "LabelModel":
@@ -39,37 +42,41 @@ class LabelModel:
         """
         if len(trust) > MAX_VOTERS:
             raise ValueError(f"a label model takes at most {MAX_VOTERS} voters")
-        patterns = rows.groupBy("votes", "label").count().fillna({"label": -1}).collect()
-        votes, labels, counts = np.array(sorted(patterns), np.int64).reshape(-1, 3).T
-        fired = _bits(votes, len(trust))
+        by_label = (F.count_if(F.col("label") == label) for label in (0, 1))
+        patterns = sorted(rows.groupBy("votes").agg(F.count("*"), *by_label).collect())
+        votes, counts, *labelled = np.array(patterns, np.int64).reshape(-1, 4).T
+        fired, known = _bits(votes, len(trust)), np.zeros((2, 1 << len(trust)))
+        known[:, votes] = labelled
         beliefs = 1 - np.prod(1 - fired * np.array(trust), axis=1)
         for _ in range(rounds):
-            beliefs = np.where(labels < 0, beliefs, labels)
-            model = cls._most_likely(fired, counts * np.stack([1 - beliefs, beliefs]))
+            model = cls(*_most_likely(fired, counts * np.stack([1 - beliefs, beliefs])), known)
             beliefs = model.posterior(votes)
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of a positive label for each pattern of votes."""
+        """The probability of a positive label for each pattern of votes.
+
+        Against the labelled rows of a pattern, the model's own belief counts as one more row.
+        """
         voters = np.arange(len(self.parents))
         fired = _bits(votes, len(voters))
         rates = self.rates[voters, :, _parent_votes(fired, self.parents)]
         negative, positive = np.where(fired[:, :, None], rates, 1 - rates).prod(axis=1).T
         positive = positive * self.positive_share
-        return positive / (positive + negative * (1 - self.positive_share))
-
-    @classmethod
-    def _most_likely(cls, fired: np.ndarray, mass: np.ndarray) -> "LabelModel":
-        """The model for patterns of which ``mass[label]`` rows each have that label."""
-        parents = _dependence_tree(fired, mass)
-        alone = (mass @ fired).T + _PRIOR_ROWS * _PRIOR_RATES
-        alone /= mass.sum(axis=1) + _PRIOR_ROWS
-        rates = [
-            ((mass @ (fired * given)).T + _PRIOR_ROWS * alone) / ((mass @ given).T + _PRIOR_ROWS)
-            for given in (1 - _parent_votes(fired, parents), _parent_votes(fired, parents))
-        ]
-        share = (mass[1].sum() + _PRIOR_ROWS * _PRIOR_SHARE) / (mass.sum() + _PRIOR_ROWS)
-        return cls(float(share), parents, np.stack(rates, axis=2))
+        belief = positive / (positive + negative * (1 - self.positive_share))
+        return (self.known[1, votes] + belief) / (self.known[:, votes].sum(axis=0) + 1)
+
+
+def _most_likely(fired: np.ndarray, mass: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Share, parents and rates for patterns of which ``mass[label]`` rows each have that label."""
+    parents = _dependence_tree(fired, mass)
+    alone = ((mass @ fired).T + _PRIOR_ROWS * _PRIOR_RATES) / (mass.sum(axis=1) + _PRIOR_ROWS)
+    rates = [
+        ((mass @ (fired * given)).T + _PRIOR_ROWS * alone) / ((mass @ given).T + _PRIOR_ROWS)
+        for given in (1 - _parent_votes(fired, parents), _parent_votes(fired, parents))
+    ]
+    share = (mass[1].sum() + _PRIOR_ROWS * _PRIOR_SHARE) / (mass.sum() + _PRIOR_ROWS)
+    return float(share), parents, np.stack(rates, axis=2)
 
 
 def _dependence_tree(fired: np.ndarray, mass: np.ndarray) -> np.ndarray:

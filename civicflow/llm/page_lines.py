@@ -35,6 +35,7 @@ FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CLOSED_BY = {
     "p": BLOCKS - {"br"},
     "li": {"li"},
@@ -88,7 +89,7 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """A page's lines outside its furniture; only those of its article, if it marks one."""
     stripper = _Stripper()
-    stripper.feed(html)
+    stripper.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     stripper.close()
     stripper.end_line()
     _settle(stripper.elements)
@@ -154,6 +155,10 @@ class _Stripper(HTMLParser):
             if element.tag == tag:
                 break
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read ``<![...>`` as a comment, like a browser; the base class rejects unknown kinds."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._text.append(data)
