@@ -90,7 +90,7 @@ def test_recall_with_more_items_than_dimensions(spark: SparkSession, search: Lea
 
 def test_a_paraphrase_counts_only_with_its_answer(spark: SparkSession):
     # The question and its answer are made up for the test.
-    question = "Which river flows through the old town of Velmora before it reaches the northern sea"
+    question = "Which river flows through the old town of Velmora before it reaches the cold sea"
     reworded = "Name the river that flows across the old town of Velmora and ends in the sea."
     texts = [f"{prose(0)} {reworded} The Ashen Brook.", f"{prose(1)} {reworded} Who knows?"]
     docs = documents(spark, enumerate([*texts, f"{prose(2)} Ashen Brook"]))
