@@ -12,7 +12,7 @@ from civicflow import catalog
 from civicflow.session import local_session
 from civicflow.sources.feeds import FEEDS
 from civicflow.sources.loads import daily_loads
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.tables import read_parquet
 from civicflow.streaming import (
     active_devices,
@@ -26,26 +26,31 @@ from civicflow.thresholds import Thresholds
 from civicflow.upkeep import (
     corrections,
     energy_history,
+    gap_fill,
     meter_counts,
     republish,
     retention,
     route_history,
     schedule,
+    schedule_import,
 )
 
 Arguments = argparse.Namespace
 Commands = argparse._SubParsersAction
 
 # The tables that jobs keep in an output folder, each with the function that opens it.
-STORED_TABLES: dict[str, Callable[[SparkSession, str], StoredTable]] = {
+STORED_TABLES: dict[str, Callable[[SparkSession, str], ParquetTable]] = {
     "active_devices": active_devices.devices_table,
     "bus_route_history": route_history.assignment_table,
     "bus_trips": trip_log.trip_table,
     "corrected_energy": corrections.summary_table,
     "fleet_latest": fleet_map.fleet_table,
     "meter_ledger": corrections.ledger_table,
+    "meter_outages": gap_fill.outage_table,
+    "meter_series": gap_fill.series_table,
     "meter_sketches": meter_counts.sketch_table,
     "route_schedule": schedule.schedule_table,
+    "schedule_rejects": schedule_import.rejects_table,
     "ward_energy_history": energy_history.energy_history,
     "ward_energy_live": energy_dashboard.dashboard_table,
     "zone_traffic": traffic_dashboard.dashboard_table,
@@ -66,6 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     values = vars(arguments) | {"limits": Thresholds(**dict(arguments.limit))}
+    values |= {name: dict(values[name]) for name in ("source_names", "output_names")}
     job = Job(**{field.name: values[field.name] for field in fields(Job)})
     start = arguments.module.start
     options = {option.name: values[option.name] for option in _own_options(start)}
@@ -77,7 +83,7 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
-    """Show a table that a job keeps, or copy its current rows to plain Parquet."""
+    """Show a table that a job keeps, or copy its rows to a new folder."""
     _write_or_show(STORED_TABLES[arguments.table](spark, arguments.source).read(), arguments.output)
 
 
@@ -86,6 +92,17 @@ def _load_schedule(spark: SparkSession, entries: DataFrame, output: str) -> None
     schedule.apply_entries(schedule.schedule_table(spark, output), entries)
 
 
+def _import_schedule(spark: SparkSession, arguments: Arguments) -> None:
+    """Import CSV files into the table that route enrichment reads, and count the outcomes."""
+    report = schedule_import.import_schedule(spark, arguments.source, arguments.output)
+    report.groupBy("outcome").count().show()
+
+
+def _fill_gaps(spark: SparkSession, readings: DataFrame, output: str) -> None:
+    """Write each meter's series with estimates for lost readings, and the outages left."""
+    gap_fill.fill_gaps(readings, output)
+
+
 def _rebuild_energy(spark: SparkSession, readings: DataFrame, output: str) -> None:
     """Rebuild the energy history for the dates and wards that the readings cover."""
     energy_history.rebuild(energy_history.energy_history(spark, output), readings)
@@ -97,15 +114,15 @@ def _merge_corrections(spark: SparkSession, readings: DataFrame, output: str) ->
 
 
 def _sketch_meters(spark: SparkSession, readings: DataFrame, output: str) -> None:
-    """Store the daily meter sketches for the dates that the readings cover."""
+    """Merge a load of readings into the daily meter sketches."""
     meter_counts.store_sketches(meter_counts.sketch_table(spark, output), readings)
 
 
 def _merge_routes(spark: SparkSession, positions: DataFrame, output: str) -> None:
-    """Merge whole days of positions into the history of each bus's routes."""
+    """Merge further positions into the history of each bus's routes."""
     table = route_history.assignment_table(spark, output)
-    for day, arrivals in daily_loads(positions, "arrived_at"):
-        route_history.apply_day(table, day, arrivals)
+    for _, arrivals in daily_loads(positions, "arrived_at"):
+        route_history.apply_positions(table, arrivals)
 
 
 def _archive(spark: SparkSession, messages: DataFrame, output: str) -> None:
@@ -118,14 +135,14 @@ def _expire(spark: SparkSession, arguments: Arguments) -> None:
     store = retention.message_store(spark, arguments.store)
     report = retention.expire(store, arguments.now, retention.RETENTION_DAYS | dict(arguments.keep))
     report.orderBy("expired", ascending=False).show(truncate=False)
-    _print_unused(store)
+    _print_set_aside(store)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
     """Merge the small files that appends have left in a table."""
     table = STORED_TABLES[arguments.table](spark, arguments.output)
     table.compact()
-    _print_unused(table)
+    _print_set_aside(table)
 
 
 def _republish(spark: SparkSession, arguments: Arguments) -> None:
@@ -145,9 +162,10 @@ def _write_or_show(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False)
 
 
-def _print_unused(table: StoredTable) -> None:
-    for folder in table.unused_folders():
-        print(f"no longer used: {folder}")
+def _print_set_aside(table: ParquetTable) -> None:
+    folder, size = table.set_aside()
+    if size:
+        print(f"No space was freed yet: deleting {folder} frees {size} bytes of replaced files.")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,6 +192,10 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
         job.add_argument("--batch-limit", type=int, help="most files or Kafka records per batch")
         job.add_argument("--from-end", action="store_true", help="skip what the log already holds")
         job.add_argument("--limit", type=_limit, action="append", default=[], metavar="NAME=VALUE")
+        for flag, names in (("--read-topic", "source_names"), ("--write-topic", "output_names")):
+            job.add_argument(
+                flag, dest=names, type=_renaming, action="append", default=[], metavar="TOPIC=NAME"
+            )
         for option in _own_options(module.start):
             job.add_argument(
                 f"--{option.name.replace('_', '-')}",
@@ -196,6 +218,7 @@ def _add_upkeep(commands: Commands) -> None:
         ("load-schedule", "route_schedule", _load_schedule),
         ("rebuild-energy", "smart_meters", _rebuild_energy),
         ("merge-corrections", "smart_meters", _merge_corrections),
+        ("fill-gaps", "smart_meters", _fill_gaps),
         ("sketch-meters", "smart_meters", _sketch_meters),
         ("merge-routes", "bus_gps", _merge_routes),
         ("archive", "feed_messages", _archive),
@@ -204,6 +227,10 @@ def _add_upkeep(commands: Commands) -> None:
         load.add_argument("--source", required=True, help=f"Parquet with the columns of {table}")
         load.add_argument("--output", required=True, help="the folder that keeps the table")
 
+    csv = _command(commands, "import-schedule", _import_schedule, run=_import_schedule)
+    csv.add_argument("--source", required=True, help="a CSV file or a folder of them")
+    csv.add_argument("--output", required=True, help="the folder that keeps the table")
+
     expire = _command(commands, "expire", _expire, run=_expire)
     expire.add_argument("--store", required=True, help="the archive's folder")
     expire.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC))
@@ -246,6 +273,11 @@ def _limit(text: str) -> tuple[str, float]:
     return name, kinds[name](value)
 
 
+def _renaming(text: str) -> tuple[str, str]:
+    topic, name = text.split("=")
+    return topic, name
+
+
 def _days(text: str) -> tuple[str, float]:
     topic, _, days = text.rpartition("=")
     return topic, float(days)

@@ -6,7 +6,7 @@ numbers into strings. So every payload gets one quick typed parse, and the few f
 leaves any doubt get a second, careful one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,38 @@ def to_stamped_payload(*fields: ColumnOrName) -> Column:
     return to_payload(F.current_timestamp().alias("timestamp"), *fields)
 
 
+def to_compact_payload(fields: Mapping[str, Column], doubles: Collection[str]) -> Column:
+    """Like `to_payload`, with the ``doubles`` in the fewest digits that read back as the same."""
+
+    def member(name: str, value: Column) -> Column:
+        if name in doubles:
+            return F.concat(F.lit(f'"{name}":'), F.coalesce(_shortest(value), F.lit("null")))
+        return F.regexp_replace(to_payload(value.alias(name)), r"^\{|\}\z", "")
+
+    members = F.concat_ws(",", *(member(name, value) for name, value in fields.items()))
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
+def with_names_exchanged(text: Column, one: str, other: str) -> Column:
+    """A JSON object in which two top-level fields have each other's name, and all else is as is."""
+
+    def is_name(token: Column, name: str) -> Column:
+        letters = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        return token.rlike(rf'^"{letters}"\s*:')
+
+    def add(done: Column, token: Column) -> Column:
+        depth = done["depth"] + F.when(token == "{", 1).when(token == "}", -1).otherwise(0)
+        name = F.when(is_name(token, one), f'"{other}"').when(is_name(token, other), f'"{one}"')
+        renamed = F.when(depth == 1, F.concat(name, F.substring_index(token, '"', -1)))
+        return F.struct(
+            depth.alias("depth"), F.concat(done["text"], F.coalesce(renamed, token)).alias("text")
+        )
+
+    tokens = F.regexp_extract_all(text, F.lit(rf'{_JSON_STRING}\s*:?|[{{}}]|[^"{{}}]+'), 0)
+    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(tokens, nothing, add)["text"]
+
+
 def with_fields(messages: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Decode ``payload``; ``types`` maps field names to ``string``, ``double`` or ``int``.
 
@@ -96,6 +128,15 @@ def with_field_types(messages: DataFrame) -> DataFrame:
     )
 
 
+def _shortest(number: Column) -> Column:
+    """Before version 19, Java writes some very large and very small doubles with spare digits."""
+    usual = number.cast("string")
+    forms = (F.format_string(f"%.{decimals}E", number) for decimals in range(1, 17))
+    exact = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in forms), usual)
+    tidy = F.regexp_replace(exact, r"E\+?(-?)0*", "E$1")
+    return F.when(usual.contains("E"), tidy).otherwise(usual)
+
+
 def _utf8_text(payload: str) -> Column:
     return F.try_validate_utf8(F.col(payload).cast("string"))
 

@@ -14,20 +14,20 @@ from civicflow.sources.scratch import materialize
 from civicflow.sources.tables import read_table
 from civicflow.thresholds import DEFAULTS, Thresholds
 
-# No sensor measures more; a greater level is a fault and must not steer the fit.
-_GREATEST_LEVEL = 2000.0
-
 
 def imputed_indices(
-    readings: DataFrame, cutoff: datetime, limits: Thresholds = DEFAULTS
+    readings: DataFrame, cutoff: datetime, limits: Thresholds = DEFAULTS, top_level: float = 2000.0
 ) -> DataFrame:
-    """Predict the index where it is missing (``fill``) and from ``cutoff`` on (``test``)."""
+    """Predict the index where it is missing (``fill``) and from ``cutoff`` on (``test``).
+
+    No sensor measures more than ``top_level``, so a greater level counts as that.
+    """
     records = without_replays(
         readings.where(present("pm25")), "pm25", "pm10", "no2", "aqi", "arrived_at"
     )
     held_out = F.col("arrived_at") >= F.lit(cutoff)
     training = records.where(is_valid_aqi(limits) & ~held_out)
-    predicted = fit_linear(training, _pollutant_features(), F.col("aqi"))
+    predicted = fit_linear(training, _pollutant_features(top_level), F.col("aqi"))
     return records.where(F.col("aqi").isNull() | (is_valid_aqi(limits) & held_out)).select(
         "rec_id",
         F.when(F.col("aqi").isNull(), "fill").otherwise("test").alias("usage"),
@@ -87,11 +87,11 @@ def zone_aqi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_hour_aqi(read_table(spark, data_dir, "air_quality"), DEFAULT_CUTOFF)
 
 
-def _pollutant_features() -> list[Column]:
+def _pollutant_features(top_level: float) -> list[Column]:
     """The index rises ever more slowly with a level, hence the roots.
 
     Where another pollutant is missing, fine dust stands in for it with weights of its own.
     """
-    fine, *others = (clamp(name, 0.0, _GREATEST_LEVEL) for name in ("pm25", "pm10", "no2"))
+    fine, *others = (clamp(name, 0.0, top_level) for name in ("pm25", "pm10", "no2"))
     levels = [fine, *others, *(F.when(other.isNull(), fine) for other in others)]
     return [*levels, *map(F.sqrt, levels)]

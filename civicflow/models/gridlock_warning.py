@@ -19,11 +19,16 @@ _EARLIER_WAITS = {f"wait_{back}_back": ("avg_wait_sec", -back) for back in (1, 2
 
 
 def gridlock_chances(
-    signals: DataFrame, cutoff: datetime, horizon: int = 5, limits: Thresholds = DEFAULTS
+    signals: DataFrame,
+    cutoff: datetime,
+    horizon: int = 5,
+    limits: Thresholds = DEFAULTS,
+    top_wait_sec: int = 360,
 ) -> DataFrame:
     """For each calm cycle from ``cutoff`` on, the risk of gridlock within ``horizon`` cycles.
 
-    A cycle is trained on only if its whole horizon, too, arrived before the cut-off.
+    A cycle is trained on only if its whole horizon, too, arrived before the cut-off. As a feature,
+    a wait beyond ``top_wait_sec`` counts as that, since it is most likely a fault.
     """
     ahead = {f"jammed_in_{step}": ("jammed", step) for step in range(1, horizon + 1)}
     cycles = (
@@ -41,7 +46,7 @@ def gridlock_chances(
         .drop(*ahead)
     )
     training = examples.where(F.col("known_at") < F.lit(cutoff))
-    risk = fit_logistic(training, _features(limits), F.col("gridlock_ahead"))
+    risk = fit_logistic(training, _features(top_wait_sec), F.col("gridlock_ahead"))
     return examples.where(F.col("arrived_at") >= F.lit(cutoff)).select(
         "rec_id", "junction_id", "gridlock_ahead", risk.alias("risk")
     )
@@ -52,11 +57,11 @@ def gridlock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return gridlock_chances(read_table(spark, data_dir, "traffic_signals"), DEFAULT_CUTOFF)
 
 
-def _features(limits: Thresholds) -> list[Column]:
+def _features(top_wait_sec: int) -> list[Column]:
     """How long the wait is, how fast it grew, how dense the traffic is, and the time of day."""
 
     def level(wait: str) -> Column:
-        return F.log1p(clamp(wait, 0, 2 * limits.gridlock_wait_sec))
+        return F.log1p(clamp(wait, 0, top_wait_sec))
 
     now = level("avg_wait_sec")
     return [

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import hour_of_day, timed
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import cached, materialize, scratch_folder
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
 _CENTRE_SCHEMA = "cluster_no int, hour_of_day int, share double"
@@ -56,12 +56,12 @@ def learn_centres(profiles: DataFrame, clusters: int = 4) -> list[list[float]]:
     return sorted(centre.round(12).tolist() for centre in best.clusterCenters())
 
 
-def centre_table(spark: SparkSession, output: str) -> StoredTable:
+def centre_table(spark: SparkSession, output: str) -> ParquetTable:
     """The typical profiles in an output folder, one row per cluster and hour."""
-    return StoredTable(spark, f"{output}/load_shape_centres", _CENTRE_SCHEMA)
+    return ParquetTable(spark, f"{output}/load_shape_centres", _CENTRE_SCHEMA)
 
 
-def cluster_meters(readings: DataFrame, centres_out: StoredTable, clusters: int = 4) -> DataFrame:
+def cluster_meters(readings: DataFrame, centres_out: ParquetTable, clusters: int = 4) -> DataFrame:
     """Learn and store the typical profiles, and give each meter the nearest with its distance."""
     profiles = materialize(load_profiles(readings))
     centres = learn_centres(profiles, clusters)

@@ -5,18 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import present
+from civicflow.functions.columns import floor_div, present
 from civicflow.functions.times import HOUR, period_no, timed
 from civicflow.models.fitting import DEFAULT_CUTOFF
 from civicflow.sources.scratch import materialize
 from civicflow.sources.tables import read_table
 
 
-def next_day_load(readings: DataFrame, cutoff: datetime, recent_days: int = 28) -> DataFrame:
+def next_day_load(readings: DataFrame, cutoff: datetime, recent_weeks: int = 8) -> DataFrame:
     """The predicted and actual use of each ward in the 24 hours from ``cutoff``.
 
     Wards repeat their day closely but single readings spike, so the prediction is the median of
-    that hour over the recent days. Failing that, it is the median of all the ward's hours.
+    that hour over all earlier days. The last week counts ``recent_weeks`` times, each week before
+    it once less, and every older one once. Failing that, it is the median of all the ward's hours.
     """
     hourly = materialize(
         timed(readings.where(present("ward_id", "kwh_reading")))
@@ -25,10 +26,10 @@ def next_day_load(readings: DataFrame, cutoff: datetime, recent_days: int = 28)
     )
     hour, first_hour = F.col("hour"), period_no(F.lit(cutoff), HOUR)
     history = hourly.where(hour < first_hour)
-    by_hour_of_day = (
-        history.where(hour >= first_hour - 24 * recent_days)
-        .groupBy("ward_id", (first_hour + F.pmod(hour - first_hour, F.lit(24))).alias("hour"))
-        .agg(F.median("actual_kwh").alias("at_this_hour"))
+    weight = F.greatest(recent_weeks - floor_div(first_hour - 1 - hour, 7 * 24), F.lit(1))
+    same_hour = first_hour + F.pmod(hour - first_hour, F.lit(24))
+    by_hour_of_day = history.groupBy("ward_id", same_hour.alias("hour")).agg(
+        F.percentile("actual_kwh", 0.5, weight).alias("at_this_hour")
     )
     predicted = F.greatest(F.round(F.coalesce("at_this_hour", "at_any_hour"), 6), F.lit(0.0))
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import dawn_of_time, seconds_between
-from civicflow.operators.proximity import route_timelines, with_close_buses
+from civicflow.operators.proximity import route_timelines, with_first_close_bus
 from civicflow.operators.rows import stacked
 from civicflow.operators.rules import is_aqi_emergency, is_jammed
 from civicflow.operators.sequences import Timelines
@@ -91,9 +91,9 @@ def bunching_runs(
     for the positions before these.
     """
     routes = route_timelines(positions)
-    rows = with_close_buses(positions, routes, limits, fleet, keep).select(
+    rows = with_first_close_bus(positions, routes, limits, fleet, keep).select(
         *("route_id", *ARRIVAL_ORDER, "bus_id", "other_bus_id", "event_time"),
-        F.when(F.col("close_buses") > 0, F.col("arrived_at")).alias("close_since"),
+        F.when(present("other_bus_id"), F.col("arrived_at")).alias("close_since"),
     )
     if routes.is_cut:
         # A route that is cut is read twice, and the search for close buses must not be repeated.

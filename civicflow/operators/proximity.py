@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import floor_div, present
+from civicflow.functions.columns import floor_div, holds, present
 from civicflow.functions.geo import haversine_m, plane_position
-from civicflow.functions.times import MICROS
+from civicflow.functions.times import MICROS, seconds_between
 from civicflow.operators.sequences import Timelines
 from civicflow.sources.feeds import ARRIVAL_ORDER
 from civicflow.sources.scratch import Materialize, materialize
@@ -28,6 +28,8 @@ _SQUARE_SIDE = 5
 # that is more. So a burst cannot crowd into one block, and a position is seen in few.
 _BLOCK_ARRIVALS = 2048
 
+_TRIED_FIRST = 8
+
 
 def located(positions: DataFrame) -> DataFrame:
     """The positions that name a bus, a route and a place, with the columns proximity needs."""
@@ -41,77 +43,122 @@ def route_timelines(positions: DataFrame) -> Timelines:
     return Timelines(positions, ["route_id"], ARRIVAL_ORDER)
 
 
-def fleet_after(positions: DataFrame, fleet: DataFrame | None = None) -> DataFrame:
-    """Each bus's latest `located` position per route, and when it was first seen there."""
+def fleet_after(
+    positions: DataFrame, fleet: DataFrame | None = None, limits: Thresholds = DEFAULTS
+) -> DataFrame:
+    """When each bus was first seen on a route, and its latest `located` position while fresh."""
     latest = F.max(F.struct(*ARRIVAL_ORDER, "lat", "lon"))
+    age = seconds_between("latest.arrived_at", positions.agg(F.max("arrived_at")).scalar())
     return (
         _with_fleet(positions, fleet)
         .groupBy(*_BUS)
         .agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
+        .withColumn("latest", F.when(~holds(age >= limits.position_fresh_sec), F.col("latest")))
         .select(*_BUS, "first_seen", "latest.*")
     )
 
 
 def with_close_buses(
-    positions: DataFrame,
-    routes: Timelines,
-    limits: Thresholds = DEFAULTS,
-    fleet: DataFrame | None = None,
-    keep: Materialize = materialize,
+    positions: DataFrame, routes: Timelines, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
     """Compare each `located` position with the latest earlier one of its route's other buses.
 
     Another bus is close if that position is still fresh and within the bunching distance. Adds
     ``close_buses``, their number, and ``other_bus_id`` and ``distance_m`` for the one that was
-    first seen on the route. ``routes`` comes from `route_timelines`, and ``fleet`` is
-    `fleet_after` for what came before ``positions``.
+    first seen on the route. ``routes`` comes from `route_timelines`.
 
     Positions meet only within a short block of the route's arrivals and a small square of the
     map. Matches are counted in the stage that finds them, so pairs are never stored or shuffled.
     """
-    rows, fresh = _with_fleet(positions, fleet), limits.position_fresh_sec
-    buses = keep(_numbered_buses(rows))
-    numbered = _with_validity(rows.drop("first_seen"), routes, fresh)
-    on_plane = numbered.withColumns(plane_position(limits.city_centre))
-    grid = _Grid(
-        reach_m=limits.bunching_distance_m + 1,
-        block_sec=fresh,
-        block_arrivals=max(_BLOCK_ARRIVALS, _largest_fleet(buses) if routes.is_cut else 0),
-    )
-    meeting_point = ["_block", "_x", "_y", *routes.partition]
-    reports = grid.place(on_plane.where(F.col("_is_new") & ~F.col("is_context")))
-    visible = on_plane.where(F.col("_from") <= F.col("_until")).join(buses, list(_BUS), "left")
-    seen = F.struct("bus_no", "lat", "lon", "east", "north", "_from", "_until")
-    sightings = grid.spread(visible).select(*meeting_point, seen.alias("other"))
-
-    other = F.col("other")
-    east_m, north_m = (other[axis] - F.col(axis) for axis in ("east", "north"))
-    is_close = [
-        *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in meeting_point),
-        F.col("_place").between(other["_from"], other["_until"]),
-        east_m * east_m + north_m * north_m <= grid.reach_m**2,
-        haversine_m("lat", "lon", other["lat"], other["lon"]) <= limits.bunching_distance_m,
-    ]
-    # Grouping by the meeting point as well lets the count do without a shuffle of its own.
-    report = [f"report.{name}" for name in dict.fromkeys([*meeting_point, *positions.columns])]
-    # Size estimates ignore the copies made above, so they must not decide on a broadcast.
-    counted = (
-        reports.alias("report")
-        .join(sightings.hint("merge").alias("sighting"), is_close, "left")
-        .groupBy(*report)
-        .agg(
-            F.min(other["bus_no"]).alias("bus_no"),
-            *(F.min_by(other[axis], other["bus_no"]).alias(f"_{axis}") for axis in ("lat", "lon")),
-            F.count(other).alias("close_buses"),
-        )
+    meetings, other = _Meetings(positions, routes, limits, None, materialize), F.col("other")
+    counted = meetings.match(meetings.reports, meetings.sightings).agg(
+        F.min(other["bus_no"]).alias("bus_no"),
+        *(F.min_by(other[axis], other["bus_no"]).alias(f"_{axis}") for axis in ("lat", "lon")),
+        F.count(other).alias("close_buses"),
     )
-    names = buses.select("bus_no", F.col("bus_id").alias("other_bus_id"))
     distance = haversine_m("lat", "lon", "_lat", "_lon").alias("distance_m")
-    return counted.join(names, "bus_no", "left").select(
+    return meetings.named(counted).select(
         *positions.columns, "other_bus_id", distance, "close_buses"
     )
 
 
+def with_first_close_bus(
+    positions: DataFrame,
+    routes: Timelines,
+    limits: Thresholds = DEFAULTS,
+    fleet: DataFrame | None = None,
+    keep: Materialize = materialize,
+) -> DataFrame:
+    """Add just the ``other_bus_id`` of `with_close_buses`, which takes far fewer comparisons.
+
+    The few buses of a meeting point that were seen first are tried first. In a depot nearly every
+    position finds one of them close, and needs no other. ``fleet`` is `fleet_after` for what came
+    before ``positions``.
+    """
+    meetings, first = _Meetings(positions, routes, limits, fleet, keep), F.min("other.bus_no")
+    seniority = F.dense_rank().over(Window.partitionBy(*meetings.point).orderBy("other.bus_no"))
+    sightings = meetings.sightings.withColumn("_is_left", seniority > _TRIED_FIRST)
+    tried = meetings.match(meetings.reports, sightings.where(~F.col("_is_left"))).agg(
+        first.alias("bus_no"), first.isNull().alias("_is_left")
+    )
+    others = meetings.match(tried, sightings.where("_is_left"), "_is_left")
+    chosen = others.agg(first.alias("_later")).withColumn("bus_no", F.coalesce("bus_no", "_later"))
+    return meetings.named(chosen).select(*positions.columns, "other_bus_id")
+
+
+class _Meetings:
+    """The ``reports`` that look for close buses and the ``sightings``, by meeting ``point``."""
+
+    def __init__(
+        self,
+        positions: DataFrame,
+        routes: Timelines,
+        limits: Thresholds,
+        fleet: DataFrame | None,
+        keep: Materialize,
+    ) -> None:
+        rows, fresh = _with_fleet(positions, fleet), limits.position_fresh_sec
+        self._buses = buses = keep(_numbered_buses(rows))
+        self._distance_m = limits.bunching_distance_m
+        numbered = _with_validity(rows.where(present("lat")).drop("first_seen"), routes, fresh)
+        on_plane = numbered.withColumns(plane_position(limits.city_centre))
+        self._grid = grid = _Grid(
+            reach_m=limits.bunching_distance_m + 1,
+            block_sec=fresh,
+            block_arrivals=max(_BLOCK_ARRIVALS, _largest_fleet(buses) if routes.is_cut else 0),
+        )
+        self.point = ["_block", "_x", "_y", *routes.partition]
+        own = dict.fromkeys([*self.point, *positions.columns, "_place", "east", "north"])
+        new = on_plane.where(F.col("_is_new") & ~F.col("is_context"))
+        self.reports = grid.place(new).select(*own)
+        visible = on_plane.where(F.col("_from") <= F.col("_until")).join(buses, list(_BUS), "left")
+        seen = F.struct("bus_no", "lat", "lon", "east", "north", "_from", "_until")
+        self.sightings = grid.spread(visible).select(*self.point, seen.alias("other"))
+
+    def match(self, reports: DataFrame, sightings: DataFrame, *also_equal: str) -> GroupedData:
+        """Each report as the group of its close sightings, ``other``; null if it has none."""
+        other, keys = F.col("other"), [*self.point, *also_equal]
+        east_m, north_m = (other[axis] - F.col(axis) for axis in ("east", "north"))
+        is_close = [
+            *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in keys),
+            F.col("_place").between(other["_from"], other["_until"]),
+            east_m * east_m + north_m * north_m <= self._grid.reach_m**2,
+            haversine_m("lat", "lon", other["lat"], other["lon"]) <= self._distance_m,
+        ]
+        # Size estimates ignore the sightings' copies, so they must not decide on a broadcast.
+        # Grouping by the meeting point as well lets the result do without a shuffle of its own.
+        return (
+            reports.alias("report")
+            .join(sightings.hint("merge").alias("sighting"), is_close, "left")
+            .groupBy(*(f"report.{name}" for name in reports.columns))
+        )
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Add the ``other_bus_id`` that ``bus_no`` stands for."""
+        names = self._buses.select("bus_no", F.col("bus_id").alias("other_bus_id"))
+        return rows.join(names, "bus_no", "left")
+
+
 @dataclass(frozen=True)
 class _Grid:
     """Where positions meet: a ``_block`` of their route's arrivals and a square ``_x``, ``_y``."""

@@ -260,6 +260,9 @@ def _even_cuts(rows: DataFrame, keys: list[str], row_id: str, point: Column) ->
     draw = F.abs(F.xxhash64(*keys, row_id) / 2.0**63)
     tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
     least_rows = _min_slice_rows(rows)
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= 2 * least_rows:
+        # A row takes at least a byte, so no key can be too large, and a small batch saves the scan.
+        return []
 
     rate = min(_SAMPLES_PER_SLICE / least_rows, 1)
     sizes = rows.where(draw <= rate).groupBy(*keys).agg((F.count("*") / rate).alias("size"))

@@ -34,6 +34,7 @@ def peer_bias(readings: DataFrame) -> DataFrame:
     """Each sensor's median hourly fine dust as a multiple of the other sensors' in its zone.
 
     The others' mean is the zone's total less the sensor's own share, so sensors are never paired.
+    The highest level stays out of that total, in which a stuck sensor would swallow all others.
     """
     usable = readings.where(present("sensor_id", "zone_id") & (F.col("pm25") > 0))
     sensor_hours = (
@@ -41,14 +42,19 @@ def peer_bias(readings: DataFrame) -> DataFrame:
         .groupBy("sensor_id", "zone_id", period_no("reading_time", HOUR).alias("hour"))
         .agg(F.avg("pm25").alias("level"))
     )
+    zone_hour, level = ["zone_id", "hour"], F.col("level")
+    tops = sensor_hours.groupBy(zone_hour).agg(F.max(F.struct("level", "sensor_id")).alias("top"))
+    is_top = F.col("sensor_id") == F.col("top.sensor_id")
     zone_hours = (
-        sensor_hours.groupBy("zone_id", "hour")
-        .agg(F.sum("level").alias("total"), (F.count("*") - 1).alias("peers"))
-        .where(F.col("peers") > 0)
+        look_up(sensor_hours, tops, zone_hour)
+        .where(~is_top)
+        .groupBy(*zone_hour, "top")
+        .agg(F.sum("level").alias("rest"), F.count("*").alias("peers"))
     )
-    ratio = F.try_divide("level", (F.col("total") - F.col("level")) / F.col("peers"))
+    others = F.col("rest") + F.when(is_top, 0.0).otherwise(F.col("top.level") - level)
+    ratio = F.try_divide(level, others / F.col("peers"))
     return (
-        look_up(sensor_hours, zone_hours, ["zone_id", "hour"])
+        look_up(sensor_hours, zone_hours, zone_hour)
         .groupBy("sensor_id", "zone_id")
         .agg(F.count("*").alias("hours_compared"), F.median(ratio).alias("median_ratio"))
     )

@@ -1,6 +1,8 @@
 """File operations on whatever file system Spark itself reads the path from."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -30,10 +32,9 @@ class Folder:
         """The names that match a glob pattern, sorted."""
         return [_name(match, pattern) for match in self._fs.globStatus(self._at(pattern)) or []]
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last of the names that match a glob pattern."""
-        matches = self._fs.globStatus(self._at(pattern))
-        return _name(matches[-1], pattern) if matches else None
+    def size(self, name: str = "") -> int:
+        """The bytes of an entry and all that is in it; 0 if it is not there."""
+        return self._fs.getContentSummary(self._at(name)).getLength() if self.exists(name) else 0
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -79,6 +80,19 @@ class Workspace(Folder):
         self._made.add(name)
         return name
 
+    def note_made(self, *names: str) -> None:
+        """Record the names that entries made by this object have, or will have, after a move."""
+        self._made.update(names)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new name that Parquet readers skip. What is left under it goes when the block ends."""
+        name = self.new_name("_draft-")
+        try:
+            yield name
+        finally:
+            self.discard(name)
+
     def discard(self, name: str) -> None:
         """Remove an entry that this object made, or a part of one; leave any other alone."""
         parts = name.split("/")
@@ -94,16 +108,6 @@ class Workspace(Folder):
         self._fs.deleteOnExit(self._at(name))
         return self.path(name)
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a text file that readers see whole or not at all."""
-        draft = self.new_name("_draft-")
-        self.write_text(draft, text)
-        try:
-            self.move(draft, name)
-            self._made.add(name)
-        finally:
-            self.discard(draft)
-
 
 def _name(status: JavaObject, pattern: str) -> str:
     depth = pattern.count("/") + 1

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from civicflow.functions.times import utc_date
 from civicflow.operators.rows import gathered_by
@@ -21,6 +22,13 @@ class Load:
     writer: str
     number: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Load":
+        """A load that is known by its content, whatever the order or the files of its rows."""
+        digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        count, total = rows.agg(F.count("*"), F.zeroifnull(digest)).first()
+        return cls(f"{count}-rows-{int(total) % 2**64:016x}", 0)
+
 
 def daily_loads(rows: DataFrame, time: str) -> list[tuple[date, DataFrame]]:
     """Cut a table into one load per UTC date of ``time``, oldest first.

@@ -5,6 +5,7 @@ where the optional last part is a prefix that all topic names share. Any other i
 Published folders have the columns of the raw log, so one job can read what another wrote.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,10 +40,11 @@ class Brokers:
     def read_options(
         self, topics: Sequence[str], batch_limit: int | None, from_end: bool
     ) -> dict[str, str]:
-        """Options of the Kafka source for these topics."""
+        """Options of the Kafka source for these topics, or for all if none is named."""
+        named = {"subscribe": ",".join(self.prefix + topic for topic in topics)}
         return {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(self.prefix + topic for topic in topics),
+            **(named if topics else {"subscribePattern": f"{re.escape(self.prefix)}.*"}),
             "startingOffsets": "latest" if from_end else "earliest",
             **({"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}),
         }
@@ -67,12 +69,22 @@ class Brokers:
             F.col("timestamp").alias("arrived_at"),
         )
 
-    def to_records(self, messages: DataFrame) -> DataFrame:
-        """Outgoing messages with the columns of the Kafka sink."""
+    def to_records(self, messages: DataFrame, load: Load) -> DataFrame:
+        """Outgoing messages with the columns of the Kafka sink.
+
+        The headers ``msg_id`` and ``load`` are the same when a batch is sent again, so that readers
+        can discard what they already have.
+        """
+        marks = {"msg_id": F.col("msg_id"), "load": F.lit(f"{load.writer}/{load.number}")}
+        headers = (
+            F.struct(F.lit(key).alias("key"), value.cast("string").cast("binary").alias("value"))
+            for key, value in marks.items()
+        )
         return messages.select(
             F.concat(F.lit(self.prefix), "topic").alias("topic"),
             F.col("msg_key").alias("key"),
             F.col("payload").alias("value"),
+            F.array(*headers).alias("headers"),
         )
 
 
@@ -85,26 +97,30 @@ def stream_log(
 ) -> DataFrame:
     """A raw log as a stream, in batches of at most ``batch_limit`` Kafka records or files.
 
-    Brokers send only ``topics``; a folder gives all that it holds. A reader with an
+    Brokers send only ``topics``, if any are named; a folder gives all. A reader with an
     ``end_mark`` folder skips what the log held when that reader first started.
     """
     if brokers := Brokers.at(location):
         options = brokers.read_options(topics, batch_limit, from_end=end_mark is not None)
         return brokers.to_log(spark.readStream.format(CONNECTOR).options(**options).load())
     log = stream_parquet(spark, location, "feed_messages", batch_limit)
-    if end_mark and (end := _remembered_end(spark, location, end_mark)):
-        return log.where(F.col("arrived_at") > F.timestamp_micros(F.lit(int(end))))
-    return log
+    if end_mark is None:
+        return log
+    old = _remembered_files(spark, location, end_mark)
+    files = log.withColumn("file", log.metadataColumn("_metadata")["file_path"])
+    return files.join(old, "file", "anti").drop("file")
 
 
-def _remembered_end(spark: SparkSession, location: str, end_mark: str) -> str:
-    """The log's last arrival in microseconds as of the first call; empty if it had none."""
+def _remembered_files(spark: SparkSession, location: str, end_mark: str) -> DataFrame:
+    """The log's files as of the first call. Times cannot mark its end, as they tie and overlap."""
     marks = Workspace(spark, end_mark)
-    if not marks.exists("last_arrival"):
+    if not marks.exists("files"):
         log = read_parquet(spark, location, "feed_messages")
-        end = log.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-        marks.publish_text("last_arrival", "" if end is None else str(end))
-    return marks.read_text("last_arrival")
+        files = log.select(log.metadataColumn("_metadata")["file_path"].alias("file")).distinct()
+        with marks.draft() as draft:
+            files.write.parquet(marks.path(draft))
+            marks.move(draft, "files")
+    return spark.read.schema("file string").parquet(marks.path("files"))
 
 
 def message(
@@ -138,21 +154,20 @@ def publish(messages: DataFrame, location: str, load: Load) -> None:
         if ordered:
             # Kafka keeps a key's order only if a single producer sends the key.
             messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", "seq_no")
-        brokers.to_records(messages).write.save(format=CONNECTOR, mode="append", **options)
+        brokers.to_records(messages, load).write.save(format=CONNECTOR, mode="append", **options)
         return
-    messages = messages.withColumns({"arrived_at": F.current_timestamp(), "folder": F.col("topic")})
+    if "arrived_at" not in messages.columns:
+        messages = messages.withColumn("arrived_at", F.current_timestamp())
+    messages = messages.withColumn("folder", F.col("topic"))
     if ordered:
         messages = messages.sortWithinPartitions("folder", "msg_key", "seq_no")
     files = Workspace(messages.sparkSession, location)
-    draft = files.new_name("_draft-")
-    try:
+    with files.draft() as draft:
         messages.write.partitionBy("folder").parquet(files.path(draft))
         for written in files.find(f"{draft}/folder=*"):
             target = f"{written.partition('=')[2]}/{load.number:010d}-{load.writer}"
             if not files.exists(target):
                 files.move(written, target)
-    finally:
-        files.discard(draft)
 
 
 def topic_location(location: str, topic: str) -> str:

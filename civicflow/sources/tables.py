@@ -18,11 +18,15 @@ SCHEMAS = {
         "entry_id bigint, route_id string, route_name string, scheduled_arrival_time string, "
         "terminal string, loaded_at timestamp"
     ),
+    "trip_schedule": (
+        "trip_id bigint, route_id string, bus_id string, scheduled_departure timestamp, "
+        "scheduled_arrival timestamp, terminal string, terminal_lat double, terminal_lon double"
+    ),
     "zone_profile": "zone_id string, zone_name string, population int, number_schools int",
 }
 
 # CSV as spreadsheets write it: a header, doubled quotes, and white space left alone.
-_CSV = {
+CSV_FORMAT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -63,14 +67,14 @@ def read_zone_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     """The hand-kept zone profiles. An empty cell is null; a quoted empty one is empty text."""
     return (
         spark.read.schema(SCHEMAS["zone_profile"])
-        .options(**_CSV, multiLine=True, enforceSchema=False, nullValue="\0")
+        .options(**CSV_FORMAT, multiLine=True, enforceSchema=False, nullValue="\0")
         .csv(path)
     )
 
 
 def write_zone_profile_csv(profiles: DataFrame, path: str) -> None:
     """Export zone profiles in the form that `read_zone_profile_csv` reads."""
-    profiles.write.options(**_CSV).csv(path)
+    profiles.write.options(**CSV_FORMAT).csv(path)
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -6,17 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.times import HOUR, utc_date
 from civicflow.sources.feeds import FEEDS, decode, device_id
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.streaming.runtime import Job, wait_for
 
 # A sketch keeps the 2 ** 14 smallest hashes: exact up to there, within about 0.8 % beyond.
 _SKETCH_BITS = 14
 
 
-def devices_table(spark: SparkSession, output: str) -> StoredTable:
+def devices_table(spark: SparkSession, output: str) -> ParquetTable:
     """The hourly counts in an output folder."""
     schema = "topic string, arrival_hour timestamp, messages bigint, devices bigint, date date"
-    return StoredTable(spark, f"{output}/active_devices", schema, ["date"])
+    return ParquetTable(spark, f"{output}/active_devices", schema, ["date"])
 
 
 def start(spark: SparkSession, job: Job, lateness_sec: int = HOUR) -> list[StreamingQuery]:

@@ -16,27 +16,36 @@ from civicflow.operators.spacing import spaced_arrivals
 from civicflow.sources.feeds import AIR, ARRIVAL_ORDER
 from civicflow.sources.messages import message, outgoing, read_payloads
 from civicflow.sources.scratch import Materialize
+from civicflow.streaming.arrival_order import HOLD_SEC, InArrivalOrder
 from civicflow.streaming.runtime import Job, wait_for
+from civicflow.thresholds import Thresholds
 
 NOTICE_TOPIC = "alerts.smog_notices"
 NOTICE_SCHEMA = (
     "zone_id string, sensor_id string, aqi int, arrived_at timestamp, suppressed_before bigint"
 )
+LATE_TOPIC = "air_quality.out_of_order"
 
-# Per zone: its latest alert and that alert's number, and the same for its latest notice.
+_REPORTED = ("zone_id", "sensor_id", "aqi")
+
+# Per zone: how many alerts it has had, and the time and number of the latest that was sent.
 _CARRY_SCHEMA = (
-    "zone_id string, last_alert struct<arrived_at timestamp, rec_id bigint>, "
-    "last_alert_no bigint, last_notice_at timestamp, last_notice_no bigint"
+    "zone_id string, last_alert_no bigint, last_notice_at timestamp, last_notice_no bigint"
 )
 
 
-def start(spark: SparkSession, job: Job, cool_down_sec: int = 30 * MINUTE) -> list[StreamingQuery]:
+def start(
+    spark: SparkSession, job: Job, cool_down_sec: int = 30 * MINUTE, hold_sec: int = HOLD_SEC
+) -> list[StreamingQuery]:
     """Publish a zone's alert if its last notice is old enough, with how many were held back.
 
-    Held-back alerts do not prolong the cool-down. Batches are taken to come in arrival order.
+    Held-back alerts do not prolong the cool-down. Readings that come more than ``hold_sec`` out of
+    order, such as late replays, go to a topic of their own.
     """
-    alerts = job.records(spark, AIR).where(is_aqi_emergency(job.limits) & present("zone_id"))
-    return [job.publish_with_carry("notices", alerts, _CARRY_SCHEMA, partial(_thin, cool_down_sec))]
+    step = partial(_thin, job.limits, cool_down_sec)
+    thinning = InArrivalOrder(step, _CARRY_SCHEMA, LATE_TOPIC, hold_sec)
+    readings = job.unsplit().records(spark, AIR)
+    return [thinning.start(job, "notices", readings.select(*ARRIVAL_ORDER, *_REPORTED))]
 
 
 def published_notices(spark: SparkSession, output: str) -> DataFrame:
@@ -53,13 +62,11 @@ def smog_alert_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _thin(
-    cool_down: int, batch: DataFrame, zones: DataFrame, keep: Materialize
+    limits: Thresholds, cool_down: int, batch: DataFrame, zones: DataFrame, keep: Materialize
 ) -> tuple[DataFrame, DataFrame]:
-    arrival = F.struct(*ARRIVAL_ORDER)
-    distinct = without_replays(batch, "zone_id", "sensor_id", "aqi", "arrived_at")
-    alerts = keep(
-        look_up(distinct, zones, ["zone_id"], "left").where(~holds(arrival <= F.col("last_alert")))
-    )
+    hazardous = batch.where(is_aqi_emergency(limits) & present("zone_id"))
+    distinct = without_replays(hazardous, *_REPORTED, "arrived_at")
+    alerts = keep(look_up(distinct, zones, ["zone_id"], "left"))
     cooled = alerts.where(~holds(seconds_between("last_notice_at", "arrived_at") < cool_down))
     chosen = spaced_arrivals(cooled, ["zone_id"], cool_down)
     numbered = keep(
@@ -81,7 +88,6 @@ def _thin(
 def _zones_after(alerts: DataFrame, zones: DataFrame) -> DataFrame:
     progress = alerts.select(
         "zone_id",
-        F.struct(*ARRIVAL_ORDER).alias("last_alert"),
         F.col("alert_no").alias("last_alert_no"),
         F.when(F.col("is_notice"), F.col("arrived_at")).alias("last_notice_at"),
         F.when(F.col("is_notice"), F.col("alert_no")).alias("last_notice_no"),

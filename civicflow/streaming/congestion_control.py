@@ -17,10 +17,13 @@ from civicflow.streaming.sla_processor import ALERT_TOPIC, LOCATION_TOPIC
 COMMAND_TOPIC = "traffic.signals.control"
 
 
-def start(spark: SparkSession, job: Job, lateness_sec: int = 15) -> list[StreamingQuery]:
+def start(
+    spark: SparkSession, job: Job, lateness_sec: int = 15, clock_skew_sec: int = 60
+) -> list[StreamingQuery]:
     """Publish alerts and positions at once, and a cell's command when its minute closes.
 
-    The default lateness lets a command out within the 90 seconds that signals have to react.
+    A position may come ``lateness_sec`` late even while other buses' clocks are ``clock_skew_sec``
+    fast. The defaults let a command out within the 90 seconds that signals have to react.
     """
     immediate = outgoing(
         decode(job.messages(spark, AIR, BUS), AIR, BUS),
@@ -31,13 +34,17 @@ def start(spark: SparkSession, job: Job, lateness_sec: int = 15) -> list[Streami
         ),
         message(LOCATION_TOPIC, to_payload(*rules.light_position_fields()), when=is_topic(BUS)),
     )
-    positions = job.allowing(timed(decode(job.messages(spark, BUS), BUS)), lateness_sec)
-    commands = outgoing(
-        green_extensions(positions, job.limits), message(COMMAND_TOPIC, to_stamped_payload("*"))
-    )
+    records = timed(decode(job.messages(spark, BUS), BUS))
+    accepted = job.allowing(records, lateness_sec + clock_skew_sec, most_ahead=clock_skew_sec)
+    positions = job.spooled("speeds", accepted.select("reading_time", "lat", "lon", "speed_kmh"))
+
+    def commands(speeds: DataFrame) -> DataFrame:
+        command = message(COMMAND_TOPIC, to_stamped_payload("*"))
+        return outgoing(green_extensions(speeds, job.limits), command)
+
     return [
         job.write("alerts_and_positions", immediate, job.publish),
-        job.write_closed("commands", commands, job.publish, STATE_ON_DISK),
+        job.write_windows("commands", positions, commands, job.publish, STATE_ON_DISK),
     ]
 
 

@@ -1,6 +1,7 @@
 """Live ward energy figures in bounded memory, with a count of the readings that came too late."""
 
 import logging
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from civicflow.operators.rows import stacked
 from civicflow.operators.windows import ENERGY_LATENESS, ward_quarter_hours
 from civicflow.sources.feeds import METERS
 from civicflow.sources.loads import Load
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.tables import read_table
 from civicflow.streaming.replay import Replay
 from civicflow.streaming.runtime import Job, Mode
@@ -20,13 +21,13 @@ from civicflow.streaming.runtime import Job, Mode
 _log = logging.getLogger(__name__)
 
 
-def dashboard_table(spark: SparkSession, output: str) -> StoredTable:
+def dashboard_table(spark: SparkSession, output: str) -> ParquetTable:
     """The dashboard in an output folder."""
     schema = (
         "window_start timestamp, window_end timestamp, ward_id string, readings bigint, "
         "total_kwh_consumed double, avg_power_factor double, peak_voltage double, date date"
     )
-    return StoredTable(spark, f"{output}/ward_energy_live", schema, ["date"])
+    return ParquetTable(spark, f"{output}/ward_energy_live", schema, ["date"])
 
 
 def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
@@ -36,7 +37,7 @@ def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
     a watermark counts what was received per date, for `dropped_readings` to compare with.
     """
     readings = timed(job.records(spark, METERS))
-    windows = ward_quarter_hours(job.allowing(readings, ENERGY_LATENESS))
+    windows = ward_quarter_hours(job.allowing(readings, ENERGY_LATENESS, most_ahead=math.inf))
     received = _received_table(spark, job.output)
 
     def count_received(batch: DataFrame, load: Load) -> None:
@@ -78,5 +79,5 @@ def ward_energy_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard_table(spark, job.output).read().drop("date")
 
 
-def _received_table(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/meter_readings_received", "date date, received bigint")
+def _received_table(spark: SparkSession, output: str) -> ParquetTable:
+    return ParquetTable(spark, f"{output}/meter_readings_received", "date date, received bigint")

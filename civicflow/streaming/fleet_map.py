@@ -9,23 +9,27 @@ from civicflow.operators.rows import last_per
 from civicflow.operators.rules import passenger_update_fields
 from civicflow.sources.feeds import ARRIVAL_ORDER, BUS
 from civicflow.sources.loads import Load
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.streaming.runtime import Job, wait_for
 
 _KEYS = ("route_id", "bus_id")
+_ROUTE_GROUPS = 32
 
 
-def fleet_table(spark: SparkSession, output: str) -> StoredTable:
-    """The map's table in an output folder."""
+def fleet_table(spark: SparkSession, output: str) -> ParquetTable:
+    """The map's table in an output folder, by groups of routes."""
     schema = (
         "route_id string, bus_id string, rec_id bigint, lat double, lon double, speed_kmh int, "
-        "status string, occupancy string, updated_at string, arrived_at timestamp"
+        "status string, occupancy string, updated_at string, arrived_at timestamp, route_group int"
     )
-    return StoredTable(spark, f"{output}/fleet_latest", schema)
+    return ParquetTable(spark, f"{output}/fleet_latest", schema, ["route_group"])
 
 
 def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
-    """Upsert each batch. The later arrival always wins, so batches may repeat or be reordered."""
+    """Upsert each batch, rewriting only the groups of routes on which a bus has reported.
+
+    The later arrival always wins, so batches may repeat or be reordered.
+    """
     table = fleet_table(spark, job.output)
 
     def upsert(positions: DataFrame, _: Load) -> None:
@@ -34,6 +38,7 @@ def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
             *ARRIVAL_ORDER,
             "speed_kmh",
             F.col("event_time").alias("updated_at"),
+            F.pmod(F.hash("route_id"), F.lit(_ROUTE_GROUPS)).alias("route_group"),
         )
         table.upsert(latest, _KEYS, ARRIVAL_ORDER)
 
@@ -45,4 +50,4 @@ def fleet_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job over the stored bus positions and return the final table."""
     job = Job.over_table(spark, data_dir, BUS.name)
     wait_for(start(spark, job))
-    return fleet_table(spark, job.output).read()
+    return fleet_table(spark, job.output).read().drop("route_group")

@@ -31,10 +31,14 @@ def create_views(spark: SparkSession, job: Job, profiles: str) -> None:
 def start(spark: SparkSession, job: Job, profiles: str) -> list[StreamingQuery]:
     """Publish an advisory, keyed by zone, for each window of bad air once it closes."""
     create_views(spark, job, profiles)
-    readings, zones = spark.table(READINGS_VIEW), spark.table(PROFILES_VIEW)
-    advisories = health_advisories(readings, zones, job.limits)
-    messages = outgoing(advisories, message(ADVISORY_TOPIC, to_payload("*"), key="zone"))
-    return [job.write_closed("advisories", messages, job.publish)]
+    needed = spark.table(READINGS_VIEW).select("reading_time", "zone_id", "aqi")
+    readings, zones = job.spooled("air", needed), spark.table(PROFILES_VIEW)
+
+    def advisories(records: DataFrame) -> DataFrame:
+        advisory = message(ADVISORY_TOPIC, to_payload("*"), key="zone")
+        return outgoing(health_advisories(records, zones, job.limits), advisory)
+
+    return [job.write_windows("advisories", readings, advisories, job.publish)]
 
 
 def health_advisory_job(spark: SparkSession, data_dir: str) -> DataFrame:

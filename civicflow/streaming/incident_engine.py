@@ -1,7 +1,8 @@
 """Watch the air, signal and bus feeds, and publish every incident to one topic.
 
-Each batch goes through the same detectors as the backfills. Between batches the job carries only
-the open runs and each bus's last position. Batches are taken to come in arrival order.
+Each batch goes through the same detectors as the backfills. Air emergencies need no order and
+have a query of their own. For the others, the job carries the open runs from batch to batch, with
+when each bus was first seen and its last position while that is fresh.
 """
 
 from functools import partial
@@ -18,24 +19,33 @@ from civicflow.operators.rows import stacked
 from civicflow.sources.feeds import AIR, BUS, SIGNALS, decode, is_topic
 from civicflow.sources.messages import message, outgoing, read_payloads
 from civicflow.sources.scratch import Materialize
+from civicflow.streaming.arrival_order import HOLD_SEC, InArrivalOrder
 from civicflow.streaming.runtime import Job, wait_for
 from civicflow.thresholds import Thresholds
 
 INCIDENT_TOPIC = "incidents"
+LATE_TOPIC = "incidents.out_of_order"
 INCIDENT_SCHEMA = (
     "timestamp string, incident_type string, entity_id string, zone string, details string"
 )
 
 # A row is a bus's last position, a junction's open jam or a route's open bunch.
 _CARRY_SCHEMA = f"{FLEET_SCHEMA}, junction_id string, cycles bigint, close_since timestamp"
-_FEEDS = (AIR, SIGNALS, BUS)
 
 
-def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
-    """Publish air emergencies, gridlock and bus bunching as they arise."""
-    records = decode(job.messages(spark, *_FEEDS), *_FEEDS)
-    step = partial(_detect, job.limits)
-    return [job.publish_with_carry("incidents", records, _CARRY_SCHEMA, step)]
+def start(spark: SparkSession, job: Job, hold_sec: int = HOLD_SEC) -> list[StreamingQuery]:
+    """Publish air emergencies at once, and gridlock and bus bunching in arrival order.
+
+    Signal and bus records that come more than ``hold_sec`` out of order go to a topic of their own.
+    """
+    readings = decode(job.messages(spark, AIR), AIR)
+    emergencies = _as_messages(incidents.aqi_emergencies(readings, job.limits))
+    detectors = InArrivalOrder(partial(_detect, job.limits), _CARRY_SCHEMA, LATE_TOPIC, hold_sec)
+    records = decode(job.unsplit().messages(spark, SIGNALS, BUS), SIGNALS, BUS)
+    return [
+        job.write("emergencies", emergencies, job.publish),
+        detectors.start(job, "incidents", records),
+    ]
 
 
 def published_incidents(spark: SparkSession, output: str) -> DataFrame:
@@ -57,9 +67,8 @@ def _detect(
     def carried(*columns: str) -> DataFrame:
         return carry.where(present(*columns)).select(*columns)
 
-    records = keep(batch)
-    readings, signals, positions = (records.where(is_topic(feed)) for feed in _FEEDS)
-    positions, fleet = located(positions), carried(*column_names(FLEET_SCHEMA))
+    signals, positions = batch.where(is_topic(SIGNALS)), located(batch.where(is_topic(BUS)))
+    fleet = carry.where(present("first_seen")).select(column_names(FLEET_SCHEMA))
     open_bunches = carried("route_id", "close_since")
     bunches = incidents.bunching_runs(positions, limits, fleet, open_bunches, keep)
     jams = incidents.jam_runs(signals, limits, carried("junction_id", "cycles"))
@@ -67,10 +76,15 @@ def _detect(
     notable = incidents.is_gridlock(limits) | incidents.is_bunched(limits) | F.col("is_latest")
     runs = keep(stacked(jams.drop("run_first"), bunches.drop("run_first")).where(notable))
 
-    found = incidents.all_incidents(readings, jams=runs, bunches=runs, limits=limits)
-    messages = outgoing(
+    found = stacked(
+        incidents.gridlock_incidents(runs, limits), incidents.bunching_incidents(runs, limits)
+    )
+    still_open = incidents.open_jams(runs), incidents.open_bunches(runs)
+    return _as_messages(found), stacked(fleet_after(positions, fleet, limits), *still_open)
+
+
+def _as_messages(found: DataFrame) -> DataFrame:
+    return outgoing(
         found.withColumnRenamed("event_time", "timestamp"),
         message(INCIDENT_TOPIC, to_payload(*column_names(INCIDENT_SCHEMA))),
     )
-    still_open = incidents.open_jams(runs), incidents.open_bunches(runs)
-    return messages, stacked(fleet_after(positions, fleet), *still_open)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicflow.functions.columns import column_names
 from civicflow.functions.times import utc_date, with_reading_time
 from civicflow.operators.rows import stacked
 from civicflow.operators.validation import INVALID_JSON
 from civicflow.sources.feeds import FEEDS, Feed, is_topic, with_feed_columns
+from civicflow.sources.loads import Load
+from civicflow.sources.partitioned import ParquetTable
+from civicflow.sources.scratch import cached
 from civicflow.sources.tables import SCHEMAS, table_path
 from civicflow.streaming.runtime import Job, wait_for
 
@@ -32,42 +34,41 @@ def with_outcome(messages: DataFrame) -> DataFrame:
     )
 
 
-def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
-    """Start a query for each of the five tables. None shuffles, and none waits for another."""
-    landed = F.col("outcome") == LANDED
+def landed_table(spark: SparkSession, output: str, feed: Feed) -> ParquetTable:
+    """A feed's records in an output folder, by their ``event_date``."""
+    schema = f"{feed.schema}, event_date date"
+    return ParquetTable(spark, table_path(output, feed.name), schema, ["event_date"])
 
-    def land(feed: Feed) -> StreamingQuery:
-        messages = job.messages(spark, feed).where(is_topic(feed))
-        columns = [*column_names(feed.schema), "event_date"]
-        records = with_outcome(messages).where(landed).select(columns)
-        return job.write_files(feed.name, records, "event_date")
 
-    log = job.messages(spark, *FEEDS)
-    rejected = with_outcome(log).where(~landed).select(*log.columns, "outcome")
-    return [*map(land, FEEDS), job.write_files(QUARANTINE, rejected, "outcome")]
+def quarantine_table(spark: SparkSession, output: str) -> ParquetTable:
+    """The messages in an output folder that could not be landed, byte for byte, and why not."""
+    schema = f"{SCHEMAS['feed_messages']}, outcome string"
+    return ParquetTable(spark, table_path(output, QUARANTINE), schema, ["outcome"])
 
 
-def landed_records(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
-    """A feed's records in an output folder, with their ``event_date``."""
-    schema = f"{feed.schema}, event_date date"
-    return spark.read.schema(schema).parquet(table_path(output, feed.name))
+def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
+    """Read and decode every topic once, and append each batch once to each of the five tables."""
+    landed = F.col("outcome") == LANDED
+    shares = [(landed_table(spark, job.output, feed), landed & is_topic(feed)) for feed in FEEDS]
+    shares.append((quarantine_table(spark, job.output), ~landed))
 
+    def land(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as decoded:
+            for table, share in shares:
+                table.append(decoded.where(share), load)
 
-def quarantined(spark: SparkSession, output: str) -> DataFrame:
-    """The messages in an output folder that could not be landed, byte for byte, and why not."""
-    schema = f"{SCHEMAS['feed_messages']}, outcome string"
-    return spark.read.schema(schema).parquet(table_path(output, QUARANTINE))
+    return [job.write("landing", with_outcome(job.messages(spark)), land)]
 
 
 def landing_counts(spark: SparkSession, output: str) -> DataFrame:
     """How many messages the tables of an output folder hold, by topic, outcome and date."""
     landed = [
-        landed_records(spark, output, feed).select(
-            F.lit(feed.name).alias("topic"), F.lit(LANDED).alias("outcome"), "event_date"
-        )
+        landed_table(spark, output, feed)
+        .read()
+        .select(F.lit(feed.name).alias("topic"), F.lit(LANDED).alias("outcome"), "event_date")
         for feed in FEEDS
     ]
-    written = stacked(*landed, quarantined(spark, output).select("topic", "outcome"))
+    written = stacked(*landed, quarantine_table(spark, output).read().select("topic", "outcome"))
     return written.groupBy(written.columns).agg(F.count("*").alias("messages"))
 
 

@@ -11,16 +11,20 @@ from civicflow.operators.rows import stacked
 from civicflow.sources.feeds import BUS
 from civicflow.sources.messages import message, outgoing, read_payloads
 from civicflow.sources.scratch import Materialize
+from civicflow.streaming.arrival_order import HOLD_SEC, InArrivalOrder
 from civicflow.streaming.runtime import Job, wait_for
 
+LATE_TOPIC = "bus_gps.out_of_order"
 
-def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
+
+def start(spark: SparkSession, job: Job, hold_sec: int = HOLD_SEC) -> list[StreamingQuery]:
     """Publish each position with ``seq_no``, so that a reader can tell order and gaps.
 
-    Numbers go on across batches and restarts; batches are taken to come in arrival order.
+    Numbers go on across batches and restarts. A position more than ``hold_sec`` out of order cannot
+    be numbered any more, and goes to a topic of its own.
     """
-    carry_schema = "route_id string, positions bigint"
-    return [job.publish_with_carry("delivery", job.records(spark, BUS), carry_schema, _number)]
+    numbering = InArrivalOrder(_number, "route_id string, positions bigint", LATE_TOPIC, hold_sec)
+    return [numbering.start(job, "delivery", job.unsplit().records(spark, BUS))]
 
 
 def delivered_positions(spark: SparkSession, output: str) -> DataFrame:
@@ -38,9 +42,9 @@ def route_ordered_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_positions(spark, job.output)
 
 
-def _number(batch: DataFrame, sent: DataFrame, keep: Materialize) -> tuple[DataFrame, DataFrame]:
+def _number(batch: DataFrame, sent: DataFrame, _: Materialize) -> tuple[DataFrame, DataFrame]:
     timeline = stacked(
-        keep(batch).withColumn("positions", F.lit(1)), sent.withColumn("arrived_at", dawn_of_time())
+        batch.withColumn("positions", F.lit(1)), sent.withColumn("arrived_at", dawn_of_time())
     )
     routes = route_timelines(timeline)
     # One shuffle serves the numbering and puts a busy route into consecutive files.

@@ -45,7 +45,7 @@ def start(spark: SparkSession, job: Job, lateness_sec: int = 10) -> list[Streami
     # Timers count milliseconds; rounding the clock up keeps them from missing an outage.
     clock = clamp(F.col("last") + _MICROS_PER_MILLI - 1, *_CLOCK_RANGE)
     notices = (
-        _signs_of_life(job.records(spark, AIR))
+        _signs_of_life(job.unsplit().records(spark, AIR))
         .withColumn("clock", F.timestamp_micros(clock))
         .withWatermark("clock", f"{lateness_sec} seconds")
         .groupBy("sensor_id")

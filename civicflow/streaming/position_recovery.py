@@ -1,14 +1,13 @@
 """Go over the bus dead letters and recover the positions whose coordinates were only swapped."""
 
-import json
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.columns import holds, with_computed_once
-from civicflow.functions.payloads import with_fields
+from civicflow.functions.payloads import with_fields, with_names_exchanged
 from civicflow.operators.rows import stacked
 from civicflow.operators.validation import IMPOSSIBLE_GEO, is_in_city
 from civicflow.sources.feeds import BUS
@@ -37,11 +36,10 @@ def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
         .withColumn("payload", F.col("letter.raw_payload"))
     )
     swapped = holds(is_in_city(job.limits, lat="fields.lon", lon="fields.lat"))
+    repaired = with_names_exchanged(F.col("text"), "lat", "lon")
     outcomes = outgoing(
-        with_fields(letters, {"bus_id": "string", "lat": "double", "lon": "double"}).withColumn(
-            "repaired", _exchange_coordinates(F.when(swapped, F.col("text")))
-        ),
-        message(RECOVERED_TOPIC, F.col("repaired"), key="fields.bus_id", when=swapped),
+        with_fields(letters, {"bus_id": "string", "lat": "double", "lon": "double"}),
+        message(RECOVERED_TOPIC, repaired, key="fields.bus_id", when=swapped),
         message(UNRECOVERED_TOPIC, F.col("envelope"), when=~swapped),
     )
     return [job.write("recovery", outcomes, job.publish)]
@@ -63,15 +61,3 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     wait_for(dead_letter.start(spark, job))
     wait_for(start(spark, replace(job, source=topic_location(job.output, DEAD_LETTER_TOPIC))))
     return replay_outcomes(spark, job.output)
-
-
-def _exchange_coordinates(text: Column) -> Column:
-    """Spark's JSON functions would drop unknown fields or rewrite ``12.0`` as ``12``."""
-
-    def exchange(payload: str | None) -> str | None:
-        if payload is None:
-            return None
-        fields = json.loads(payload)
-        return json.dumps(fields | {"lat": fields["lon"], "lon": fields["lat"]})
-
-    return F.udf(exchange, "string", useArrow=True)(text)

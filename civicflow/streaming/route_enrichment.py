@@ -13,6 +13,7 @@ from civicflow.sources.messages import message, outgoing, read_payloads
 from civicflow.sources.tables import read_parquet, table_path
 from civicflow.streaming.runtime import Job, wait_for
 from civicflow.upkeep.schedule import apply_entries, schedule_table
+from civicflow.upkeep.schedule_import import import_schedule
 
 ENRICHED_TOPIC = "transit.enriched_gps"
 UNSCHEDULED_TOPIC = "transit.unscheduled_gps"
@@ -21,11 +22,15 @@ UNSCHEDULED_TOPIC = "transit.unscheduled_gps"
 def start(spark: SparkSession, job: Job, schedule: str) -> list[StreamingQuery]:
     """Load the entries at ``schedule`` into the keyed table, then stream positions through it.
 
-    Every batch reads the table anew, so later loads take effect without a restart. Positions on
-    a route that it lacks go to a topic of their own.
+    The entries are Parquet, or CSV if the path ends in ``.csv``. Every batch reads the table anew,
+    so later loads take effect without a restart. Positions on a route that it lacks go to a topic
+    of their own.
     """
     table = schedule_table(spark, job.output)
-    apply_entries(table, read_parquet(spark, schedule, "route_schedule"))
+    if schedule.endswith(".csv"):
+        import_schedule(spark, schedule, job.output)
+    else:
+        apply_entries(table, read_parquet(spark, schedule, "route_schedule"))
     enriched = to_payload(*column_names(ENRICHED_SCHEMA))
     unscheduled = to_payload("bus_id", "route_id", F.col("enriched_timestamp").alias("timestamp"))
 

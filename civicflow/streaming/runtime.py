@@ -1,22 +1,32 @@
 """What all streaming jobs share: their locations, their pace, and how they write."""
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from civicflow.functions.columns import translated
+from civicflow.functions.times import seconds_between
 from civicflow.session import default_settings, runs_locally
 from civicflow.sources.feeds import Feed, decode
 from civicflow.sources.loads import Load
 from civicflow.sources.messages import Brokers, publish, stream_log
-from civicflow.sources.scratch import Materialize, scratch_folder, short_lived_tables
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
+from civicflow.sources.scratch import scratch_folder
 from civicflow.sources.tables import stream_parquet, table_path
 from civicflow.thresholds import DEFAULTS, Thresholds
 
+_log = logging.getLogger(__name__)
+
+# How many files of a stored table go into one batch.
+BACKLOG_FILES = 2000
+
 # For state that grows with devices or records, and so must not live on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,15 +44,14 @@ _LOCAL_CHECKPOINTS = {
 }
 
 BatchWriter = Callable[[DataFrame, Load], None]
-Step = Callable[[DataFrame, DataFrame, Materialize], tuple[DataFrame, DataFrame]]
 
 
 class Mode(Enum):
     """How a job treats the end of its input.
 
     ``LIVE`` runs until it is stopped. ``CATCH_UP`` handles what is there and stops, leaving open
-    windows in the checkpoint. ``BACKLOG`` takes the input to be complete and in any order: it is
-    read as one batch, nothing is late, and every window closes.
+    windows in the checkpoint. ``BACKLOG`` takes the input to be complete and in any order:
+    nothing is late, and every window closes.
     """
 
     LIVE = "live"
@@ -55,7 +64,9 @@ class Job:
     """Where a streaming job reads, writes and keeps its checkpoints.
 
     Tables go to the folder ``output``, and so do messages unless ``brokers`` names a Kafka
-    location. ``batch_limit`` caps the files or Kafka records per batch.
+    location. ``batch_limit`` caps the files or Kafka records per batch. ``source_names`` and
+    ``output_names`` give the names that topics have where they are read and written, if not the
+    library's own.
     """
 
     source: str
@@ -67,13 +78,19 @@ class Job:
     batch_limit: int | None = None
     from_end: bool = False
     limits: Thresholds = DEFAULTS
+    source_names: Mapping[str, str] = field(default_factory=dict)
+    output_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def over_table(cls, spark: SparkSession, data_dir: str, table: str) -> "Job":
         """A job that takes a stored table as its backlog and writes to scratch space."""
         folder = scratch_folder(spark, "job")
-        source = table_path(data_dir, table)
-        return cls(source, f"{folder}/output", f"{folder}/checkpoint", Mode.BACKLOG)
+        locations = table_path(data_dir, table), f"{folder}/output", f"{folder}/checkpoint"
+        return cls(*locations, Mode.BACKLOG, batch_limit=BACKLOG_FILES)
+
+    def unsplit(self) -> "Job":
+        """The job for steps that follow arrival order, which take an unordered backlog at once."""
+        return replace(self, batch_limit=None) if self.mode is Mode.BACKLOG else self
 
     @property
     def message_location(self) -> str:
@@ -84,7 +101,12 @@ class Job:
         """The source as a stream of raw messages. ``reader`` tells a job's readers apart."""
         names = [topic.name if isinstance(topic, Feed) else topic for topic in topics]
         end_mark = f"{self.checkpoint}/start/{reader}" if self.from_end else None
-        return stream_log(spark, self.source, names, self._batch_limit(), end_mark)
+        outside = [self.source_names.get(name, name) for name in names]
+        log = stream_log(spark, self.source, outside, self.batch_limit, end_mark)
+        inside = {theirs: ours for ours, theirs in self.source_names.items()}
+        if namesakes := sorted(self.source_names.keys() - inside.keys()):
+            log = log.where(~F.col("topic").isin(namesakes))
+        return _with_topics_renamed(log, inside)
 
     def records(self, spark: SparkSession, feed: Feed) -> DataFrame:
         """The source, which is the feed's typed table or else its topic, as a stream of records."""
@@ -92,17 +114,50 @@ class Job:
             return decode(self.messages(spark, feed), feed).drop("topic")
         if self.from_end:
             raise ValueError("only a message log can be read from its end")
-        return stream_parquet(spark, self.source, feed.name, self._batch_limit())
+        return stream_parquet(spark, self.source, feed.name, self.batch_limit)
 
-    def allowing(self, records: DataFrame, lateness: int, time: str = "reading_time") -> DataFrame:
-        """Close windows ``lateness`` seconds behind the newest record, unless this is a backlog."""
+    def allowing(
+        self,
+        records: DataFrame,
+        lateness: int,
+        time: str = "reading_time",
+        most_ahead: float | None = None,
+        name: str = "records",
+    ) -> DataFrame:
+        """Close windows ``lateness`` seconds behind the newest record, unless this is a backlog.
+
+        One fast clock would close everybody's windows, so a record timed more than ``most_ahead``
+        after its own arrival is left out; by default that is half the lateness. `dropped_rows`
+        counts both kinds of loss. The inputs of one query need different names.
+        """
         if self.mode is Mode.BACKLOG:
             return records
-        return records.withWatermark(time, f"{lateness} seconds")
+        limit = lateness / 2 if most_ahead is None else most_ahead
+        is_ahead = seconds_between("arrived_at", time) > limit
+        return (
+            records.observe(f"{name} received", F.count_if(is_ahead).alias("timed_ahead"))
+            .where(~is_ahead)
+            .withWatermark(time, f"{lateness} seconds")
+            # No later filter is pushed through an observation, so every record moves the watermark.
+            .observe(f"{name} accepted", F.count("*").alias("rows"))
+        )
+
+    def spooled(self, name: str, records: DataFrame) -> DataFrame:
+        """The input for `write_windows`. Of a backlog, this first copies all of it to Parquet.
+
+        Reading and decoding, which is most of the work, then goes in bounded batches and resumes
+        where it stopped.
+        """
+        if self.mode is not Mode.BACKLOG:
+            return records
+        spark, path = records.sparkSession, f"{self.checkpoint}/spooled/{name}"
+        sink = records.writeStream.format("parquet").option("path", path)
+        wait_for([self._start(spark, f"spooling/{name}", sink, {})])
+        return spark.readStream.schema(records.schema).option("maxFileAge", "36500d").parquet(path)
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """The `BatchWriter` for outgoing messages."""
-        publish(messages, self.message_location, load)
+        publish(_with_topics_renamed(messages, self.output_names), self.message_location, load)
 
     def write(
         self,
@@ -122,62 +177,42 @@ class Job:
         sink = rows.writeStream.foreachBatch(write_batch).outputMode(output_mode)
         return self._start(spark, name, sink, settings or {})
 
-    def write_files(self, table: str, rows: DataFrame, partition_by: str) -> StreamingQuery:
-        """Start a query that appends rows exactly once to a Parquet table of the output folder."""
-        path = table_path(self.output, table)
-        sink = rows.writeStream.format("parquet").partitionBy(partition_by).option("path", path)
-        return self._start(rows.sparkSession, table, sink, {})
-
-    def write_closed(
+    def write_windows(
         self,
         name: str,
-        windows: DataFrame,
+        records: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
         writer: BatchWriter,
         settings: Mapping[str, str] | None = None,
+        output_mode: str = "append",
     ) -> StreamingQuery:
-        """Like `write`, for aggregates whose windows are written once, when they close."""
+        """Like `write`, for the windows that ``summarise`` makes of `spooled` records.
+
+        No window of a backlog can close before its end. So these are summarised then, as a batch
+        that can spill and needs no state.
+        """
         if self.mode is not Mode.BACKLOG:
-            return self.write(name, windows, writer, "append", settings)
+            return self.write(name, summarise(records), writer, output_mode, settings)
 
         def write_all(batch: DataFrame, load: Load) -> None:
             if load.number > 0:
                 raise RuntimeError("the backlog has grown since its windows were closed")
-            writer(batch, load)
+            writer(summarise(batch), load)
 
-        return self.write(name, windows, write_all, "complete", settings)
+        return self.write(name, records, write_all, settings=settings)
 
     def upsert(
-        self, name: str, windows: DataFrame, table: StoredTable, keys: Sequence[str]
+        self, name: str, windows: DataFrame, table: ParquetTable, keys: Sequence[str]
     ) -> StreamingQuery:
         """Like `write`, for aggregates whose changed rows replace those of a table."""
         # A batch without input changes no row; closed windows are freed by the next with input.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if self.mode is Mode.BACKLOG:
+            settings |= STATE_ON_DISK
         return self.write(
             name, windows, lambda changed, _: table.upsert(changed, keys), "update", settings
         )
 
-    def publish_with_carry(
-        self, name: str, rows: DataFrame, carry_schema: str, step: Step
-    ) -> StreamingQuery:
-        """Start a query whose batches build on a small table that each leaves for the next.
-
-        Keyed state would take all of a key's rows through one task. Here
-        ``step(batch, carry, keep)`` is ordinary DataFrame code that can split a busy key. It
-        returns outgoing messages and the next carry, and calls ``keep`` on what both are built
-        from. The carry is saved last, so a batch that is tried again starts from the same one.
-        """
-        carry = StoredTable(rows.sparkSession, f"{self.checkpoint}/{name}/carry", carry_schema)
-
-        def advance(batch: DataFrame, load: Load) -> None:
-            if carry.has_applied(load):
-                return
-            with short_lived_tables(batch.sparkSession) as keep:
-                messages, next_carry = step(batch, carry.read(), keep)
-                self.publish(messages, load)
-                carry.replace(None, next_carry, load)
-
-        return self.write(name, rows, advance)
-
     def _start(
         self, spark: SparkSession, name: str, sink: DataStreamWriter, settings: Mapping[str, str]
     ) -> StreamingQuery:
@@ -190,17 +225,31 @@ class Job:
         with default_settings(spark, settings):
             return sink.start(checkpointLocation=f"{self.checkpoint}/{name}")
 
-    def _batch_limit(self) -> int | None:
-        return None if self.mode is Mode.BACKLOG else self.batch_limit
+
+def dropped_rows(query: StreamingQuery) -> dict[int, Counter]:
+    """For each recent batch that lost any, how many rows were ``late`` and ``timed_ahead``.
+
+    Spark counts late rows after each task has merged those of a window, so there were at least
+    that many records.
+    """
+    losses = {}
+    for batch in query.recentProgress:
+        observed = [metrics.asDict() for metrics in batch.observedMetrics.values()]
+        if lost := +Counter(
+            late=sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+            timed_ahead=sum(metrics.get("timed_ahead", 0) for metrics in observed),
+        ):
+            losses[batch.batchId] = lost
+    return losses
 
 
 def wait_for(queries: Sequence[StreamingQuery], independent: bool = False) -> None:
     """Wait until every query has ended, and raise if one has failed.
 
     A failure stops the other queries, so that the job is noticed and restarted from its
-    checkpoints. ``independent`` queries go on instead.
+    checkpoints. ``independent`` queries go on instead. All `dropped_rows` are logged as warnings.
     """
-    running, failures = list(queries), []
+    running, failures, reported = list(queries), [], {query.id: -1 for query in queries}
     try:
         while running and (independent or not failures):
             query = running.pop(0)
@@ -209,8 +258,19 @@ def wait_for(queries: Sequence[StreamingQuery], independent: bool = False) -> No
                     running.append(query)
             except StreamingQueryException as failure:
                 failures.append(failure)
+            if (last := query.lastProgress) and last.batchId > reported[query.id]:
+                for batch, lost in dropped_rows(query).items():
+                    if reported[query.id] < batch <= last.batchId:
+                        _log.warning("batch %d of query %s dropped %s", batch, query.id, dict(lost))
+                reported[query.id] = last.batchId
     finally:
         for query in queries:
             query.stop()
     if failures:
         raise failures[0]
+
+
+def _with_topics_renamed(messages: DataFrame, names: Mapping[str, str]) -> DataFrame:
+    if not names:
+        return messages
+    return messages.withColumn("topic", F.coalesce(translated(F.col("topic"), names), "topic"))

@@ -1,40 +1,35 @@
 """Tell for each smog alert whether traffic in its zone was just stalling at red lights.
 
-A stream-to-stream join would pair every alert with every recent override of its zone. Here both
-feeds go into one timeline instead, on which running totals answer each alert. An alert waits
-until both feeds have passed its time; an override is kept while an alert can still need it.
+A stream-to-stream join would pair every alert with every recent override of its zone. Here Spark's
+window state only holds the records back, until the watermarks of both feeds have passed a period.
+The period's alerts then come out together with the overrides that they can need, and running totals
+over that timeline answer each alert.
 """
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from civicflow.functions.columns import column_names, holds, present
+from civicflow.functions.columns import column_names, present
 from civicflow.functions.payloads import to_payload
-from civicflow.functions.times import MICROS, MINUTE, timed
+from civicflow.functions.times import MINUTE, seconds_between, timed
 from civicflow.operators.lookback import with_recent
-from civicflow.operators.rows import stacked
 from civicflow.operators.rules import is_aqi_emergency, needs_override
-from civicflow.sources.feeds import AIR, SIGNALS
+from civicflow.sources.feeds import AIR, SIGNALS, Feed
+from civicflow.sources.loads import Load
 from civicflow.sources.messages import message, outgoing, read_payloads
-from civicflow.sources.scratch import Materialize
+from civicflow.sources.scratch import short_lived_tables
 from civicflow.sources.tables import table_path
-from civicflow.streaming.runtime import Job, Mode, wait_for
+from civicflow.streaming.runtime import STATE_ON_DISK, Job, wait_for
 
 CONTEXT_TOPIC = "alerts.smog_context"
-LATE_TOPIC = "alerts.smog_too_late"
 CONTEXT_SCHEMA = (
     "zone_id string, aqi int, reading_time timestamp, overrides bigint, peak_wait_sec int"
 )
 LOOKBACK = 10 * MINUTE
-
-# ``fires`` marks the alerts and overrides; other rows only tell how far their feed has come.
-_TIMELINE_SCHEMA = (
-    "feed string, fires boolean, rec_id bigint, zone_id string, reading_time timestamp, value int"
-)
+PERIOD = 5 * MINUTE
 
 
 def start(
@@ -42,22 +37,27 @@ def start(
 ) -> list[StreamingQuery]:
     """Join the air readings at ``job.source`` with the signal records at ``signals``.
 
-    An alert that comes more than ``lateness_sec`` behind both feeds goes to a topic of its own.
+    An alert is answered once both feeds are ``lateness_sec`` past the end of its period. After a
+    restart, Spark needs a record of each feed to know that.
     """
 
-    def timeline(records: DataFrame, feed: str, fires: Column, value: str) -> DataFrame:
-        marked = {"feed": F.lit(feed), "fires": holds(fires), "value": F.col(value)}
-        return timed(records.withColumns(marked)).select(*column_names(_TIMELINE_SCHEMA))
+    def firing(source: str, feed: Feed, fires: Column, value: str) -> DataFrame:
+        records = timed(replace(job, source=source).records(spark, feed))
+        return (
+            job.allowing(records, lateness_sec, name=feed.name)
+            .where(fires)
+            .withColumns({"is_alert": F.lit(feed is AIR), "value": F.col(value)})
+            .select("is_alert", "rec_id", "zone_id", "reading_time", "value")
+        )
 
-    air, traffic = job.records(spark, AIR), replace(job, source=signals).records(spark, SIGNALS)
-    both = timeline(air, AIR.name, is_aqi_emergency(job.limits), "aqi").union(
-        timeline(traffic, SIGNALS.name, needs_override(job.limits), "avg_wait_sec")
-    )
-    if job.mode is Mode.BACKLOG:
-        both, step = both.where("fires"), _answer_all
-    else:
-        step = partial(_answer_settled, lateness_sec)
-    return [job.publish_with_carry("smog_context", both, _TIMELINE_SCHEMA, step)]
+    def publish_answers(closed: DataFrame, load: Load) -> None:
+        with short_lived_tables(spark) as keep:
+            job.publish(_answers(keep(closed.distinct())), load)
+
+    alerts = firing(job.source, AIR, is_aqi_emergency(job.limits), "aqi")
+    stalling = needs_override(job.limits) & present("zone_id")
+    both = job.spooled("events", alerts.union(firing(signals, SIGNALS, stalling, "avg_wait_sec")))
+    return [job.write_windows("smog_context", both, _by_period, publish_answers, STATE_ON_DISK)]
 
 
 def published_context(spark: SparkSession, output: str) -> DataFrame:
@@ -73,53 +73,27 @@ def smog_congestion_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_context(spark, job.output)
 
 
-def _answer_all(
-    batch: DataFrame, carry: DataFrame, keep: Materialize
-) -> tuple[DataFrame, DataFrame]:
-    timeline = keep(batch)
-    return _answers(timeline.where(_fires_on(AIR.name)), timeline), carry
-
-
-def _answer_settled(
-    lateness: int, batch: DataFrame, carry: DataFrame, keep: Materialize
-) -> tuple[DataFrame, DataFrame]:
-    batch, time, is_alert = keep(batch), F.unix_micros("reading_time"), _fires_on(AIR.name)
-    too_late = is_alert & (time < _settled_before(carry, lateness))
-    timeline = batch.where(~too_late).union(carry)
-    settled = _settled_before(timeline, lateness)
-
-    late = outgoing(
-        batch.where(too_late),
-        message(LATE_TOPIC, to_payload("zone_id", F.col("value").alias("aqi"), "reading_time")),
+def _by_period(events: DataFrame) -> DataFrame:
+    """Each alert once for its own period, and each override for every period that can need it."""
+    window = F.window("reading_time", f"{LOOKBACK + PERIOD} seconds", f"{PERIOD} seconds")
+    in_last_period = seconds_between("reading_time", "window.end") <= PERIOD
+    held = ["is_alert", "rec_id", "zone_id", "value"]
+    return (
+        events.select("*", window)
+        .where(~F.col("is_alert") | in_last_period)
+        .groupBy("window", *held, F.unix_micros("reading_time").alias("micros"))
+        .count()
+        .select(*held, F.timestamp_micros("micros").alias("reading_time"))
     )
-    answers = _answers(timeline.where(is_alert & (time < settled)), timeline)
-    needed_from = F.when(is_alert, settled).otherwise(settled - LOOKBACK * MICROS)
-    still_needed = timeline.where(F.col("fires") & (time >= needed_from))
-    return answers.union(late), stacked(still_needed, _progress(timeline))
 
 
-def _answers(alerts: DataFrame, timeline: DataFrame) -> DataFrame:
-    overrides = timeline.where(_fires_on(SIGNALS.name) & present("zone_id"))
-    alerts = alerts.select("rec_id", "zone_id", "reading_time", F.col("value").alias("aqi"))
+def _answers(events: DataFrame) -> DataFrame:
+    alerts = events.where("is_alert").withColumnRenamed("value", "aqi").drop("is_alert")
+    overrides = events.where(~F.col("is_alert"))
     answered = with_recent(
-        alerts.distinct(), overrides, "zone_id", time="reading_time", value="value", span=LOOKBACK
+        alerts, overrides, "zone_id", time="reading_time", value="value", span=LOOKBACK
     )
     return outgoing(
         answered.withColumnsRenamed({"recent_count": "overrides", "recent_max": "peak_wait_sec"}),
         message(CONTEXT_TOPIC, to_payload(*column_names(CONTEXT_SCHEMA)), key="zone_id"),
     )
-
-
-def _fires_on(feed: str) -> Column:
-    return F.col("fires") & (F.col("feed") == feed)
-
-
-def _progress(timeline: DataFrame) -> DataFrame:
-    latest = timeline.groupBy("feed").agg(F.max("reading_time").alias("reading_time"))
-    return latest.withColumn("fires", F.lit(False))
-
-
-def _settled_before(timeline: DataFrame, lateness: int) -> int:
-    """The time in microseconds before which neither feed is expected to bring anything more."""
-    latest = [row[0] for row in _progress(timeline).select(F.unix_micros("reading_time")).collect()]
-    return min(latest) - lateness * MICROS if len(latest) == 2 else -(2**62)

@@ -6,17 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 from civicflow.functions.times import HOUR, timed, utc_date
 from civicflow.operators.windows import zone_quarter_hours
 from civicflow.sources.feeds import SIGNALS
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.streaming.runtime import Job, wait_for
 
 
-def dashboard_table(spark: SparkSession, output: str) -> StoredTable:
+def dashboard_table(spark: SparkSession, output: str) -> ParquetTable:
     """The dashboard in an output folder."""
     schema = (
         "zone_id string, window_start timestamp, cycles bigint, vehicles bigint, max_wait_sec int, "
         "wait_per_vehicle_sec double, critical_cycles bigint, override_cycles bigint, date date"
     )
-    return StoredTable(spark, f"{output}/zone_traffic", schema, ["date"])
+    return ParquetTable(spark, f"{output}/zone_traffic", schema, ["date"])
 
 
 def start(spark: SparkSession, job: Job, lateness_sec: int = HOUR) -> list[StreamingQuery]:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.times import MINUTE, timed, utc_date
-from civicflow.operators.trips import TRIP_SCHEMA, trip_summaries
+from civicflow.operators.trips import TRIP_KEYS, TRIP_SCHEMA, trip_summaries
 from civicflow.sources.feeds import BUS
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.streaming.runtime import STATE_ON_DISK, Job, wait_for
 
 # Each task merges its own positions into pieces of trips, so that only those are shuffled.
@@ -15,17 +15,21 @@ _MERGE_BEFORE_SHUFFLE = {
 }
 
 
-def trip_table(spark: SparkSession, output: str) -> StoredTable:
+def trip_table(spark: SparkSession, output: str) -> ParquetTable:
     """The finished trips in an output folder, by the date on which they started."""
-    return StoredTable(spark, f"{output}/bus_trips", f"{TRIP_SCHEMA}, date date", ["date"])
+    return ParquetTable(spark, f"{output}/bus_trips", f"{TRIP_SCHEMA}, date date", ["date"])
 
 
 def start(spark: SparkSession, job: Job, lateness_sec: int = 30 * MINUTE) -> list[StreamingQuery]:
     """Keep open trips in Spark's session state and append each when it can grow no more."""
-    positions = job.allowing(timed(job.records(spark, BUS)), lateness_sec)
-    trips = trip_summaries(positions).withColumn("date", utc_date("started_at"))
-    table = trip_table(spark, job.output)
-    return [job.write_closed("trips", trips, table.append, STATE_ON_DISK | _MERGE_BEFORE_SHUFFLE)]
+    records = job.allowing(timed(job.records(spark, BUS)), lateness_sec)
+    needed = records.select(*TRIP_KEYS, "reading_time", "speed_kmh", "occupancy_pct")
+
+    def trips(positions: DataFrame) -> DataFrame:
+        return trip_summaries(positions).withColumn("date", utc_date("started_at"))
+
+    table, settings = trip_table(spark, job.output), STATE_ON_DISK | _MERGE_BEFORE_SHUFFLE
+    return [job.write_windows("trips", job.spooled("trips", needed), trips, table.append, settings)]
 
 
 def bus_trips(spark: SparkSession, data_dir: str) -> DataFrame:

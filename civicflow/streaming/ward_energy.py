@@ -16,12 +16,17 @@ SUMMARY_TOPIC = "ward_energy_summary"
 
 def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
     """Publish a ward's summary whenever it changes, and append it to the history once it closes."""
-    readings = timed(decode(job.messages(spark, METERS), METERS))
-    summaries = energy_summaries(job.allowing(readings, ENERGY_LATENESS))
-    changes = outgoing(summaries, message(SUMMARY_TOPIC, to_payload("*"), key="ward_id"))
+    decoded = job.allowing(timed(decode(job.messages(spark, METERS), METERS)), ENERGY_LATENESS)
+    readings = job.spooled("meters", decoded.select("reading_time", "ward_id", *METERS.measures))
+
+    def changes(records: DataFrame) -> DataFrame:
+        summary = message(SUMMARY_TOPIC, to_payload("*"), key="ward_id")
+        return outgoing(energy_summaries(records), summary)
+
+    history = energy_history(spark, job.output)
     return [
-        job.write("summary_feed", changes, job.publish, "update"),
-        job.write_closed("history", summaries, energy_history(spark, job.output).append),
+        job.write_windows("summary_feed", readings, changes, job.publish, output_mode="update"),
+        job.write_windows("history", readings, energy_summaries, history.append),
     ]
 
 

@@ -11,8 +11,8 @@ from civicflow.functions.times import period_start, utc_date
 from civicflow.operators.meters import final_versions, reading_versions
 from civicflow.operators.windows import QUARTER_HOUR, ward_quarter_hours
 from civicflow.sources.loads import daily_loads
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import scratch_folder, short_lived_tables
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
 _LEDGER_SCHEMA = (
@@ -25,14 +25,14 @@ _SUMMARY_SCHEMA = (
 )
 
 
-def ledger_table(spark: SparkSession, output: str) -> StoredTable:
+def ledger_table(spark: SparkSession, output: str) -> ParquetTable:
     """Every version of every reading in an output folder, by the date of the reading."""
-    return StoredTable(spark, f"{output}/meter_ledger", _LEDGER_SCHEMA, ["date"])
+    return ParquetTable(spark, f"{output}/meter_ledger", _LEDGER_SCHEMA, ["date"])
 
 
-def summary_table(spark: SparkSession, output: str) -> StoredTable:
+def summary_table(spark: SparkSession, output: str) -> ParquetTable:
     """The summaries of the final versions in an output folder, by the date of the window."""
-    return StoredTable(spark, f"{output}/corrected_energy", _SUMMARY_SCHEMA, ["date"])
+    return ParquetTable(spark, f"{output}/corrected_energy", _SUMMARY_SCHEMA, ["date"])
 
 
 def merge_readings(records: DataFrame, output: str) -> None:

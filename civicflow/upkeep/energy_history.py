@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from civicflow.functions.times import timed
 from civicflow.operators.rows import stacked
 from civicflow.operators.windows import ENERGY_SUMMARY_SCHEMA, energy_summaries
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import materialize, scratch_folder
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
 
-def energy_history(spark: SparkSession, output: str) -> StoredTable:
+def energy_history(spark: SparkSession, output: str) -> ParquetTable:
     """The closed summaries in an output folder. A ward has at most 96 of them in a day."""
-    return StoredTable(
+    return ParquetTable(
         spark,
         f"{output}/ward_energy_history",
         ENERGY_SUMMARY_SCHEMA,
@@ -23,29 +23,28 @@ def energy_history(spark: SparkSession, output: str) -> StoredTable:
     )
 
 
-def rebuild(history: StoredTable, readings: DataFrame) -> None:
+def rebuild(history: ParquetTable, readings: DataFrame) -> None:
     """Replace each date and ward that the readings cover; this takes in what came too late."""
     history.overwrite_partitions(energy_summaries(timed(readings)))
 
 
-def compact(history: StoredTable) -> DataFrame:
+def compact(history: ParquetTable) -> DataFrame:
     """Merge the small files of each partition, and report what it holds and in how many files."""
-    before = history.read().select("date", "ward_id", F.input_file_name().alias("old_file"))
+    files = history.read().select("date", "ward_id", F.input_file_name().alias("old_file"))
+    before = materialize(files.distinct())
     history.compact()
     after = history.read().withColumn("new_file", F.input_file_name())
-    report = materialize(
+    return (
         stacked(before, after)
         .groupBy(F.col("date").cast("date").alias("reading_date"), "ward_id")
         .agg(
             F.count("new_file").alias("windows"),
             F.sum("total_kwh_consumed").alias("total_kwh"),
             F.max("peak_voltage").alias("peak_voltage"),
-            F.count_distinct("old_file").alias("files_before"),
+            F.count("old_file").alias("files_before"),
             F.count_distinct("new_file").alias("files_after"),
         )
     )
-    history.reclaim()
-    return report
 
 
 def ward_energy_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,29 +5,44 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present, translated
 from civicflow.functions.times import timed, utc_date
-from civicflow.sources.scratch import scratch_folder
-from civicflow.sources.stored import StoredTable
+from civicflow.sources.loads import Load
+from civicflow.sources.partitioned import ParquetTable
+from civicflow.sources.scratch import cached, scratch_folder
 from civicflow.sources.tables import read_table
 
 # A sketch has at most 2 ** 14 registers, about 16 KB, and a standard error of 0.8 %.
 _SKETCH_BITS = 14
 
 
-def sketch_table(spark: SparkSession, output: str) -> StoredTable:
+def sketch_table(spark: SparkSession, output: str) -> ParquetTable:
     """The daily sketches in an output folder."""
     schema = "ward_id string, reading_date date, readings bigint, meters binary"
-    return StoredTable(spark, f"{output}/meter_sketches", schema, ["reading_date"])
+    return ParquetTable(spark, f"{output}/meter_sketches", schema, ["reading_date"])
 
 
-def store_sketches(table: StoredTable, readings: DataFrame) -> None:
-    """Store a HyperLogLog sketch of each ward's meters for every date that the readings cover."""
+def store_sketches(table: ParquetTable, readings: DataFrame) -> None:
+    """Merge a load of readings into the HyperLogLog sketches of their wards and dates.
+
+    The same load given again changes nothing. Loads that only overlap count shared readings twice.
+    """
+    usable = readings.where(present("meter_id", "ward_id"))
+    load = Load.of(usable.select("rec_id", "meter_id", "ward_id", "event_time"))
+    if table.has_applied(load):
+        return
     # Sketches skip empty text, but an empty id is a meter too, so ids go in as hashes.
     meters = F.hll_sketch_agg(F.xxhash64("meter_id"), _SKETCH_BITS)
-    table.overwrite_partitions(
-        timed(readings.where(present("meter_id", "ward_id")))
+    with cached(
+        timed(usable)
         .groupBy("ward_id", utc_date("reading_time").alias("reading_date"))
         .agg(F.count("*").alias("readings"), meters.alias("meters"))
-    )
+    ) as new:
+        dates = table.partitions_of(new)
+        merged = (
+            new.unionByName(table.read(dates))
+            .groupBy("ward_id", "reading_date")
+            .agg(F.sum("readings").alias("readings"), F.hll_union_agg("meters").alias("meters"))
+        )
+        table.replace(dates, merged, load)
 
 
 def meter_counts(sketches: DataFrame) -> DataFrame:

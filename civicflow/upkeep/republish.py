@@ -5,8 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.functions.payloads import to_compact_payload
 from civicflow.operators.rows import without_replays
-from civicflow.sources.feeds import AIR, Feed
+from civicflow.sources.feeds import AIR, Feed, payload_name
 from civicflow.sources.loads import Load
 from civicflow.sources.messages import message, outgoing, publish, read_topic
 from civicflow.sources.scratch import scratch_folder
@@ -16,7 +17,11 @@ from civicflow.sources.tables import read_table
 def republish(records: DataFrame, feed: Feed, location: str) -> None:
     """Send each stored record once as its device would: as JSON, keyed by the device."""
     distinct = without_replays(records, *feed.columns)
-    messages = outgoing(distinct, message(feed.name, feed.payload(), key=feed.device))
+    payload = to_compact_payload(
+        {payload_name(name): F.col(name) for name in feed.columns},
+        doubles=[name for name, kind in feed.columns.items() if kind == "double"],
+    )
+    messages = outgoing(distinct, message(feed.name, payload, key=feed.device))
     publish(messages, location, Load(writer=uuid.uuid4().hex, number=0))
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.times import utc_date
 from civicflow.operators.rows import stacked
+from civicflow.sources.loads import Load
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import materialize, scratch_folder
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import SCHEMAS, read_table
 
 # Days for which each topic's messages are kept. Other topics never expire.
@@ -26,31 +27,33 @@ RETENTION_DAYS = {
 }
 
 
-def message_store(spark: SparkSession, root: str) -> StoredTable:
+def message_store(spark: SparkSession, root: str) -> ParquetTable:
     """An archive of the raw log, laid out so that expiry mostly drops whole partitions."""
     schema = f"{SCHEMAS['feed_messages']}, arrival_date date"
-    return StoredTable(spark, root, schema, ["topic", "arrival_date"], free_text=["topic"])
+    return ParquetTable(spark, root, schema, ["topic", "arrival_date"], free_text=["topic"])
 
 
-def archive(store: StoredTable, messages: DataFrame) -> None:
-    """Add raw messages to the store."""
-    store.append(messages.withColumn("arrival_date", utc_date("arrived_at")))
+def archive(store: ParquetTable, messages: DataFrame) -> None:
+    """Add raw messages to the store, unless these very messages were added before."""
+    load = Load.of(messages.select("topic", "msg_id", "arrived_at"))
+    if not store.has_applied(load):
+        store.append(messages.withColumn("arrival_date", utc_date("arrived_at")), load)
 
 
 def expire(
-    store: StoredTable, now: datetime, retention_days: Mapping[str, float] = RETENTION_DAYS
+    store: ParquetTable, now: datetime, retention_days: Mapping[str, float] = RETENTION_DAYS
 ) -> DataFrame:
     """Remove what is older than its topic's retention; report per topic and date what stayed.
 
-    Only the one partition per topic that the limit cuts through is rewritten. All of it takes
-    effect in one step, so an interrupted run changes nothing and can simply be repeated.
+    Only the one partition per topic that the limit cuts through is rewritten. An interrupted run
+    can simply be repeated. Files of earlier runs leave the table but not the disk: see
+    `ParquetTable.set_aside`.
     """
     expired = _is_expired(now, retention_days)
     report = materialize(_expiry_report(store.read(), expired))
     affected = report.where(F.col("expired") > 0)
     cut_through = store.partitions_of(affected.where(F.col("kept") > 0))
     store.replace(store.partitions_of(affected), store.read(cut_through).where(~expired))
-    store.reclaim()
     return report
 
 

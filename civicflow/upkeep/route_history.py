@@ -1,7 +1,5 @@
 """Maintain the history of which route each bus was serving when."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,10 @@ from civicflow.functions.columns import present
 from civicflow.functions.times import utc_date
 from civicflow.operators.rows import stacked
 from civicflow.operators.sequences import Timelines
+from civicflow.sources.feeds import ARRIVAL_ORDER
 from civicflow.sources.loads import Load, daily_loads
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import materialize, scratch_folder
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
 _OPEN = "open"
@@ -19,23 +18,30 @@ _OPEN_PARTITION = [f"closed_on={_OPEN}"]
 _ORDER = ("valid_from", "rec_id")
 
 
-def assignment_table(spark: SparkSession, output: str) -> StoredTable:
+def assignment_table(spark: SparkSession, output: str) -> ParquetTable:
     """The history in an output folder. Closed versions lie apart and are never rewritten."""
     schema = (
         "bus_id string, version_no int, route_id string, valid_from timestamp, "
-        "valid_to timestamp, positions bigint, closed_on string"
+        "valid_to timestamp, positions bigint, last struct<arrived_at timestamp, rec_id bigint>, "
+        "closed_on string"
     )
-    return StoredTable(spark, f"{output}/bus_route_history", schema, ["closed_on"])
+    return ParquetTable(spark, f"{output}/bus_route_history", schema, ["closed_on"])
+
 
+def apply_positions(table: ParquetTable, positions: DataFrame) -> None:
+    """Merge a load of positions, such as a day's or part of one; a repeated load is ignored.
 
-def apply_day(table: StoredTable, day: date, positions: DataFrame) -> None:
-    """Merge the positions that arrived on a day. Days go in order; a repeated one is ignored."""
-    load = Load(writer=day.isoformat(), number=0)
+    Each bus's positions must have arrived after those that the history already holds of it.
+    """
+    reports = positions.where(present("bus_id", "route_id"))
+    load = Load.of(reports.select("bus_id", "route_id", *ARRIVAL_ORDER))
     if table.has_applied(load):
         return
-    if any(applied > load.writer for applied in table.writers()):
-        raise ValueError(f"the history already holds days after {day}")
-    versions = next_versions(table.read(_OPEN_PARTITION), positions)
+    current = table.read(_OPEN_PARTITION)
+    firsts = reports.groupBy("bus_id").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
+    if early := firsts.join(current, "bus_id").where(F.col("first") <= F.col("last")).first():
+        raise ValueError(f"the history already holds later positions of bus {early.bus_id}")
+    versions = next_versions(current, reports)
     closed_on = F.coalesce(utc_date("valid_to").cast("string"), F.lit(_OPEN))
     table.replace(_OPEN_PARTITION, versions.withColumn("closed_on", closed_on), load)
 
@@ -46,6 +52,7 @@ def next_versions(current: DataFrame, positions: DataFrame) -> DataFrame:
         *("bus_id", "route_id", "rec_id"),
         F.col("arrived_at").alias("valid_from"),
         F.lit(1).alias("positions"),
+        F.struct(*ARRIVAL_ORDER).alias("last"),
     )
     timeline = stacked(reports, current.drop("valid_to", "closed_on"))
     buses = Timelines(timeline, ["bus_id"], _ORDER)
@@ -54,6 +61,7 @@ def next_versions(current: DataFrame, positions: DataFrame) -> DataFrame:
         .groupBy("bus_id", "route_id", *(F.col("run_first")[name].alias(name) for name in _ORDER))
         .agg(
             F.sum("positions").alias("positions"),
+            F.max("last").alias("last"),
             # A current version brings its number along, and every later run adds one to it.
             F.coalesce(F.max("version_no"), F.lit(1)).alias("version_no"),
         )
@@ -67,6 +75,6 @@ def bus_route_history(spark: SparkSession, data_dir: str) -> DataFrame:
     table = assignment_table(spark, scratch_folder(spark, "assignments"))
     positions = read_table(spark, data_dir, "bus_gps")
     reports = positions.select("rec_id", "bus_id", "route_id", "arrived_at")
-    for day, arrivals in daily_loads(reports, "arrived_at"):
-        apply_day(table, day, arrivals)
-    return table.read().drop("closed_on")
+    for _, arrivals in daily_loads(reports, "arrived_at"):
+        apply_positions(table, arrivals)
+    return table.read().drop("last", "closed_on")

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators.schedule import ENTRY_ORDER, current_schedule
 from civicflow.sources.loads import daily_loads
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import scratch_folder
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table
 
 
-def schedule_table(spark: SparkSession, output: str) -> StoredTable:
+def schedule_table(spark: SparkSession, output: str) -> ParquetTable:
     """The schedule in an output folder, one row per route."""
     schema = (
         "route_id string, route_name string, scheduled_arrival_time string, terminal string, "
         "loaded_at timestamp, entry_id bigint"
     )
-    return StoredTable(spark, f"{output}/route_schedule", schema)
+    return ParquetTable(spark, f"{output}/route_schedule", schema)
 
 
-def apply_entries(table: StoredTable, entries: DataFrame) -> None:
+def apply_entries(table: ParquetTable, entries: DataFrame) -> None:
     """Upsert a load. The latest entry always wins, so loads may repeat or come out of order."""
     table.upsert(current_schedule(entries), ["route_id"], ENTRY_ORDER)
 

@@ -10,7 +10,7 @@ from datetime import timedelta, timezone
 from functools import cache
 
 from civicflow.sources.feeds import AIR, BUS, METERS, SIGNALS, Feed
-from tests.records import air, cycle, entry, meter, position, raw, sent
+from tests.records import air, cycle, entry, meter, planned, position, raw, sent
 
 ODD_TEXT = (
     *(None, "", " ", "r1", "Z1 ", "Ｗ１", "x" * 2000, "12", "true", "null", "a/b=c%", ".."),
@@ -60,6 +60,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     return tables | {
         "feed_messages": _log(chance, log, ids),
         "route_schedule": _entries(chance),
+        "trip_schedule": _planned_trips(chance, tables[BUS.name]),
         "zone_profile": _profiles(),
     }
 
@@ -164,6 +165,16 @@ def _entries(chance: random.Random) -> list[dict]:
     ]
 
 
+def _planned_trips(chance: random.Random, positions: list[dict]) -> list[dict]:
+    trips = []
+    for end in chance.sample(positions, 80):
+        leaves = chance.choice((-900, -900, -600, 0))
+        place = {"terminal_lat": end["lat"], "terminal_lon": end["lon"]}
+        names = {name: end[name] for name in ("bus_id", "route_id")}
+        trips.append(planned(leaves, leaves + chance.choice((-60, 600, 1800)), **place, **names))
+    return [*trips, trips[0] | {"trip_id": -1}, planned(0, 600, scheduled_arrival=None)]
+
+
 def _profiles() -> list[dict]:
     names = ("zone_id", "zone_name", "population", "number_schools")
     profiles = [

@@ -61,6 +61,13 @@ def entry(seconds: float, **values: object) -> dict:
     return usual | {"entry_id": next(_ids), "terminal": "North", "loaded_at": at(seconds)} | values
 
 
+def planned(leaves: float, due: float, **values: object) -> dict:
+    """A trip of the timetable."""
+    usual = {"trip_id": next(_ids), "route_id": "R1", "bus_id": "B1", "terminal": "North"}
+    times = {"scheduled_departure": at(leaves), "scheduled_arrival": at(due)}
+    return usual | times | {"terminal_lat": 18.6, "terminal_lon": 73.5} | values
+
+
 def raw(topic: str, payload: bytes | None, seconds: float = 0, **values: object) -> dict:
     """A message of the raw log."""
     number = next(_ids)

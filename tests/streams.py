@@ -1,7 +1,9 @@
 """Feeding streaming jobs by hand and looking at what they published."""
 
 import json
+import random
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -41,6 +43,12 @@ class Stream:
         wait_for(queries)
         return queries
 
+    def finish(self, *records: dict) -> None:
+        """Like `run`, but these records end the input."""
+        self.job = replace(self.job, mode=Mode.BACKLOG)
+        self.add(records)
+        self.run()
+
     def run_and_fail(self, *records: dict, batch: int = 0) -> None:
         """Like `run`, but from ``batch`` on each query fails between writing and committing."""
         write = Job.write
@@ -74,11 +82,13 @@ class Stream:
         return sorted(found, key=repr)
 
 
-def in_portions(records: Sequence[dict], portions: int) -> list[list[dict]]:
-    """Records or raw messages in their order of arrival, cut into even portions."""
+def in_portions(records: Sequence[dict], portions: int, disorder_sec: int = 0) -> list[list[dict]]:
+    """Records or raw messages in even portions, by arrival, but each up to so much too late."""
+    chance = random.Random(0)
 
     def arrival(record: dict) -> tuple:
-        return record["arrived_at"], record.get("rec_id", record.get("msg_id"))
+        time = record["arrived_at"].timestamp() + chance.uniform(0, disorder_sec)
+        return time, record.get("rec_id", record.get("msg_id"))
 
     ordered, size = sorted(records, key=arrival), -(-len(records) // portions)
     return [ordered[first : first + size] for first in range(0, len(ordered), size)]

@@ -46,9 +46,10 @@ def test_every_stream_takes_its_three_locations(job: str, capsys: pytest.Capture
 def test_streams_take_limits_and_options_of_their_own(spark: SparkSession, data: str, output: str):
     places = {"source": table_path(data, "feed_messages"), "output": output}
     shared = places | {"checkpoint": f"{output}-checkpoint", "mode": "catch-up"}
-    run("stream sla_processor", limit="emergency_aqi=200", **shared)
+    renamed = "--write-topic alerts.incidents=smog"
+    run(f"stream sla_processor {renamed}", limit="emergency_aqi=200", **shared)
     run("stream route_enrichment", schedule=table_path(data, "route_schedule"), **shared)
-    for topic in ("alerts.incidents", "transit.enriched_gps"):
+    for topic in ("smog", "transit.enriched_gps"):
         assert read_topic(spark, output, topic).count() == 1
 
 
@@ -67,6 +68,7 @@ def test_a_report_is_shown_or_written(
         ("load-schedule", "route_schedule", "route_schedule"),
         ("rebuild-energy", "smart_meters", "ward_energy_history"),
         ("merge-corrections", "smart_meters", "corrected_energy"),
+        ("fill-gaps", "smart_meters", "meter_series"),
         ("sketch-meters", "smart_meters", "meter_sketches"),
         ("merge-routes", "bus_gps", "bus_route_history"),
     ],
@@ -87,7 +89,8 @@ def test_a_table_is_compacted(
         run("merge-corrections", source=table_path(data, "smart_meters"), output=output)
     run("compact meter_ledger", output=output)
     assert len(corrections.ledger_table(spark, output).read().inputFiles()) == 1
-    assert capsys.readouterr().out.count("no longer used") == 2
+    assert "No space was freed yet" in capsys.readouterr().out
+    assert len(list(Path(output, "meter_ledger/_replaced").glob("*.parquet"))) == 2
 
 
 def test_an_archive_expires_by_the_given_time_and_periods(
@@ -96,7 +99,8 @@ def test_an_archive_expires_by_the_given_time_and_periods(
     run("archive", source=table_path(data, "feed_messages"), output=output)
     run("expire --keep bus_gps=9 --keep air_quality=2", store=output, now="2025-10-05T00:00Z")
     assert retention.message_store(spark, output).read().select("topic").collect() == [("bus_gps",)]
-    assert "topic=air_quality/arrival_date=2025-10-01" in capsys.readouterr().out
+    assert spark.read.parquet(output).count() == 1
+    assert f"No space was freed yet: deleting {output}/_replaced" in capsys.readouterr().out
 
 
 def test_a_feed_is_republished(spark: SparkSession, data: str, output: str):

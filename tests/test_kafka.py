@@ -32,7 +32,8 @@ def stand_in(records: list[tuple], folder: Path) -> type[DataSource]:
 
     class Writer(DataSourceWriter):
         def write(self, rows: Iterable[Row]) -> WriterCommitMessage:
-            (folder / f"task-{uuid.uuid4()}").write_text(json.dumps([r.asDict() for r in rows]))
+            sent = json.dumps([row.asDict() for row in rows], default=lambda raw: raw.decode())
+            (folder / f"task-{uuid.uuid4()}").write_text(sent)
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -56,6 +57,7 @@ def test_a_route_is_sent_in_order_by_one_producer(
     spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
 ):
     messages = [sent(BUS, position(n, route_id=f"R{n % 2}", speed_kmh=n)) for n in range(60)]
+    messages.append(sent(BUS, position(600)))
     records = [
         (b"B1", message["payload"], "in.bus_gps", n % 3, n // 3, message["arrived_at"])
         for n, message in enumerate(messages)
@@ -75,6 +77,9 @@ def test_a_route_is_sent_in_order_by_one_producer(
 
     tasks = [json.loads(path.read_text()) for path in tmp_path.glob("task-*")]
     assert {record["topic"] for task in tasks for record in task} == {"out.bus_gps"}
+    headers = [dict(record["headers"]) for task in tasks for record in task]
+    assert len({marks["msg_id"] for marks in headers}) == 60
+    assert len({marks["load"] for marks in headers}) == 1
     for route in (0, 1):
         shares = [[one for one in task if one["key"] == f"R{route}"] for task in tasks]
         (share,) = filter(None, shares)

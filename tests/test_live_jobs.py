@@ -20,9 +20,11 @@ from civicflow.streaming import (
     dead_letter,
     energy_dashboard,
     health_advisory,
+    incident_engine,
     landing,
     outage_watch,
     position_recovery,
+    relay,
     route_enrichment,
     signal_priority,
     sla_processor,
@@ -31,7 +33,7 @@ from civicflow.streaming import (
     trip_log,
     ward_energy,
 )
-from civicflow.streaming.runtime import Job, Mode, wait_for
+from civicflow.streaming.runtime import Job, Mode, dropped_rows, wait_for
 from civicflow.thresholds import Thresholds
 from civicflow.upkeep.energy_history import energy_history
 from civicflow.upkeep.schedule import apply_entries, schedule_table
@@ -170,13 +172,47 @@ def test_alerts_go_out_at_once_and_commands_when_the_minute_closes(
     assert stream.values(sla_processor.LOCATION_TOPIC, "speed") == [(3,)]
     assert stream.published(congestion_control.COMMAND_TOPIC) == []
 
-    stream.run(sent(BUS, position(59, lon=73.465, speed_kmh=8)), sent(BUS, position(90)))
+    stream.run(sent(BUS, position(59, lon=73.465, speed_kmh=8)), sent(BUS, position(135)))
     ((_, command),) = stream.published(congestion_control.COMMAND_TOPIC)
     assert is_just_now(command["timestamp"])
     assert (command["zone_id"], command["action"]) == ("ZONE-18.5-73.46", "EXTEND_GREEN_PHASE")
     assert command["reason"] == "Congestion detected (Avg speed: 5.5 km/h)"
 
 
+def test_fast_clocks_cost_no_other_bus_a_position(
+    spark: SparkSession, tmp_path: Path, caplog: pytest.LogCaptureFixture
+):
+    stream = Stream(spark, tmp_path, LOG, congestion_control.start)
+    ahead = [position(58 + lead, arrived_at=at(58), lat=18.9) for lead in (45, 70 * 365 * 86_400)]
+    _, commands = stream.run(*(sent(BUS, one) for one in (position(5, speed_kmh=2), *ahead)))
+    assert dropped_rows(commands) == {0: {"timed_ahead": 1}}
+    stream.run(sent(BUS, position(59, speed_kmh=12)), sent(BUS, position(600)))
+    assert stream.values(congestion_control.COMMAND_TOPIC, "positions", "avg_speed") == [(2, 7.0)]
+    stream.run(sent(BUS, position(6, arrived_at=at(601))))
+    assert "dropped {'timed_ahead': 1}" in caplog.text and "dropped {'late': 1}" in caplog.text
+
+
+def test_congestion_control_reads_relayed_feeds(spark: SparkSession, tmp_path: Path):
+    names = relay.CONTROLLER_NAMES
+    stream = Stream(spark, tmp_path, LOG, relay.start, output_names=names)
+    stream.run(sent(AIR, air(0, pm25=200.0)), sent(BUS, position(0)), sent(METERS, meter(0)))
+    locations = f"{stream.job.output}/*/*", str(tmp_path / "control"), stream.job.checkpoint
+    control = Job(*locations, Mode.CATCH_UP, source_names=names)
+    wait_for(congestion_control.start(spark, control))
+    found = congestion_control.published_controls(spark, control.output)
+    assert rows(found.select("entity_id")) == [("B1",), ("S1",)]
+
+
+def test_incidents_wait_for_stragglers_but_emergencies_do_not(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, LOG, incident_engine.start)
+    jams = [sent(SIGNALS, cycle(seconds, avg_wait_sec=200)) for seconds in (0, 60, 120)]
+    stream.run(*jams, sent(AIR, air(120, aqi=400)))
+    assert stream.values(incident_engine.INCIDENT_TOPIC, "incident_type") == [("AQI_EMERGENCY",)]
+    stream.finish(sent(SIGNALS, cycle(119)), sent(SIGNALS, cycle(1, junction_id="J2")))
+    assert stream.values(incident_engine.INCIDENT_TOPIC, "incident_type") == [("AQI_EMERGENCY",)]
+    assert stream.values(incident_engine.LATE_TOPIC, "junction_id") == [("J2",)]
+
+
 def test_swapped_coordinates_are_recovered_once_with_all_other_fields(
     spark: SparkSession, tmp_path: Path
 ):
@@ -215,6 +251,14 @@ def test_a_running_enrichment_picks_up_new_schedule_loads(spark: SparkSession, t
     assert stream.values(route_enrichment.UNSCHEDULED_TOPIC, "route_id") == [("R2",)]
 
 
+def test_enrichment_takes_its_schedule_from_csv(spark: SparkSession, tmp_path: Path):
+    schedule = tmp_path / "routes.csv"
+    schedule.write_text("route_id,route_name,scheduled_arrival_time,terminal\nR1,Ring,,West\n")
+    stream = Stream(spark, tmp_path, LOG, partial(route_enrichment.start, schedule=str(schedule)))
+    stream.run(sent(BUS, position(0)))
+    assert stream.values(route_enrichment.ENRICHED_TOPIC, "terminal") == [("West",)]
+
+
 def test_control_goes_on_while_analytics_is_stopped(spark: SparkSession, tmp_path: Path):
     live = {"mode": Mode.LIVE, "interval_sec": 0, "from_end": True}
     stream = Stream(spark, tmp_path, LOG, signal_priority.start, **live)
@@ -227,7 +271,7 @@ def test_control_goes_on_while_analytics_is_stopped(spark: SparkSession, tmp_pat
     try:
         analytics.processAllAvailable()
         analytics.stop()
-        stream.add(sent(SIGNALS, cycle(60, avg_wait_sec=wait)) for wait in (75, 76))
+        stream.add(sent(SIGNALS, cycle(0, avg_wait_sec=wait)) for wait in (75, 76))
         control.processAllAvailable()
         assert (waits("control"), waits("analytics")) == ([(76,)], [])
         analytics = signal_priority.start_analytics(spark, stream.job)
@@ -302,7 +346,9 @@ def test_the_traffic_dashboard_updates_a_window_in_place(spark: SparkSession, tm
     assert rows(figures) == [("Z1", 1, 30.0), (None, 2, 40.0)]
 
 
-def test_a_smog_alert_waits_for_the_slower_feed(spark: SparkSession, tmp_path: Path):
+def test_a_smog_alert_waits_for_the_slower_feed(
+    spark: SparkSession, tmp_path: Path, caplog: pytest.LogCaptureFixture
+):
     signals = Stream(spark, tmp_path, SIGNALS.name, smog_context.start)
     start = partial(smog_context.start, signals=signals.job.source, lateness_sec=60)
     stream = Stream(spark, tmp_path, AIR.name, start)
@@ -315,9 +361,9 @@ def test_a_smog_alert_waits_for_the_slower_feed(spark: SparkSession, tmp_path: P
     alert = air(600, aqi=301)
     too_early, first, last = (cycle(time, avg_wait_sec=700 - time) for time in (-1, 0, 600))
     assert answers_after([too_early, first], alert, air(5000)) == []
-    assert answers_after([last, cycle(5000)], alert) == [(301, 2, 700)]
+    assert answers_after([last, cycle(5000)], alert, air(5001)) == [(301, 2, 700)]
     assert answers_after([], air(700, aqi=400)) == [(301, 2, 700)]
-    assert stream.values(smog_context.LATE_TOPIC, "aqi") == [(400,)]
+    assert "dropped {'late': 1}" in caplog.text
 
 
 def test_reports_run_on_landed_tables(spark: SparkSession, tmp_path: Path):

@@ -1,5 +1,6 @@
 """Jobs that are fed in portions, stopped, and made to repeat a batch must end as one pass would."""
 
+import os
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -9,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from civicflow.sources.feeds import BUS, METERS
+from civicflow.sources.files import Workspace
 from civicflow.sources.messages import read_payloads
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table, table_path
 from civicflow.streaming import (
     active_devices,
@@ -24,12 +25,14 @@ from civicflow.streaming import (
     landing,
     ordered_delivery,
     outage_watch,
+    relay,
     route_enrichment,
     signal_priority,
     sla_processor,
     trip_log,
     ward_energy,
 )
+from civicflow.streaming.runtime import Mode
 from civicflow.upkeep.energy_history import energy_history
 from tests.compare import assert_same, rows, stated_result
 from tests.odd_city import odd_tables
@@ -55,8 +58,24 @@ def rough_run(spark: SparkSession, tmp_path: Path, tiny_slices: None) -> RoughRu
     return run
 
 
-def test_incident_engine(spark: SparkSession, rough_run: RoughRun, odd_city: str):
-    output = rough_run(LOG, incident_engine.start).job.output
+@pytest.fixture
+def jumbled_run(spark: SparkSession, tmp_path: Path, tiny_slices: None) -> RoughRun:
+    """Like `rough_run`, with parts that overlap by as much as the job is told to wait."""
+
+    def run(table: str, start: Callable) -> Stream:
+        stream = Stream(spark, tmp_path, table, partial(start, hold_sec=400))
+        first, second, third = in_portions(odd_tables()[table], 3, disorder_sec=400)
+        stream.run(*first)
+        stream.run_and_fail(*second)
+        stream.run()
+        stream.finish(*third)
+        return stream
+
+    return run
+
+
+def test_incident_engine(spark: SparkSession, jumbled_run: RoughRun, odd_city: str):
+    output = jumbled_run(LOG, incident_engine.start).job.output
     found = incident_engine.published_incidents(spark, output)
     assert found.select("incident_type").distinct().count() == 3
     assert_same(found, stated_result(incident_engine.incident_engine_job, odd_city))
@@ -71,11 +90,12 @@ def test_incident_engine_that_fails_between_publishing_and_saving_its_carry(
     stream = Stream(spark, tmp_path, LOG, incident_engine.start)
     first, second = in_portions(odd_tables()[LOG], 2)
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "replace", fail)
+        patch.setattr(Workspace, "write_text", fail)
         with pytest.raises(StreamingQueryException, match="lost the carry"):
             stream.run(*first)
     assert stream.published(incident_engine.INCIDENT_TOPIC)
-    stream.run(*second)
+    stream.run()
+    stream.finish(*second)
     found = incident_engine.published_incidents(spark, stream.job.output)
     assert_same(found, stated_result(incident_engine.incident_engine_job, odd_city))
 
@@ -114,8 +134,8 @@ def test_air_delivery_even_if_all_is_sent_again(
     assert all(key == payload["sensor_id"] for key, payload in stream.published("air_quality"))
 
 
-def test_ordered_delivery(spark: SparkSession, rough_run: RoughRun, odd_city: str):
-    stream = rough_run("bus_gps", ordered_delivery.start)
+def test_ordered_delivery(spark: SparkSession, jumbled_run: RoughRun, odd_city: str):
+    stream = jumbled_run("bus_gps", ordered_delivery.start)
     found = ordered_delivery.delivered_positions(spark, stream.job.output)
     assert_same(found, stated_result(ordered_delivery.route_ordered_delivery_job, odd_city))
     last_read: dict[str | None, int] = {}
@@ -124,8 +144,8 @@ def test_ordered_delivery(spark: SparkSession, rough_run: RoughRun, odd_city: st
         last_read[key] = payload["seq_no"]
 
 
-def test_alert_suppression(spark: SparkSession, rough_run: RoughRun, odd_city: str):
-    stream = rough_run("air_quality", alert_suppression.start)
+def test_alert_suppression(spark: SparkSession, jumbled_run: RoughRun, odd_city: str):
+    stream = jumbled_run("air_quality", alert_suppression.start)
     stream.run(*odd_tables()["air_quality"])
     found = alert_suppression.published_notices(spark, stream.job.output)
     assert_same(found, stated_result(alert_suppression.smog_alert_suppression, odd_city))
@@ -136,7 +156,7 @@ def test_fleet_map_even_if_old_positions_come_again(
 ):
     stream = rough_run("bus_gps", fleet_map.start)
     stream.run(*in_portions(odd_tables()["bus_gps"], 3)[0])
-    found = fleet_map.fleet_table(spark, stream.job.output).read()
+    found = fleet_map.fleet_table(spark, stream.job.output).read().drop("route_group")
     assert_same(found, stated_result(fleet_map.fleet_latest_upsert, odd_city))
 
 
@@ -151,16 +171,41 @@ def test_active_devices(spark: SparkSession, rough_run: RoughRun, odd_city: str)
     assert_same(table.read().drop("date"), active_devices.active_devices_approx(spark, odd_city))
 
 
-def test_landing(spark: SparkSession, tmp_path: Path, odd_city: str):
-    stream = Stream(spark, tmp_path, LOG, landing.start)
-    for portion in in_portions(odd_tables()[LOG], 2):
-        stream.run(*portion)
+def test_landing(spark: SparkSession, rough_run: RoughRun, odd_city: str):
+    stream = rough_run(LOG, landing.start)
     found = landing.landing_counts(spark, stream.job.output)
     assert_same(found, stated_result(landing.feed_landing, odd_city))
-    rejected = landing.quarantined(spark, stream.job.output).drop("outcome")
+    rejected = landing.quarantine_table(spark, stream.job.output).read().drop("outcome")
     assert rejected.exceptAll(read_table(spark, odd_city, LOG)).isEmpty()
 
 
+def test_relay(spark: SparkSession, tmp_path: Path, odd_city: str):
+    stream = Stream(spark, tmp_path, LOG, relay.start, output_names=relay.CONTROLLER_NAMES)
+    first, second = in_portions(odd_tables()[LOG], 2)
+    stream.run_and_fail(*first)
+    stream.run(*second)
+    found = relay.relayed_messages(spark, stream.job)
+    assert_same(found, stated_result(relay.topic_relay_job, odd_city))
+
+
+def test_a_backlog_resumes_after_the_batches_that_it_has_read(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, BUS.name, trip_log.start, mode=Mode.BACKLOG, batch_limit=1)
+    for seconds in ((90_000, 0), (600,)):
+        stream.add(map(position, seconds))
+    first, second = sorted(Path(stream.job.source).iterdir())
+    content = second.read_bytes()
+    # Made-up damage: first to the file that is read last, then to the one already read.
+    second.write_bytes(bytes(len(content)))
+    os.utime(first, (1, 1))
+    with pytest.raises(StreamingQueryException):
+        stream.run()
+    second.write_bytes(content)
+    first.write_bytes(b"no longer readable")
+    stream.run()
+    trips = trip_log.trip_table(spark, stream.job.output).read()
+    assert rows(trips.select("positions")) == [(1,), (2,)]
+
+
 def test_an_energy_window_closed_by_a_failed_batch(spark: SparkSession, tmp_path: Path):
     stream = Stream(spark, tmp_path, LOG, ward_energy.start)
     stream.run_and_fail(sent(METERS, meter(0)), sent(METERS, meter(3600)), batch=1)

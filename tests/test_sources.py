@@ -8,12 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.sources import stored
+from civicflow.sources import partitioned
 from civicflow.sources.files import Workspace
 from civicflow.sources.loads import Load
 from civicflow.sources.messages import message, outgoing, publish, read_topic
+from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import materialize, short_lived_tables
-from civicflow.sources.stored import StoredTable
 from civicflow.sources.tables import read_table, read_zone_profile_csv, write_zone_profile_csv
 from tests.compare import assert_same, rows
 from tests.odd_city import ODD_TEXT
@@ -22,8 +22,8 @@ SCHEMA = "day date, name string, amount int"
 MONDAY, TUESDAY = date(2025, 9, 29), date(2025, 9, 30)
 
 
-def open_table(spark: SparkSession, folder: Path) -> StoredTable:
-    return StoredTable(spark, str(folder), SCHEMA, ["day", "name"], free_text=["name"])
+def open_table(spark: SparkSession, folder: Path) -> ParquetTable:
+    return ParquetTable(spark, str(folder), SCHEMA, ["day", "name"], free_text=["name"])
 
 
 def amounts(spark: SparkSession, *values: tuple) -> DataFrame:
@@ -54,7 +54,7 @@ def test_a_filter_on_a_partition_column_prunes_folders(
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(
     spark: SparkSession, tmp_path: Path
 ):
-    table = StoredTable(spark, str(tmp_path), SCHEMA, ["day"])
+    table = ParquetTable(spark, str(tmp_path), SCHEMA, ["day"])
     table.append(amounts(spark, (MONDAY, "a", 1), (TUESDAY, "a", 5), (TUESDAY, None, 5)))
     untouched = table.read(["day=2025-09-29"]).inputFiles()
     changes = amounts(spark, (TUESDAY, "a", 4), (TUESDAY, None, 6), (None, "b", 7))
@@ -84,7 +84,7 @@ def test_compaction_that_would_change_rows_is_refused(
     for _ in range(3):
         table.append(amounts(spark, (MONDAY, "a", 1)))
     with monkeypatch.context() as patch:
-        patch.setattr(stored, "gathered_by", lambda written, _: written.distinct())
+        patch.setattr(partitioned, "gathered_by", lambda written, _: written.distinct())
         with pytest.raises(RuntimeError, match="would change its rows"):
             table.compact()
     assert (table.read().count(), len(table.read().inputFiles())) == (3, 3)
@@ -98,22 +98,17 @@ def test_a_run_frees_only_what_it_wrote_itself(spark: SparkSession, tmp_path: Pa
     table = open_table(spark, tmp_path)
     for amount in (2, 3):
         table.overwrite_partitions(amounts(spark, (MONDAY, "a", amount)))
-    table.reclaim()
     assert rows(table.read()) == [(MONDAY, "a", 3)]
-    assert len(data_files(tmp_path)) == 2
-    assert table.unused_folders() == [str(earlier.parent)]
+    folder, size = table.set_aside()
+    (kept,) = data_files(Path(folder))
+    assert len(data_files(tmp_path)) == 2 and kept.name.endswith(earlier.name) and size > 0
 
 
-def test_a_long_running_writer_keeps_only_its_recent_versions(
-    spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
-):
-    monkeypatch.setattr(stored, "KEPT_VERSIONS", 1)
-    table, readers = open_table(spark, tmp_path), []
-    for amount in range(4):
-        table.overwrite_partitions(amounts(spark, (MONDAY, "a", amount)))
-        readers.append(table.read())
-    assert len(data_files(tmp_path)) == len(list(tmp_path.glob("versions/*.json"))) == 2
-    assert [reader.first().amount for reader in readers[-2:]] == [2, 3]
+def test_a_long_running_writer_leaves_only_its_current_files(spark: SparkSession, tmp_path: Path):
+    table = open_table(spark, tmp_path)
+    for number in range(4):
+        table.replace(None, amounts(spark, (MONDAY, "a", number)), Load("job", number))
+    assert len(data_files(tmp_path)) == len(list(tmp_path.glob("_*/*"))) == 1
 
 
 def test_a_workspace_leaves_what_others_made(spark: SparkSession, tmp_path: Path):

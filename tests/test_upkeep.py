@@ -4,13 +4,23 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from civicflow.sources.feeds import AIR, BUS, METERS
 from civicflow.sources.files import Workspace
 from civicflow.sources.messages import read_topic
-from civicflow.upkeep import energy_history, meter_counts, retention, route_history, schedule
+from civicflow.sources.partitioned import ParquetTable
+from civicflow.upkeep import (
+    energy_history,
+    gap_fill,
+    meter_counts,
+    retention,
+    route_history,
+    schedule,
+    schedule_import,
+)
 from civicflow.upkeep.corrections import merge_readings, summary_table
 from civicflow.upkeep.republish import republish
 from tests.compare import assert_same, rows
@@ -21,16 +31,16 @@ DAY = 86_400
 
 @contextmanager
 def interrupted_at(table: str) -> Iterator[None]:
-    """Stop the block when it has written a table's new files and is about to make them count."""
-    publish = Workspace.publish_text
+    """Stop the block when it has moved the first of a table's new files into place."""
+    move = Workspace.move
 
-    def stop_or_publish(files: Workspace, name: str, text: str) -> None:
-        if files.root.endswith(table):
+    def move_and_stop(files: Workspace, name: str, new_name: str) -> None:
+        move(files, name, new_name)
+        if files.root.endswith(table) and not new_name.startswith("_"):
             raise InterruptedError(table)
-        publish(files, name, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Workspace, "publish_text", stop_or_publish)
+        patch.setattr(Workspace, "move", move_and_stop)
         yield
 
 
@@ -55,17 +65,31 @@ def test_a_rebuild_replaces_only_the_partitions_that_it_covers(spark: SparkSessi
     ]
 
 
-def test_an_interrupted_compaction_loses_and_doubles_nothing(spark: SparkSession, tmp_path: Path):
-    history = energy_history.energy_history(spark, str(tmp_path))
-    energy_history.rebuild(history, frame(spark, METERS.name, [meter(0), meter(0, ward_id=None)]))
-    history.append(history.read().where("ward_id IS NULL"))
-    before = history.read().toArrow()
-    with interrupted_at("ward_energy_history"):
-        energy_history.compact(history)
-    assert_same(history.read(), before)
-    report = energy_history.compact(history).select("ward_id", "files_before", "files_after")
-    assert rows(report) == [("W1", 1, 1), (None, 2, 1)]
-    assert_same(history.read(), before)
+def test_any_reader_sees_the_history_after_each_change(spark: SparkSession, tmp_path: Path):
+    def history() -> ParquetTable:
+        """Opened anew, as a later run would."""
+        return energy_history.energy_history(spark, str(tmp_path))
+
+    def plainly_read() -> list[tuple]:
+        return rows(spark.read.parquet(history().root).select("ward_id", "total_kwh_consumed"))
+
+    readings = frame(spark, METERS.name, [meter(0), meter(0, ward_id=None), meter(0, ward_id="W2")])
+    for _ in range(2):
+        energy_history.rebuild(history(), readings)
+    history().append(history().read().where("ward_id IS DISTINCT FROM 'W1'"))
+    expected = [("W1", 1.0), *[("W2", 1.0)] * 2, *[(None, 1.0)] * 2]
+    assert plainly_read() == expected
+    report = energy_history.compact(history()).select("ward_id", "files_before", "files_after")
+    assert rows(report) == [("W1", 1, 1), ("W2", 2, 1), (None, 2, 1)]
+    assert plainly_read() == expected
+
+    history().append(history().read())
+    for _ in range(2):
+        with interrupted_at("ward_energy_history"):
+            energy_history.compact(history())
+    energy_history.compact(history())
+    assert plainly_read() == [row for row in expected for _ in range(2)]
+    assert len(history().read().inputFiles()) == 3
 
 
 def test_corrections_update_insert_and_remove_windows(spark: SparkSession, tmp_path: Path):
@@ -94,19 +118,13 @@ def test_corrections_update_insert_and_remove_windows(spark: SparkSession, tmp_p
     assert table.read(["date=2025-09-30"]).inputFiles() == day_before
 
 
-def test_route_history_takes_each_day_once_and_in_order(spark: SparkSession, tmp_path: Path):
+def test_route_history_takes_each_load_once_and_in_order(spark: SparkSession, tmp_path: Path):
     table = route_history.assignment_table(spark, str(tmp_path))
-
-    def apply(day: int, *routes: str) -> None:
-        positions = [position(day * DAY, route_id=route) for route in routes]
-        route_history.apply_day(table, at(day * DAY).date(), frame(spark, BUS.name, positions))
-
-    apply(0, "R1", "R1")
-    apply(2, "R1", "R2")
-    apply(2, "R1", "R2")
-    apply(0, "R1", "R1")
-    with pytest.raises(ValueError, match="already holds days after"):
-        apply(1, "R3")
+    morning, evening = [position(0), position(0)], [position(60), position(60, route_id="R2")]
+    for load in (morning, evening, evening[::-1], morning):
+        route_history.apply_positions(table, frame(spark, BUS.name, load))
+    with pytest.raises(ValueError, match="already holds later positions of bus B1"):
+        route_history.apply_positions(table, frame(spark, BUS.name, [position(30, route_id="R3")]))
     versions = table.read().selectExpr("version_no", "route_id", "positions", "valid_to IS NULL")
     assert rows(versions) == [(1, "R1", 3, False), (2, "R2", 1, True)]
 
@@ -115,32 +133,75 @@ def test_expiry_leaves_exactly_the_kept_messages(spark: SparkSession, tmp_path:
     kept = [raw("bus_gps", b"limit", 100), raw("dlq", None, -DAY), raw("other", b"", -999 * DAY)]
     expired = [raw("bus_gps", b"just", 99.999999), raw("bus_gps", b"long ago", -5 * DAY)]
     store, now = retention.message_store(spark, str(tmp_path / "archive")), at(DAY + 100)
-    retention.archive(store, frame(spark, "feed_messages", kept + expired))
-    with interrupted_at("archive"):
-        retention.expire(store, now)
-    assert store.read().count() == 5
-
+    for _ in range(2):
+        retention.archive(store, frame(spark, "feed_messages", kept + expired))
     for freed in ((2, 12), (0, 0)):
         report = retention.expire(store, now)
         assert report.groupBy().sum("expired", "expired_bytes").first() == freed
         assert_same(store.read().drop("arrival_date"), frame(spark, "feed_messages", kept))
-    assert not list(tmp_path.rglob("arrival_date=2025-09-26"))
+
+    retention.archive(store, frame(spark, "feed_messages", expired))
+    with interrupted_at("archive"):
+        retention.expire(store, now)
+    retention.expire(store, now)
+    assert_same(store.read().drop("arrival_date"), frame(spark, "feed_messages", kept))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == len(kept)
 
 
-def test_sketching_a_day_again_replaces_its_sketch(spark: SparkSession, tmp_path: Path):
+def test_late_readings_are_merged_into_the_sketches_once(spark: SparkSession, tmp_path: Path):
     table = meter_counts.sketch_table(spark, str(tmp_path))
-    for readings in ([meter(0)], [meter(DAY)], [meter(DAY), meter(DAY, meter_id="")]):
+    first = [meter(0), meter(0, meter_id="M2", ward_id="W2")]
+    second = [meter(900, arrived_at=at(DAY)), meter(DAY, meter_id="")]
+    for readings in (first, second, second, first):
         meter_counts.store_sketches(table, frame(spark, METERS.name, readings))
     city = meter_counts.meter_counts(table.read()).where("grain = 'all'").first()
-    assert (city.readings, city.meters) == (3, 2)
+    assert (city.readings, city.meters) == (4, 3)
+
+
+def test_short_gaps_are_filled_and_long_ones_listed(spark: SparkSession, tmp_path: Path):
+    series = {0: 1.0, 1800: 1.0, 3600: 2.0, 9000: 8.0, 9900 + DAY: 5.0}
+    readings = [meter(seconds + 7, kwh_reading=kwh) for seconds, kwh in series.items()]
+    gap_fill.fill_gaps(frame(spark, METERS.name, readings), str(tmp_path))
+    filled = gap_fill.series_table(spark, str(tmp_path)).read().orderBy("slot_start").collect()
+    assert [row.kwh_reading for row in filled] == pytest.approx([1, 1, 2, 4, 6, 8, 5])
+    assert [row.estimated for row in filled] == [False] * 3 + [True] * 2 + [False] * 2
+    slots = (at(seconds).replace(tzinfo=None) for seconds in (9000, 9900 + DAY))
+    assert rows(gap_fill.outage_table(spark, str(tmp_path)).read()) == [("M1", "W1", *slots)]
+
+
+def test_csv_files_are_imported_once_and_bad_lines_set_aside(spark: SparkSession, tmp_path: Path):
+    # The broken lines are made up for the test.
+    files = {
+        "full.csv": f"{','.join(schedule_import.FULL_COLUMNS)}\n"
+        '1,R1,"Ring, ""inner""\nloop",,"",2020-01-01T00:00:00\n'
+        "2,R2,Old,,,2020-01-01T00:00:00\n3,,Lost,,,2020-01-01T00:00:00\n4,R4\n5,R5,,,,soon\n",
+        "short.csv": f"\ufeff{','.join(schedule_import.SHORT_COLUMNS)}\r\nR2,New,, East\r\n",
+        "other.csv": "R6,no,header,here\n",
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content.encode())
+    output = str(tmp_path / "out")
+    for _ in range(2):
+        report = schedule_import.import_schedule(spark, str(tmp_path / "in"), output)
+        assert rows(report.select("route_id", "outcome")) == [
+            ("R1", "INSERTED"),
+            ("R2", "INSERTED"),
+            ("R2", "UPDATED"),
+            (None, "NO_ROUTE"),
+        ]
+    routes = schedule.schedule_table(spark, output).read().select("route_name", "terminal")
+    assert rows(routes) == [("New", " East"), ('Ring, "inner"\nloop', "")]
+    rejects = schedule_import.rejects_table(spark, output).read().groupBy("reason").count()
+    assert rows(rejects) == [("MALFORMED", 3), ("NO_ROUTE", 1)]
 
 
 def test_a_republished_reading_is_compact_json_with_its_nulls(spark: SparkSession, tmp_path: Path):
-    reading = air(0, sensor_id='Ｓ"1\t', no2=None, event_time="noon")
+    reading = air(0, sensor_id='Ｓ"1\t', pm10=2e23, no2=None, event_time="noon")
     republish(frame(spark, AIR.name, [reading, reading]), AIR, str(tmp_path))
     (message,) = read_topic(spark, str(tmp_path), AIR.name).collect()
     assert message.msg_key == reading["sensor_id"]
     assert message.payload.decode() == (
-        r'{"sensor_id":"Ｓ\"1\t","zone":"Z1","pm25":20.0,"pm10":40.5,"no2":null,"aqi":60,'
+        r'{"sensor_id":"Ｓ\"1\t","zone":"Z1","pm25":20.0,"pm10":2.0E23,"no2":null,"aqi":60,'
         '"timestamp":"noon"}'
     )
