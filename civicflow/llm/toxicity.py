@@ -38,7 +38,7 @@ class WeakSupervision:
     """The voters and the size of what is learned.
 
     Lexicons are mined from at most ``max_labels`` labelled rows, drawn by hash, which bounds the
-    one broadcast. The classifier sees the ``max_words`` words that go most with the soft labels,
+    broadcasts. The classifier sees the ``max_words`` words that go most with the soft labels,
     among those whose likelihood-ratio statistic reaches ``min_evidence``.
     """
 
@@ -86,7 +86,8 @@ def score_toxicity(
     vocabulary = {word for voter in voters for word in voter.words}
     vocabulary.update(_telling_words(texts_of(docs), posterior, method))
     examples = stored(_examples(texts_of(docs), posterior, sorted(vocabulary)))
-    return _classified(examples, len(vocabulary), method)
+    with_labels = examples.join(F.broadcast(known), "doc_id", "left")
+    return _classified(with_labels, len(vocabulary), method)
 
 
 def _mined_lexicons(labelled: DataFrame, method: WeakSupervision) -> list[Voter]:
@@ -177,8 +178,13 @@ def _examples(texts: DataFrame, belief: _Belief, vocabulary: Sequence[int]) -> D
 
 
 def _classified(examples: DataFrame, width: int, method: WeakSupervision) -> DataFrame:
-    """Train on all soft labels and score all rows. Rows with the same words train as one."""
-    soft = F.array(1 - F.col("belief"), F.col("belief"))
+    """Train on all rows' posteriors and score them. Rows with the same words train as one.
+
+    The posterior of a labelled row is its label. The less sure a posterior, the less it weighs.
+    """
+    posterior = F.coalesce("label", "belief")
+    sureness = (2 * posterior - 1) ** 2
+    soft = F.array(sureness * (1 - posterior), sureness * posterior)
     training = stored(
         examples.select("words", F.posexplode(soft).alias("label", "weight"))
         .groupBy("words", "label")
