@@ -5,7 +5,7 @@
    and the benchmark's, each side with half of the weight, gives the latent space.
 3. Every two neighbouring passages are compared by cosine with every part of an item.
 4. A candidate counts only if the words around it pass an exact check: a long common subsequence
-   with the part, or a shorter one together with the item's answer.
+   with the part, a shorter one together with the item's answer, or an unbroken excerpt.
 
 No text is shuffled. The benchmark is handled in blocks, which bound the driver's share and what is
 sent to the tasks.
@@ -41,8 +41,9 @@ class LeakSearch:
       never the rarer half of those seen of a part, so that a much copied item is still found.
     * A candidate needs ``min_cosine``, and must reach ``min_projection`` of the part's length along
       the part, which a passage with a single word of it does not.
-    * A leak has ``copy_share`` of a part's words in order, or ``paraphrase_share`` and the answer.
-      Items of fewer than ``min_item_words`` words would match by chance and are not searched for.
+    * A leak has ``copy_share`` of a part's words in order, or ``paraphrase_share`` and the answer,
+      or ``excerpt_words`` of them in a row. Items of fewer than ``min_item_words`` words would
+      match by chance and are not searched for.
     """
 
     passage_words: int = 32
@@ -52,9 +53,10 @@ class LeakSearch:
     rank: int = 256
     power_iterations: int = 1
     min_cosine: float = 0.3
-    min_projection: float = 0.2
+    min_projection: float = 0.15
     copy_share: float = 0.7
     paraphrase_share: float = 0.4
+    excerpt_words: int = 13
     min_item_words: int = 5
     seed: int = 0
 
@@ -184,7 +186,7 @@ def _term_weights(
     for columns in np.split(parts.columns, np.flatnonzero(np.diff(parts.rows)) + 1):
         if len(seen := columns[frequencies[columns] > 0]):
             kept[seen[frequencies[seen] <= np.median(frequencies[seen])]] = True
-    return (kept * (1 + np.log((1 + passages) / (1 + frequencies)))).astype(np.float32)
+    return (kept * (1 + np.log((1 + passages) / np.maximum(frequencies, 1)))).astype(np.float32)
 
 
 def _part_rows(terms: BenchmarkTerms, weights: np.ndarray, search: LeakSearch) -> SparseRows:
@@ -205,9 +207,8 @@ def _search(
         for row, start, part, cosine in _candidates(texts, index, search):
             reach = len(part.words) + len(part.answer)
             around = texts[row][max(start - reach, 0) : start + 2 * search.passage_words + reach]
-            share, has_answer = _evidence(part, around.tolist(), search)
-            if share >= (search.paraphrase_share if has_answer else search.copy_share):
-                leaks.append((row, part.item_id, cosine, share, has_answer))
+            if evidence := _evidence(part, around.tolist(), search):
+                leaks.append((row, part.item_id, cosine, *evidence))
         if leaks:
             rows, items, cosines, shares, answers = zip(*leaks)
             yield pa.record_batch(
@@ -240,15 +241,22 @@ def _candidates(
                 yield owners[window], start, index.terms.parts[first + part], min(cosine, 1.0)
 
 
-def _evidence(part: Part, words: list[int], search: LeakSearch) -> tuple[float, bool]:
-    """The greatest share of a part that some stretch has in order, and whether the answer is near.
+def _evidence(part: Part, words: list[int], search: LeakSearch) -> tuple[float, bool] | None:
+    """For a leak, the greatest share of the part that a stretch has, and if the answer is near.
 
     Stretches are twice as long as the part, as common words would match in any longer text.
     """
     size = len(part.words)
-    if common_subsequence(part.words, words) < search.paraphrase_share * size:
-        return 0.0, False
+    least = min(search.paraphrase_share * size, search.excerpt_words)
+    if common_subsequence(part.words, words) < least:
+        return None
     starts = range(0, max(len(words) - size, 1), (size + 1) // 2)
-    longest = max(common_subsequence(part.words, words[at : at + 2 * size]) for at in starts)
-    has_answer = any(words[at : at + len(part.answer)] == part.answer for at in range(len(words)))
-    return longest / size, has_answer
+    share = max(common_subsequence(part.words, words[at : at + 2 * size]) for at in starts) / size
+    has_answer = tuple(part.answer) in _runs(words, len(part.answer))
+    quoted = _runs(words, search.excerpt_words) & _runs(part.words, search.excerpt_words)
+    needed = search.paraphrase_share if has_answer else search.copy_share
+    return (share, has_answer) if quoted or share >= needed else None
+
+
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}

@@ -31,6 +31,9 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
+# Elements whose names describe the whole page, or are made from their own text.
+_NEVER_FURNITURE = frozenset("body h1 h2 h3 h4 h5 h6 html main".split())
+
 # Class names that describe an element's state or subject, not its purpose.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -50,16 +53,21 @@ _CLOSED_BY = {
 
 @dataclass(eq=False)
 class _Element:
-    """``box`` is the nearest layout element around it; ``kind`` is equal for like boxes."""
+    """An element, with the nearest layout ``box`` and the outermost ``article`` around it.
+
+    ``kind`` is equal for boxes that have the same tags and names all the way up.
+    """
 
     tag: str
     parent: "_Element | None" = None
     box: "_Element | None" = None
+    article: "_Element | None" = None
     kind: int = 0
     unseen: bool = False
     furniture: bool = False
-    article: bool = False
-    holds_article: bool = False
+    in_main: bool = False
+    in_code: bool = False
+    holds_headline: bool = False
     chars: int = 0
     opened: int = 0
     closed: float = float("inf")
@@ -79,42 +87,51 @@ class Line:
 
     def continues(self, previous: "Line") -> bool:
         """Whether the layout goes on from the previous line: in a like, inner or outer box."""
-        if self.block.article and previous.block.article:
-            return True
+        if self.block.article or previous.block.article:
+            return self.block.article is previous.block.article
         one, other = self.block.box, previous.block.box
         nested = one.surrounds(other) or other.surrounds(one)
         return one.kind == other.kind or (nested and bool(one.tag and other.tag))
 
 
 def page_lines(html: str) -> list[Line]:
-    """A page's lines outside its furniture; only those of its article, if it marks one."""
+    """A page's lines outside its furniture; only its main part or articles, if it marks them.
+
+    Articles that have no headline and little of the text are mere teasers, and no such mark.
+    """
     stripper = _Stripper()
     stripper.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     stripper.close()
     stripper.end_line()
     _settle(stripper.elements)
     lines = [line for line in stripper.lines if not line.block.furniture]
-    return [line for line in lines if line.block.article] or lines
+    lines = [line for line in lines if line.block.in_main] or lines
+    marked = [line for line in lines if line.block.article]
+    has_headline = any(line.block.tag == "h1" for line in marked)
+    return marked if marked and (has_headline or 4 * _size(marked) >= _size(lines)) else lines
+
+
+def _size(lines: list[Line]) -> int:
+    return sum(len(line.unlinked) for line in lines)
 
 
 def _settle(elements: list[_Element]) -> None:
     """Hand the marks of furniture and article down the tree.
 
-    What holds the headline or article and most of the page's text is a wrapper, whatever it is
+    What holds the headline or main part and most of the page's text is a wrapper, whatever it is
     called, and the headline in an article's own header belongs to the article.
     """
     page, *others = elements
     for element in reversed(others):
         element.parent.chars += element.chars
-        element.parent.holds_article |= element.holds_article
+        element.parent.holds_headline |= element.holds_headline
     for element in others:
-        wraps = element.tag in ("div", "form") and element.holds_article
+        wraps = (element.tag in BOXES or element.tag == "form") and element.holds_headline
         element.furniture &= not (wraps and 2 * element.chars > page.chars)
         parent = element.parent
         if element.tag == "h1" and parent.tag == "header" and parent.article:
             parent = parent.parent
         element.furniture |= parent.furniture
-        element.article |= parent.article
 
 
 class _Stripper(HTMLParser):
@@ -176,19 +193,22 @@ class _Stripper(HTMLParser):
 def _element(tag: str, attrs: dict[str, str | None], parent: _Element, number: int) -> _Element:
     names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
     words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", names))}
-    named = tag not in ("html", "body", "main") and not FURNITURE_WORDS.isdisjoint(words)
+    named = not (tag in _NEVER_FURNITURE or parent.in_code or FURNITURE_WORDS.isdisjoint(words))
     hidden = "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style") or ""))
-    article = tag == "article" or attrs.get("itemprop") == "articleBody"
     element = _Element(
         tag,
         parent,
         parent.box,
+        parent.article,
         unseen=parent.unseen or tag in UNSEEN or hidden or (named and tag not in BLOCKS),
         furniture=named or tag in FURNITURE_TAGS,
-        article=article,
-        holds_article=tag in ("h1", "main"),
+        in_main=parent.in_main or tag == "main" or attrs.get("role") == "main",
+        in_code=parent.in_code or tag in ("code", "pre"),
+        holds_headline=tag in ("h1", "main"),
         opened=number,
     )
+    if not parent.article and (tag == "article" or attrs.get("itemprop") == "articleBody"):
+        element.article = element
     if tag in BOXES:
         element.box, element.kind = element, hash((parent.box.kind, tag, frozenset(words)))
     return element

@@ -98,6 +98,13 @@ def test_a_paraphrase_counts_only_with_its_answer(spark: SparkSession):
     assert found_pairs(flags) == {(0, 7)}
 
 
+def test_an_excerpt_counts_from_thirteen_words_on(spark: SparkSession):
+    item = prose(6100, 40)
+    excerpts = (" ".join(item.split()[10 : 10 + size]) for size in (12, 13))
+    docs = documents(spark, ((n, f"{prose(n)} x {text} x") for n, text in enumerate(excerpts)))
+    assert found_pairs(flag_contamination(docs, benchmark(spark, [(7, item)]))) == {(1, 7)}
+
+
 def test_odd_rows_a_long_item_and_an_item_in_most_documents(spark: SparkSession):
     long_item, copied = prose(6000, 600), prose(6001, 20)
     items = [(1, long_item), (2, copied), (2, copied), (None, prose(1007)), (3, None), (4, "the")]

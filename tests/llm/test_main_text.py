@@ -30,6 +30,8 @@ LAYOUTS = {
     f"<div class='post has-comments'>{STORY}</div><div id='comments'>{REMARK}</div>",
     "nameless boxes": f"<div class='a'><ul>{LINKS}</ul></div><div class='b'>Sale ends soon</div>"
     f"<div class='c'>{STORY}</div><div class='d'><p>About us, in brief</p></div>Imprint",
+    "teasers": f"<div class='story'>{STORY}</div><article><h3>Next week</h3>More news</article>",
+    "main part": f"<div>{REMARK}</div><main>{STORY}</main>",
     "table": f"<table><tr><td class='l'><ul>{LINKS}</ul>Weather: fine<td class='r'>{STORY}</table>",
     "all in a form": f"<form><div class='sidebar-layout'>{STORY}<div role='navigation'>Next</div>"
     "</div><form><label>Search</label><input><button>Go</button></form></form>",
@@ -54,6 +56,7 @@ def test_only_the_article_is_kept(layout: str):
         ("<p><b>one<br><p>two<ul><li>three<li>four</ul>", "one\ntwo\nthree\nfour"),
         ("<p title='a > b'>1 < 2, see <a href='/'>this</a></p></div>", "1 < 2, see this"),
         ("<article><header><h1>Title</h1>By me</header><p>Hi.</article>", "Title\nHi."),
+        ("<h2 id='related'>Related</h2><pre><i class='comment'># one</i></pre>", "Related\n# one"),
         ("no markup at all", "no markup at all"),
         ("<nav>only furniture</nav><script>never closed", ""),
     ],
