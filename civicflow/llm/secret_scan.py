@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import named
+from civicflow.functions.columns import floor_div, named
 from civicflow.llm.corpus import text_or_empty, texts_of
 
+_BLOCK_LENGTH = 256
+
 
 @dataclass(frozen=True)
 class Signature:
@@ -226,23 +228,27 @@ def _spans(text: Column, pattern: str, secret_length: Callable[[Column], Column]
 
 
 def _replaced(text: Column, spans: Column, mask: str) -> Column:
-    """The text with a mask for each stretch that the sorted spans cover."""
+    """The text with a mask for each stretch that the sorted spans cover.
+
+    ``substring`` counts code points from the start each time, so it gets only the blocks it needs.
+    """
 
-    def rewritten(letters: Column, covered: Column) -> Column:
+    def rewritten(blocks: Column, covered: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(letters, start + 1, end - start), "")
+            first, last = (floor_div(at, _BLOCK_LENGTH).cast("int") for at in (start, end))
+            needed = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+            return F.substring(needed, start % _BLOCK_LENGTH + 1, end - start)
 
         def lead_up(span: Column, at: Column) -> Column:
             done, start = F.coalesce(F.get(covered, at - 1), F.lit(0)), span["secret_start"]
             return F.when((at == 0) | (start > done), F.concat(between(done, start), F.lit(mask)))
 
-        tail = between(F.element_at(covered, -1), F.size(letters))
+        tail = between(F.element_at(covered, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), tail)
 
-    both = F.struct(
-        F.split(text, "").alias("letters"), _running(spans["end"], F.greatest).alias("covered")
-    )
-    return _let(both, lambda known: rewritten(known["letters"], known["covered"]))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_LENGTH}}}"), 0)
+    both = F.struct(blocks.alias("blocks"), _running(spans["end"], F.greatest).alias("covered"))
+    return _let(both, lambda known: rewritten(known["blocks"], known["covered"]))
 
 
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
