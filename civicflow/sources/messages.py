@@ -6,18 +6,24 @@ Published folders have the columns of the raw log, so one job can read what anot
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import ColumnOrName, as_column
+from civicflow.operators.rows import look_up
 from civicflow.sources.files import Folder, Workspace
 from civicflow.sources.loads import Load
+from civicflow.sources.scratch import short_lived_tables
 from civicflow.sources.tables import SCHEMAS, no_rows, read_parquet, stream_parquet
 
 CONNECTOR = "kafka"
+
+# The most messages of one ordered key that a task sends.
+MESSAGES_PER_ROUND = 5_000_000
+
 _KAFKA = "kafka://"
 _PARTITION_BITS = 16
 
@@ -151,10 +157,10 @@ def publish(messages: DataFrame, location: str, load: Load) -> None:
     ordered = "seq_no" in messages.columns
     if brokers := Brokers.at(location):
         options = brokers.write_options()
-        if ordered:
-            # Kafka keeps a key's order only if a single producer sends the key.
-            messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", "seq_no")
-        brokers.to_records(messages, load).write.save(format=CONNECTOR, mode="append", **options)
+        with short_lived_tables(messages.sparkSession) as keep:
+            for part in _in_rounds(keep(messages)) if ordered else [messages]:
+                records = brokers.to_records(part, load)
+                records.write.save(format=CONNECTOR, mode="append", **options)
         return
     if "arrived_at" not in messages.columns:
         messages = messages.withColumn("arrived_at", F.current_timestamp())
@@ -170,6 +176,18 @@ def publish(messages: DataFrame, location: str, load: Load) -> None:
                 files.move(written, target)
 
 
+def _in_rounds(messages: DataFrame) -> Iterator[DataFrame]:
+    """Kafka keeps a key's order only for a single producer, so a busy key goes a part at a time."""
+    key = F.struct("msg_key").alias("key")
+    spans = messages.groupBy(key).agg(F.min("seq_no").alias("first"), F.max("seq_no").alias("last"))
+    longest = spans.agg(F.max(F.col("last") - F.col("first"))).first()[0] or 0
+    placed = look_up(messages.select("*", key), spans, ["key"])
+    place = F.zeroifnull(F.col("seq_no") - F.col("first"))
+    for start in range(0, longest + 1, MESSAGES_PER_ROUND):
+        part = placed.where(place.between(start, start + MESSAGES_PER_ROUND - 1))
+        yield part.repartition("msg_key").sortWithinPartitions("msg_key", "seq_no")
+
+
 def topic_location(location: str, topic: str) -> str:
     """Where to read a topic that was published to ``location``."""
     return location if Brokers.at(location) else f"{location}/{topic}/*"

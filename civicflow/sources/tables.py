@@ -33,6 +33,9 @@ CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# By default a stream forgets files a week older than its newest, and skips or rereads them.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table: one Parquet file, or a folder of them."""
@@ -53,7 +56,7 @@ def stream_parquet(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, folder or glob with the columns of ``table``, as a stream."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from civicflow.functions.payloads import to_payload
 from civicflow.functions.times import MICROS
@@ -64,7 +65,7 @@ class InArrivalOrder:
         """Publish a batch, and leave its ``records``, ``passed`` time and ``carry`` in ``to``."""
         spark, arrival, before = batch.sparkSession, F.unix_micros("arrived_at"), load.number - 1
 
-        def read(name: str, schema: object) -> DataFrame:
+        def read(name: str, schema: str | StructType) -> DataFrame:
             return spark.read.schema(schema).parquet(files.path(name))
 
         passed, carry = _BEFORE_ALL, no_rows(spark, self.carry_schema)
@@ -83,5 +84,5 @@ class InArrivalOrder:
         if load.number > 0:
             messages = messages.unionByName(late, allowMissingColumns=True)
         job.publish(messages, load)
-        carry.to(no_rows(spark, self.carry_schema).schema).write.parquet(files.path(f"{to}/carry"))
+        carry.to(StructType.fromDDL(self.carry_schema)).write.parquet(files.path(f"{to}/carry"))
         files.write_text(f"{to}/passed", str(until))

@@ -1,5 +1,7 @@
 """Add each route's schedule to its buses' positions, for the arrival-time service."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +37,19 @@ def start(spark: SparkSession, job: Job, schedule: str) -> list[StreamingQuery]:
     unscheduled = to_payload("bus_id", "route_id", F.col("enriched_timestamp").alias("timestamp"))
 
     def enrich(positions: DataFrame, load: Load) -> None:
+        routes = table.read()
         messages = outgoing(
-            with_schedule(positions, table.read()),
+            with_schedule(positions, routes),
             message(ENRICHED_TOPIC, enriched, key="route_id", when=F.col("scheduled")),
             message(UNSCHEDULED_TOPIC, unscheduled, key="route_id", when=~F.col("scheduled")),
         )
-        job.publish(messages, load)
+        try:
+            job.publish(messages, load)
+        except (PySparkException, Py4JJavaError):
+            if set(table.read().inputFiles()) == set(routes.inputFiles()):
+                raise
+            # A schedule load has replaced the files while they were being read.
+            enrich(positions, load)
 
     return [job.write("enrichment", decode(job.messages(spark, BUS), BUS), enrich)]
 

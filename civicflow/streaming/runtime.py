@@ -19,7 +19,7 @@ from civicflow.sources.loads import Load
 from civicflow.sources.messages import Brokers, publish, stream_log
 from civicflow.sources.partitioned import ParquetTable
 from civicflow.sources.scratch import scratch_folder
-from civicflow.sources.tables import stream_parquet, table_path
+from civicflow.sources.tables import FILES_OF_ANY_AGE, stream_parquet, table_path
 from civicflow.thresholds import DEFAULTS, Thresholds
 
 _log = logging.getLogger(__name__)
@@ -153,7 +153,7 @@ class Job:
         spark, path = records.sparkSession, f"{self.checkpoint}/spooled/{name}"
         sink = records.writeStream.format("parquet").option("path", path)
         wait_for([self._start(spark, f"spooling/{name}", sink, {})])
-        return spark.readStream.schema(records.schema).option("maxFileAge", "36500d").parquet(path)
+        return spark.readStream.schema(records.schema).options(**FILES_OF_ANY_AGE).parquet(path)
 
     def publish(self, messages: DataFrame, load: Load) -> None:
         """The `BatchWriter` for outgoing messages."""

@@ -1,6 +1,7 @@
 """A job between Kafka topics, with a stand-in that has the connector's columns."""
 
 import json
+import time
 import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -33,7 +34,7 @@ def stand_in(records: list[tuple], folder: Path) -> type[DataSource]:
     class Writer(DataSourceWriter):
         def write(self, rows: Iterable[Row]) -> WriterCommitMessage:
             sent = json.dumps([row.asDict() for row in rows], default=lambda raw: raw.decode())
-            (folder / f"task-{uuid.uuid4()}").write_text(sent)
+            (folder / f"task-{time.time_ns()}-{uuid.uuid4()}").write_text(sent)
             return WriterCommitMessage()
 
     class StandIn(DataSource):
@@ -53,7 +54,7 @@ def stand_in(records: list[tuple], folder: Path) -> type[DataSource]:
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_a_route_is_sent_in_order_by_one_producer(
+def test_a_route_is_sent_in_order_by_one_producer_at_a_time(
     spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
 ):
     messages = [sent(BUS, position(n, route_id=f"R{n % 2}", speed_kmh=n)) for n in range(60)]
@@ -64,6 +65,7 @@ def test_a_route_is_sent_in_order_by_one_producer(
     ]
     spark.dataSource.register(stand_in(records[::-1], tmp_path))
     monkeypatch.setattr("civicflow.sources.messages.CONNECTOR", "StandIn")
+    monkeypatch.setattr("civicflow.sources.messages.MESSAGES_PER_ROUND", 20)
     job = Job(
         source="kafka://a:9092,b:9092/in.",
         output=str(tmp_path / "output"),
@@ -75,15 +77,16 @@ def test_a_route_is_sent_in_order_by_one_producer(
     )
     wait_for(ordered_delivery.start(spark, job))
 
-    tasks = [json.loads(path.read_text()) for path in tmp_path.glob("task-*")]
+    tasks = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("task-*"))]
     assert {record["topic"] for task in tasks for record in task} == {"out.bus_gps"}
     headers = [dict(record["headers"]) for task in tasks for record in task]
     assert len({marks["msg_id"] for marks in headers}) == 60
     assert len({marks["load"] for marks in headers}) == 1
     for route in (0, 1):
         shares = [[one for one in task if one["key"] == f"R{route}"] for task in tasks]
-        (share,) = filter(None, shares)
-        assert [json.loads(one["value"])["speed_kmh"] for one in share] == list(range(route, 60, 2))
+        first, second = filter(None, shares)
+        speeds = [json.loads(one["value"])["speed_kmh"] for one in first + second]
+        assert len(first) == 20 and speeds == list(range(route, 60, 2))
     assert json.loads((tmp_path / "read").read_text()) == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "in.bus_gps",

@@ -251,6 +251,23 @@ def test_a_running_enrichment_picks_up_new_schedule_loads(spark: SparkSession, t
     assert stream.values(route_enrichment.UNSCHEDULED_TOPIC, "route_id") == [("R2",)]
 
 
+def test_enrichment_outlives_a_schedule_load_in_the_middle_of_a_batch(
+    spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch
+):
+    entries = table_path(write_tables(tmp_path / "in", route_schedule=[entry(0)]), "route_schedule")
+    stream = Stream(spark, tmp_path, LOG, partial(route_enrichment.start, schedule=entries))
+    loads, publish = [frame(spark, "route_schedule", [entry(1, terminal="South")])], Job.publish
+
+    def load_first(job: Job, *batch: object) -> None:
+        if loads:
+            apply_entries(schedule_table(spark, job.output), loads.pop())
+        publish(job, *batch)
+
+    monkeypatch.setattr(Job, "publish", load_first)
+    stream.run(sent(BUS, position(0)))
+    assert stream.values(route_enrichment.ENRICHED_TOPIC, "terminal") == [("South",)]
+
+
 def test_enrichment_takes_its_schedule_from_csv(spark: SparkSession, tmp_path: Path):
     schedule = tmp_path / "routes.csv"
     schedule.write_text("route_id,route_name,scheduled_arrival_time,terminal\nR1,Ring,,West\n")
