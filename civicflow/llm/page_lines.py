@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements whose content is never shown as text, that have no content, and that begin a new line.
 UNSEEN = frozenset(
@@ -35,7 +35,7 @@ FURNITURE_WORDS = frozenset(
 _NEVER_FURNITURE = frozenset("body h1 h2 h3 h4 h5 h6 html main".split())
 
 # Class names that describe an element's state or subject, not its purpose.
-_DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S+")
+_DESCRIPTIVE = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -50,6 +50,21 @@ _CLOSED_BY = {
     "a": {"a"},
 }
 
+# Each kind of markup runs to the end of the page if it is never closed, as in a browser. So no
+# match is ever given up, and broken pages take linear time, which `html.parser` does not promise.
+_MARKUP = re.compile(
+    r"""
+      <!(?=--) .*? (?: --> | \Z )
+    | <(?P<raw> script|style|textarea|title ) (?=[\s>]) (?![^>]*/>)
+      .*? (?: </(?P=raw)\b [^>]*+ >? | \Z )
+    | <(?P<closing> /? ) (?P<tag> [a-z] [^\s/>]*+ )
+      (?P<attrs> (?: [^>=]++ | =\s*+ (?: "[^"]*+"? | '[^']*+'? )? )*+ ) >?
+    | <[!?/] [^>]*+ >?
+    """,
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+
 
 @dataclass(eq=False)
 class _Element:
@@ -100,9 +115,7 @@ def page_lines(html: str) -> list[Line]:
     Articles that have no headline and little of the text are mere teasers, and no such mark.
     """
     stripper = _Stripper()
-    stripper.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    stripper.close()
-    stripper.end_line()
+    stripper.read(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     _settle(stripper.elements)
     lines = [line for line in stripper.lines if not line.block.furniture]
     lines = [line for line in lines if line.block.in_main] or lines
@@ -134,24 +147,37 @@ def _settle(elements: list[_Element]) -> None:
         element.furniture |= parent.furniture
 
 
-class _Stripper(HTMLParser):
+class _Stripper:
     def __init__(self) -> None:
-        super().__init__()
         page = _Element("")
         page.box = page
         self.elements, self.lines = [page], []
         self._open, self._blocks, self._open_tags = [page], [page], Counter()
         self._text, self._unlinked, self._links = [], [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> None:
+        """Collect the page's ``elements`` and ``lines``."""
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done = markup.end()
+            if tag := (markup["tag"] or "").lower():
+                if not markup["closing"]:
+                    self._start(tag, markup["attrs"])
+                if markup["closing"] or markup["attrs"].endswith("/"):
+                    self._end(tag)
+        self._add_text(html[done:])
+        self._end_line()
+
+    def _start(self, tag: str, attrs: str) -> None:
         if tag in BLOCKS:
-            self.end_line()
+            self._end_line()
         innermost = self._blocks if tag in BLOCKS else self._open
         while tag in _CLOSED_BY.get(innermost[-1].tag, ()):
-            self.handle_endtag(innermost[-1].tag)
+            self._end(innermost[-1].tag)
         if tag in VOID:
             return
-        element = _element(tag, dict(attrs), self._open[-1], len(self.elements))
+        element = _element(tag, attrs, self._open[-1], len(self.elements))
         self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -159,30 +185,26 @@ class _Stripper(HTMLParser):
         if tag in BLOCKS:
             self._blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in BLOCKS:
-            self.end_line()
+            self._end_line()
         while self._open_tags[tag]:
             element = self._open.pop()
             element.closed = len(self.elements)
             self._open_tags[element.tag] -= 1
             if element.tag in BLOCKS:
-                self.end_line()
+                self._end_line()
                 self._blocks.pop()
             if element.tag == tag:
                 break
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, like a browser; the base class rejects unknown kinds."""
-        return self.parse_bogus_comment(i, report)
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._text.append(data)
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].unseen:
+            self._text.append(unescape(text))
             if not self._open_tags["a"]:
-                self._unlinked.append(data)
+                self._unlinked.append(self._text[-1])
 
-    def end_line(self) -> None:
+    def _end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
             unlinked = " ".join("".join(self._unlinked).split()) if self._links else text
             self.lines.append(Line(text, unlinked, self._links, self._blocks[-1]))
@@ -190,11 +212,12 @@ class _Stripper(HTMLParser):
         self._text, self._unlinked, self._links = [], [], int(self._open_tags["a"] > 0)
 
 
-def _element(tag: str, attrs: dict[str, str | None], parent: _Element, number: int) -> _Element:
+def _element(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
+    attrs = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))
     words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", names))}
     named = not (tag in _NEVER_FURNITURE or parent.in_code or FURNITURE_WORDS.isdisjoint(words))
-    hidden = "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style") or ""))
+    hidden = "hidden" in attrs or bool(_NOT_DISPLAYED.search(attrs.get("style", "")))
     element = _Element(
         tag,
         parent,

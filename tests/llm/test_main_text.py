@@ -78,6 +78,11 @@ def test_any_broken_markup_gives_tidy_lines(parts: list[str]):
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<!--x", '<a b="', "</", "<script ", "<p class=aaaa"])
+def test_markup_that_is_never_closed_takes_no_quadratic_time(unclosed: str):
+    assert main_text(f"<p>Text</p>{unclosed * 200_000}") == "Text"
+
+
 def test_odd_rows(spark: SparkSession):
     long_text = "\n".join(f"Paragraph {n}." for n in range(20_000))
     long_page = "<div>" + long_text.replace("\n", "<div>")
