@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from civicflow.functions.payloads import to_payload
 from civicflow.functions.times import MICROS
+from civicflow.session import forced_settings
 from civicflow.sources.files import Workspace
 from civicflow.sources.loads import Load
 from civicflow.sources.messages import message, outgoing
@@ -27,6 +28,15 @@ HOLD_SEC = 15
 
 _BEFORE_ALL = -(2**62)
 
+# For a handful of records, planning each stage on its own takes far longer than the work.
+_QUIET_ROWS = 50
+_QUIET_CARRY_BYTES = 4 << 20
+_ONE_TASK = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "1",
+}
+
 Step = Callable[[DataFrame, DataFrame, Materialize], tuple[DataFrame, DataFrame]]
 
 
@@ -76,13 +86,16 @@ class InArrivalOrder:
         batch.write.parquet(files.path(f"{to}/records"))
         records = read(f"{to}/records", batch.schema)
 
-        newest = records.agg(F.coalesce(F.max(arrival), F.lit(_BEFORE_ALL))).first()[0]
-        until = max(passed, newest + (1 if job.mode is Mode.BACKLOG else -self.hold_sec * MICROS))
+        count, newest = records.agg(F.count("*"), F.max(arrival)).first()
+        ahead = 1 if job.mode is Mode.BACKLOG else -self.hold_sec * MICROS
+        until = max(passed, newest + ahead) if count else passed
         due = records.where((arrival >= passed) & (arrival < until))
-        messages, carry = self.step(due, carry, keep)
         late = outgoing(records.where(arrival < passed), message(self.late_topic, to_payload("*")))
-        if load.number > 0:
-            messages = messages.unionByName(late, allowMissingColumns=True)
-        job.publish(messages, load)
-        carry.to(StructType.fromDDL(self.carry_schema)).write.parquet(files.path(f"{to}/carry"))
+        is_quiet = count <= _QUIET_ROWS and files.size(f"{before}/carry") <= _QUIET_CARRY_BYTES
+        with forced_settings(spark, _ONE_TASK if is_quiet else {}):
+            messages, carry = self.step(due, carry, keep)
+            if load.number > 0:
+                messages = messages.unionByName(late, allowMissingColumns=True)
+            job.publish(messages, load)
+            carry.to(StructType.fromDDL(self.carry_schema)).write.parquet(files.path(f"{to}/carry"))
         files.write_text(f"{to}/passed", str(until))

@@ -26,7 +26,7 @@ def store_sketches(table: ParquetTable, readings: DataFrame) -> None:
     The same load given again changes nothing. Loads that only overlap count shared readings twice.
     """
     usable = readings.where(present("meter_id", "ward_id"))
-    load = Load.of(usable.select("rec_id", "meter_id", "ward_id", "event_time"))
+    load = Load.of(usable)
     if table.has_applied(load):
         return
     # Sketches skip empty text, but an empty id is a meter too, so ids go in as hashes.

@@ -208,7 +208,10 @@ def test_incidents_wait_for_stragglers_but_emergencies_do_not(spark: SparkSessio
     jams = [sent(SIGNALS, cycle(seconds, avg_wait_sec=200)) for seconds in (0, 60, 120)]
     stream.run(*jams, sent(AIR, air(120, aqi=400)))
     assert stream.values(incident_engine.INCIDENT_TOPIC, "incident_type") == [("AQI_EMERGENCY",)]
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
     stream.finish(sent(SIGNALS, cycle(119)), sent(SIGNALS, cycle(1, junction_id="J2")))
+    assert scheduler.numTotalJobs() - jobs_before <= 10
     assert stream.values(incident_engine.INCIDENT_TOPIC, "incident_type") == [("AQI_EMERGENCY",)]
     assert stream.values(incident_engine.LATE_TOPIC, "junction_id") == [("J2",)]
 
