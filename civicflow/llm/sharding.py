@@ -78,7 +78,7 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     overflow like the rest. Columns already called ``shard`` or ``slot`` are replaced, and an empty
     table stays empty. ``rows`` is read more than once, so it must not change in between.
 
-    What reaches the driver and is broadcast is bounded by the ring: about a row for each point.
+    What is collected and broadcast is bounded by the ring: about a row for each point.
     """
     points = ring.points()
     content = F.xxhash64(F.to_json(F.struct("*")))

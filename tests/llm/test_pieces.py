@@ -85,7 +85,7 @@ def test_nothing_to_encode(spark: SparkSession, model: PieceModel, rows: list[tu
     assert encoded == [(doc_id, [], 0, 0.0, True, []) for doc_id, _ in rows]
 
 
-def test_decoding_agrees_with_the_library(spark: SparkSession, model: PieceModel):
+def test_decoding_control_byte_and_foreign_ids(spark: SparkSession, model: PieceModel):
     expected = {(1, 22557, 1526, 2): "Hello world", (258,): "�", (22557, -5): "Hello ⁇ "}
     lists = table(spark, [(list(ids),) for ids in expected] + [(None,)], ids=pa.list_(pa.int32()))
     decoded = lists.select(decode_pieces(F.col("ids"), model)).collect()
