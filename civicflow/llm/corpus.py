@@ -1,12 +1,13 @@
 """The corpus tables, and the few steps on them that all operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.session import default_settings
-from civicflow.sources.scratch import materialize
+from civicflow.sources.scratch import Materialize, materialize, short_lived_tables
 from civicflow.sources.tables import table_path
 
 SALTS = 64
@@ -52,12 +53,25 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, row_key() == keys["row"], "anti")
 
 
+def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and ``label``, 0 or 1, for the documents whose non-null labels all agree."""
+    means = labels.groupBy("doc_id").agg(F.avg(F.col(column).cast("int")).alias("label"))
+    return means.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int"))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and go on from there, whichever executors die."""
     with default_settings(rows.sparkSession, _FREE_SHUFFLES):
         return materialize(rows)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Materialize]:
+    """A `stored` for an operator's inner steps, whose files go when the block ends."""
+    with default_settings(spark, _FREE_SHUFFLES), short_lived_tables(spark) as keep:
+        yield keep
+
+
 def with_group_totals(
     rows: DataFrame,
     key: str,

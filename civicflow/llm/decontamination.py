@@ -7,8 +7,8 @@
 4. A candidate counts only if the words around it pass an exact check: a long common subsequence
    with the part, a shorter one together with the item's answer, or an unbroken excerpt.
 
-No text is shuffled. The benchmark is handled in blocks, which bound the driver's share and what is
-sent to the tasks.
+No text is shuffled. The benchmark is handled in blocks, which bound what is collected and sent to
+the tasks.
 """
 
 import math
@@ -23,9 +23,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.llm.benchmark_terms import BenchmarkTerms, Part
-from civicflow.llm.corpus import ROW_KEY, keyed_texts, stored, text_or_empty, without_rows
+from civicflow.llm.corpus import (
+    ROW_KEY,
+    keyed_texts,
+    stored,
+    text_or_empty,
+    without_rows,
+    working_tables,
+)
 from civicflow.llm.latent import SparseRows, right_singular_vectors, summed
 from civicflow.llm.words import chunks, members_of
+from civicflow.sources.scratch import Materialize
 from civicflow.sources.tables import no_rows
 
 _LEAKS = f"row {ROW_KEY}, item_id long, cosine double, lcs_share double, has_answer boolean"
@@ -132,11 +140,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
             max_width=search.max_terms,
         )
         if terms.parts:
-            leaks = leaks.union(_block_leaks(keyed_texts(docs), terms, search))
+            with working_tables(docs.sparkSession) as keep:
+                leaks = leaks.union(stored(_block_leaks(keyed_texts(docs), terms, search, keep)))
     return leaks
 
 
-def _block_leaks(texts: DataFrame, terms: BenchmarkTerms, search: LeakSearch) -> DataFrame:
+def _block_leaks(
+    texts: DataFrame, terms: BenchmarkTerms, search: LeakSearch, keep: Materialize
+) -> DataFrame:
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = [numbers.tobytes() for numbers in terms.numbered(chunk["text"])]
@@ -157,7 +168,7 @@ def _block_leaks(texts: DataFrame, terms: BenchmarkTerms, search: LeakSearch) ->
         corpus = summed(numbered, dense.shape, np.float32, products) / max(total, 1)
         return corpus + parts.unit().gram_times(dense) / parts.height
 
-    numbered = stored(texts.mapInArrow(number, f"row {ROW_KEY}, words binary"))
+    numbered = keep(texts.mapInArrow(number, f"row {ROW_KEY}, words binary"))
     counts = summed(numbered, (terms.width + 1,), np.int64, frequencies)
     total = int(counts[-1])
     weights = _term_weights(counts[:-1], total, terms, search)

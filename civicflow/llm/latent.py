@@ -13,6 +13,8 @@ from civicflow.llm.words import bounds_of
 
 _OVERSAMPLING = 16
 _FAN_IN = 4
+_BLOCKS = 16
+_NOISE = 1e-5
 
 
 class SparseRows(NamedTuple):
@@ -56,7 +58,10 @@ def summed(
     dtype: type,
     terms: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
 ) -> np.ndarray:
-    """The sum of the arrays that ``terms`` draws from a table, added up in a tree of tasks."""
+    """The sum of the arrays that ``terms`` draws from a table, added up in a tree of tasks.
+
+    Each task hands on one whole array, so it takes several partitions while no core is left idle.
+    """
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
@@ -64,9 +69,10 @@ def summed(
             total += term
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    totals = table.mapInArrow(task_sum, "total binary").rdd
-    if not (tasks := totals.getNumPartitions()):
+    if not (partitions := table.rdd.getNumPartitions()):
         return np.zeros(shape, dtype)
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, partitions // _FAN_IN)
+    totals = table.coalesce(tasks).mapInArrow(task_sum, "total binary").rdd
     depth = max(2, math.ceil(math.log(tasks, _FAN_IN)))
     arrays = totals.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape))
     return arrays.treeReduce(add, depth)
@@ -86,7 +92,14 @@ def right_singular_vectors(
     """
     shape = (width, min(rank + _OVERSAMPLING, width))
     basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
-    for _ in range(power_iterations):
-        basis = np.linalg.qr(gram_times(np.ascontiguousarray(basis))).Q
-    product = gram_times(np.ascontiguousarray(basis))
-    return np.ascontiguousarray(np.linalg.svd(product, full_matrices=False).U[:, :rank])
+    for _ in range(power_iterations + 1):
+        basis = _left_singular_vectors(gram_times(basis))
+    return np.ascontiguousarray(basis[:, :rank])
+
+
+def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
+    """Those that are more than rounding noise, in order, from the small Gram matrix."""
+    blocks = (block.astype(float) for block in np.array_split(tall, _BLOCKS))
+    squares, vectors = np.linalg.eigh(sum(block.T @ block for block in blocks))
+    kept = np.flatnonzero(squares > _NOISE**2 * squares[-1])[::-1]
+    return tall @ (vectors[:, kept] / np.sqrt(squares[kept])).astype(np.float32)

@@ -29,6 +29,7 @@ from civicflow.llm.corpus import (
     stored,
     with_group_totals,
     without_rows,
+    working_tables,
 )
 from civicflow.llm.darts import band_keys, dart_signatures
 from civicflow.llm.words import (
@@ -42,6 +43,7 @@ from civicflow.llm.words import (
     word_runs,
 )
 from civicflow.operators.graphs import with_connected_group
+from civicflow.sources.scratch import Materialize
 
 # Keeps a similarity of exactly the threshold from being lost to rounding.
 _ROUNDING = 1e-6
@@ -94,9 +96,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = keyed_texts(docs)
-    signed = stored(_signed(texts, similarity))
-    nodes = stored(
+    with working_tables(docs.sparkSession) as keep:
+        return stored(_classified(keyed_texts(docs), similarity, keep))
+
+
+def _classified(texts: DataFrame, similarity: Similarity, keep: Materialize) -> DataFrame:
+    signed = keep(_signed(texts, similarity))
+    nodes = keep(
         with_group_totals(
             signed,
             key="digest",
@@ -106,7 +112,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
             how="left",
         ).select("row", "bands", F.coalesce("first", "row.doc_id").alias("node"))
     )
-    members = stored(
+    members = keep(
         with_group_totals(
             nodes.where("node = row.doc_id").select("node", F.explode("bands").alias("bucket")),
             key="bucket",
@@ -117,32 +123,35 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     compared = members.select("node").distinct()
     named = texts.select(F.col("row.doc_id").alias("node"), "text")
-    shingled = stored(_shingled(named.join(compared, "node", "semi"), similarity))
-    groups = _linked_groups(members, shingled, similarity.threshold)
+    shingled = keep(_shingled(named.join(compared, "node", "semi"), similarity))
+    groups = _linked_groups(members, shingled, similarity.threshold, keep)
     return salted_lookup(nodes.drop("bands"), groups, "node", "row", "left").select(
         "row", F.coalesce("group", "node").alias("class_id")
     )
 
 
-def _linked_groups(members: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:
+def _linked_groups(
+    members: DataFrame, shingled: DataFrame, threshold: float, keep: Materialize
+) -> DataFrame:
     """``node`` and ``group`` for all members of buckets."""
 
     def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.distinct())
-        return groups if pairs.isEmpty() else _merged(groups, _similar(pairs, shingled, threshold))
+        if (pairs := keep(pairs.distinct())).isEmpty():
+            return groups
+        return _merged(groups, _similar(pairs, shingled, threshold), keep)
 
     later = members.where(F.col("node") != F.col("first"))
     groups = shingled.select("node", F.col("node").alias("group")).distinct()
     groups = merged(groups, later.select("node", F.col("first").alias("other")))
     unsettled = _across_groups(later.join(groups, "node"), "bucket").select("node", "group")
-    rare = stored(_rarest_shingles(shingled.join(stored(unsettled.distinct()), "node"), threshold))
+    rare = keep(_rarest_shingles(shingled.join(keep(unsettled.distinct()), "node"), threshold))
     # Each shingle's most promising holder goes first, which leaves little for the last join.
-    contested = _contested(rare, groups)
+    contested = keep(_contested(rare, groups))
     if contested.isEmpty():
         return groups
     with_hub = contested.where(_may_link(F.col("holder"), F.col("hub")))
     groups = merged(groups, with_hub.select("node", F.col("hub.node").alias("other")))
-    contested = _contested(rare, groups)
+    contested = keep(_contested(rare, groups))
     outsiders = contested.where(F.col("group") != F.col("hub.group")).select(
         "shingle", F.col("holder").alias("outsider")
     )
@@ -186,7 +195,7 @@ def _contested(rare: DataFrame, groups: DataFrame) -> DataFrame:
     )
     mixed = _across_groups(holders, "shingle", hub=F.max("holder"), smallest=F.min("size"))
     within_reach = (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("hub.reach"))
-    return stored(mixed.where(within_reach).select("shingle", "node", "group", "holder", "hub"))
+    return mixed.where(within_reach).select("shingle", "node", "group", "holder", "hub")
 
 
 def _may_link(one: Column, other: Column) -> Column:
@@ -194,13 +203,13 @@ def _may_link(one: Column, other: Column) -> Column:
     return (one["group"] != other["group"]) & within_reach
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+def _merged(groups: DataFrame, links: DataFrame, keep: Materialize) -> DataFrame:
     """The groups after adding links from ``node`` to ``other``."""
     ends = links.union(groups).where(F.col("node") != F.col("other"))
     ordered = ends.select(
         F.least("node", "other").alias("low"), F.greatest("node", "other").alias("high")
     )
-    return stored(with_connected_group(groups.select("node"), stored(ordered).distinct(), []))
+    return keep(with_connected_group(groups.select("node"), keep(ordered).distinct(), []))
 
 
 def _similar(pairs: DataFrame, shingled: DataFrame, threshold: float) -> DataFrame:

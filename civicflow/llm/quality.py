@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.corpus import ROW_KEY, keyed_texts, stored, without_rows
+from civicflow.llm.corpus import ROW_KEY, agreed_labels, keyed_texts, stored, working_tables
 from civicflow.llm.isolation_forest import IsolationForest
 from civicflow.llm.words import Words, chunks, spaced_words, utf8, word_runs
 
@@ -51,6 +51,9 @@ _COUNTED = {
 }
 _REPEAT_WORDS = 3
 _SCORE_STEPS = 1000
+_VERDICT = {"base_failed": "boolean", "kept": "boolean", "anomaly_score": "double"}
+
+Counts = Column | np.ndarray
 
 
 @dataclass(frozen=True)
@@ -82,51 +85,76 @@ def judge_quality(
     labels are ignored. A null or empty text has no words and fails. Null and repeated ids pass as
     they are, equal texts get equal verdicts, and other columns are ignored.
     """
-    return _verdicts(docs, labels, rules).select(
-        "row.doc_id", *STATISTICS, "base_failed", "kept", "anomaly_score"
-    )
+    measured = stored(_measured(docs))
+    judged = _fit(measured, labels, rules).judged(measured)
+    return judged.select("row.doc_id", *STATISTICS, *_VERDICT)
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps, with all of their columns."""
-    return without_rows(docs, _verdicts(docs, labels, rules).where(~F.col("kept")))
-
-
-def _verdicts(docs: DataFrame, labels: DataFrame, rules: QualityRules) -> DataFrame:
-    schema = ", ".join([f"row {ROW_KEY}", *(f"{name} long" for name in STATISTICS)])
-    words, repeats = F.col("n_words"), F.col("n_repeat_words")
-    measured = stored(keyed_texts(docs).mapInArrow(_measure, schema)).withColumns(
-        {
-            "base_failed": (words < rules.min_words)
-            | (100 * repeats > rules.max_repeat_percent * words),
-            "features": _features(),
-        }
-    )
-    agreed = (
-        labels.groupBy("doc_id")
-        .agg(F.avg(F.col("quality").cast("int")).alias("quality"))
-        .where(F.col("quality").isin(0, 1))
-    )
-    passed = measured.where(~F.col("base_failed")).select("row.*", "features")
-    labelled = stored(passed.join(agreed, "doc_id"))
-    forest = _grow(labelled.where(F.col("quality") == 1), passed, rules)
-
-    @F.pandas_udf("double")
-    def anomaly(features: pd.Series) -> pd.Series:
-        return pd.Series(forest.scores(np.array(features.tolist())))
-
-    threshold = _calibrate(labelled.withColumn("score", anomaly("features")), rules)
-    scored = measured.withColumn("anomaly_score", anomaly("features"))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < threshold))
-
-
-def _features() -> Column:
+    """The rows that `judge_quality` keeps, with all of their columns.
+
+    The texts are measured a second time, which costs less than shuffling them to their verdicts.
+    """
+    with working_tables(docs.sparkSession) as keep:
+        model = _fit(keep(_measured(docs)), labels, rules)
+
+    def keep_good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["doc"].field("text").cast(pa.large_string()).fill_null("")
+            rows = batch.append_column("text", texts)
+            statistics = pa.concat_batches([_measure(chunk["text"]) for chunk in chunks([rows])])
+            for chunk in chunks([rows.append_column("kept", model.verdict(statistics)["kept"])]):
+                yield chunk.select(["doc"]).filter(chunk["kept"])
+
+    whole = docs.select(F.struct("*").alias("doc"))
+    return whole.mapInArrow(keep_good, whole.schema).select("doc.*")
+
+
+@dataclass(frozen=True)
+class _Model:
+    rules: QualityRules
+    forest: IsolationForest
+    threshold: float
+
+    def verdict(self, statistics: pa.RecordBatch) -> pa.RecordBatch:
+        """The `_VERDICT` on each row."""
+        words, repeats = (statistics[name].to_numpy() for name in ("n_words", "n_repeat_words"))
+        failed, scores = _fails(words, repeats, self.rules), self.forest.scores(_points(statistics))
+        kept = ~failed & (scores < self.threshold)
+        return pa.record_batch([failed, kept, scores], list(_VERDICT))
+
+    def judged(self, measured: DataFrame) -> DataFrame:
+        """Rows of statistics with their `verdict`."""
+
+        def add_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.record_batch([*batch.columns, *self.verdict(batch).columns], list(types))
+
+        types = dict(measured.dtypes) | _VERDICT
+        return measured.mapInArrow(add_verdicts, ", ".join(map(" ".join, types.items())))
+
+
+def _fit(measured: DataFrame, labels: DataFrame, rules: QualityRules) -> _Model:
+    passed = measured.where(~_fails(F.col("n_words"), F.col("n_repeat_words"), rules))
+    passed = passed.select("row.*", *STATISTICS)
+    with working_tables(measured.sparkSession) as keep:
+        labelled = keep(passed.join(agreed_labels(labels, "quality"), "doc_id"))
+        forest = _grow(labelled.where("label = 1"), passed, rules)
+        uncalibrated = _Model(rules, forest, rules.default_threshold)
+        return _Model(rules, forest, _calibrate(uncalibrated.judged(labelled), rules))
+
+
+def _fails(words: Counts, repeats: Counts, rules: QualityRules) -> Counts:
+    return (words < rules.min_words) | (100 * repeats > rules.max_repeat_percent * words)
+
+
+def _points(statistics: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The `RATIOS`, which do not make a document unusual for its mere length."""
-    return F.array(
-        *(F.col(part) / F.greatest(whole, F.lit(1)) / unit for part, whole, unit in RATIOS)
-    )
+    count = {name: statistics[name].to_numpy() for name in STATISTICS}
+    ratios = [count[part] / np.maximum(count[whole], 1) / unit for part, whole, unit in RATIOS]
+    return np.column_stack(ratios)
 
 
 def _grow(good: DataFrame, passed: DataFrame, rules: QualityRules) -> IsolationForest:
@@ -134,21 +162,21 @@ def _grow(good: DataFrame, passed: DataFrame, rules: QualityRules) -> IsolationF
 
     If too few are labelled good, it grows over all that passed the fixed rules.
     """
+    wanted = rules.trees * rules.sample_size
     for rows in (good, passed):
-        drawn = rows.select("text_hash", "features").distinct().orderBy("text_hash")
-        points = [row.features for row in drawn.limit(rules.trees * rules.sample_size).collect()]
-        if len(points) >= rules.sample_size // 8:
+        texts = rows.select("text_hash", *STATISTICS).distinct()
+        if (count := texts.count()) >= rules.sample_size // 8:
             break
-    matrix = np.array(points) if points else np.empty((0, 0))
-    return IsolationForest.grow(matrix, rules.trees, rules.sample_size, rules.seed)
+    points = _points(texts.orderBy("text_hash").limit(wanted).toArrow())
+    return IsolationForest.grow(points, rules.trees, rules.sample_size, rules.seed)
 
 
 def _calibrate(labelled: DataFrame, rules: QualityRules) -> float:
     """The threshold that misjudges the fewest of all labelled rows; of several, the middle one."""
-    step = F.floor(F.col("score") * _SCORE_STEPS).alias("step")
+    step = F.floor(F.col("anomaly_score") * _SCORE_STEPS).alias("step")
     counts = np.zeros((2, _SCORE_STEPS + 2))
-    for quality, at, rows in labelled.groupBy("quality", step).count().collect():
-        counts[int(quality), at + 1] = rows
+    for label, at, rows in labelled.groupBy("label", step).count().collect():
+        counts[label, at + 1] = rows
     bad_below, good_below = counts.cumsum(axis=1)
     if not (bad_below[-1] and good_below[-1]):
         return rules.default_threshold
@@ -157,23 +185,28 @@ def _calibrate(labelled: DataFrame, rules: QualityRules) -> float:
     return float(best[len(best) // 2] / _SCORE_STEPS)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        texts, words = utf8(chunk["text"]), spaced_words(chunk["text"])
-        byte_counts = np.array(
-            [np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts]
-        )
-        found = {name: byte_counts[:, list(kind)].sum(axis=1) for name, kind in _COUNTED.items()}
-        lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
-        found |= {
-            "n_words": words.counts,
-            "word_chars": pc.utf8_length(chunk["text"]).to_numpy() - found["n_spaces"],
-            "n_lines": [len(own) for own in lines],
-            "n_dup_lines": [len(own) - len(set(own)) for own in lines],
-            **_repetition(words),
-        }
-        columns = {name: pa.array(found[name], pa.int64()) for name in STATISTICS}
-        yield pa.record_batch({"row": chunk["row"], **columns})
+def _measured(docs: DataFrame) -> DataFrame:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield _measure(chunk["text"]).append_column("row", chunk["row"])
+
+    columns = [*(f"{name} long" for name in STATISTICS), f"row {ROW_KEY}"]
+    return keyed_texts(docs).mapInArrow(measure, ", ".join(columns))
+
+
+def _measure(chunk: pa.Array) -> pa.RecordBatch:
+    texts, words = utf8(chunk), spaced_words(chunk)
+    counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    found = {name: counts[:, list(kind)].sum(axis=1) for name, kind in _COUNTED.items()}
+    lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
+    found |= {
+        "n_words": words.counts,
+        "word_chars": pc.utf8_length(chunk).to_numpy() - found["n_spaces"],
+        "n_lines": [len(own) for own in lines],
+        "n_dup_lines": [len(own) - len(set(own)) for own in lines],
+        **_repetition(words),
+    }
+    return pa.record_batch({name: pa.array(found[name], pa.int64()) for name in STATISTICS})
 
 
 def _repetition(words: Words) -> dict[str, np.ndarray]:

@@ -58,6 +58,8 @@ def chunks(
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
             for start, end in pairwise([0, *cuts, batch.num_rows]):
                 yield batch.slice(start, end - start)
+    # The worker process outlives its task, and should not hold on to the task's buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
