@@ -167,6 +167,8 @@ def _grow(good: DataFrame, passed: DataFrame, rules: QualityRules) -> IsolationF
         texts = rows.select("text_hash", *STATISTICS).distinct()
         if (count := texts.count()) >= rules.sample_size // 8:
             break
+    # Thinning first keeps each of many tasks from sending a whole sample of its own.
+    texts = texts.where(F.pmod("text_hash", F.lit(max(count // wanted, 1))) == 0)
     points = _points(texts.orderBy("text_hash").limit(wanted).toArrow())
     return IsolationForest.grow(points, rules.trees, rules.sample_size, rules.seed)
 
