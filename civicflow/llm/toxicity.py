@@ -7,6 +7,7 @@
    regression over words is trained. That classifier gives the score, from the text alone.
 """
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.llm.corpus import stored, texts_of
+from civicflow.llm.corpus import agreed_labels, stored, texts_of
 from civicflow.llm.label_model import LabelModel
 from civicflow.llm.voters import VOTERS, Panel, Voter
 from civicflow.llm.words import bounds_of, chunks, plain_words, tally
@@ -31,6 +32,7 @@ _Belief = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 _ANY_WORD = -1
 _STEM_BYTES = 5
 _NAMED_WORDS = 3
+_CHUNKS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,8 @@ def score_toxicity(
     telling words, which is 0 if the corpus has no such words at all. Equal texts get equal scores.
     Null and repeated ids pass as they are, and other columns are ignored.
     """
-    known = stored(
-        labels.groupBy("doc_id")
-        .agg(F.avg(F.col("toxic").cast("int")).alias("label"))
-        .where(F.col("label").isin(0, 1))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(method.max_labels)
-        .select("doc_id", F.col("label").cast("int"))
-    )
+    drawn = agreed_labels(labels, "toxic").orderBy(F.xxhash64("doc_id"))
+    known = stored(drawn.limit(method.max_labels))
     texts = texts_of(docs).join(F.broadcast(known), "doc_id", "left")
     voters = [*method.voters, *_mined_lexicons(texts.where("label IS NOT NULL"), method)]
     panel = Panel(voters)
@@ -114,17 +110,16 @@ def _mined_lexicons(labelled: DataFrame, method: WeakSupervision) -> list[Voter]
 def _telling_words(texts: DataFrame, belief: _Belief, method: WeakSupervision) -> list[int]:
     """The words whose documents are mostly toxic, and not by chance, the surest first."""
 
+    def counted(chunk: pa.RecordBatch, owners: np.ndarray, words: np.ndarray) -> pa.Table:
+        beliefs = belief(chunk, owners, words).astype(float)
+        words = np.append(words, np.full(len(chunk), _ANY_WORD))
+        toxic = np.append(beliefs[owners], beliefs)
+        return _word_totals(pa.table({"word": words, "toxic": toxic, "docs": np.ones(len(words))}))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for chunk, owners, words in _with_words([batch]):
-                beliefs = belief(chunk, owners, words).astype(float)
-                words = np.append(words, np.full(len(chunk), _ANY_WORD))
-                toxic = np.append(beliefs[owners], beliefs)
-                counts = pa.table({"word": words, "toxic": toxic, "docs": np.ones(len(words))})
-                found.append(_word_totals(counts))
-            if found:
-                yield from _word_totals(pa.concat_tables(found)).to_batches()
+        by_chunk = itertools.starmap(counted, _with_words(batches))
+        while several := list(itertools.islice(by_chunk, _CHUNKS_PER_MERGE)):
+            yield from _word_totals(pa.concat_tables(several)).to_batches()
 
     totals = stored(
         texts.mapInArrow(count, "word long, toxic double, docs double")
