@@ -8,19 +8,24 @@ longer slices; the outcome then tells each slice how it is really entered.
 
 The unit of work is a stretch: if the arrival at ``entry`` is kept, then the last one kept in its
 slice is at ``exit``. A single arrival is a stretch with both at its own time.
+
+A task combines as many slices as it can hold. While even two are too much for it, they are
+combined in pairs by an as-of lookup that spreads each slice over many tasks.
 """
 
 import sys
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.columns import floor_div
-from civicflow.functions.times import MICROS, period_no
+from civicflow.functions.times import MICROS
+from civicflow.sources.scratch import materialize, short_lived_tables
 
 # Tasks get this module's functions with their work, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,68 +41,187 @@ def spaced_arrivals(
 
     Returns the keys, ``rec_id``, ``arrived_at`` and ``kept_before``, the arrival of the record
     kept before. Of records that arrive together only the smallest ``rec_id`` can be kept.
-    A task holds about ``per_task`` arrival times at most, or a key's distinct ones within two gaps
-    if those are more.
+    A group holds about ``per_task`` arrival times at most, however dense they are.
     """
     if gap <= 0:
         raise ValueError("the gap must be positive")
-    gap_micros = gap * MICROS
+    per_task = max(per_task, 2)
+    arrivals = records.select(*keys, F.unix_micros("arrived_at").alias("entry"), "rec_id")
     stretches = (
-        records.groupBy(*keys, F.unix_micros("arrived_at").alias("entry"))
+        arrivals.groupBy(*keys, "entry")
         .agg(F.min("rec_id").alias("rec_id"))
         .withColumn("exit", F.col("entry"))
     )
+    slices = _Slices(tuple(keys), gap * MICROS).measured(arrivals)
+    choose = _choose_in_pairs if slices.is_crowded(per_task) else _choose_in_tasks
+    return choose(stretches, slices, per_task).select(
+        *keys,
+        "rec_id",
+        F.timestamp_micros("entry").alias("arrived_at"),
+        F.timestamp_micros("kept_before").alias("kept_before"),
+    )
+
+
+@dataclass(frozen=True)
+class _Slices:
+    """Each key's time, cut every ``periods`` gaps from the period ``origin`` on.
+
+    Slices are numbered from 0 to ``last``, and the fullest has about ``busiest`` entries.
+    """
+
+    keys: tuple[str, ...]
+    gap: int
+    periods: int = 1
+    origin: int = 0
+    last: int = 0
+    busiest: int = 1
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that name a slice in `numbered` rows."""
+        return [*self.keys, "slice"]
+
+    @property
+    def period(self) -> Column:
+        """How many whole gaps lie between the origin and a row's entry."""
+        return floor_div(F.col("entry"), self.gap) - self.origin
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add the ``slice`` in which each row's entry lies."""
+        return rows.withColumn("slice", floor_div(self.period, self.periods))
+
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """A group for each slice."""
+        return self.numbered(rows).groupBy(*self.columns)
+
+    def measured(self, rows: DataFrame) -> "_Slices":
+        """Slices of the same length that start with these rows and know their extent."""
+        sizes = self.grouped(rows).agg(F.approx_count_distinct("entry", rsd=0.2).alias("entries"))
+        busiest, first, last = sizes.agg(F.max("entries"), F.min("slice"), F.max("slice")).first()
+        if first is None:
+            return self
+        origin = self.origin + first * self.periods
+        return replace(self, origin=origin, last=last - first, busiest=busiest)
+
+    def longer(self, factor: int) -> "_Slices":
+        """Slices that each join ``factor`` of these."""
+        return replace(self, periods=self.periods * factor, last=self.last // factor)
+
+    def is_crowded(self, per_task: int) -> bool:
+        """Whether two slices can be too much for a task."""
+        return 2 * self.busiest > per_task
+
+
+def _choose_in_tasks(stretches: DataFrame, slices: _Slices, per_task: int) -> DataFrame:
+    """The stretches that are taken. The denser they are, the fewer slices a level combines.
+
+    However long a slice is, it passes on no more stretches than one gap has entries.
+    """
+    gap = slices.gap
     schema = ", ".join(f"{name} {kind}" for name, kind in stretches.dtypes)
     chosen_schema = f"{schema}, kept_before bigint"
 
     def summarise(rows: pa.Table) -> pa.Table:
-        return _ways_through(rows.drop_columns("slice"), gap_micros)
+        return _ways_through(rows.drop_columns("slice"), gap)
 
     def choose_from_start(rows: pa.Table) -> pa.Table:
-        return _follow(rows.drop_columns("slice"), gap_micros, None)
+        return _follow(rows.drop_columns("slice"), gap, None)
 
     def choose_within(rows: pa.Table, way_in: pa.Table) -> pa.Table:
         if way_in.num_rows == 0:
             return choose_from_start(rows.slice(0, 0))
-        return _follow(rows.drop_columns("slice"), gap_micros, way_in["kept_before"][0].as_py())
+        return _follow(rows.drop_columns("slice"), gap, way_in["kept_before"][0].as_py())
 
-    levels = []
-    for length in _slice_lengths(records, keys, gap, per_task):
-        level = _by_slice(stretches, keys, length)
-        levels.append((level, length))
+    growth, levels = min(per_task // slices.busiest, _MOST_GROWTH), []
+    while slices.last >= growth:
+        slices = slices.longer(growth)
+        levels.append((level := slices.grouped(stretches), slices))
         stretches = level.applyInArrow(summarise, schema)
 
-    whole_key = stretches.withColumn("slice", F.lit(0)).groupBy(*keys, "slice")
-    chosen = whole_key.applyInArrow(choose_from_start, chosen_schema)
-    for level, length in reversed(levels):
-        ways_in = _by_slice(chosen, keys, length)
-        chosen = level.cogroup(ways_in).applyInArrow(choose_within, chosen_schema)
-    return chosen.select(
-        *keys,
-        "rec_id",
-        F.timestamp_micros("entry").alias("arrived_at"),
-        F.timestamp_micros("kept_before").alias("kept_before"),
-    )
+    chosen = slices.longer(growth).grouped(stretches).applyInArrow(choose_from_start, chosen_schema)
+    for level, slices in reversed(levels):
+        chosen = level.cogroup(slices.grouped(chosen)).applyInArrow(choose_within, chosen_schema)
+    return chosen
+
+
+def _choose_in_pairs(stretches: DataFrame, slices: _Slices, per_task: int) -> DataFrame:
+    """The same for crowded slices, which are doubled until `_choose_in_tasks` can go on."""
+    stretches, levels = stretches.withColumn("kept", F.lit(1).cast("long")), []
+    with short_lived_tables(stretches.sparkSession) as keep:
+        while slices.is_crowded(per_task):
+            slices = slices.longer(2)
+            linked = keep(_with_next(stretches, F.col("exit"), stretches, slices, per_task // 2))
+            levels.append((linked, slices))
+            stretches = keep(_ways_through_pairs(linked, slices))
+            slices = slices.measured(stretches)
+        chosen = _choose_in_tasks(stretches.drop("kept"), slices, per_task)
+        for linked, slices in reversed(levels):
+            after = F.coalesce("kept_before", F.lit((slices.origin - 1) * slices.gap))
+            entered = _with_next(keep(chosen), after, linked, slices, per_task // 2)
+            halves = F.array(_taken("next", "kept_before"), _taken("next.next", "next.exit"))
+            chosen = entered.select(*slices.keys, F.inline(halves)).dropna(subset="entry")
+        return materialize(chosen)
+
+
+def _taken(stretch: str, kept_before: str) -> Column:
+    fields = (f"{stretch}.{name}" for name in ("entry", "rec_id"))
+    return F.struct(*fields, F.col(kept_before).alias("kept_before"))
+
+
+def _with_next(
+    rows: DataFrame, after: Column, stretches: DataFrame, slices: _Slices, block_micros: int
+) -> DataFrame:
+    """Add ``next``: the first stretch of a row's slice that is entered a gap or more ``after``.
 
+    Both meet in blocks of time, which have no more distinct entries than microseconds. Each block
+    also gets the first stretch beyond its end.
+    """
 
-def _slice_lengths(records: DataFrame, keys: Sequence[str], gap: int, per_task: int) -> list[int]:
-    """Rising lengths, up to the whole span. The denser the arrivals, the slower they rise.
+    def packed(table: DataFrame, at: Column, name: str) -> DataFrame:
+        fields = F.struct(*(column for column in table.columns if column not in slices.keys))
+        return slices.numbered(table).select(*slices.columns, at.alias("at"), fields.alias(name))
 
-    However long a slice is, it passes on no more stretches than one gap has arrivals.
-    """
-    periods = records.groupBy(*keys, period_no("arrived_at", gap).alias("period")).agg(
-        F.approx_count_distinct("arrived_at", rsd=0.2).alias("arrivals")
+    both = (
+        packed(rows, after + slices.gap, "row")
+        .unionByName(packed(stretches, F.col("entry"), "next"), allowMissingColumns=True)
+        .withColumn("block", floor_div(F.col("at"), block_micros))
     )
-    busiest, span = periods.agg(F.max("arrivals"), F.max("period") - F.min("period")).first()
-    if busiest is None:
-        return []
-    growth = min(max(per_task // busiest, 2), _MOST_GROWTH)
-    return [gap * growth**level for level in range(1, span.bit_length()) if growth**level < span]
+    nearest, is_row = F.last("next", ignorenulls=True), F.col("row").isNotNull()
+    blocks = Window.partitionBy(*slices.columns).orderBy(F.desc("block"))
+    beyond = (
+        both.groupBy(*slices.columns, "block")
+        .agg(F.min("next").alias("next"))
+        .withColumn("next", nearest.over(blocks.rowsBetween(Window.unboundedPreceding, -1)))
+    )
+    block = Window.partitionBy(*slices.columns, "block").orderBy(F.desc_nulls_first("at"), is_row)
+    return (
+        both.unionByName(beyond, allowMissingColumns=True)
+        .withColumn("next", nearest.over(block.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(is_row)
+        .select(*slices.keys, "row.*", "next")
+    )
+
 
+def _ways_through_pairs(linked: DataFrame, slices: _Slices) -> DataFrame:
+    """Chain each way into a slice with its ``next`` stretch.
 
-def _by_slice(stretches: DataFrame, keys: Sequence[str], length: int) -> GroupedData:
-    number = floor_div(F.col("entry"), length * MICROS)
-    return stretches.withColumn("slice", number).groupBy(*keys, "slice")
+    Ways with the same exit and number of arrivals ``kept`` are neighbours, so the latest stands for
+    them all. Past a slice's first gap, and in the first slice, only the earliest entry is a way in.
+    """
+    chained = slices.numbered(linked).withColumns(
+        {
+            "exit": F.coalesce("next.exit", "exit"),
+            "kept": F.col("kept") + F.coalesce("next.kept", F.lit(0)),
+        }
+    )
+    is_early = (slices.period % slices.periods == 0) & (F.col("slice") > 0)
+    way = F.struct("entry", "rec_id", "exit", "kept")
+    preference = F.when(is_early, F.col("entry")).otherwise(-F.col("entry"))
+    return (
+        chained.groupBy(*slices.columns, F.when(is_early, F.struct("exit", "kept")))
+        .agg(F.max_by(way, preference).alias("way"))
+        .select(*slices.keys, "way.*")
+    )
 
 
 def _ways_through(stretches: pa.Table, gap: int) -> pa.Table:

@@ -71,6 +71,21 @@ def test_cool_downs(spark: SparkSession, per_task: int):
     assert dict(found.selectExpr("rec_id", "unix_seconds(kept_before)").collect()) == expected
 
 
+@pytest.mark.parametrize("periods", [1, 37])
+def test_cool_downs_whose_every_period_is_too_much_for_a_task(spark: SparkSession, periods: int):
+    chance, second = random.Random(7), 1_000_000
+    times = [chance.randrange(0, periods * second, 500) - 5 * second for _ in range(periods * 300)]
+    expected, before = {}, None
+    for now, rec_id in sorted((now, rec_id) for rec_id, now in enumerate(times)):
+        if before is None or now - before >= second:
+            expected[rec_id], before = before, now
+
+    rows = spark.createDataFrame(enumerate(times), "rec_id long, micros long")
+    records = rows.selectExpr("rec_id", "timestamp_micros(micros) AS arrived_at")
+    found = spaced_arrivals(records, [], 1, per_task=40)
+    assert dict(found.selectExpr("rec_id", "unix_micros(kept_before)").collect()) == expected
+
+
 @pytest.mark.usefixtures("tiny_slices")
 def test_lookbacks_include_both_ends(spark: SparkSession):
     chance = random.Random(8)
