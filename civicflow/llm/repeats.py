@@ -9,7 +9,7 @@ would multiply the corpus by that length, so the array is sparse, and still exac
 2. Equal windows share their suffix's leading bytes, its *lead*. A lead that occurs once is dropped.
 3. Sampled splitters range-partition the suffixes by their leading bytes. Each bucket sorts them by
    multikey quicksort, forwards and backwards, and reads equal windows off the common prefixes.
-4. A lead that is too frequent for one bucket spreads over several. Each of them hands on its
+4. A lead with more than a bucket's even share spreads over several. Each of them hands on its
    distinct windows of that lead, as 128-bit digests, to be compared across the boundaries.
 """
 
@@ -75,10 +75,12 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     shared = _shared_leads(texts, search)
     total = shared.agg(F.sum("suffixes")).first()[0] or 0
     buckets = max(math.ceil(total / search.bucket_suffixes), shuffle_partitions(docs.sparkSession))
+    share = max(total / buckets, 1)
+    parts = F.transform_values("shared", lambda _, uses: F.ceil(uses / share).cast("int"))
     head = F.substring("ahead", 1, min(_SPLITTER_BYTES, search.lead_bytes))
     part = F.pmod(F.xxhash64("row", "anchors"), "parts")
     covers = stored(
-        texts.join(shared.drop("suffixes"), "row")
+        texts.join(shared.select("row", parts.alias("shared")), "row")
         .mapInArrow(partial(_emit_suffixes, search=search), _SUFFIXES)
         .repartitionByRange(buckets, head, "lead", part)
         .mapInArrow(partial(_sort_bucket, search=search), _COVERS)
@@ -102,7 +104,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
 
 
 def _shared_leads(texts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """For each row, its leads that occur twice, with the number of ``parts`` to spread them in."""
+    """For each row, its leads that occur twice, with how often the corpus has each of them."""
 
     def list_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -126,10 +128,9 @@ def _shared_leads(texts: DataFrame, search: RepeatSearch) -> DataFrame:
         totals={"uses": F.count("*")},
         having=F.col("uses") > 1,
     )
-    parts = F.ceil(F.col("uses") / search.bucket_suffixes).cast("int").alias("parts")
     return stored(
         repeated.groupBy("row").agg(
-            F.map_from_entries(F.collect_set(F.struct("lead", parts))).alias("shared"),
+            F.map_from_entries(F.collect_set(F.struct("lead", "uses"))).alias("shared"),
             F.count("*").alias("suffixes"),
         )
     )
