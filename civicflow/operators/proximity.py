@@ -1,12 +1,14 @@
 """Which other buses of its route a bus has close by, at each position that it reports."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import floor_div, holds, present
+from civicflow.functions.columns import floor_div, holds, named, present
 from civicflow.functions.geo import haversine_m, plane_position
 from civicflow.functions.times import MICROS, seconds_between
 from civicflow.operators.sequences import Timelines
@@ -30,6 +32,13 @@ _BLOCK_ARRIVALS = 2048
 
 _TRIED_FIRST = 8
 
+# Up to so many buses on a route, comparing them in pairs costs less than counting them by cell.
+PAIRED_FLEET = 1000
+
+# Side of a counting cell, in bunching distances, and how clear of the limit a cell must stay.
+_CELL_SIDE = 0.25
+_ROUNDING_M = 0.001
+
 
 def located(positions: DataFrame) -> DataFrame:
     """The positions that name a bus, a route and a place, with the columns proximity needs."""
@@ -59,7 +68,10 @@ def fleet_after(
 
 
 def with_close_buses(
-    positions: DataFrame, routes: Timelines, limits: Thresholds = DEFAULTS
+    positions: DataFrame,
+    routes: Timelines,
+    limits: Thresholds = DEFAULTS,
+    paired_fleet: int = PAIRED_FLEET,
 ) -> DataFrame:
     """Compare each `located` position with the latest earlier one of its route's other buses.
 
@@ -69,13 +81,20 @@ def with_close_buses(
 
     Positions meet only within a short block of the route's arrivals and a small square of the
     map. Matches are counted in the stage that finds them, so pairs are never stored or shuffled.
+    If a route has more than ``paired_fleet`` buses, a crowd is counted by cell, to the same result.
     """
     meetings, other = _Meetings(positions, routes, limits, None, materialize), F.col("other")
-    counted = meetings.match(meetings.reports, meetings.sightings).agg(
-        F.min(other["bus_no"]).alias("bus_no"),
-        *(F.min_by(other[axis], other["bus_no"]).alias(f"_{axis}") for axis in ("lat", "lon")),
-        F.count(other).alias("close_buses"),
-    )
+    first = {
+        "bus_no": F.min(other["bus_no"]),
+        **{f"_{axis}": F.min_by(other[axis], other["bus_no"]) for axis in ("lat", "lon")},
+    }
+    if meetings.largest_fleet <= paired_fleet:
+        matches = meetings.match(meetings.reports, meetings.sightings)
+        counted = matches.agg(*named(first), F.count(other).alias("close_buses"))
+    else:
+        sightings = materialize(meetings.sightings)
+        reports = materialize(meetings.first_close(sightings, first))
+        counted = meetings.counted_by_cell(reports, sightings)
     distance = haversine_m("lat", "lon", "_lat", "_lon").alias("distance_m")
     return meetings.named(counted).select(
         *positions.columns, "other_bus_id", distance, "close_buses"
@@ -95,14 +114,8 @@ def with_first_close_bus(
     position finds one of them close, and needs no other. ``fleet`` is `fleet_after` for what came
     before ``positions``.
     """
-    meetings, first = _Meetings(positions, routes, limits, fleet, keep), F.min("other.bus_no")
-    seniority = F.dense_rank().over(Window.partitionBy(*meetings.point).orderBy("other.bus_no"))
-    sightings = meetings.sightings.withColumn("_is_left", seniority > _TRIED_FIRST)
-    tried = meetings.match(meetings.reports, sightings.where(~F.col("_is_left"))).agg(
-        first.alias("bus_no"), first.isNull().alias("_is_left")
-    )
-    others = meetings.match(tried, sightings.where("_is_left"), "_is_left")
-    chosen = others.agg(first.alias("_later")).withColumn("bus_no", F.coalesce("bus_no", "_later"))
+    meetings = _Meetings(positions, routes, limits, fleet, keep)
+    chosen = meetings.first_close(meetings.sightings, {"bus_no": F.min("other.bus_no")})
     return meetings.named(chosen).select(*positions.columns, "other_bus_id")
 
 
@@ -125,7 +138,7 @@ class _Meetings:
         self._grid = grid = _Grid(
             reach_m=limits.bunching_distance_m + 1,
             block_sec=fresh,
-            block_arrivals=max(_BLOCK_ARRIVALS, _largest_fleet(buses) if routes.is_cut else 0),
+            block_arrivals=max(_BLOCK_ARRIVALS, self.largest_fleet if routes.is_cut else 0),
         )
         self.point = ["_block", "_x", "_y", *routes.partition]
         own = dict.fromkeys([*self.point, *positions.columns, "_place", "east", "north"])
@@ -135,6 +148,11 @@ class _Meetings:
         seen = F.struct("bus_no", "lat", "lon", "east", "north", "_from", "_until")
         self.sightings = grid.spread(visible).select(*self.point, seen.alias("other"))
 
+    @cached_property
+    def largest_fleet(self) -> int:
+        """The most buses that any one route has."""
+        return self._buses.groupBy("route_id").count().agg(F.max("count")).first()[0] or 0
+
     def match(self, reports: DataFrame, sightings: DataFrame, *also_equal: str) -> GroupedData:
         """Each report as the group of its close sightings, ``other``; null if it has none."""
         other, keys = F.col("other"), [*self.point, *also_equal]
@@ -153,6 +171,46 @@ class _Meetings:
             .groupBy(*(f"report.{name}" for name in reports.columns))
         )
 
+    def first_close(self, sightings: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
+        """The reports with ``figures``, aggregates that pick from their first close sighting."""
+        seniority = F.dense_rank().over(Window.partitionBy(*self.point).orderBy("other.bus_no"))
+        sightings = sightings.withColumn("_is_left", seniority > _TRIED_FIRST)
+        tried = self.match(self.reports, sightings.where(~F.col("_is_left"))).agg(
+            *named(figures), (F.count("other") == 0).alias("_is_left")
+        )
+        others = self.match(tried, sightings.where("_is_left"), "_is_left").agg(
+            F.struct(*named(figures)).alias("_later")
+        )
+        found = {name: F.coalesce(name, f"_later.{name}") for name in figures}
+        return others.select(*self.reports.columns, *named(found))
+
+    def counted_by_cell(self, reports: DataFrame, sightings: DataFrame) -> DataFrame:
+        """Add ``close_buses`` without visiting the pairs of a crowd.
+
+        A cell that lies wholly within reach of a report adds its running count of sightings. Only
+        those of the cells on the rim are compared one by one.
+        """
+        side, report = _CELL_SIDE * self._grid.reach_m, [*self.point, "_place"]
+        numbers = (F.floor(F.col("other")[axis] / side).alias(axis) for axis in ("east", "north"))
+        sightings, cell = sightings.withColumn("_cell", F.struct(*numbers)), [*self.point, "_cell"]
+        spare_m = self._distance_m - haversine_m("lat", "lon", "_middle_lat", "_middle_lon")
+        visits = (
+            reports.where(present("bus_no"))
+            .select(*report, "lat", "lon", "east", "north")
+            .join(_enclosing_circles(sightings, cell), self.point)
+            .where(spare_m >= -F.col("_radius_m"))
+            .withColumn("_is_within", spare_m >= F.col("_radius_m"))
+            .drop("_middle_lat", "_middle_lon", "_radius_m")
+        )
+        on_rim = self.match(visits.where(~F.col("_is_within")), sightings, "_cell")
+        counts = (
+            on_rim.agg(F.count("other").alias("_buses"))
+            .unionByName(_with_buses_seen(visits.where("_is_within"), sightings, cell))
+            .groupBy(*report)
+            .agg(F.sum("_buses").alias("close_buses"))
+        )
+        return reports.join(counts, report, "left").fillna({"close_buses": 0})
+
     def named(self, rows: DataFrame) -> DataFrame:
         """Add the ``other_bus_id`` that ``bus_no`` stands for."""
         names = self._buses.select("bus_no", F.col("bus_id").alias("other_bus_id"))
@@ -199,8 +257,35 @@ def _numbered_buses(rows: DataFrame) -> DataFrame:
     )
 
 
-def _largest_fleet(buses: DataFrame) -> int:
-    return buses.groupBy("route_id").count().agg(F.max("count")).first()[0]
+def _enclosing_circles(sightings: DataFrame, cell: list[str]) -> DataFrame:
+    """For each cell, a middle and the ``_radius_m`` around it in which its sightings lie."""
+    whole = Window.partitionBy(*cell)
+    middle = {
+        f"_middle_{axis}": (F.min(axis).over(whole) + F.max(axis).over(whole)) / 2
+        for axis in ("lat", "lon")
+    }
+    return (
+        sightings.select(*cell, "other.lat", "other.lon")
+        .withColumns(middle)
+        .groupBy(*cell, *middle)
+        .agg((F.max(haversine_m("lat", "lon", *middle)) + _ROUNDING_M).alias("_radius_m"))
+    )
+
+
+def _with_buses_seen(visits: DataFrame, sightings: DataFrame, cell: list[str]) -> DataFrame:
+    """Add ``_buses``: how many of the cell's sightings are seen at the visit's ``_place``."""
+
+    def change(place: Column, by: int) -> Column:
+        return F.struct(place.alias("_place"), F.lit(by).alias("_change"))
+
+    ends = F.array(change(F.col("other._from"), 1), change(F.col("other._until") + 1, -1))
+    so_far = Window.partitionBy(*cell).orderBy("_place")
+    return (
+        visits.unionByName(sightings.select(*cell, F.inline(ends)), allowMissingColumns=True)
+        .withColumn("_buses", F.sum("_change").over(so_far))
+        .where(F.col("_change").isNull())
+        .drop("_change")
+    )
 
 
 def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:

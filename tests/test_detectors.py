@@ -1,10 +1,12 @@
 """The incident and validation rules at their very limits."""
 
+import random
+
 import pytest
 from pyspark.sql import SparkSession
 
 from civicflow.operators import incidents, validation
-from civicflow.operators.proximity import located, route_timelines, with_close_buses
+from civicflow.operators.proximity import PAIRED_FLEET, located, route_timelines, with_close_buses
 from civicflow.sources.feeds import AIR, BUS, SIGNALS
 from tests.compare import rows
 from tests.records import cycle, frame, position, raw
@@ -27,7 +29,10 @@ def test_gridlock_needs_three_long_waits_in_a_row(spark: SparkSession):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_only_a_fresh_and_latest_position_within_200_metres_is_close(spark: SparkSession):
+@pytest.mark.parametrize("paired_fleet", [PAIRED_FLEET, 0], ids=["in pairs", "by cell"])
+def test_only_a_fresh_and_latest_position_within_200_metres_is_close(
+    spark: SparkSession, paired_fleet: int
+):
     # Each route is one case, given as seconds, bus and metres. Bus X reports last.
     routes = {
         "fresh": [(0, "A", 0), (119.999999, "X", 0)],
@@ -45,7 +50,7 @@ def test_only_a_fresh_and_latest_position_within_200_metres_is_close(spark: Spar
         for seconds, bus, metres in reports
     ]
     positions = located(frame(spark, BUS.name, records))
-    compared = with_close_buses(positions, route_timelines(positions))
+    compared = with_close_buses(positions, route_timelines(positions), paired_fleet=paired_fleet)
     assert compared.count() == len(records)
     close = compared.where("bus_id = 'X' AND close_buses > 0")
     assert rows(close.select("route_id", "other_bus_id", "close_buses")) == [
@@ -56,6 +61,23 @@ def test_only_a_fresh_and_latest_position_within_200_metres_is_close(spark: Spar
     ]
 
 
+def test_counting_a_crowd_by_cell_equals_comparing_its_pairs(spark: SparkSession):
+    chance = random.Random(3)
+    crowd = [
+        position(
+            chance.randrange(400),
+            bus_id=f"B{chance.randrange(300)}",
+            lat=north(chance.gauss(0, spread_m)),
+            lon=73.5 + chance.gauss(0, spread_m) * DEGREES_PER_METRE + turns * 360,
+        )
+        for spread_m, turns in chance.choices([(0, 0), (30, 0), (300, 0), (300, 1)], k=2000)
+    ]
+    positions = located(frame(spark, BUS.name, crowd))
+    routes = route_timelines(positions)
+    by_cell = with_close_buses(positions, routes, paired_fleet=0)
+    assert rows(by_cell) == rows(with_close_buses(positions, routes))
+
+
 def test_bunching_takes_five_minutes_and_any_lone_bus_ends_it(spark: SparkSession):
     times = (-10, 0, 100, 200, 299.999999, 300, 310, 400, 500, 600, 699, 700)
     pair = [position(t, rec_id=n, bus_id="AB"[n % 2]) for n, t in enumerate(times)]
