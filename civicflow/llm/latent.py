@@ -1,8 +1,9 @@
 """Randomised SVD (Halko, Martinsson and Tropp, 2011) of a tall sparse matrix spread over tasks."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from operator import add
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 from civicflow.llm.words import bounds_of
 
 _OVERSAMPLING = 16
-_FAN_IN = 4
+_PARTITIONS_PER_TASK = 4
+_STRIP_CELLS = 1 << 14
+_STRIPS = "start long, values binary"
 _BLOCKS = 16
 _NOISE = 1e-5
 
@@ -58,24 +61,34 @@ def summed(
     dtype: type,
     terms: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
 ) -> np.ndarray:
-    """The sum of the arrays that ``terms`` draws from a table, added up in a tree of tasks.
+    """The sum of the arrays that ``terms`` draws from a table.
 
     Each task hands on one whole array, so it takes several partitions while no core is left idle.
+    The arrays travel in strips, which other tasks add up, and only the finished sum is collected.
     """
+    cells = math.prod(shape)
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, dtype)
+        total = np.zeros(cells, dtype)
         for term in terms(batches):
-            total += term
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-    if not (partitions := table.rdd.getNumPartitions()):
-        return np.zeros(shape, dtype)
-    tasks = max(table.sparkSession.sparkContext.defaultParallelism, partitions // _FAN_IN)
-    totals = table.coalesce(tasks).mapInArrow(task_sum, "total binary").rdd
-    depth = max(2, math.ceil(math.log(tasks, _FAN_IN)))
-    arrays = totals.map(lambda row: np.frombuffer(row.total, dtype).reshape(shape))
-    return arrays.treeReduce(add, depth)
+            total += term.ravel()
+        for start in range(0, cells, _STRIP_CELLS):
+            yield _strip(start, total[start : start + _STRIP_CELLS])
+
+    def strip_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for batch in batches:
+            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
+                totals[start] += np.frombuffer(values.as_buffer(), dtype)
+        yield from starmap(_strip, totals.items())
+
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, table.rdd.getNumPartitions() // _PARTITIONS_PER_TASK)
+    strips = table.coalesce(tasks).mapInArrow(task_sum, _STRIPS)
+    result = np.zeros(cells, dtype)
+    for start, values in strips.repartition("start").mapInArrow(strip_sums, _STRIPS).collect():
+        result[start : start + _STRIP_CELLS] = np.frombuffer(values, dtype)
+    return result.reshape(shape)
 
 
 def right_singular_vectors(
@@ -97,6 +110,10 @@ def right_singular_vectors(
     return np.ascontiguousarray(basis[:, :rank])
 
 
+def _strip(start: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "values": [values.tobytes()]})
+
+
 def _left_singular_vectors(tall: np.ndarray) -> np.ndarray:
     """Those that are more than rounding noise, in order, from the small Gram matrix."""
     blocks = (block.astype(float) for block in np.array_split(tall, _BLOCKS))

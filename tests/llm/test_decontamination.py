@@ -19,7 +19,7 @@ from civicflow.llm.decontamination import (
     drop_contaminated,
     flag_contamination,
 )
-from civicflow.llm.latent import SparseRows, right_singular_vectors
+from civicflow.llm.latent import SparseRows, right_singular_vectors, summed
 from civicflow.llm.queries import benchmark_leaks
 from tests.llm.corpora import documents, edited, odd_rows, prose, table, with_clashing_columns
 
@@ -70,6 +70,18 @@ def test_the_randomised_svd_finds_the_leading_vectors():
     assert np.abs(np.linalg.svd(dense).Vh[:5] @ found) == pytest.approx(np.eye(5), abs=1e-3)
 
 
+@pytest.mark.parametrize("rows", [0, 50])
+def test_large_arrays_are_summed_over_all_tasks(spark: SparkSession, rows: int):
+    pattern = np.arange(300 * 170).reshape(300, 170)
+    total = summed(
+        spark.range(rows, numPartitions=20),
+        pattern.shape,
+        np.int64,
+        lambda batches: (n * pattern for batch in batches for n in batch["id"].to_pylist()),
+    )
+    assert np.array_equal(total, sum(range(rows)) * pattern)
+
+
 @pytest.mark.parametrize(
     "search",
     [LeakSearch(), LeakSearch(block_bytes=50_000, max_terms=4096)],
