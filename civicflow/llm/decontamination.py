@@ -4,6 +4,8 @@
 2. All documents are cut into passages and weighted by TF-IDF. A randomised SVD of these passages
    and the benchmark's, each side with half of the weight, gives the latent space.
 3. Every two neighbouring passages are compared by cosine with every part of an item.
+   The latent space blurs as the benchmark grows, so the passages around each trace that a leak must
+   leave in the words themselves are candidates too, whatever their cosine.
 4. A candidate counts only if the words around it pass an exact check: a long common subsequence
    with the part, a shorter one together with the item's answer, or an unbroken excerpt.
 
@@ -32,7 +34,8 @@ from civicflow.llm.corpus import (
     working_tables,
 )
 from civicflow.llm.latent import SparseRows, right_singular_vectors, summed
-from civicflow.llm.words import chunks, members_of
+from civicflow.llm.leak_traces import LeakTraces
+from civicflow.llm.words import bounds_of, chunks, members_of
 from civicflow.sources.scratch import Materialize
 from civicflow.sources.tables import no_rows
 
@@ -48,7 +51,8 @@ class LeakSearch:
       columns, reduced to ``rank``. Terms in over ``stop_share`` of all passages are left out, but
       never the rarer half of those seen of a part, so that a much copied item is still found.
     * A candidate needs ``min_cosine``, and must reach ``min_projection`` of the part's length along
-      the part, which a passage with a single word of it does not.
+      the part, which a passage with a single word of it does not. One with `LeakTraces` needs
+      neither, so no leak is lost to these two or to the size of the space.
     * A leak has ``copy_share`` of a part's words in order, or ``paraphrase_share`` and the answer,
       or ``excerpt_words`` of them in a row. Items of fewer than ``min_item_words`` words would
       match by chance and are not searched for.
@@ -176,7 +180,14 @@ def _block_leaks(
     basis = right_singular_vectors(
         gram_times, terms.width, search.rank, search.power_iterations, search.seed
     )
-    index = _Index(terms, weights, basis, parts.times(basis))
+    traces = LeakTraces.of(
+        terms.parts,
+        search.copy_share,
+        search.paraphrase_share,
+        search.excerpt_words,
+        answer_words=search.min_item_words,
+    )
+    index = _Index(terms, weights, basis, parts.times(basis), traces)
     return numbered.mapInArrow(partial(_search, index=index, search=search), _LEAKS)
 
 
@@ -186,6 +197,7 @@ class _Index:
     weights: np.ndarray
     basis: np.ndarray
     part_vectors: np.ndarray
+    traces: LeakTraces
 
 
 def _term_weights(
@@ -216,7 +228,7 @@ def _search(
     for chunk in chunks(batches, "words"):
         texts, leaks = _numbers(chunk, index.terms), []
         for row, start, part, cosine in _candidates(texts, index, search):
-            reach = len(part.words) + len(part.answer)
+            reach = _reach(part)
             around = texts[row][max(start - reach, 0) : start + 2 * search.passage_words + reach]
             if evidence := _evidence(part, around.tolist(), search):
                 leaks.append((row, part.item_id, cosine, *evidence))
@@ -233,23 +245,51 @@ def _search(
             )
 
 
+def _reach(part: Part) -> int:
+    """How many words on either side of a pair of passages are checked with it."""
+    return len(part.words) + len(part.answer)
+
+
 def _candidates(
     texts: list[np.ndarray], index: _Index, search: LeakSearch
 ) -> Iterator[tuple[int, int, Part, float]]:
-    """The text and first word of each pair of passages that is near a part, and their cosine."""
+    """Text, first word, part and cosine of each pair of passages near a part or a trace of it."""
     passages, heights = index.terms.passages(texts, search.passage_words, index.weights)
     owners, places = members_of(heights)
     windows = passages.times(index.basis)
     windows[:-1] += windows[1:] * (places[1:, None] > 0)
+    norms, traced = np.linalg.norm(windows, axis=1), _traced(texts, heights, index, search)
     for first in range(0, len(index.part_vectors), _PARTS_AT_ONCE):
         vectors = index.part_vectors[first : first + _PARTS_AT_ONCE]
         products, lengths = windows @ vectors.T, np.linalg.norm(vectors, axis=1)
         near = np.flatnonzero(products > search.min_projection * lengths**2)
-        for window, part in zip(*np.divmod(near, len(vectors))):
-            cosine = float(products[window, part] / lengths[part] / np.linalg.norm(windows[window]))
-            if cosine >= search.min_cosine:
-                start = places[window] * search.passage_words
-                yield owners[window], start, index.terms.parts[first + part], min(cosine, 1.0)
+        own = slice(*np.searchsorted(traced[0], [first, first + len(vectors)]))
+        sure = traced[1][own] * len(vectors) + traced[0][own] - first
+        cells = np.union1d(near, sure)
+        found, parts = np.divmod(cells, len(vectors))
+        scales = lengths[parts] * norms[found]
+        cosines = (products[found, parts] / np.where(scales > 0, scales, 1)).clip(0, 1)
+        kept = (cosines >= search.min_cosine) | np.isin(cells, sure)
+        for window, part, cosine in zip(found[kept], parts[kept], cosines[kept].tolist()):
+            start = places[window] * search.passage_words
+            yield owners[window], start, index.terms.parts[first + part], cosine
+
+
+def _traced(
+    texts: list[np.ndarray], heights: np.ndarray, index: _Index, search: LeakSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Parts, in order, and the pairs of passages that have a trace of them within reach."""
+    text_starts, row_starts = bounds_of(np.array([len(text) for text in texts])), bounds_of(heights)
+    reaches = np.array([_reach(part) for part in index.terms.parts])
+    pairs = []
+    for parts, places in index.traces.find(np.concatenate(texts)):
+        rows = np.searchsorted(text_starts, places, side="right") - 1
+        at, reach = places - text_starts[rows], reaches[parts]
+        first = np.maximum((at - reach) // search.passage_words - 1, 0)
+        last = np.minimum((at + reach) // search.passage_words, heights[rows] - 1)
+        traces, steps = members_of(last - first + 1)
+        pairs.append(np.unique((parts << 32 | row_starts[rows] + first)[traces] + steps))
+    return np.divmod(np.unique(np.concatenate(pairs)), 1 << 32)
 
 
 def _evidence(part: Part, words: list[int], search: LeakSearch) -> tuple[float, bool] | None:
@@ -258,16 +298,23 @@ def _evidence(part: Part, words: list[int], search: LeakSearch) -> tuple[float,
     Stretches are twice as long as the part, as common words would match in any longer text.
     """
     size = len(part.words)
-    least = min(search.paraphrase_share * size, search.excerpt_words)
-    if common_subsequence(part.words, words) < least:
+    most = common_subsequence(part.words, words)
+    if most / size < search.paraphrase_share and most < search.excerpt_words:
         return None
-    starts = range(0, max(len(words) - size, 1), (size + 1) // 2)
-    share = max(common_subsequence(part.words, words[at : at + 2 * size]) for at in starts) / size
     has_answer = tuple(part.answer) in _runs(words, len(part.answer))
     quoted = _runs(words, search.excerpt_words) & _runs(part.words, search.excerpt_words)
     needed = search.paraphrase_share if has_answer else search.copy_share
+    share = _greatest_share(part.words, words, step=(size + 1) // 2)
+    if share < needed <= most / size:
+        share = _greatest_share(part.words, words, step=1)
     return (share, has_answer) if quoted or share >= needed else None
 
 
+def _greatest_share(pattern: list[int], words: list[int], step: int) -> float:
+    size = len(pattern)
+    starts = range(0, max(len(words) - size, 1), step)
+    return max(common_subsequence(pattern, words[at : at + 2 * size]) for at in starts) / size
+
+
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}

@@ -100,6 +100,26 @@ def test_recall_with_more_items_than_dimensions(spark: SparkSession, search: Lea
     assert found <= expected and len(found) >= 0.98 * len(expected) >= 0.98 * 150
 
 
+def test_no_kind_of_leak_is_lost_in_a_crowded_latent_space(spark: SparkSession):
+    # The items, their answers and the garbled copies are made up for the test.
+    items = [(n, prose(7000 + n, 40), f"answer{n}" if n % 5 == 4 else None) for n in range(600)]
+    texts = {n: prose(n, 200) for n in range(200)}
+    for n, item, answer in items[:150]:
+        words = words_of(item)
+        halved = [word if at % 2 else "x" for at, word in enumerate(words)]
+        leak = [
+            words[n % 28 :][:13],
+            ["x" if at % 10 in (2, 5, 8) else word for at, word in enumerate(words)],
+            [f"{word} x x" if at < 25 else word for at, word in enumerate(words[:28])],
+            halved[:-5] + words[-5:],
+            [*halved, answer],
+        ][n % 5]
+        texts[n] = f"{prose(n, n)} {' '.join(leak)} {prose(900 + n, n % 50)}"
+    crowded = LeakSearch(max_terms=512, rank=64)
+    flags = flag_contamination(documents(spark, texts.items()), benchmark(spark, items), crowded)
+    assert found_pairs(flags) == {(n, n) for n in range(150)}
+
+
 def test_a_paraphrase_counts_only_with_its_answer(spark: SparkSession):
     # The question and its answer are made up for the test.
     question = "Which river flows through the old town of Velmora before it reaches the cold sea"
