@@ -15,11 +15,15 @@ from civicflow.llm.words import bounds_of, plain_words
 
 
 class Part(NamedTuple):
-    """A stretch of an item, with the words that give its answer away."""
+    """A stretch of an item, with the words that give its answer away.
+
+    ``quotable`` goes on into the next part, as far as an excerpt that starts in this one can.
+    """
 
     item_id: int | None
     words: list[int]
     answer: list[int]
+    quotable: list[int]
 
 
 @dataclass(frozen=True)
@@ -37,7 +41,12 @@ class BenchmarkTerms:
 
     @classmethod
     def of(
-        cls, items: Sequence[Row], part_words: int, min_words: int, max_width: int
+        cls,
+        items: Sequence[Row],
+        part_words: int,
+        min_words: int,
+        max_width: int,
+        excerpt_words: int,
     ) -> "BenchmarkTerms":
         """Index rows of ``item_id``, ``text`` and ``answer``, cut evenly into parts.
 
@@ -47,12 +56,15 @@ class BenchmarkTerms:
         found = plain_words(pa.array(fields, pa.string()))
         numbers, words = pd.factorize(found.hashes)
         numbered = np.split(numbers + 1, found.bounds[1:-1])
-        parts = [
-            Part(item.item_id, part.tolist(), answer.tolist() or part[-min_words:].tolist())
-            for item, text, answer in zip(items, numbered[::2], numbered[1::2])
-            if len(text) >= min_words
-            for part in np.array_split(text, math.ceil(len(text) / part_words))
-        ]
+        parts = []
+        for item, text, answer in zip(items, numbered[::2], numbered[1::2]):
+            if len(text) >= min_words:
+                start = 0
+                for part in np.array_split(text, math.ceil(len(text) / part_words)):
+                    telling = answer.tolist() or part[-min_words:].tolist()
+                    quotable = text[start : start + len(part) + excerpt_words - 1]
+                    parts.append(Part(item.item_id, part.tolist(), telling, quotable.tolist()))
+                    start += len(part)
         pairs = {a << 32 | b for part in parts for a, b in zip(part.words, part.words[1:])}
         width = min(len(words) + len(pairs), max_width)
         return cls(pd.Index(words), pd.Index(sorted(pairs), dtype=np.int64), parts, width)

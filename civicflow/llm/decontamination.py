@@ -54,8 +54,8 @@ class LeakSearch:
       the part, which a passage with a single word of it does not. One with `LeakTraces` needs
       neither, so no leak is lost to these two or to the size of the space.
     * A leak has ``copy_share`` of a part's words in order, or ``paraphrase_share`` and the answer,
-      or ``excerpt_words`` of them in a row. Items of fewer than ``min_item_words`` words would
-      match by chance and are not searched for.
+      or ``excerpt_words`` of the item's in a row. Items of fewer than ``min_item_words`` words
+      would match by chance and are not searched for.
     """
 
     passage_words: int = 32
@@ -142,6 +142,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
             part_words=2 * search.passage_words,
             min_words=search.min_item_words,
             max_width=search.max_terms,
+            excerpt_words=search.excerpt_words,
         )
         if terms.parts:
             with working_tables(docs.sparkSession) as keep:
@@ -298,11 +299,11 @@ def _evidence(part: Part, words: list[int], search: LeakSearch) -> tuple[float,
     Stretches are twice as long as the part, as common words would match in any longer text.
     """
     size = len(part.words)
-    most = common_subsequence(part.words, words)
+    most = common_subsequence(part.quotable, words)
     if most / size < search.paraphrase_share and most < search.excerpt_words:
         return None
     has_answer = tuple(part.answer) in _runs(words, len(part.answer))
-    quoted = _runs(words, search.excerpt_words) & _runs(part.words, search.excerpt_words)
+    quoted = _runs(words, search.excerpt_words) & _runs(part.quotable, search.excerpt_words)
     needed = search.paraphrase_share if has_answer else search.copy_share
     share = _greatest_share(part.words, words, step=(size + 1) // 2)
     if share < needed <= most / size:

@@ -81,7 +81,7 @@ class LeakTraces:
         The paraphrases of their parts are found by counting words, like the copies.
         """
         runs = [
-            _Runs.of([part.words for part in parts], excerpt_words),
+            _Runs.of([part.quotable for part in parts], excerpt_words),
             _Runs.of([part.answer[:answer_words] for part in parts], answer_words),
         ]
         sizes = np.array([len(part.words) for part in parts])

@@ -137,6 +137,14 @@ def test_an_excerpt_counts_from_thirteen_words_on(spark: SparkSession):
     assert found_pairs(flag_contamination(docs, benchmark(spark, [(7, item)]))) == {(1, 7)}
 
 
+def test_an_excerpt_counts_across_the_parts_of_a_long_item(spark: SparkSession):
+    words = words_of(prose(6200, 128))
+    spans = [(58, 70), (52, 76), *((start, start + 13) for start in range(51, 65))]
+    texts = [f"{prose(n)} x {' '.join(words[a:b])} x" for n, (a, b) in enumerate(spans)]
+    docs, items = documents(spark, enumerate(texts)), benchmark(spark, [(7, " ".join(words))])
+    assert found_pairs(flag_contamination(docs, items)) == {(n, 7) for n in range(1, len(spans))}
+
+
 def test_odd_rows_a_long_item_and_an_item_in_most_documents(spark: SparkSession):
     long_item, copied = prose(6000, 600), prose(6001, 20)
     items = [(1, long_item), (2, copied), (2, copied), (None, prose(1007)), (3, None), (4, "the")]
