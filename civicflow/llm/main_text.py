@@ -3,13 +3,14 @@
 Stripping the markup leaves a line for each block of text, and blank lines where the layout changes.
 Summed over a sliding window, the lines' lengths surge where running text begins and dive to zero
 where it ends; what lies between is kept. Elements that declare themselves to be menus, adverts,
-comments and the like are stripped with the markup.
+comments and the like are stripped with the markup. Those that declare themselves to be the main
+part or an article only make their lines weigh more.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ _WORD_CHARACTER = re.compile(r"\w")
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """Windows of ``lines`` lines surge where they reach ``surge_share`` of the page's fullest."""
+    """Windows of ``lines`` lines surge where they reach ``surge_share`` of the page's fullest.
+
+    Lines in the main part count ``mark_weight`` times. So do those of an article, but without
+    raising the bar for other lines, as the article may be a teaser beside the story.
+    """
 
     lines: int = 3
     surge_share: float = 0.5
+    mark_weight: int = 5
 
 
 def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> DataFrame:
@@ -51,20 +57,45 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 
 def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The article of one page."""
-    texts, lengths, previous = [], [], None
-    for line in _without_menus(page_lines(html)):
-        blank = blocks.lines if previous and not line.continues(previous) else 0
-        texts += [*[""] * blank, line.text]
-        lengths += [*[0] * blank, max(len(line.unlinked), 1)]
-        previous = line
-    if not texts:
+    lines = list(_without_menus(page_lines(html)))
+    if not lines:
         return ""
-    # sums[i] covers the window that ends with line i; the extra blank line ends the last block.
-    sums = np.convolve([*lengths, 0], np.ones(blocks.lines, int))
-    surges = np.flatnonzero(sums >= blocks.surge_share * sums.max())
-    dives = np.flatnonzero(sums == 0)
-    start, end = dives[dives < surges[0]].max(initial=0), dives[dives > surges[-1]].min()
-    return "\n".join(filter(None, texts[start:end]))
+    steps = (1 if line.continues(above) else 1 + blocks.lines for above, line in pairwise(lines))
+    places = np.cumsum([0, *steps])
+
+    def window_sums(weights: np.ndarray) -> np.ndarray:
+        # sums[i] covers the window that ends at place i; the extra blank line ends the last block.
+        lengths = np.zeros(places[-1] + 2)
+        lengths[places] = weights * [max(len(line.unlinked), 1) for line in lines]
+        return np.convolve(lengths, np.ones(blocks.lines))
+
+    weights = np.where([line.block.in_main for line in lines], blocks.mark_weight, 1)
+    bar = blocks.surge_share * window_sums(weights).max()
+    sums = window_sums(weights * np.where(_in_articles(lines), blocks.mark_weight, 1))
+    surges, dives = np.flatnonzero(sums >= bar), np.flatnonzero(sums == 0)
+    edges = dives[dives < surges[0]].max(initial=0), dives[dives > surges[-1]].min()
+    start, end = np.searchsorted(places, edges)
+    return "\n".join(line.text for line in lines[_from_headline(lines, start) : end])
+
+
+def _in_articles(lines: list[Line]) -> list[bool]:
+    """Which lines articles mark: none if they have no headline and little of the text."""
+    marked = [line for line in lines if line.block.article]
+    counts = any(line.block.tag == "h1" for line in marked) or 4 * _size(marked) >= _size(lines)
+    return [counts and line.block.article is not None for line in lines]
+
+
+def _size(lines: list[Line]) -> int:
+    return sum(len(line.unlinked) for line in lines)
+
+
+def _from_headline(lines: list[Line], start: int) -> int:
+    """Move a start within an article back to its headline, which is too short to surge."""
+    if article := lines[start].block.article:
+        for at, line in enumerate(lines[:start]):
+            if line.block.tag == "h1" and line.block.article is article:
+                return at
+    return start
 
 
 def _without_menus(lines: list[Line]) -> Iterator[Line]:

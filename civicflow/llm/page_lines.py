@@ -101,31 +101,24 @@ class Line:
     block: _Element
 
     def continues(self, previous: "Line") -> bool:
-        """Whether the layout goes on from the previous line: in a like, inner or outer box."""
-        if self.block.article or previous.block.article:
-            return self.block.article is previous.block.article
+        """Whether the layout goes on from the previous line: in a like, inner or outer box.
+
+        It never does across the edge of an article or of the page's main part.
+        """
+        same_article = self.block.article is previous.block.article
+        if not same_article or self.block.in_main != previous.block.in_main:
+            return False
         one, other = self.block.box, previous.block.box
         nested = one.surrounds(other) or other.surrounds(one)
         return one.kind == other.kind or (nested and bool(one.tag and other.tag))
 
 
 def page_lines(html: str) -> list[Line]:
-    """A page's lines outside its furniture; only its main part or articles, if it marks them.
-
-    Articles that have no headline and little of the text are mere teasers, and no such mark.
-    """
+    """All of a page's lines outside its furniture."""
     stripper = _Stripper()
     stripper.read(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     _settle(stripper.elements)
-    lines = [line for line in stripper.lines if not line.block.furniture]
-    lines = [line for line in lines if line.block.in_main] or lines
-    marked = [line for line in lines if line.block.article]
-    has_headline = any(line.block.tag == "h1" for line in marked)
-    return marked if marked and (has_headline or 4 * _size(marked) >= _size(lines)) else lines
-
-
-def _size(lines: list[Line]) -> int:
-    return sum(len(line.unlinked) for line in lines)
+    return [line for line in stripper.lines if not line.block.furniture]
 
 
 def _settle(elements: list[_Element]) -> None:

@@ -71,6 +71,26 @@ def test_what_lies_between_two_surges_stays():
     assert main_text(page) == f"{BLOCKS[1]}\nA caption\n{BLOCKS[2]}"
 
 
+@pytest.mark.parametrize(
+    "teaser", ["<h1>Next week</h1>More news", prose(7, 70)], ids=["headline", "a quarter"]
+)
+def test_a_teaser_does_not_displace_the_story(teaser: str):
+    story, article = f"<div class='story'>{STORY}</div>", f"<article>{teaser}</article>"
+    for page in (story + article, article + story):
+        assert "\n".join(BLOCKS) in main_text(page)
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_mark_on_a_few_words_is_outweighed(tag: str):
+    assert main_text(f"<{tag}><h1>Welcome</h1></{tag}><div>{STORY}</div>") == "\n".join(BLOCKS)
+
+
+def test_the_text_dives_within_an_article_but_keeps_its_headline():
+    boxes = zip("abcd", ["Top", *STORY.split("</h1>"), "Bottom"])
+    page = "".join(f"<div class='{name}'>{text}</div>" for name, text in boxes)
+    assert main_text(f"<article>{page}</article>") == "\n".join(BLOCKS)
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([*FRAGMENTS.split(), " ", "9" * 5000])))
 def test_any_broken_markup_gives_tidy_lines(parts: list[str]):
