@@ -1,16 +1,16 @@
 """Which other buses of its route a bus has close by, at each position that it reports."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
 from decimal import Decimal
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from civicflow.functions.columns import floor_div, holds, named, present
-from civicflow.functions.geo import haversine_m, plane_position
+from civicflow.functions.columns import holds, present
+from civicflow.functions.geo import haversine_m
 from civicflow.functions.times import MICROS, seconds_between
+from civicflow.operators.close_counts import SHORT_RANGE, count_close
 from civicflow.operators.sequences import Timelines
 from civicflow.sources.feeds import ARRIVAL_ORDER
 from civicflow.sources.scratch import Materialize, materialize
@@ -23,22 +23,11 @@ FLEET_SCHEMA = (
 
 _BUS = ("route_id", "bus_id")
 
-# Side of a search square, in bunching distances. A position is copied to two squares on average.
-_SQUARE_SIDE = 5
+_FOUND = "close_buses bigint, other_bus_id string, _lat double, _lon double"
 
-# A block of a route's arrivals ends after this many, or after as many as a route has buses if
-# that is more. So a burst cannot crowd into one block, and a position is seen in few.
-_BLOCK_ARRIVALS = 2048
-
-_TRIED_FIRST = 8
-
-# Up to so many buses on a route, comparing them in pairs costs less than counting them by cell.
+# Up to so many buses on a route are compared in pairs; larger fleets are counted by cell.
 PAIRED_FLEET = 1000
 
-# Side of a counting cell, in bunching distances, and how clear of the limit a cell must stay.
-_CELL_SIDE = 0.25
-_ROUNDING_M = 0.001
-
 
 def located(positions: DataFrame) -> DataFrame:
     """The positions that name a bus, a route and a place, with the columns proximity needs."""
@@ -79,24 +68,16 @@ def with_close_buses(
     ``close_buses``, their number, and ``other_bus_id`` and ``distance_m`` for the one that was
     first seen on the route. ``routes`` comes from `route_timelines`.
 
-    Positions meet only within a short block of the route's arrivals and a small square of the
-    map. Matches are counted in the stage that finds them, so pairs are never stored or shuffled.
-    If a route has more than ``paired_fleet`` buses, a crowd is counted by cell, to the same result.
+    Positions meet within their slice of the route's arrivals, and are counted in the task that
+    sorts it, so neither pairs nor cells are stored or shuffled. If a route has more than
+    ``paired_fleet`` buses, a crowd is counted by cell, to the same result.
     """
-    meetings, other = _Meetings(positions, routes, limits, None, materialize), F.col("other")
-    first = {
-        "bus_no": F.min(other["bus_no"]),
-        **{f"_{axis}": F.min_by(other[axis], other["bus_no"]) for axis in ("lat", "lon")},
-    }
-    if meetings.largest_fleet <= paired_fleet:
-        matches = meetings.match(meetings.reports, meetings.sightings)
-        counted = matches.agg(*named(first), F.count(other).alias("close_buses"))
-    else:
-        sightings = materialize(meetings.sightings)
-        reports = materialize(meetings.first_close(sightings, first))
-        counted = meetings.counted_by_cell(reports, sightings)
+    rows = _with_fleet(positions, None)
+    buses = materialize(_numbered_buses(rows))
+    largest_fleet = buses.groupBy("route_id").count().agg(F.max("count")).first()[0] or 0
+    in_pairs = paired_fleet if largest_fleet <= paired_fleet else SHORT_RANGE
     distance = haversine_m("lat", "lon", "_lat", "_lon").alias("distance_m")
-    return meetings.named(counted).select(
+    return _compared(rows, buses, routes, limits, in_pairs).select(
         *positions.columns, "other_bus_id", distance, "close_buses"
     )
 
@@ -108,143 +89,26 @@ def with_first_close_bus(
     fleet: DataFrame | None = None,
     keep: Materialize = materialize,
 ) -> DataFrame:
-    """Add just the ``other_bus_id`` of `with_close_buses`, which takes far fewer comparisons.
+    """Add just the ``other_bus_id`` of `with_close_buses`.
 
-    The few buses of a meeting point that were seen first are tried first. In a depot nearly every
-    position finds one of them close, and needs no other. ``fleet`` is `fleet_after` for what came
-    before ``positions``.
+    ``fleet`` is `fleet_after` for what came before ``positions``.
     """
-    meetings = _Meetings(positions, routes, limits, fleet, keep)
-    chosen = meetings.first_close(meetings.sightings, {"bus_no": F.min("other.bus_no")})
-    return meetings.named(chosen).select(*positions.columns, "other_bus_id")
-
-
-class _Meetings:
-    """The ``reports`` that look for close buses and the ``sightings``, by meeting ``point``."""
-
-    def __init__(
-        self,
-        positions: DataFrame,
-        routes: Timelines,
-        limits: Thresholds,
-        fleet: DataFrame | None,
-        keep: Materialize,
-    ) -> None:
-        rows, fresh = _with_fleet(positions, fleet), limits.position_fresh_sec
-        self._buses = buses = keep(_numbered_buses(rows))
-        self._distance_m = limits.bunching_distance_m
-        numbered = _with_validity(rows.where(present("lat")).drop("first_seen"), routes, fresh)
-        on_plane = numbered.withColumns(plane_position(limits.city_centre))
-        self._grid = grid = _Grid(
-            reach_m=limits.bunching_distance_m + 1,
-            block_sec=fresh,
-            block_arrivals=max(_BLOCK_ARRIVALS, self.largest_fleet if routes.is_cut else 0),
-        )
-        self.point = ["_block", "_x", "_y", *routes.partition]
-        own = dict.fromkeys([*self.point, *positions.columns, "_place", "east", "north"])
-        new = on_plane.where(F.col("_is_new") & ~F.col("is_context"))
-        self.reports = grid.place(new).select(*own)
-        visible = on_plane.where(F.col("_from") <= F.col("_until")).join(buses, list(_BUS), "left")
-        seen = F.struct("bus_no", "lat", "lon", "east", "north", "_from", "_until")
-        self.sightings = grid.spread(visible).select(*self.point, seen.alias("other"))
-
-    @cached_property
-    def largest_fleet(self) -> int:
-        """The most buses that any one route has."""
-        return self._buses.groupBy("route_id").count().agg(F.max("count")).first()[0] or 0
-
-    def match(self, reports: DataFrame, sightings: DataFrame, *also_equal: str) -> GroupedData:
-        """Each report as the group of its close sightings, ``other``; null if it has none."""
-        other, keys = F.col("other"), [*self.point, *also_equal]
-        east_m, north_m = (other[axis] - F.col(axis) for axis in ("east", "north"))
-        is_close = [
-            *(F.col(f"report.{name}") == F.col(f"sighting.{name}") for name in keys),
-            F.col("_place").between(other["_from"], other["_until"]),
-            east_m * east_m + north_m * north_m <= self._grid.reach_m**2,
-            haversine_m("lat", "lon", other["lat"], other["lon"]) <= self._distance_m,
-        ]
-        # Size estimates ignore the sightings' copies, so they must not decide on a broadcast.
-        # Grouping by the meeting point as well lets the result do without a shuffle of its own.
-        return (
-            reports.alias("report")
-            .join(sightings.hint("merge").alias("sighting"), is_close, "left")
-            .groupBy(*(f"report.{name}" for name in reports.columns))
-        )
-
-    def first_close(self, sightings: DataFrame, figures: Mapping[str, Column]) -> DataFrame:
-        """The reports with ``figures``, aggregates that pick from their first close sighting."""
-        seniority = F.dense_rank().over(Window.partitionBy(*self.point).orderBy("other.bus_no"))
-        sightings = sightings.withColumn("_is_left", seniority > _TRIED_FIRST)
-        tried = self.match(self.reports, sightings.where(~F.col("_is_left"))).agg(
-            *named(figures), (F.count("other") == 0).alias("_is_left")
-        )
-        others = self.match(tried, sightings.where("_is_left"), "_is_left").agg(
-            F.struct(*named(figures)).alias("_later")
-        )
-        found = {name: F.coalesce(name, f"_later.{name}") for name in figures}
-        return others.select(*self.reports.columns, *named(found))
-
-    def counted_by_cell(self, reports: DataFrame, sightings: DataFrame) -> DataFrame:
-        """Add ``close_buses`` without visiting the pairs of a crowd.
-
-        A cell that lies wholly within reach of a report adds its running count of sightings. Only
-        those of the cells on the rim are compared one by one.
-        """
-        side, report = _CELL_SIDE * self._grid.reach_m, [*self.point, "_place"]
-        numbers = (F.floor(F.col("other")[axis] / side).alias(axis) for axis in ("east", "north"))
-        sightings, cell = sightings.withColumn("_cell", F.struct(*numbers)), [*self.point, "_cell"]
-        spare_m = self._distance_m - haversine_m("lat", "lon", "_middle_lat", "_middle_lon")
-        visits = (
-            reports.where(present("bus_no"))
-            .select(*report, "lat", "lon", "east", "north")
-            .join(_enclosing_circles(sightings, cell), self.point)
-            .where(spare_m >= -F.col("_radius_m"))
-            .withColumn("_is_within", spare_m >= F.col("_radius_m"))
-            .drop("_middle_lat", "_middle_lon", "_radius_m")
-        )
-        on_rim = self.match(visits.where(~F.col("_is_within")), sightings, "_cell")
-        counts = (
-            on_rim.agg(F.count("other").alias("_buses"))
-            .unionByName(_with_buses_seen(visits.where("_is_within"), sightings, cell))
-            .groupBy(*report)
-            .agg(F.sum("_buses").alias("close_buses"))
-        )
-        return reports.join(counts, report, "left").fillna({"close_buses": 0})
-
-    def named(self, rows: DataFrame) -> DataFrame:
-        """Add the ``other_bus_id`` that ``bus_no`` stands for."""
-        names = self._buses.select("bus_no", F.col("bus_id").alias("other_bus_id"))
-        return rows.join(names, "bus_no", "left")
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """Where positions meet: a ``_block`` of their route's arrivals and a square ``_x``, ``_y``."""
-
-    reach_m: float
-    block_sec: int
-    block_arrivals: int
+    rows = _with_fleet(positions, fleet)
+    compared = _compared(rows, keep(_numbered_buses(rows)), routes, limits, SHORT_RANGE)
+    return compared.select(*positions.columns, "other_bus_id")
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Put each row in its own block and square."""
-        squares = {"_x": self._square(F.col("east")), "_y": self._square(F.col("north"))}
-        return rows.withColumns({"_block": self._block("_micros", "_place"), **squares})
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Copy each row to every block in which it is seen and every square within its reach."""
-        blocks = F.sequence(self._block("_micros", "_from"), self._block("_until_micros", "_until"))
-        rows = rows.withColumn("_block", F.explode(blocks))
-        for name, metres in (("_x", F.col("east")), ("_y", F.col("north"))):
-            first, last = self._square(metres - self.reach_m), self._square(metres + self.reach_m)
-            rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
-        return rows
-
-    def _block(self, micros: str, place: str) -> Column:
-        periods = floor_div(F.col(micros), self.block_sec * MICROS)
-        return periods + floor_div(F.col(place), self.block_arrivals)
-
-    def _square(self, metres: Column) -> Column:
-        return F.floor(metres / (_SQUARE_SIDE * self.reach_m))
+def _compared(
+    rows: DataFrame, buses: DataFrame, routes: Timelines, limits: Thresholds, in_pairs: int
+) -> DataFrame:
+    """The new ones of the `_with_fleet` rows, with what `count_close` finds for them."""
+    fresh_sec = limits.position_fresh_sec
+    placed = routes.with_context(rows.where(present("lat")).drop("first_seen"), "bus_id", fresh_sec)
+    numbered = placed.join(buses, list(_BUS), "left")
+    ordered = _in_arrival_order(numbered, routes, fresh_sec)
+    search = partial(count_close, metres=limits.bunching_distance_m, short_range=in_pairs)
+    schema = StructType([*ordered.schema, *StructType.fromDDL(_FOUND)])
+    return ordered.mapInArrow(search, schema).where(F.col("_is_new") & ~F.col("is_context"))
 
 
 def _numbered_buses(rows: DataFrame) -> DataFrame:
@@ -257,37 +121,6 @@ def _numbered_buses(rows: DataFrame) -> DataFrame:
     )
 
 
-def _enclosing_circles(sightings: DataFrame, cell: list[str]) -> DataFrame:
-    """For each cell, a middle and the ``_radius_m`` around it in which its sightings lie."""
-    whole = Window.partitionBy(*cell)
-    middle = {
-        f"_middle_{axis}": (F.min(axis).over(whole) + F.max(axis).over(whole)) / 2
-        for axis in ("lat", "lon")
-    }
-    return (
-        sightings.select(*cell, "other.lat", "other.lon")
-        .withColumns(middle)
-        .groupBy(*cell, *middle)
-        .agg((F.max(haversine_m("lat", "lon", *middle)) + _ROUNDING_M).alias("_radius_m"))
-    )
-
-
-def _with_buses_seen(visits: DataFrame, sightings: DataFrame, cell: list[str]) -> DataFrame:
-    """Add ``_buses``: how many of the cell's sightings are seen at the visit's ``_place``."""
-
-    def change(place: Column, by: int) -> Column:
-        return F.struct(place.alias("_place"), F.lit(by).alias("_change"))
-
-    ends = F.array(change(F.col("other._from"), 1), change(F.col("other._until") + 1, -1))
-    so_far = Window.partitionBy(*cell).orderBy("_place")
-    return (
-        visits.unionByName(sightings.select(*cell, F.inline(ends)), allowMissingColumns=True)
-        .withColumn("_buses", F.sum("_change").over(so_far))
-        .where(F.col("_change").isNull())
-        .drop("_change")
-    )
-
-
 def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:
     # Arrival order as one number: unlike a struct, it can be aggregated without sorting.
     micros = F.unix_micros("arrived_at").cast("decimal(18,0)")
@@ -298,24 +131,17 @@ def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:
     return new.unionByName(fleet.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
 
 
-def _with_validity(rows: DataFrame, routes: Timelines, fresh_sec: int) -> DataFrame:
-    """Number a route's arrivals as ``_place``; ``_from`` to ``_until`` are those that see a row.
-
-    A position is seen until it goes stale or its bus reports again, at ``_until_micros``. So a bus
-    never sees itself, and a burst of repeats is seen by no one.
-    """
+def _in_arrival_order(rows: DataFrame, routes: Timelines, fresh_sec: int) -> DataFrame:
+    """Each slice's rows in order; ``_fresh_for`` more of them arrive before a row goes stale."""
     whole_slice = Window.partitionBy(*routes.partition)
     until_stale = whole_slice.orderBy("_micros").rangeBetween(
         Window.unboundedPreceding, fresh_sec * MICROS - 1
     )
-    same_bus = Window.partitionBy(*routes.partition, "bus_id").orderBy("_place")
-    until = F.least("_until", F.lead("_place").over(same_bus) - 1)
-    until_micros = F.least(F.col("_micros") + fresh_sec * MICROS, F.lead("_micros").over(same_bus))
+    later = F.when(present("_micros"), F.count("*").over(until_stale) - F.col("_place"))
     return (
-        routes.with_context(rows, "bus_id", fresh_sec)
-        .withColumn("_micros", F.unix_micros("arrived_at"))
+        rows.withColumn("_micros", F.unix_micros("arrived_at"))
         .withColumn("_place", F.row_number().over(whole_slice.orderBy("_micros", "rec_id")))
-        .withColumn("_from", F.col("_place") + 1)
-        .withColumn("_until", F.max("_place").over(until_stale))
-        .withColumns({"_until": until, "_until_micros": until_micros})
+        .withColumn("_fresh_for", F.greatest(later, F.lit(0)))
+        .sortWithinPartitions(*routes.partition, "_place")
+        .drop("_micros", "_place")
     )
