@@ -38,7 +38,7 @@ def located(positions: DataFrame) -> DataFrame:
 
 def route_timelines(positions: DataFrame) -> Timelines:
     """Each route's positions in their order of arrival."""
-    return Timelines(positions, ["route_id"], ARRIVAL_ORDER)
+    return Timelines(positions, ["route_id"], ARRIVAL_ORDER, bounded=True)
 
 
 def fleet_after(
@@ -139,7 +139,8 @@ def _in_arrival_order(rows: DataFrame, routes: Timelines, fresh_sec: int) -> Dat
     )
     later = F.when(present("_micros"), F.count("*").over(until_stale) - F.col("_place"))
     return (
-        rows.withColumn("_micros", F.unix_micros("arrived_at"))
+        routes.spread(rows)
+        .withColumn("_micros", F.unix_micros("arrived_at"))
         .withColumn("_place", F.row_number().over(whole_slice.orderBy("_micros", "rec_id")))
         .withColumn("_fresh_for", F.greatest(later, F.lit(0)))
         .sortWithinPartitions(*routes.partition, "_place")

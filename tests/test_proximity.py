@@ -3,21 +3,35 @@
 import math
 import random
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.functions.geo import EARTH_RADIUS_M
-from civicflow.operators.proximity import PAIRED_FLEET, located, route_timelines, with_close_buses
+from civicflow.operators.proximity import (
+    PAIRED_FLEET,
+    located,
+    route_timelines,
+    with_close_buses,
+    with_first_close_bus,
+)
+from civicflow.operators.sequences import SLICE_SETTING, TASK_SETTING
 from civicflow.plans.transit.bunching import bus_proximity
-from civicflow.session import forced_settings
+from civicflow.session import default_settings, forced_settings
 from tests.records import frame, position, write_tables
 
 DEGREES_PER_METRE = math.degrees(1 / EARTH_RADIUS_M)
 
 
+@pytest.fixture
+def task_rows(spark: SparkSession) -> Iterator[int]:
+    """Make a few hundred rows enough for a task."""
+    with default_settings(spark, {TASK_SETTING: "500", SLICE_SETTING: "100"}):
+        yield 500
+
+
 def crowd(size: int, buses: int, routes: int = 1) -> list[dict]:
     """Buses on two spots that are a hair over or under 200 m from a third, and around them."""
     chance = random.Random(7)
@@ -91,3 +105,11 @@ def test_a_large_fleet_shuffles_a_few_rows_per_position(spark: SparkSession, tmp
     records = crowd(6000, buses=PAIRED_FLEET + 200)
     city = write_tables(tmp_path, bus_gps=records)
     assert sum(shuffled_by_task(spark, lambda: bus_proximity(spark, city))) < 3 * len(records)
+
+
+def test_the_search_takes_more_tasks_for_more_positions(spark: SparkSession, task_rows: int):
+    positions = located(frame(spark, "bus_gps", crowd(12 * task_rows, buses=10)))
+    read = shuffled_by_task(
+        spark, lambda: with_first_close_bus(positions, route_timelines(positions))
+    )
+    assert 0 < max(read) < 3 * task_rows
