@@ -18,7 +18,7 @@ from civicflow.operators.proximity import (
     with_first_close_bus,
 )
 from civicflow.operators.sequences import SLICE_SETTING, TASK_SETTING
-from civicflow.plans.transit.bunching import bus_proximity
+from civicflow.plans.transit.bunching import bus_bunching_backfill, bus_proximity
 from civicflow.session import default_settings, forced_settings
 from tests.records import frame, position, write_tables
 
@@ -113,3 +113,11 @@ def test_the_search_takes_more_tasks_for_more_positions(spark: SparkSession, tas
         spark, lambda: with_first_close_bus(positions, route_timelines(positions))
     )
     assert 0 < max(read) < 3 * task_rows
+
+
+def test_bunching_runs_take_more_tasks_for_more_positions(
+    spark: SparkSession, tmp_path: Path, task_rows: int
+):
+    city = write_tables(tmp_path, bus_gps=crowd(12 * task_rows, buses=10))
+    read = shuffled_by_task(spark, lambda: bus_bunching_backfill(spark, city))
+    assert 0 < max(read) < 3 * task_rows
