@@ -48,7 +48,7 @@ def jam_runs(
     )
     if open_runs is not None:
         rows = _after_open_runs(rows, open_runs.withColumn("jammed", F.lit(True)))
-    runs = Timelines(rows, ["junction_id"], ARRIVAL_ORDER).with_runs(
+    runs = Timelines(rows, ["junction_id"], ARRIVAL_ORDER, bounded=True).with_runs(
         rows, ["zone_id", "jammed", "cycles"], lambda a, b: a["jammed"] & b["jammed"]
     )
     so_far = F.col("run_first.cycles") + F.col("run_place") - 1

@@ -18,9 +18,11 @@ from civicflow.operators.proximity import (
     with_first_close_bus,
 )
 from civicflow.operators.sequences import SLICE_SETTING, TASK_SETTING
+from civicflow.plans.city.incidents import incidents_union
 from civicflow.plans.transit.bunching import bus_bunching_backfill, bus_proximity
 from civicflow.session import default_settings, forced_settings
-from tests.records import frame, position, write_tables
+from tests.compare import assert_same, stated_result
+from tests.records import cycle, frame, position, write_tables
 
 DEGREES_PER_METRE = math.degrees(1 / EARTH_RADIUS_M)
 
@@ -121,3 +123,17 @@ def test_bunching_runs_take_more_tasks_for_more_positions(
     city = write_tables(tmp_path, bus_gps=crowd(12 * task_rows, buses=10))
     read = shuffled_by_task(spark, lambda: bus_bunching_backfill(spark, city))
     assert 0 < max(read) < 3 * task_rows
+
+
+def test_all_incidents_are_found_in_small_tasks(
+    spark: SparkSession, tmp_path: Path, task_rows: int
+):
+    times = range(12 * task_rows)
+    city = write_tables(
+        tmp_path,
+        bus_gps=[position(n, bus_id=f"B{n % 5}", lat=18.5 if n % 700 else 18.6) for n in times],
+        traffic_signals=[cycle(n, junction_id=f"J{n % 60}", avg_wait_sec=n % 499) for n in times],
+    )
+    read = shuffled_by_task(spark, lambda: incidents_union(spark, city))
+    assert 0 < max(read) < 3 * task_rows
+    assert_same(incidents_union(spark, city), stated_result(incidents_union, city))
