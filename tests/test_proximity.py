@@ -21,6 +21,7 @@ from civicflow.operators.sequences import SLICE_SETTING, TASK_SETTING
 from civicflow.plans.city.incidents import incidents_union
 from civicflow.plans.transit.bunching import bus_bunching_backfill, bus_proximity
 from civicflow.session import default_settings, forced_settings
+from civicflow.sources.tables import read_table
 from tests.compare import assert_same, stated_result
 from tests.records import cycle, frame, position, write_tables
 
@@ -109,8 +110,11 @@ def test_a_large_fleet_shuffles_a_few_rows_per_position(spark: SparkSession, tmp
     assert sum(shuffled_by_task(spark, lambda: bus_proximity(spark, city))) < 3 * len(records)
 
 
-def test_the_search_takes_more_tasks_for_more_positions(spark: SparkSession, task_rows: int):
-    positions = located(frame(spark, "bus_gps", crowd(12 * task_rows, buses=10)))
+def test_the_search_takes_more_tasks_for_more_positions(
+    spark: SparkSession, tmp_path: Path, task_rows: int
+):
+    city = write_tables(tmp_path, bus_gps=crowd(12 * task_rows, buses=10))
+    positions = located(read_table(spark, city, "bus_gps"))
     read = shuffled_by_task(
         spark, lambda: with_first_close_bus(positions, route_timelines(positions))
     )
