route_ordered_delivery_job: stop rescanning each batch

Symptom: Delivering 2 M positions with one busy route took ten full scans and read 20 M rows.
Evidence: The newest arrival, route sizes, cut points, two sets of range bounds and the carried counts each had a scan of their own.
Fix: Observe the newest arrival while the batch is stored, and take counts, cuts and ranges from one aggregate that brings the sample along.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 613 -> 611 s, shuffle 0.97 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.92 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2524 -> 2123 s, shuffle 6.17 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 27.14 -> 17.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 570 MB; with hot keys, at 1 GB of input CPU 675 -> 594 s, shuffle 1.02 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.96 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 143 -> 336 MB.

@@ -3,7 +3,7 @@
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,7 +11,7 @@ from civicflow.functions.columns import holds, present
 from civicflow.functions.geo import haversine_m
 from civicflow.functions.times import MICROS, seconds_between
 from civicflow.operators.close_counts import SHORT_RANGE, count_close
-from civicflow.operators.sequences import Timelines
+from civicflow.operators.sequences import Timelines, sampled_order
 from civicflow.sources.feeds import ARRIVAL_ORDER
 from civicflow.sources.scratch import Materialize, materialize
 from civicflow.thresholds import DEFAULTS, Thresholds
@@ -36,9 +36,18 @@ def located(positions: DataFrame) -> DataFrame:
     )
 
 
-def route_timelines(positions: DataFrame) -> Timelines:
-    """Each route's positions in their order of arrival."""
-    return Timelines(positions, ["route_id"], ARRIVAL_ORDER, bounded=True)
+def route_timelines(positions: DataFrame, summary: DataFrame | None = None) -> Timelines:
+    """Each route's positions in their order of arrival.
+
+    ``summary``, a stored aggregate of their `route_groups`, saves scanning them for a sample.
+    """
+    return Timelines(positions, ["route_id"], ARRIVAL_ORDER, bounded=True, summary=summary)
+
+
+def route_groups(positions: DataFrame, *columns: str) -> GroupedData:
+    """The positions by route and ``columns``; those that `route_timelines` samples stay apart."""
+    sampled = sampled_order(positions, ["route_id"], ARRIVAL_ORDER)
+    return positions.groupBy("route_id", *columns, *sampled)
 
 
 def fleet_after(

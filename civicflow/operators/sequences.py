@@ -14,10 +14,11 @@ import math
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from civicflow.functions.columns import floor_div, holds, named
+from civicflow.functions.columns import floor_div, holds, named, present
 from civicflow.functions.times import add_seconds, seconds_between
 from civicflow.operators.rows import last_per
 from civicflow.session import shuffle_partitions
@@ -38,6 +39,7 @@ _SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 16
 
 Continues = Callable[[Column, Column], Column]
+Points = list[list[int]]
 
 
 class Timelines:
@@ -46,14 +48,23 @@ class Timelines:
     ``order`` names timestamps and whole numbers, and its last column tells a key's rows apart.
     The methods take any rows with these columns, so measure where rows are cheap to read.
     If ``bounded``, the number of tasks follows the rows, so a task's memory does not.
+    ``summary``, a stored aggregate of the rows by key and `sampled_order`, is read in their place.
     """
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], bounded: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        bounded: bool = False,
+        summary: DataFrame | None = None,
     ) -> None:
         self.keys, self.order = list(keys), list(order)
         self._point = F.array(F.xxhash64(*keys), *(_as_number(rows, name) for name in order))
-        self._cuts, self._tasks = _even_cuts(rows, self.keys, order[-1], self._point, bounded)
+        self._cuts, self._task_bounds, self._tasks = _even_cuts(
+            rows, self.keys, order[-1], self._point, bounded, summary
+        )
+        self._cut_keys = {cut[0] for cut in self._cuts}
 
     @property
     def is_cut(self) -> bool:
@@ -69,7 +80,7 @@ class Timelines:
         """The rows with their `partition` columns. Steps that keep those share one shuffle."""
         if not self.is_cut or "_slice" in rows.columns:
             return rows
-        return self._with_slice_no(rows, "_slice")
+        return self._with_slice_no(rows, "_slice", self._cuts)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """The `sliced` rows, over as many tasks as a ``bounded`` timeline was found to need.
@@ -80,11 +91,28 @@ class Timelines:
         return rows.repartition(self._tasks, *self.partition) if self._tasks else rows
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
-        """The `sliced` rows, laid out so that a key's slices are in consecutive partitions."""
+        """The rows in even partitions, `sliced` so that a key's slices are in consecutive ones.
+
+        Whole keys go by ranges of their hash, and the slices of cut keys follow, one per partition.
+        The ranges come from the sample at hand; ``repartitionByRange`` would scan for another.
+        """
         if not self.is_cut:
             return rows.repartition(*self.keys)
-        tasks = shuffle_partitions(rows.sparkSession)
-        return self.sliced(rows).repartitionByRange(tasks, *self.partition)
+        within_keys = [bound for bound in self._task_bounds if bound[0] in self._cut_keys]
+        between_keys = sorted({float(bound[0]) for bound in self._task_bounds})
+        by_hash = Bucketizer(
+            splits=[-math.inf, *between_keys, math.inf], inputCol="_hash", outputCol="_range"
+        )
+        ranges, slices = len(between_keys) + 1, len(within_keys) + 1
+        task = F.when(self._is_cut_key(), ranges + F.col("_slice")).otherwise(F.col("_range"))
+        return (
+            self._with_slice_no(rows, "_slice", within_keys)
+            .withColumn("_hash", F.xxhash64(*self.keys))
+            .transform(by_hash.transform)
+            .withColumn("_slice", task.cast("int"))
+            .drop("_hash", "_range")
+            .repartitionById(ranges + slices, "_slice")
+        )
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``, the ``columns`` of the row before, and ``gap_sec``, the time since."""
@@ -203,7 +231,7 @@ class Timelines:
         latest = last_per(own.where(self._is_cut_key()), [*self.partition, sender], self.order)
         at_expiry = latest.withColumns({"_sent": F.col(time), time: add_seconds(time, seconds)})
         copies = (
-            self._with_slice_no(at_expiry, "_last")
+            self._with_slice_no(at_expiry, "_last", self._cuts)
             .withColumn("_last", F.least(last, F.lead("_slice").over(same_sender)))
             .where(first <= last)
             .withColumn("_slice", F.explode(F.sequence(first, last)))
@@ -218,12 +246,12 @@ class Timelines:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
     def _is_cut_key(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted({cut[0] for cut in self._cuts}))
+        return F.xxhash64(*self.keys).isin(sorted(self._cut_keys))
 
-    def _with_slice_no(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of cuts up to each row, found by bisection; 0 for a key without cuts."""
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
-        strides = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
+    def _with_slice_no(self, rows: DataFrame, name: str, points: Points) -> DataFrame:
+        """Add the number of points up to each row, found by bisection; 0 for a key without cuts."""
+        cuts = F.from_json(F.lit(json.dumps(points)), "array<array<bigint>>")
+        strides = [2**power for power in reversed(range(len(points).bit_length() or 1))]
 
         def advance(passed: Column, stride: Column) -> Column:
             reached = F.try_element_at(cuts, passed + stride) <= F.col("_point")
@@ -270,22 +298,38 @@ class Timelines:
         )
 
 
+def sampled_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """The ``order`` columns, null except in the few rows that `Timelines` samples.
+
+    An aggregate that also groups by these brings the sample along, in the same scan.
+    """
+    is_drawn = _draw(keys, order[-1]) <= _sample_rate(_min_slice_rows(rows))
+    return [F.when(is_drawn, F.col(name)).alias(name) for name in order]
+
+
 def _even_cuts(
-    rows: DataFrame, keys: list[str], row_id: str, point: Column, bounded: bool
-) -> tuple[list[list[int]], int | None]:
+    rows: DataFrame,
+    keys: list[str],
+    row_id: str,
+    point: Column,
+    bounded: bool,
+    summary: DataFrame | None,
+) -> tuple[Points, Points, int | None]:
     """Evenly spaced values of ``point``, for the keys that exceed a task's share of the rows.
 
-    With them comes the number of tasks, if they are ``bounded`` and one will not do.
+    With them come the values that divide the rows of all keys among the tasks, and the number of
+    tasks, if they are ``bounded`` and one will not do.
     """
-    # Unlike ``sample``, a draw by hash is pushed down to the scan, ahead of any parsing.
-    draw = F.abs(F.xxhash64(*keys, row_id) / 2.0**63)
+    draw = _draw(keys, row_id)
     tasks = max(shuffle_partitions(rows.sparkSession), _FEWEST_TASKS)
     least_rows = _min_slice_rows(rows)
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= 2 * least_rows:
         # A row takes at least a byte, so no key can be too large, and a small batch saves the scan.
-        return [], None
+        return [], [], None
 
-    rate = min(_SAMPLES_PER_SLICE / least_rows, 1)
+    if summary is not None:
+        rows = summary.where(present(row_id))
+    rate = _sample_rate(least_rows)
     sizes = rows.where(draw <= rate).groupBy(*keys).agg((F.count("*") / rate).alias("size"))
     total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
     needed = math.ceil(total / _task_rows(rows)) if bounded else 0
@@ -293,16 +337,27 @@ def _even_cuts(
     fixed_tasks = tasks if needed > 1 else None
     most_rows = max(total / tasks, 2 * least_rows)
     if largest <= most_rows:
-        return [], fixed_tasks
+        return [], [], fixed_tasks
 
     slices = min(tasks * _SLICES_PER_TASK, MOST_SLICES)
     slice_rows = max(total / slices, least_rows)
-    rate = min(_SAMPLES_PER_SLICE / slice_rows, 1)
+    rate = _sample_rate(slice_rows)
     step = round(slice_rows * rate)
     sample = rows.where(draw <= rate).select(point.alias("point")).orderBy("point")
-    cuts = [row.point for row in sample.take(2 * slices * step)[step::step]]
+    points = [row.point for row in sample.take(2 * slices * step)]
+    cuts, per_task = points[step::step], max(math.ceil(len(points) / tasks), step)
     per_key = Counter(cut[0] for cut in cuts)
-    return [cut for cut in cuts if per_key[cut[0]] >= max(most_rows / slice_rows, 2)], fixed_tasks
+    cuts = [cut for cut in cuts if per_key[cut[0]] >= max(most_rows / slice_rows, 2)]
+    return cuts, points[per_task::per_task], fixed_tasks
+
+
+def _draw(keys: Sequence[str], row_id: str) -> Column:
+    # Unlike ``sample``, a draw by hash is pushed down to the scan, ahead of any parsing.
+    return F.abs(F.xxhash64(*keys, row_id) / 2.0**63)
+
+
+def _sample_rate(slice_rows: float) -> float:
+    return min(_SAMPLES_PER_SLICE / slice_rows, 1)
 
 
 def _min_slice_rows(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ Parquet table for the next. A batch that is tried again finds the same one.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -83,10 +83,12 @@ class InArrivalOrder:
             passed = int(files.read_text(f"{before}/passed"))
             carry = read(f"{before}/carry", self.carry_schema)
             batch = batch.union(read(f"{before}/records", batch.schema).where(arrival >= passed))
-        batch.write.parquet(files.path(f"{to}/records"))
+        written = Observation()
+        figures = F.count("*").alias("count"), F.max(arrival).alias("newest")
+        batch.observe(written, *figures).write.parquet(files.path(f"{to}/records"))
         records = read(f"{to}/records", batch.schema)
 
-        count, newest = records.agg(F.count("*"), F.max(arrival)).first()
+        count, newest = written.get["count"], written.get["newest"]
         ahead = 1 if job.mode is Mode.BACKLOG else -self.hold_sec * MICROS
         until = max(passed, newest + ahead) if count else passed
         due = records.where((arrival >= passed) & (arrival < until))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import dawn_of_time
-from civicflow.operators.proximity import route_timelines
+from civicflow.operators.proximity import route_groups, route_timelines
 from civicflow.operators.rows import stacked
 from civicflow.sources.feeds import BUS
 from civicflow.sources.messages import message, outgoing, read_payloads
@@ -42,11 +42,13 @@ def route_ordered_delivery_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivered_positions(spark, job.output)
 
 
-def _number(batch: DataFrame, sent: DataFrame, _: Materialize) -> tuple[DataFrame, DataFrame]:
+def _number(batch: DataFrame, sent: DataFrame, keep: Materialize) -> tuple[DataFrame, DataFrame]:
     timeline = stacked(
         batch.withColumn("positions", F.lit(1)), sent.withColumn("arrived_at", dawn_of_time())
     )
-    routes = route_timelines(timeline)
+    total = F.sum("positions").alias("positions")
+    counts = keep(route_groups(timeline).agg(total))
+    routes = route_timelines(timeline, counts)
     # One shuffle serves the numbering and puts a busy route into consecutive files.
     numbered = (
         routes.with_running(routes.in_ranges(timeline), sums=["positions"])
@@ -55,5 +57,5 @@ def _number(batch: DataFrame, sent: DataFrame, _: Materialize) -> tuple[DataFram
     )
     return (
         outgoing(numbered, message(BUS.name, BUS.payload("seq_no", "arrived_at"), key="route_id")),
-        timeline.groupBy("route_id").agg(F.sum("positions").alias("positions")),
+        counts.groupBy("route_id").agg(total),
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicflow.operators.sequences import SLICE_SETTING, Timelines
+from civicflow.operators.sequences import SLICE_SETTING, TASK_SETTING, Timelines
 from civicflow.session import default_settings
 from civicflow.sources.feeds import ARRIVAL_ORDER, SIGNALS
 from tests.records import cycle, frame
@@ -89,6 +89,11 @@ def test_running_sums_and_maxima(junctions: Timelines, rows: DataFrame):
     assert by_id(found, "vehicle_count", "most") == expected
 
 
+def test_numbering_in_ranges(junctions: Timelines, rows: DataFrame):
+    expected = {row["rec_id"]: (n,) for history in histories() for n, row in enumerate(history, 1)}
+    assert by_id(junctions.with_sequence_no(junctions.in_ranges(rows)), "seq_no") == expected
+
+
 def test_neighbours(junctions: Timelines, rows: DataFrame):
     expected = {}
     for history in histories():
@@ -122,3 +127,17 @@ def test_a_third_of_all_rows_is_spread_over_many_slices(spark: SparkSession, sec
     sizes = timelines.sliced(rows).groupBy(*timelines.partition).count().collect()
     assert max(size["count"] for size in sizes) < 25_000
     assert sum(size.key >= 0 for size in sizes) == 1000
+
+
+@pytest.mark.parametrize("seconds", ["id", "0"], ids=["busy key", "copies at one instant"])
+def test_ranges_follow_the_rows_and_leave_small_keys_whole(spark: SparkSession, seconds: str):
+    rows = spark.range(300_000).selectExpr(
+        "id AS rec_id",
+        "if(id % 3 = 0, null, id % 1000) AS key",
+        f"timestamp_seconds({seconds}) AS arrived_at",
+    )
+    with default_settings(spark, {SLICE_SETTING: "1000", TASK_SETTING: "15000"}):
+        timelines = Timelines(rows, ["key"], ARRIVAL_ORDER, bounded=True)
+    placed = timelines.in_ranges(rows).select("key", F.spark_partition_id().alias("task"))
+    assert placed.groupBy("task").count().agg(F.max("count")).first()[0] < 20_000
+    assert sum(row.key is not None for row in placed.distinct().collect()) == 1000
