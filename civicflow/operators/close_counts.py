bus_bunching_backfill: go over the positions fewer times

Symptom: Finding bunching in 2 M positions read 14 M rows and shuffled every position twice.
Evidence: Two of five input scans only drew a sample, the search sorted its rows twice, and all 1,987,535 located positions were stored and read twice more.
Fix: Draw the sample in the scan for first sightings, reuse the windows' sort, and drop lone positions that cannot end a run before they are stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 715 -> 732 s, shuffle 1.52 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.02 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 84 -> 76 MB; at 6 GB of input CPU 2676 -> 2651 s, shuffle 13.96 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 17.94 -> 11.94 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 570 -> 504 MB; with hot keys, at 1 GB of input CPU 826 -> 780 s, shuffle 1.80 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.28 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -30,6 +30,7 @@ def count_close(
 
     Rows come in order of arrival. Each is seen by the next ``_fresh_for`` rows, or until its
     ``bus_no`` recurs. Only the rows that are still seen are held from one batch to the next.
+    ``_after_lone`` tells whether the row before, in the same batch, had no bus close by.
     """
     held, held_for = [], np.empty(0, np.int64)
     for batch in (b.slice(at, _BATCH_ROWS) for b in batches for at in range(0, len(b), _BATCH_ROWS)):
@@ -45,10 +46,11 @@ def count_close(
         search = _Search(batch, seen, metres, short_range)
         search.count(starts, np.minimum(ends, size))
         first = seen.take(pa.array(search.first, mask=search.counts == 0))
+        after_lone = pa.array(np.append(False, search.counts[:-1] == 0))
         yield pa.record_batch(
             [*batch.columns, pa.array(search.counts), first["bus_id"], first["lat"], first["lon"]],
             names=[*batch.schema.names, "close_buses", "other_bus_id", "_lat", "_lon"],
-        )
+        ).append_column("_after_lone", after_lone)
         held, held_for = [seen.filter(ends > size)], ends[ends > size] - size
 
 

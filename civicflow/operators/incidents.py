@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.columns import present
 from civicflow.functions.times import dawn_of_time, seconds_between
-from civicflow.operators.proximity import route_timelines, with_first_close_bus
+from civicflow.operators.proximity import first_sightings, route_timelines, with_first_close_bus
 from civicflow.operators.rows import stacked
 from civicflow.operators.rules import is_aqi_emergency, is_jammed
 from civicflow.operators.sequences import Timelines
@@ -83,15 +83,22 @@ def bunching_runs(
     fleet: DataFrame | None = None,
     open_runs: DataFrame | None = None,
     keep: Materialize = materialize,
+    close_only: bool = False,
 ) -> DataFrame:
     """The `located` positions with ``close_since``, since when all on the route had a bus close by.
 
     Any close pair keeps a route's run going, and any position without a close bus ends it and
     has a null ``close_since``. ``fleet`` and ``open_runs`` are `fleet_after` and `open_bunches`
-    for the positions before these.
+    for the positions before these. ``close_only`` leaves out the positions that are in no run,
+    most of them before they are stored and shuffled.
     """
-    routes = route_timelines(positions)
-    rows = with_first_close_bus(positions, routes, limits, fleet, keep).select(
+    sightings = keep(first_sightings(positions, fleet))
+    routes = route_timelines(positions, sightings)
+    compared = with_first_close_bus(positions, routes, limits, fleet, keep, sightings)
+    if close_only:
+        # The first lone position ends a run, and those that follow it change nothing.
+        compared = compared.where(present("other_bus_id") | ~F.col("after_lone"))
+    rows = compared.select(
         *("route_id", *ARRIVAL_ORDER, "bus_id", "other_bus_id", "event_time"),
         F.when(present("other_bus_id"), F.col("arrived_at")).alias("close_since"),
     )
@@ -105,7 +112,8 @@ def bunching_runs(
         return previous["close_since"].isNotNull() & current["close_since"].isNotNull()
 
     runs = routes.with_runs(rows, ["close_since"], both_close)
-    return runs.withColumn("close_since", F.col("run_first.close_since"))
+    runs = runs.withColumn("close_since", F.col("run_first.close_since"))
+    return runs.where(present("close_since")) if close_only else runs
 
 
 def open_bunches(runs: DataFrame) -> DataFrame:

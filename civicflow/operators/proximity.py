@@ -3,7 +3,7 @@
 from decimal import Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ FLEET_SCHEMA = (
 
 _BUS = ("route_id", "bus_id")
 
-_FOUND = "close_buses bigint, other_bus_id string, _lat double, _lon double"
+_FOUND = "close_buses bigint, other_bus_id string, _lat double, _lon double, _after_lone boolean"
 
 # Up to so many buses on a route are compared in pairs; larger fleets are counted by cell.
 PAIRED_FLEET = 1000
@@ -50,6 +50,12 @@ def route_groups(positions: DataFrame, *columns: str) -> GroupedData:
     return positions.groupBy("route_id", *columns, *sampled)
 
 
+def first_sightings(positions: DataFrame, fleet: DataFrame | None = None) -> DataFrame:
+    """The earliest arrival in each bus's `route_groups`, as ``first_seen``."""
+    groups = route_groups(_with_fleet(positions, fleet), "bus_id")
+    return groups.agg(F.min("first_seen").alias("first_seen"))
+
+
 def fleet_after(
     positions: DataFrame, fleet: DataFrame | None = None, limits: Thresholds = DEFAULTS
 ) -> DataFrame:
@@ -97,14 +103,21 @@ def with_first_close_bus(
     limits: Thresholds = DEFAULTS,
     fleet: DataFrame | None = None,
     keep: Materialize = materialize,
+    sightings: DataFrame | None = None,
 ) -> DataFrame:
-    """Add just the ``other_bus_id`` of `with_close_buses`.
+    """Add the ``other_bus_id`` of `with_close_buses`, and ``after_lone``.
 
-    ``fleet`` is `fleet_after` for what came before ``positions``.
+    That is true only if the route's position before had no bus close by. It is false wherever the
+    search cannot tell, as at the start of a slice.
+
+    ``fleet`` is `fleet_after` for what came before ``positions``. ``sightings``, the stored
+    `first_sightings` of both, saves a scan.
     """
     rows = _with_fleet(positions, fleet)
-    compared = _compared(rows, keep(_numbered_buses(rows)), routes, limits, SHORT_RANGE)
-    return compared.select(*positions.columns, "other_bus_id")
+    buses = keep(_numbered_buses(rows if sightings is None else sightings))
+    after_lone = (F.col("_after_lone") & F.col("_after_own")).alias("after_lone")
+    compared = _compared(rows, buses, routes, limits, SHORT_RANGE)
+    return compared.select(*positions.columns, "other_bus_id", after_lone)
 
 
 def _compared(
@@ -117,7 +130,11 @@ def _compared(
     ordered = _in_arrival_order(numbered, routes, fresh_sec)
     search = partial(count_close, metres=limits.bunching_distance_m, short_range=in_pairs)
     schema = StructType([*ordered.schema, *StructType.fromDDL(_FOUND)])
-    return ordered.mapInArrow(search, schema).where(F.col("_is_new") & ~F.col("is_context"))
+    return ordered.mapInArrow(search, schema).where(_is_own())
+
+
+def _is_own() -> Column:
+    return F.col("_is_new") & ~F.col("is_context")
 
 
 def _numbered_buses(rows: DataFrame) -> DataFrame:
@@ -141,8 +158,12 @@ def _with_fleet(positions: DataFrame, fleet: DataFrame | None) -> DataFrame:
 
 
 def _in_arrival_order(rows: DataFrame, routes: Timelines, fresh_sec: int) -> DataFrame:
-    """Each slice's rows in order; ``_fresh_for`` more of them arrive before a row goes stale."""
+    """Each slice's rows in order; ``_fresh_for`` more of them arrive before a row goes stale.
+
+    ``_after_own`` tells whether the row before is one of the slice's own, not one from its past.
+    """
     whole_slice = Window.partitionBy(*routes.partition)
+    in_order = whole_slice.orderBy("_micros", "rec_id")
     until_stale = whole_slice.orderBy("_micros").rangeBetween(
         Window.unboundedPreceding, fresh_sec * MICROS - 1
     )
@@ -150,8 +171,10 @@ def _in_arrival_order(rows: DataFrame, routes: Timelines, fresh_sec: int) -> Dat
     return (
         routes.spread(rows)
         .withColumn("_micros", F.unix_micros("arrived_at"))
-        .withColumn("_place", F.row_number().over(whole_slice.orderBy("_micros", "rec_id")))
+        .withColumn("_place", F.row_number().over(in_order))
+        .withColumn("_after_own", F.lag(_is_own(), 1, False).over(in_order))
         .withColumn("_fresh_for", F.greatest(later, F.lit(0)))
-        .sortWithinPartitions(*routes.partition, "_place")
+        # This is the order that the windows leave, so Spark does not sort again.
+        .sortWithinPartitions(*routes.partition, "_micros", "rec_id")
         .drop("_micros", "_place")
     )

@@ -37,7 +37,8 @@ def bus_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_bunching_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bunching incidents of the stored positions."""
-    return bunching_incidents(bunching_runs(located(read_table(spark, data_dir, "bus_gps"))))
+    runs = bunching_runs(located(read_table(spark, data_dir, "bus_gps")), close_only=True)
+    return bunching_incidents(runs)
 
 
 def episodes(positions: DataFrame, limits: Thresholds = DEFAULTS) -> DataFrame:

@@ -9,11 +9,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from civicflow.functions.columns import present
+from civicflow.operators.incidents import bunching_runs, open_bunches
+from civicflow.operators.proximity import (
+    fleet_after,
+    located,
+    route_timelines,
+    with_first_close_bus,
+)
 from civicflow.operators.sequences import SLICE_SETTING
-from civicflow.session import default_settings
+from civicflow.plans.transit.bunching import bus_bunching_backfill
+from civicflow.session import default_settings, forced_settings
 from civicflow.streaming import ordered_delivery
 from tests.compare import assert_same, stated_result
-from tests.records import position, write_tables
+from tests.records import at, frame, position, write_tables
 from tests.streams import Stream
 
 
@@ -71,3 +80,58 @@ def test_delivery_numbers_null_routes_and_copies_in_file_order(spark: SparkSessi
     sizes = Counter(record["route_id"] for record in records) + Counter(routes)
     assert numbers == {route: list(range(1, size + 1)) for route, size in sizes.items()}
     assert len(stream.published(ordered_delivery.LATE_TOPIC)) == 1
+
+
+@pytest.mark.parametrize(("routes", "scans"), [(1, 3), (40, 2)], ids=["cut route", "whole routes"])
+@pytest.mark.usefixtures("short_slices")
+def test_bunching_shares_its_sample_and_shuffles_lone_positions_once(
+    spark: SparkSession, tmp_path: Path, routes: int, scans: int
+):
+    def report(route: int, n: int) -> dict:
+        lat = 18.5 if n % 2 or n % 100 < 10 else 18.6
+        return position(50 * n, route_id=f"R{route}", bus_id="AB"[n % 2], lat=lat)
+
+    records = [report(route, n) for route in range(routes) for n in range(4000 // routes)]
+    city = write_tables(tmp_path, bus_gps=records)
+    with measured(spark) as read:
+        found = bus_bunching_backfill(spark, city).toArrow()
+    assert found.num_rows > 0
+    assert_same(found, stated_result(bus_bunching_backfill, city))
+    assert len(records) <= read["rows"] < (scans + 0.75) * len(records)
+    assert read["shuffled"] < 1.75 * len(records)
+
+
+def test_the_search_for_close_buses_sorts_once(spark: SparkSession):
+    positions = located(frame(spark, "bus_gps", [position(0), position(1, bus_id="B2")]))
+    compared = with_first_close_bus(positions, route_timelines(positions))
+    assert compared._jdf.queryExecution().executedPlan().toString().count("- Sort [") == 1
+
+
+@pytest.mark.parametrize("slice_rows", [3, 20_000], ids=["cut route", "whole routes"])
+def test_leaving_lone_positions_out_changes_no_run(spark: SparkSession, slice_rows: int):
+    chance = random.Random(11)
+    once = [
+        position(
+            20 * chance.randrange(600),
+            route_id=chance.choice(["trunk"] * 8 + ["", None]),
+            bus_id=chance.choice([*"AAABBBCC", "", None]),
+            lat=chance.choice([18.5] * 6 + [18.6, 18.7, 18.8, None, float("nan")]),
+            event_time=chance.choice([None, "", "soon"]),
+        )
+        for _ in range(1200)
+    ]
+    records = [record for record in once for _ in range(chance.choice((1, 1, 2)))]
+    earlier = [record for record in records if record["arrived_at"] < at(6000)]
+    later = [record for record in records if record["arrived_at"] >= at(6000)]
+    past = {}
+    with (
+        default_settings(spark, {SLICE_SETTING: str(slice_rows)}),
+        forced_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}),
+    ):
+        for portion in ([position(0, route_id="trunk", arrived_at=None), *earlier], later):
+            positions = located(frame(spark, "bus_gps", portion))
+            whole = bunching_runs(positions, **past).drop("run_first")
+            found = bunching_runs(positions, **past, close_only=True).drop("run_first").toArrow()
+            assert 0 < found.num_rows < len(portion)
+            assert_same(found, whole.where(present("close_since")))
+            past = {"fleet": fleet_after(positions), "open_runs": open_bunches(whole)}
