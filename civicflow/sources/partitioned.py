feed_landing: cache only what is written, count from footers

Symptom: Landing 900,000 messages went five times over a 298 MB cache and then scanned every written row to count it.
Evidence: The cache held each raw payload beside its decoded fields, though only 16,270 quarantined messages need theirs, and the count was half of all rows read.
Fix: Cache one column per table, so that each write reads only its own, and let Parquet footers answer the counts of landed records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 638 -> 359 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 7.65 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1915 -> 1116 s, shuffle 2.92 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 68.78 -> 44.15 GB, longest task 52 -> 29 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 491 -> 449 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 15.23 -> 7.65 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -52,6 +52,11 @@ class ParquetTable:
         self._free_text = free_text
         self._small_partitions = small_partitions
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that rows need in order to be written."""
+        return self._schema.fieldNames()
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions as named by `partitions_of`."""
         self._finish_renames()

@@ -7,19 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from civicflow.functions.columns import present
 from civicflow.functions.times import utc_date, with_reading_time
 from civicflow.operators.rows import stacked
 from civicflow.operators.validation import INVALID_JSON
+from civicflow.session import default_settings
 from civicflow.sources.feeds import FEEDS, Feed, is_topic, with_feed_columns
 from civicflow.sources.loads import Load
 from civicflow.sources.partitioned import ParquetTable
-from civicflow.sources.scratch import cached
+from civicflow.sources.scratch import cached, materialize
 from civicflow.sources.tables import SCHEMAS, table_path
 from civicflow.streaming.runtime import Job, wait_for
 
 LANDED = "LANDED"
 QUARANTINE = "quarantine"
 
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+}
+
 
 def with_outcome(messages: DataFrame) -> DataFrame:
     """Decode messages and add their ``outcome`` and ``event_date``, by the device's clock."""
@@ -49,27 +57,35 @@ def quarantine_table(spark: SparkSession, output: str) -> ParquetTable:
 def start(spark: SparkSession, job: Job) -> list[StreamingQuery]:
     """Read and decode every topic once, and append each batch once to each of the five tables."""
     landed = F.col("outcome") == LANDED
-    shares = [(landed_table(spark, job.output, feed), landed & is_topic(feed)) for feed in FEEDS]
-    shares.append((quarantine_table(spark, job.output), ~landed))
+    tables = {feed.name: landed_table(spark, job.output, feed) for feed in FEEDS}
+    tables[QUARANTINE] = quarantine_table(spark, job.output)
+    shares = {feed.name: landed & is_topic(feed) for feed in FEEDS} | {QUARANTINE: ~landed}
+    # One column per table: the cache holds only what is written, and each write reads only its own.
+    rows = [F.when(shares[name], F.struct(*tables[name].columns)).alias(name) for name in tables]
 
     def land(batch: DataFrame, load: Load) -> None:
         with cached(batch) as decoded:
-            for table, share in shares:
-                table.append(decoded.where(share), load)
+            for name, table in tables.items():
+                table.append(decoded.where(present(name)).select(f"{name}.*"), load)
 
-    return [job.write("landing", with_outcome(job.messages(spark)), land)]
+    return [job.write("landing", with_outcome(job.messages(spark)).select(rows), land)]
 
 
 def landing_counts(spark: SparkSession, output: str) -> DataFrame:
-    """How many messages the tables of an output folder hold, by topic, outcome and date."""
-    landed = [
-        landed_table(spark, output, feed)
-        .read()
-        .select(F.lit(feed.name).alias("topic"), F.lit(LANDED).alias("outcome"), "event_date")
-        for feed in FEEDS
-    ]
-    written = stacked(*landed, quarantine_table(spark, output).read().select("topic", "outcome"))
-    return written.groupBy(written.columns).agg(F.count("*").alias("messages"))
+    """How many messages the tables of an output folder hold now, by topic, outcome and date."""
+    messages = F.count("*").alias("messages")
+    with default_settings(spark, _COUNT_FROM_FOOTERS):
+        landed = [
+            landed_table(spark, output, feed)
+            .read()
+            .groupBy("event_date")
+            .agg(messages)
+            .select(F.lit(feed.name).alias("topic"), F.lit(LANDED).alias("outcome"), "*")
+            for feed in FEEDS
+        ]
+        rejected = quarantine_table(spark, output).read().groupBy("topic", "outcome").agg(messages)
+        # The count must run while the settings hold.
+        return materialize(stacked(*landed, rejected))
 
 
 def feed_landing(spark: SparkSession, data_dir: str) -> DataFrame:

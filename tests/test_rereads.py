@@ -20,9 +20,11 @@ from civicflow.operators.proximity import (
 from civicflow.operators.sequences import SLICE_SETTING
 from civicflow.plans.transit.bunching import bus_bunching_backfill
 from civicflow.session import default_settings, forced_settings
-from civicflow.streaming import ordered_delivery
-from tests.compare import assert_same, stated_result
-from tests.records import at, frame, position, write_tables
+from civicflow.sources.feeds import BUS, FEEDS, is_topic
+from civicflow.streaming import landing, ordered_delivery
+from tests.compare import assert_same, rows, stated_result
+from tests.odd_city import odd_tables
+from tests.records import at, frame, position, raw, sent, write_tables
 from tests.streams import Stream
 
 
@@ -135,3 +137,46 @@ def test_leaving_lone_positions_out_changes_no_run(spark: SparkSession, slice_ro
             assert 0 < found.num_rows < len(portion)
             assert_same(found, whole.where(present("close_since")))
             past = {"fleet": fleet_after(positions), "open_runs": open_bunches(whole)}
+
+
+def test_landing_does_not_hold_the_payloads_that_it_has_landed(spark: SparkSession, tmp_path: Path):
+    # Made-up payloads, padded with a field that no table keeps.
+    padding = b'{"note": "' + b"x" * 4000 + b'", '
+    messages = [raw(BUS.name, padding + sent(BUS, position(n))["payload"][1:]) for n in range(500)]
+    with measured(spark) as read:
+        Stream(spark, tmp_path, "feed_messages", landing.start).run(*messages)
+    assert 0 < read["bytes"] < len(messages) * len(padding)
+
+
+def test_landed_records_are_counted_without_reading_them(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, "feed_messages", landing.start)
+    stream.run(*(sent(BUS, position(60 * n)) for n in range(2000)))
+    settings = spark.conf.getAll
+    with measured(spark) as read:
+        counts = rows(landing.landing_counts(spark, stream.job.output))
+    assert [count for *_, count in counts] == [1440, 560]
+    assert read["rows"] < 50
+    assert spark.conf.getAll == settings
+
+
+def test_landing_of_nulls_copies_and_empty_batches(spark: SparkSession, tmp_path: Path):
+    stream = Stream(spark, tmp_path, "feed_messages", landing.start)
+    output = stream.job.output
+    assert landing.landing_counts(spark, output).isEmpty()
+    stream.finish()
+    assert landing.landing_counts(spark, output).isEmpty()
+
+    nulls = [sent(BUS, position(0)) | {name: None} for name in ("msg_id", "topic", "arrived_at")]
+    messages = [*odd_tables()["feed_messages"], *nulls, raw("", b""), raw(None, None), {}] * 2
+    stream.finish(*messages)
+    decoded = landing.with_outcome(frame(spark, "feed_messages", messages))
+    landed = decoded["outcome"] == landing.LANDED
+    shares = {landing.landed_table(spark, output, feed): landed & is_topic(feed) for feed in FEEDS}
+    for table, share in (shares | {landing.quarantine_table(spark, output): ~landed}).items():
+        written = table.read()
+        assert rows(written.selectExpr("to_json(struct(*))")) == rows(
+            decoded.where(share).select(written.columns).selectExpr("to_json(struct(*))")
+        )
+        assert spark.read.parquet(table.root).dtypes == written.dtypes
+    counted = decoded.where(~landed | present("topic")).groupBy("topic", "outcome", "event_date")
+    assert rows(landing.landing_counts(spark, output)) == rows(counted.count())
